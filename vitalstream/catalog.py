@@ -45,7 +45,9 @@ _JOBS = (
     quality.custom_rule_results,
     quality_history.quality_trend,
     quality_history.top_quality_failures,
+    quality_history.rule_failures_by_dimension,
     quality_history.quality_score_series,
+    quality_history.quality_pass_fail_rates,
     quality_history.quality_report_daily,
     quality_history.quality_report_weekly,
     quality_history.quality_status_report,
@@ -95,6 +97,7 @@ _JOBS = (
     monitor.device_status_stream,
     monitor.dedupe_readings_stream,
     views.hourly_heart_rate_stream,
+    views.closed_hours_stream,
     views.latest_reading_upsert_stream,
     views.anomaly_feed_stream,
     views.device_sessions_stream,
@@ -104,12 +107,14 @@ _JOBS = (
     metrics.top_rule_failure_rates,
     metrics.latency_quantiles,
     metrics.mean_latency,
+    metrics.insert_latency_bands,
     metrics.gauge_bands,
     metrics.system_health_report,
     alerts.alert_rule_values,
     alerts.evaluate_alert_rules,
     alerts.alert_incidents,
     alerts.route_alert_notifications,
+    alerts.alert_rule_noise,
     reports.daily_report,
     reports.weekly_report,
     reports.monthly_report,

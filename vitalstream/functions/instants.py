@@ -1,5 +1,7 @@
 """Time arithmetic in UTC. It works on epoch microseconds, so the session's time zone never matters."""
 
+from datetime import UTC, datetime
+
 MICROS = 1_000_000
 MINUTE = 60
 HOUR = 3600
@@ -11,6 +13,12 @@ _ISO_ZONE = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 _ISO_TEXT = rf"\A{_ISO_DATE}(?:[T ]{_ISO_TIME}{_ISO_ZONE}?)?\z"
 
 
+def instant_of(moment: datetime) -> str:
+    """A given time as a literal. One without a zone is UTC, not the local time of the machine."""
+    in_utc = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return f"TIMESTAMP_LTZ '{in_utc.isoformat()}'"
+
+
 def shifted(instant: str, seconds: int | str) -> str:
     """``instant`` plus a whole number of seconds."""
     return f"timestamp_micros(unix_micros({instant}) + ({seconds}) * {MICROS}L)"

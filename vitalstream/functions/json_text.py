@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from vitalstream.functions.sql import named, record
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 _FAITHFUL = (
     "map('ignoreNullFields', 'false', 'timeZone', 'UTC',"
     r" 'timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSxxx')"
@@ -41,16 +41,23 @@ def string_list(variant: str) -> str:
 def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add the struct ``name``: the ``fields`` of column ``text``, or null unless it is one JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
-    first item of an array whose second item is a seal, the text's own hash: the seal arrives in its
-    place only if the text was exactly one value. The result comes out of a generator, which keeps
-    later filters from being pushed below it, where each of them would parse the text again.
+    Spark's parser is lenient in two ways. It stops after the first value and ignores what follows, so
+    the text is parsed as the first item of a list whose second item is a seal, the text's own hash, which
+    arrives in its place only if the text was exactly one value. And it reads on after an error within a
+    field, so a text that had one is parsed again without any fields, which only its syntax can fail.
+
+    The result comes out of a generator, so later filters are not pushed down to parse the text anew.
     """
-    sealed = f"""concat('[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]')"""
-    items = f"from_json({sealed}, 'array<struct<{fields}, _seal: string>>', {_STRICT})"
-    intact = f"size(_items) = 2 AND get(_items, 1)._seal = string(xxhash64({text}))"
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
+
+    def parsed(*wanted: str) -> str:
+        item = ", ".join([*wanted, "_seal: string"])
+        return f"from_json({sealed}, 'items array<struct<{item}>>, flawed string', {_STRICT})"
+
+    intact = f"""size(_parsed.items) = 2 AND get(_parsed.items, 1)._seal = string(xxhash64({text}))
+        AND (_parsed.flawed IS NULL OR {parsed()}.flawed IS NULL)"""
     return (
-        rows.select("*", *named(_items=items))
-        .selectExpr("*", f"explode_outer(if({intact}, slice(_items, 1, 1), NULL)) AS {name}")
-        .drop("_items")
+        rows.select("*", *named(_parsed=parsed(fields), _intact=intact))
+        .selectExpr("*", f"explode(array(if(_intact, get(_parsed.items, 0), NULL))) AS {name}")
+        .drop("_parsed", "_intact")
     )

@@ -35,8 +35,8 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
 
 def all_labels(conditions: Mapping[str, str]) -> str:
     """An array of all labels whose condition holds, in the order given."""
-    items = ", ".join(f"if({condition}, {quoted(label)}, NULL)" for label, condition in conditions.items())
-    return f"array_compact(CAST(array({items}) AS array<string>))"
+    items = ", ".join(f"if({condition}, {quoted(label)}, '')" for label, condition in conditions.items())
+    return f"array_remove(CAST(array({items}) AS array<string>), '')"
 
 
 def translated(value: str, texts: Mapping[str, str], otherwise: str | None = None) -> str:

@@ -1,102 +1,91 @@
 """Threshold rules over scraped metrics. The rules are rows of a table and are joined to the samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MICROS, ceil_to, micros_between, shifted, ticks
+from vitalstream.functions.instants import MICROS, micros_between, shifted
 from vitalstream.functions.sql import as_rows, named, one_of, record
 from vitalstream.operators.metrics import BUCKET_EDGE, IS_BUCKET, counter_steps, histogram_quantiles, live_samples
-from vitalstream.operators.windows import sliding_sums
+from vitalstream.operators.windows import sliding_windows
+from vitalstream.sources.inputs import collect_rules
 
 EVALUATION_SEC = 15
 ALERT_SERIES = ["alert_name", "instance_name", "customer_id", "label_value"]
 
-_PER_SERIES_KINDS = ("increase", "rate")
 _POOLED_KINDS = ("total_rate", "ratio")
+_COUNTER_KINDS = ("increase", "rate", *_POOLED_KINDS)
 # Keeps a ratio of two idle counters at 0 instead of undefined.
 _RATIO_GUARD = 0.001
 
 _SERIES_TICKS = f"OVER (PARTITION BY {', '.join(ALERT_SERIES)} ORDER BY tick_at)"
 
 
-def _gauge_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """A gauge's newest sample stands until the next one replaces it or it leaves the rule's window."""
-    gauges = rules.where("rule_kind = 'gauge'").select("alert_name", "metric_name", "window_sec")
-    return (
-        live_samples(samples)
-        .join(gauges, "metric_name")
-        .groupBy(*ALERT_SERIES, *named(tick_at=ceil_to("sampled_at", EVALUATION_SEC)))
-        .agg(
-            *named(
-                rule_value="max_by(metric_value, sampled_at)",
-                expires_at=f"max({shifted('sampled_at', 'window_sec')})",
-            )
-        )
-        .select("*", *named(stands_until=f"least(expires_at, lead(tick_at) {_SERIES_TICKS})"))
-        .select("*", *named(tick=f"explode({ticks('tick_at', 'stands_until', EVALUATION_SEC)})"))
-        .select(*ALERT_SERIES, *named(tick_at="timestamp_micros(tick)"), "rule_value")
-    )
+def _read_by(samples: DataFrame, rules: list[Row], *kinds: str) -> DataFrame:
+    """The samples that rules of some kinds name. As a list of names, the filter reaches the scan."""
+    names = {name for rule in rules if rule.rule_kind in kinds for name in (rule.metric_name, rule.other_metric)}
+    return samples.where(one_of("metric_name", sorted(names - {None})))
 
 
-def _steps_per_rule(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Counter steps are computed once per series, however many rules read it."""
-    return counter_steps(samples.join(rules, "metric_name", "left_semi")).join(rules, "metric_name")
+def _per_tick(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+    windows = sliding_windows(rows, keys, "sampled_at", "window_sec", EVALUATION_SEC, **aggregates)
+    return windows.withColumnRenamed("window_end", "tick_at")
+
+
+def _gauge_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    seen = live_samples(samples).join(F.broadcast(rules.where("rule_kind = 'gauge'")), "metric_name")
+    return _per_tick(seen, ALERT_SERIES, rule_value="max_by(metric_value, sampled_at)")
 
 
 def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Counter steps are computed once per series, however many rules read it."""
     inputs = [
         record(metric_name="metric_name", is_own="true"),
         record(metric_name="if(rule_kind = 'ratio', other_metric, NULL)", is_own="false"),
     ]
-    reads = rules.where(one_of("rule_kind", _PER_SERIES_KINDS + _POOLED_KINDS)).select(
+    reads = rules.where(one_of("rule_kind", _COUNTER_KINDS)).select(
         "alert_name", "rule_kind", "window_sec", as_rows(inputs)
     )
     pooled = one_of("rule_kind", _POOLED_KINDS)
-    steps = _steps_per_rule(samples, reads).select(
-        *reads.columns,
-        "instance_name",
-        "sampled_at",
-        "step",
-        *named(customer_id=f"if({pooled}, '', customer_id)", label_value=f"if({pooled}, '', label_value)"),
+    steps = (
+        counter_steps(samples)
+        .join(F.broadcast(reads), "metric_name")
+        .withColumns({label: F.expr(f"if({pooled}, '', {label})") for label in ("customer_id", "label_value")})
     )
-    windows = sliding_sums(
+    windows = _per_tick(
         steps,
         [*ALERT_SERIES, "rule_kind", "window_sec"],
-        "sampled_at",
-        window_sec="window_sec",
-        step_sec=EVALUATION_SEC,
-        own="if(is_own, step, NULL)",
-        other="if(is_own, 0, step)",
+        own="sum(if(is_own, step, NULL))",
+        other="sum(if(is_own, 0, step))",
     )
     value = f"""CASE rule_kind
         WHEN 'increase' THEN own
         WHEN 'ratio' THEN try_divide(100 * (own / window_sec), own / window_sec + other / window_sec + {_RATIO_GUARD})
         ELSE own / window_sec END"""
-    return windows.where("own IS NOT NULL").select(*ALERT_SERIES, *named(tick_at="window_end", rule_value=value))
+    return windows.where("own IS NOT NULL").select(*ALERT_SERIES, "tick_at", *named(rule_value=value))
 
 
 def _quantile_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    quantiles = rules.where("rule_kind = 'p95'").select("alert_name", "metric_name", "window_sec")
-    buckets = sliding_sums(
-        _steps_per_rule(samples.where(IS_BUCKET), quantiles).select("*", *named(edge=BUCKET_EDGE)),
-        ["alert_name", "instance_name", "edge"],
-        "sampled_at",
-        window_sec="window_sec",
-        step_sec=EVALUATION_SEC,
-        seen="step",
+    steps = (
+        counter_steps(samples.where(IS_BUCKET))
+        .join(F.broadcast(rules.where("rule_kind = 'p95'")), "metric_name")
+        .select("*", *named(edge=BUCKET_EDGE))
     )
-    return histogram_quantiles(buckets, ["alert_name", "instance_name", "window_end"], [95]).select(
-        "alert_name",
-        "instance_name",
-        *named(customer_id="''", label_value="''", tick_at="window_end", rule_value="p95"),
+    buckets = _per_tick(steps, ["alert_name", "instance_name", "edge"], seen="sum(step)")
+    return histogram_quantiles(buckets, ["tick_at", "alert_name", "instance_name"], [95]).select(
+        "alert_name", "instance_name", "tick_at", *named(customer_id="''", label_value="''", rule_value="p95")
     )
 
 
 def rule_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The value of every rule for every series at each evaluation tick up to the newest sample."""
+    """The value of every rule for every series at each evaluation tick up to the newest sample.
+
+    Collecting the rules refuses too large a table, so they can be broadcast.
+    """
+    listed = collect_rules(rules)
     values = (
-        _gauge_values(samples, rules)
-        .unionByName(_counter_values(samples, rules))
-        .unionByName(_quantile_values(samples, rules))
+        _gauge_values(_read_by(samples, listed, "gauge"), rules)
+        .unionByName(_counter_values(_read_by(samples, listed, *_COUNTER_KINDS), rules))
+        .unionByName(_quantile_values(_read_by(samples, listed, "p95"), rules))
     )
     return values.where(values.tick_at <= samples.selectExpr("max(sampled_at)").scalar())
 

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.json_text import exactly, json_object, utf8_text, with_json_object
-from vitalstream.functions.sql import named
+from vitalstream.functions.sql import first_label, named, record
+from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
 
 MESSAGE_KEY = ["partition_no", "msg_offset"]
 
+# The layout that producers write, without escapes. Nearly all messages have it, and splitting one at its
+# quotation marks takes a fifth of the time that the JSON parser needs.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MESSAGE = (
+    rf'\A\{{"customer_id": ?{_PLAIN_TEXT}, ?"heart_rate": ?-?(?:0|[1-9][0-9]{{0,17}}), ?"timestamp": ?{_PLAIN_TEXT},'
+    rf' ?"is_anomaly": ?(?:false|true|null), ?"anomaly_type": ?(?:null|{_PLAIN_TEXT})\}}\z'
+)
+
 # Read as a string, any JSON value gives its compact text; read as a variant, it keeps its JSON type.
 _WIRE_FIELDS = "customer_id: string, heart_rate: variant, timestamp: string, is_anomaly: variant, anomaly_type: string"
 
@@ -54,6 +63,44 @@ def encode_messages(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def _plain_reading(pieces: str) -> str:
+    """The reading in a message of the usual layout, from the ``pieces`` between its quotation marks."""
+    flag = f"get({pieces}, 12)"
+    return record(
+        decode_error="string(NULL)",
+        customer_id=f"get({pieces}, 3)",
+        heart_rate=f"bigint(btrim(get({pieces}, 6), ':, '))",
+        reading_time=f"get({pieces}, 9)",
+        is_anomaly=f"if(contains({flag}, 'null'), NULL, contains({flag}, 'true'))",
+        anomaly_type=f"get({pieces}, 15)",
+    )
+
+
+def _parsed_reading(text: str, fields: str) -> str:
+    """The reading in any message, or what is wrong with it, from the ``fields`` that the parser found."""
+
+    def lacks(key: str) -> str:
+        return f"{fields}.{key} IS NULL AND NOT array_contains(json_object_keys({text}), '{key}')"
+
+    rate = f"try_variant_get({fields}.heart_rate, '$', 'bigint')"
+    errors = {
+        "no text": f"{text} IS NULL",
+        "not one JSON object": f"{fields} IS NULL",
+        "customer_id is missing": lacks("customer_id"),
+        "timestamp is missing": lacks("timestamp"),
+        "heart_rate is missing": f"{fields}.heart_rate IS NULL",
+        "heart_rate is not an integer": f"{rate} IS NULL OR string({fields}.heart_rate) RLIKE r'{_CONTROL_CHARACTERS}'",
+    }
+    return record(
+        decode_error=first_label(errors),
+        customer_id=f"{fields}.customer_id",
+        heart_rate=rate,
+        reading_time=f"{fields}.timestamp",
+        is_anomaly=f"if({fields}.is_anomaly IS NULL, false, {exactly(f'{fields}.is_anomaly', 'boolean')})",
+        anomaly_type=f"{fields}.anomaly_type",
+    )
+
+
 def decode_payloads(rows: DataFrame, text: str) -> DataFrame:
     """Add ``decoded``, ``decode_error`` and the five reading columns from the JSON in column ``text``.
 
@@ -61,32 +108,16 @@ def decode_payloads(rows: DataFrame, text: str) -> DataFrame:
     number is cut toward zero, a boolean is 1 or 0, and a string must hold an integer. Whether the values
     make sense is for validation to say. Rows that do not decode have all five columns null.
     """
-
-    def lacks(key: str) -> str:
-        return f"_fields.{key} IS NULL AND NOT array_contains(json_object_keys({text}), '{key}')"
-
-    rate = "try_variant_get(_fields.heart_rate, '$', 'bigint')"
-    error = f"""CASE
-        WHEN {text} IS NULL THEN 'no text'
-        WHEN _fields IS NULL THEN 'not one JSON object'
-        WHEN {lacks("customer_id")} THEN 'customer_id is missing'
-        WHEN {lacks("timestamp")} THEN 'timestamp is missing'
-        WHEN _fields.heart_rate IS NULL THEN 'heart_rate is missing'
-        WHEN {rate} IS NULL OR string(_fields.heart_rate) RLIKE r'{_CONTROL_CHARACTERS}'
-            THEN 'heart_rate is not an integer' END"""
-    fields = {
-        "customer_id": "_fields.customer_id",
-        "heart_rate": rate,
-        "reading_time": "_fields.timestamp",
-        "is_anomaly": f"if(_fields.is_anomaly IS NULL, false, {exactly('_fields.is_anomaly', 'boolean')})",
-        "anomaly_type": "_fields.anomaly_type",
-    }
-    if_decoded = {name: f"if(decode_error IS NULL, {value}, NULL)" for name, value in fields.items()}
+    sorted_out = rows.select("*", *named(_is_plain=f"{text} RLIKE r'{_PLAIN_MESSAGE}'")).select(
+        "*", *named(_pieces=f"if(_is_plain, split({text}, '\"'), NULL)", _unusual=f"if(_is_plain, NULL, {text})")
+    )
+    reading = f"if(_is_plain, {_plain_reading('_pieces')}, {_parsed_reading('_unusual', '_fields')})"
+    if_decoded = {name: f"if(_reading.decode_error IS NULL, _reading.{name}, NULL)" for name in READING_FIELDS}
     return (
-        with_json_object(rows, text, _WIRE_FIELDS, "_fields")
-        .select("*", *named(decode_error=error))
-        .select("*", *named(decoded="decode_error IS NULL", **if_decoded))
-        .drop("_fields")
+        with_json_object(sorted_out, "_unusual", _WIRE_FIELDS, "_fields")
+        .select("*", *named(_reading=f"explode(array({reading}))"))
+        .select("*", *named(decode_error="_reading.decode_error", decoded="_reading.decode_error IS NULL", **if_decoded))
+        .drop("_is_plain", "_pieces", "_unusual", "_fields", "_reading")
     )
 
 

@@ -1,95 +1,134 @@
 """Decisions that depend on the decision before, which no window function can express."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vitalstream.functions.instants import MICROS, floor_to
+from vitalstream.functions.instants import MICROS
+from vitalstream.functions.planning import is_small
 from vitalstream.functions.sql import named
 from vitalstream.sources.folders import materialize
 
-COOLDOWNS_PER_BLOCK = 12
+# A key with more events than this is not walked by one task.
+MAX_WALKED_EVENTS = 1_000_000
 
 
 def fold_in_order(
-    summaries: DataFrame, keys: Sequence[str], order: str, step: Callable[..., tuple], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[str],
+    step: Callable[..., tuple[int | None, Any]],
+    name: str,
 ) -> DataFrame:
-    """Walk each key's rows by the integer column ``order`` and return the number ``name`` for each.
+    """Walk each key's rows by the expressions ``order`` and add the number ``name`` to each.
 
-    ``step(state, row)`` returns that number and the next state; a key starts with the state None. Rows
-    stream through in constant memory. A key is still walked by one task, so callers pass summaries of
-    their data and never the data itself.
+    ``step(state, *inputs)`` returns that number and the next state; a key starts with the state None.
+    Rows stream through in constant memory, but a key is walked by one task, so callers bound its rows.
     """
-    kept = [*keys, order]
-    width = len(keys)
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = state = None
+    def columns(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+        return zip(*(batch[column].to_numpy(zero_copy_only=False).tolist() for column in names))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = state = None
         for batch in batches:
-            results = np.empty(len(batch), dtype=np.int64)
-            for index, row in enumerate(batch.itertuples(index=False)):
-                if row[:width] != key:
-                    key, state = row[:width], None
-                results[index], state = step(state, row)
-            yield batch[kept].assign(**{name: results})
+            results = []
+            for key, values in zip(columns(batch, keys), columns(batch, inputs)):
+                if key != current:
+                    current, state = key, None
+                result, state = step(state, *values)
+                results.append(result)
+            yield batch.append_column(name, pa.array(results, pa.int64()))
 
-    arranged = summaries.select(*kept, *(column for column in summaries.columns if column not in kept))
-    schema = StructType([*arranged.schema.fields[: len(kept)], StructField(name, LongType())])
-    return arranged.repartition(*keys).sortWithinPartitions(kept).mapInPandas(walk, schema)
+    schema = StructType([*rows.schema.fields, StructField(name, LongType())])
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(walk, schema)
 
 
 def outside_cooldown(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int, max_walked: int = MAX_WALKED_EVENTS
 ) -> DataFrame:
     """Each key's first event, and then every event at least ``seconds`` after the last one kept.
 
-    ``order`` is the time and a tiebreak. Every choice depends on the one before, yet a hot key must not
-    be walked event by event in one task. So time is cut into blocks, and each block is summed up on its
-    own as "if my first kept event is this one, my last is that one". A walk over these short summaries
-    tells each block until when it has to stay quiet, and the blocks then pick their events in parallel.
+    ``order`` is the time and a tiebreak. Keys with up to ``max_walked`` events are simply walked in order.
     """
     at, tiebreak = order
+
+    def walked(rows: DataFrame) -> DataFrame:
+        runs = rows.select("*", *named(_start=f"unix_micros({at})", _end=f"unix_micros({at}) + {seconds * MICROS}L"))
+        return _without_overlap(runs, keys, order).select(events.columns)
+
+    if is_small(events):
+        return walked(events)
+    events = materialize(events)
+    hot_keys = events.groupBy(*keys).count().where(f"count > {max_walked}")
+    if hot_keys.isEmpty():
+        return walked(events)
+    hot = events.join(hot_keys, list(keys), "left_semi")
+    kept = (
+        hot.join(_kept_instants(hot, keys, at, seconds), [*keys, at], "left_semi")
+        .groupBy(*keys, at)
+        .agg(*named(first=f"min_by(struct({', '.join(events.columns)}), {tiebreak})"))
+    )
+    return walked(events.join(hot_keys, list(keys), "left_anti")).unionByName(kept.select("first.*"))
+
+
+def _without_overlap(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first run, and then every run whose ``_start`` is not before the last kept ``_end``."""
+
+    def take_if_free(busy_until: int | None, start: int, end: int) -> tuple[int, int]:
+        return (1, end) if busy_until is None or start >= busy_until else (0, busy_until)
+
+    return fold_in_order(runs, keys, order, ["_start", "_end"], take_if_free, "_taken").where("_taken = 1")
+
+
+def _kept_instants(events: DataFrame, keys: Sequence[str], at: str, seconds: int) -> DataFrame:
+    """When :func:`outside_cooldown` keeps an event, worked out without giving any task a whole key.
+
+    Time is cut into cells of one second, which hold a million distinct instants at most. Cells a whole
+    number of cooldowns apart form a lane. A cooldown ends in the next cell of its own lane, so kept events
+    run along a lane until a cell has nothing late enough, and the next run then opens with the *first*
+    event of a later cell. Hence three walks, of which only the second spans a key, at a row per cell:
+
+    1. backwards along each lane: when would a run that opens in this cell end?
+    2. over the key's cells: in which of them does a run really open?
+    3. forwards along each lane: which events do those runs keep?
+    """
     pause = seconds * MICROS
 
-    @F.pandas_udf("entries array<bigint>, exits array<bigint>")
-    def ways_through(blocks: pd.Series) -> pd.DataFrame:
-        ways = []
-        for instants in blocks:
-            successor = instants.searchsorted(instants + pause)
-            entries = min(successor[0] + 1, len(instants))
-            last = np.where(successor < len(instants), successor, np.arange(len(instants)))
-            for _ in range(COOLDOWNS_PER_BLOCK.bit_length()):
-                last = last[last]
-            latest_entry = np.flatnonzero(np.append(last[1:entries] != last[: entries - 1], True))
-            ways.append((instants[latest_entry], instants[last[latest_entry]]))
-        return pd.DataFrame(ways, columns=["entries", "exits"])
-
-    def pass_block(quiet_until: int | None, row: tuple) -> tuple[int, int]:
-        quiet_until = row.block if quiet_until is None else quiet_until
-        way = row.entries.searchsorted(quiet_until)
-        return quiet_until, row.exits[way] + pause if way < len(row.exits) else quiet_until
-
-    details = ", ".join(column for column in events.columns if column not in (*keys, at))
-    candidates = materialize(
-        events.groupBy(*keys, at)
-        .agg(*named(first=f"min_by(struct({details}), {tiebreak})"))
-        .select(*keys, at, "first.*")
+    def end_of_run(later: tuple | None, cell: int, instants: np.ndarray) -> tuple[int, tuple]:
+        ends = instants + pause
+        if later is not None and later[0] == cell + seconds:
+            _, later_instants, later_ends = later
+            successors = later_instants.searchsorted(ends)
+            runs_on = successors < len(later_instants)
+            ends[runs_on] = later_ends[successors[runs_on]]
+        return ends[0], (cell, instants, ends)
+
+    def keep_in_run(last: int | None, cell: int, instants: np.ndarray, opens: bool) -> tuple[int | None, int | None]:
+        kept = None
+        if opens:
+            kept = instants[0]
+        elif last is not None and cell * MICROS <= last + pause <= instants[-1]:
+            kept = instants[instants.searchsorted(last + pause)]
+        return kept, kept
+
+    lane = [*keys, "lane"]
+    cells = materialize(
+        events.groupBy(*keys, *named(cell=f"unix_seconds({at})", lane=f"pmod(unix_seconds({at}), {seconds})")).agg(
+            *named(instants=f"sort_array(collect_set(unix_micros({at})))")
+        )
     )
-    blocks = candidates.groupBy(
-        *keys, *named(block=f"unix_micros({floor_to(at, COOLDOWNS_PER_BLOCK * seconds)})")
-    ).agg(*named(instants=f"sort_array(collect_list(unix_micros({at})))"))
-    summaries = blocks.select(*keys, "block", ways_through("instants").alias("ways"))
-    quiet = fold_in_order(summaries.select(*keys, "block", "ways.*"), keys, "block", pass_block, "quiet_until")
-    due = f"instant >= coalesce(try_element_at(kept, -1) + {pause}, quiet_until)"
-    picked = f"""aggregate(instants, CAST(array() AS array<bigint>),
-        (kept, instant) -> if({due}, array_append(kept, instant), kept))"""
-    kept = (
-        blocks.join(quiet, [*keys, "block"])
-        .select(*keys, *named(instant=f"explode({picked})"))
-        .select(*keys, *named(**{at: "timestamp_micros(instant)"}))
+    runs = fold_in_order(cells, lane, ["-cell"], ["cell", "instants"], end_of_run, "_end")
+    openings = _without_overlap(runs.select(*keys, "cell", *named(_start="instants[0]"), "_end"), keys, ["cell"])
+    marked = cells.join(openings, [*keys, "cell"], "left").select(*cells.columns, *named(opens="_taken IS NOT NULL"))
+    return (
+        fold_in_order(marked, lane, ["cell"], ["cell", "instants", "opens"], keep_in_run, "kept")
+        .where("kept IS NOT NULL")
+        .select(*keys, *named(**{at: "timestamp_micros(kept)"}))
     )
-    return candidates.join(kept, [*keys, at], "left_semi").select(events.columns)

@@ -1,8 +1,10 @@
 """Dead letters: wrapping what cannot be stored, reading it back and trying it again."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 
-from vitalstream.functions.instants import HOUR, MINUTE, floor_to, parse_iso, shifted
+from vitalstream.functions.instants import HOUR, MINUTE, floor_to, instant_of, parse_iso, shifted
 from vitalstream.functions.json_text import (
     exactly,
     json_object,
@@ -17,7 +19,7 @@ from vitalstream.operators.codec import MESSAGE_KEY, decode_payloads, distinct_r
 from vitalstream.operators.quality import failure_details, is_critical
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.operators.validation import validate, with_refusal
-from vitalstream.operators.windows import sliding_sums
+from vitalstream.operators.windows import sliding_windows
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 
@@ -38,28 +40,27 @@ REASON_CLASS = "substring_index(coalesce(failure_reason, 'unknown'), ':', 1)"
 NO_METADATA = "parse_json('{}')"
 OUTCOMES = ("success", "failed", "exhausted")
 
+# The keys of an envelope, in the order in which they are written.
+_ENVELOPE_KEYS = (
+    "original_value",
+    "failure_reason",
+    "failed_at",
+    "original_topic",
+    "original_partition",
+    "original_offset",
+    "retry_count",
+    "metadata",
+)
 
-def envelope(
-    original_value: str = "original_value",
-    failure_reason: str = "failure_reason",
-    failed_at: str = "failed_at",
-    original_topic: str = "original_topic",
-    original_partition: str = "original_partition",
-    original_offset: str = "original_offset",
-    retry_count: str = "0",
-    metadata: str = NO_METADATA,
-) -> str:
-    """The JSON envelope of a dead letter, from one SQL expression per key."""
-    return json_object(
-        original_value=original_value,
-        failure_reason=failure_reason,
-        failed_at=failed_at,
-        original_topic=original_topic,
-        original_partition=original_partition,
-        original_offset=original_offset,
-        retry_count=retry_count,
-        metadata=metadata,
-    )
+
+def envelope(**values: str) -> str:
+    """The JSON envelope of a dead letter.
+
+    A key takes the SQL expression given for it, or else the column of its name. By default the letter
+    has not been retried and has no metadata.
+    """
+    columns = {key: key for key in _ENVELOPE_KEYS}
+    return json_object(**columns | {"retry_count": "0", "metadata": NO_METADATA} | values)
 
 
 def topic_columns(**overrides: str) -> list[Column]:
@@ -105,8 +106,8 @@ def undecodable_letters(messages: DataFrame, settings: Settings = DEFAULTS) -> D
     )
 
 
-def quality_letters(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
-    """A letter for each reading that fails a critical rule, with its failures as metadata."""
+def quality_letters(rejected: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
+    """A letter for each of the flagged rows that failed a critical rule, with its failures as metadata."""
     wrapped = envelope(
         original_value=reading_json(),
         failed_at="received_at",
@@ -115,18 +116,12 @@ def quality_letters(flagged: DataFrame, suite: Suite, settings: Settings = DEFAU
         original_offset="bigint(NULL)",
         metadata=quality_metadata(suite),
     )
-    return (
-        flagged.where(is_critical(suite))
-        .select("*", *named(failure_reason=quality_reason(suite)))
-        .select(
-            "arrival_id",
-            "failure_reason",
-            *named(
-                failed_dimensions=failure_details(suite)["failed_dimensions"],
-                failed_at="received_at",
-                envelope=wrapped,
-            ),
-        )
+    return rejected.select("*", *named(failure_reason=quality_reason(suite))).select(
+        "arrival_id",
+        "failure_reason",
+        *named(
+            failed_dimensions=failure_details(suite)["failed_dimensions"], failed_at="received_at", envelope=wrapped
+        ),
     )
 
 
@@ -135,9 +130,9 @@ def open_envelopes(records: DataFrame) -> DataFrame:
 
     A key that is absent or holds the wrong type gives null; for the retry count it gives 0.
     """
-    keys = "original_value failure_reason failed_at original_topic original_partition original_offset retry_count metadata"
     texts = distinct_records(records, "logged_at").select("*", *named(_text=utf8_text("msg_value")))
-    return with_json_object(texts, "_text", ", ".join(f"{key}: variant" for key in keys.split()), "_keys").select(
+    parsed = with_json_object(texts, "_text", ", ".join(f"{key}: variant" for key in _ENVELOPE_KEYS), "_keys")
+    return parsed.select(
         *MESSAGE_KEY,
         "msg_key",
         "logged_at",
@@ -153,7 +148,7 @@ def open_envelopes(records: DataFrame) -> DataFrame:
             retry_count=f"coalesce({exactly('_keys.retry_count', 'bigint')}, 0)",
             failed_rules=string_list("try_variant_get(_keys.metadata, '$.failed_rules')"),
             retryable=exactly("try_variant_get(_keys.metadata, '$.retryable')", "boolean"),
-            metadata="to_json(_keys.metadata)",
+            metadata="_keys.metadata",
         ),
     ).drop("_failed_at")
 
@@ -191,23 +186,27 @@ def with_backoff(letters: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def retry(letters: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def retry(
+    letters: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS, due_by: datetime | None = None
+) -> DataFrame:
     """Try each letter's payload again and add its ``outcome``.
 
     A payload succeeds if it now decodes, validates and meets the table's constraints; the row then holds
     its reading. Otherwise the letter has failed and carries its ``next_envelope``, or is exhausted if
-    this was its last try; ``problem`` says what is still wrong.
+    this was its last try; ``problem`` says what is still wrong. A letter whose backoff ends after
+    ``due_by`` is deferred: it is requeued with its count unchanged.
     """
     tried = with_refusal(
         validate(decode_payloads(with_backoff(letters, settings), "original_value"), settings), customers
     )
     outcomes = {
         "unreadable": "NOT readable",
+        "deferred": f"next_attempt_at > {instant_of(due_by)}" if due_by else "false",
         "success": "problem IS NULL",
         "exhausted": f"retry_count >= {settings.max_retries - 1}",
     }
     requeued = envelope(
-        retry_count="retry_count + 1", metadata=f"coalesce(try_parse_json(metadata), {NO_METADATA})"
+        retry_count="retry_count + int(outcome = 'failed')", metadata=f"coalesce(metadata, {NO_METADATA})"
     )
     recovered = {
         name: f"if(outcome = 'success', {value}, NULL)"
@@ -235,7 +234,7 @@ def retry(letters: DataFrame, customers: DataFrame, settings: Settings = DEFAULT
             *named(
                 original_value="if(outcome = 'exhausted', original_value, NULL)",
                 next_retry_count="if(outcome = 'failed', retry_count + 1, NULL)",
-                next_envelope=f"if(outcome = 'failed', {requeued}, NULL)",
+                next_envelope=f"if(outcome IN ('failed', 'deferred'), {requeued}, NULL)",
                 **recovered,
             ),
         )
@@ -275,12 +274,12 @@ def depth(tried: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def accumulation(letters: DataFrame) -> DataFrame:
     """Letters per ``reason_class`` in the hour, and in the ten minutes, up to every fifth minute."""
     spans = letters.select("reason_class", "logged_at", *named(span=f"explode(array({HOUR}, {10 * MINUTE}))"))
-    return sliding_sums(
+    return sliding_windows(
         spans,
         ["reason_class"],
         "logged_at",
         window_sec="span",
         step_sec=5 * MINUTE,
-        messages_1h=f"int(span = {HOUR})",
-        messages_10m=f"int(span < {HOUR})",
+        messages_1h=f"sum(int(span = {HOUR}))",
+        messages_10m=f"sum(int(span < {HOUR}))",
     )

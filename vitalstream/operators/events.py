@@ -12,7 +12,7 @@ from vitalstream.functions.instants import MINUTE, ceil_to, just_after, seconds_
 from vitalstream.functions.sql import named, one_of, quoted
 from vitalstream.operators.devices import pauses
 from vitalstream.operators.sequences import Sequences, with_trailing_count
-from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_sums
+from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows
 from vitalstream.settings import DEFAULTS, Settings
 
 AS_MEASURED = ("reading_ts", "reading_id")
@@ -39,11 +39,9 @@ def spikes(readings: DataFrame, settings: Settings = DEFAULTS, order: Sequence[s
 
 def spike_storms(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Spikes per device and direction in a sliding five minutes, marking the windows with too many."""
-    return sliding_sums(spikes(readings, settings), ["customer_id", "direction"], "reading_ts", spikes="1").select(
-        "*",
-        *named(
-            per_minute=f"spikes / {RATE_WINDOW_SEC // MINUTE}", is_storm=f"spikes > {settings.storm_spikes}"
-        ),
+    windows = sliding_windows(spikes(readings, settings), ["customer_id", "direction"], "reading_ts", spikes="sum(1)")
+    return windows.select(
+        "*", *named(per_minute=f"spikes / {RATE_WINDOW_SEC // MINUTE}", is_storm=f"spikes > {settings.storm_spikes}")
     )
 
 

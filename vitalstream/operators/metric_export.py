@@ -239,7 +239,7 @@ def quality_scores(history: History) -> list[DataFrame]:
             _counter("quality_rows_passed_total", "passed"),
         ),
         _samples(
-            _hourly(history.failures.where("kind = 'rule'"), "taken_at", "name", failures="sum(failures)"),
+            _hourly(history.failures().where("kind = 'rule'"), "taken_at", "name", failures="sum(failures)"),
             _counter("rule_failures_total", "failures", rule_name="name"),
         ),
     ]

@@ -8,13 +8,15 @@ from vitalstream.functions.instants import HOUR
 from vitalstream.functions.numbers import (
     ANOMALY_SHARE_BANDS,
     DIMENSION_SCORE_BANDS,
+    INSERT_LATENCY_BANDS,
     OVERALL_SCORE_BANDS,
     VALID_SHARE_BANDS,
+    denoised,
 )
 from vitalstream.functions.sql import named, one_of, quoted, translated
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.sequences import Sequences
-from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_sums
+from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows
 
 SERIES = ["instance_name", "metric_name", "customer_id", "label_value"]
 IS_COUNTER = "endswith(metric_name, '_total')"
@@ -62,7 +64,8 @@ def counter_steps(samples: DataFrame) -> DataFrame:
 
 def counter_rates(samples: DataFrame) -> DataFrame:
     """The five-minute increase and the rate per second of every counter series, minute by minute."""
-    return sliding_sums(counter_steps(samples.where(IS_COUNTER)), SERIES, "sampled_at", increase="step").select(
+    steps = counter_steps(samples.where(IS_COUNTER))
+    return sliding_windows(steps, SERIES, "sampled_at", increase="sum(step)").select(
         "*", *named(per_second=f"increase / {RATE_WINDOW_SEC}")
     )
 
@@ -90,7 +93,8 @@ def top_rule_failure_rates(samples: DataFrame, count: int = 10) -> DataFrame:
     steps = counter_steps(samples.where("metric_name = 'rule_failures_total'"))
     dimensions = {rule.name: rule.dimension for rule in standard_suite().rules}
     return (
-        sliding_sums(steps.withColumnRenamed("label_value", "rule_name"), ["rule_name"], "sampled_at", grown="step")
+        sliding_windows(steps, ["label_value"], "sampled_at", grown="sum(step)")
+        .withColumnRenamed("label_value", "rule_name")
         .select("*", *named(dimension=translated("rule_name", dimensions, "unknown")))
         .select(
             "window_end",
@@ -149,22 +153,24 @@ def histogram_quantiles(buckets: DataFrame, keys: Sequence[str], percents: Seque
 def latency_quantiles(samples: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of each instance's timers over a sliding five minutes."""
     steps = counter_steps(samples.where(IS_BUCKET)).select("*", *named(edge=BUCKET_EDGE))
-    buckets = sliding_sums(steps, ["instance_name", "metric_name", "edge"], "sampled_at", seen="step")
-    return histogram_quantiles(buckets, ["instance_name", "metric_name", "window_end"], (50, 95, 99))
+    buckets = sliding_windows(steps, ["instance_name", "metric_name", "edge"], "sampled_at", seen="sum(step)")
+    quantiles = histogram_quantiles(buckets, ["window_end", "instance_name", "metric_name"], (50, 95, 99))
+    return quantiles.select("instance_name", "metric_name", "window_end", "observations", "p50", "p95", "p99")
 
 
 def mean_latency(samples: DataFrame) -> DataFrame:
     """The mean of each instance's timers over a sliding five minutes, from their sums and counts."""
     is_sum = "endswith(metric_name, '_sum')"
+    timer_name = f"left(metric_name, length(metric_name) - length(if({is_sum}, '_sum', '_count')))"
     steps = counter_steps(samples.where(f"{is_sum} OR endswith(metric_name, '_count')")).select(
-        "*", *named(timer_name=r"regexp_replace(metric_name, r'_(?:sum|count)\z', '')")
+        "*", *named(timer_name=timer_name)
     )
-    windows = sliding_sums(
+    windows = sliding_windows(
         steps,
         ["instance_name", "timer_name"],
         "sampled_at",
-        observations=f"if({is_sum}, NULL, step)",
-        seconds=f"if({is_sum}, step, NULL)",
+        observations=f"sum(if({is_sum}, NULL, step))",
+        seconds=f"sum(if({is_sum}, step, NULL))",
     )
     return (
         windows.where("observations IS NOT NULL AND seconds IS NOT NULL")
@@ -209,3 +215,14 @@ def system_health(samples: DataFrame) -> DataFrame:
         )
         .select("*", *named(severity=f"if({' AND '.join(connections)}, 'info', 'critical')"))
     )
+
+
+def insert_latency_bands(samples: DataFrame) -> DataFrame:
+    """For how many minutes each instance's 95th percentile of insert time showed each colour."""
+    newest = "max(last_window_end) OVER (PARTITION BY instance_name)"
+    return (
+        latency_quantiles(samples.where("metric_name = 'insert_seconds_bucket'"))
+        .groupBy("instance_name", *named(band=INSERT_LATENCY_BANDS.of(denoised("p95"))))
+        .agg(*named(minutes="count(*)", worst_p95="max(p95)", last_window_end="max(window_end)"))
+        .select("*", *named(is_current=f"last_window_end = {newest}"))
+    )

@@ -70,10 +70,10 @@ def _first_checks(spans: DataFrame) -> DataFrame:
     """
     interval = _CHECK
 
-    def pass_span(next_check: int | None, span: tuple) -> tuple[int, int]:
-        if next_check is None or next_check < span.span_start:
-            next_check = span.span_start + span.wait
-        overdue = max(span.span_end - next_check, 0)
+    def pass_span(next_check: int | None, start: int, end: int, wait: int) -> tuple[int, int]:
+        if next_check is None or next_check < start:
+            next_check = start + wait
+        overdue = max(end - next_check, 0)
         return next_check, next_check + overdue + -overdue % interval
 
     busy = (
@@ -81,7 +81,7 @@ def _first_checks(spans: DataFrame) -> DataFrame:
         .agg(*named(span_end="max(ends)"))
         .select("*", *named(wait=_route_micros("wait_sec")))
     )
-    return fold_in_order(busy, GROUP, "span_start", pass_span, "first_check")
+    return fold_in_order(busy, GROUP, ["span_start"], ["span_start", "span_end", "wait"], pass_span, "first_check")
 
 
 def _instance_changes(firings: DataFrame) -> DataFrame:
@@ -131,3 +131,11 @@ def notices(firings: DataFrame) -> DataFrame:
             *named(notified_at="timestamp_micros(notice)", firing="firing", resolved="if(notice = check_at, gone, 0)"),
         )
     )
+
+
+def noise(rules: DataFrame, firings: DataFrame, sent: DataFrame) -> DataFrame:
+    """Per rule, silent ones included: its firings, the notices ``sent`` for them and how many were mails."""
+    is_mail = f"receiver = '{CRITICAL_ROUTE.receiver}'"
+    fired = firings.groupBy("alert_name").agg(*named(firings="count(*)", still_firing="count(*) - count(ends_at)"))
+    told = sent.groupBy("alert_name").agg(*named(notices="count(*)", mails=f"count_if({is_mail})"))
+    return rules.select("alert_name").join(fired, "alert_name", "left").join(told, "alert_name", "left").fillna(0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import HOUR
 from vitalstream.functions.numbers import denoised, nan_as_null, outside, percent
+from vitalstream.functions.planning import where_computed
 from vitalstream.functions.sql import all_labels, any_of, as_rows, first_label, named, quoted, record
 from vitalstream.operators.quality_rules import DIMENSION_WEIGHTS, SEVERITIES, RowRule, Suite
 from vitalstream.operators.sequences import Sequences, with_trailing_count
@@ -12,10 +13,9 @@ from vitalstream.schemas import DIMENSIONS, READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 
-# Readings are copies of each other if they agree in this; within a struct, nulls are equal.
-READING_IDENTITY = record(
-    customer_id="customer_id", reading_time="reading_time", heart_rate=nan_as_null("heart_rate")
-)
+# Readings are copies of each other if they agree in these columns, nulls included.
+READING_IDENTITY = ["customer_id", "reading_time", "rate"]
+RATE = nan_as_null("heart_rate")
 
 
 def conform(readings: DataFrame) -> DataFrame:
@@ -28,12 +28,12 @@ def conform(readings: DataFrame) -> DataFrame:
 
 def mark_repeats(arrivals: DataFrame) -> DataFrame:
     """Add ``is_repeat``: a copy of the reading with a lower ``arrival_id`` is in the same batch."""
-    rows = conform(arrivals).select("*", *named(_reading=READING_IDENTITY))
+    rows = conform(arrivals).select("*", *named(rate=RATE))
     return (
-        Sequences(rows, ["batch_id", "_reading"], ["arrival_id"])
+        Sequences(rows, ["batch_id", *READING_IDENTITY], ["arrival_id"])
         .previous(rows, "arrival_id", "_earlier")
         .select("*", *named(is_repeat="_earlier IS NOT NULL"))
-        .drop("_reading", "_earlier")
+        .drop("rate", "_earlier")
     )
 
 
@@ -42,7 +42,7 @@ def flag_rows(readings: DataFrame, suite: Suite) -> DataFrame:
 
     This needs no shuffle. Duplicates are found only if :func:`mark_repeats` came first.
     """
-    inputs = {"rate": nan_as_null("heart_rate"), "measured_at": "if(length(reading_time) > 10, parsed_time, NULL)"}
+    inputs = {"rate": RATE, "measured_at": "if(length(reading_time) > 10, parsed_time, NULL)"}
     if "is_repeat" not in readings.columns:
         inputs["is_repeat"] = "false"
     flags = {rule.name: f"({rule.fails}) IS TRUE" for rule in suite.row_rules}
@@ -83,14 +83,14 @@ def failure_details(suite: Suite) -> dict[str, str]:
 
 def failing_rows(flagged: DataFrame, suite: Suite) -> DataFrame:
     """The rows that fail a rule of ``suite``, with the names of all that they fail."""
-    return flagged.where(fails_any(suite)).select(
+    return where_computed(flagged, fails_any(suite)).select(
         "arrival_id", "batch_id", *named(failed_rules=failed_rule_names(suite))
     )
 
 
 def row_failures(flagged: DataFrame, suite: Suite) -> DataFrame:
     """One record per failing row: rules, dimensions, reasons, severity and whether a retry could help."""
-    return flagged.where(fails_any(suite)).select("arrival_id", *named(**failure_details(suite)))
+    return where_computed(flagged, fails_any(suite)).select("arrival_id", *named(**failure_details(suite)))
 
 
 def quarantine_counts(suite: Suite) -> dict[str, str]:
@@ -249,12 +249,13 @@ def snapshots(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -
     )
 
 
-def customer_failures(flagged: DataFrame, suite: Suite, taken: DataFrame) -> DataFrame:
-    """The critical rows per batch and customer, dated like their snapshot in ``taken``."""
+def customer_failures(flagged: DataFrame, suite: Suite) -> DataFrame:
+    """The critical rows per batch and customer, dated like the batch's snapshot."""
+    taken = flagged.groupBy("batch_id").agg(*named(taken_at="max(received_at)"))
     return (
         flagged.where(is_critical(suite))
-        .groupBy(*named(snapshot_id="bigint(batch_id)"), "customer_id")
+        .groupBy("batch_id", "customer_id")
         .agg(*named(failures="count(*)"))
-        .join(taken.select("snapshot_id", "taken_at"), "snapshot_id")
-        .select("snapshot_id", "taken_at", "customer_id", "failures")
+        .join(taken, "batch_id")
+        .selectExpr("bigint(batch_id) AS snapshot_id", "taken_at", "customer_id", "failures")
     )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import DAY, HOUR, MINUTE, floor_to, shifted, utc_date
 from vitalstream.functions.numbers import DIMENSION_SCORE_BANDS, OVERALL_SCORE_BANDS, Bands, percent
-from vitalstream.functions.sql import as_rows, first_label, named, quoted, record
+from vitalstream.functions.sql import as_rows, first_label, named, quoted, record, translated
 from vitalstream.operators.periods import Period, opening, report_day
-from vitalstream.operators.windows import at_moment
+from vitalstream.operators.quality_rules import Suite
+from vitalstream.operators.windows import RATE_WINDOW_SEC, at_moment, sliding_windows
 from vitalstream.schemas import DIMENSIONS
 from vitalstream.settings import DEFAULTS, Settings
 
@@ -29,36 +30,72 @@ _TOP_LISTS = {"top_rules": "rule", "top_customers": "customer"}
 
 
 class History(NamedTuple):
-    """Snapshots, and their failures as rows of ``taken_at``, ``kind``, ``name`` and ``failures``."""
+    """The snapshots of the quality check, and what is left of those that have expired.
+
+    ``customer_failures`` holds further entries of the snapshots' customer lists as rows of their own.
+    """
 
     snapshots: DataFrame
-    failures: DataFrame
+    customer_failures: DataFrame | None = None
+    expired_totals: DataFrame | None = None
+    expired_failures: DataFrame | None = None
 
-    @classmethod
-    def of(cls, snapshots: DataFrame, customer_failures: DataFrame | None = None) -> History:
-        """Unpack the snapshots' lists, and add customer failures that are kept as rows of their own."""
+    def where(self, condition: str) -> History:
+        """The history with only the snapshots whose ``taken_at`` meets a condition."""
+        rows = self.customer_failures
+        return self._replace(snapshots=self.snapshots.where(condition), customer_failures=rows and rows.where(condition))
 
-        def entries(kind: str, field: str) -> str:
-            entry = record(kind=quoted(kind), name=f"entry.{field}", failures="bigint(entry.failures)")
-            return f"transform({kind}_failures, entry -> {entry})"
+    def failures(self) -> DataFrame:
+        """The snapshots' failures as rows of ``taken_at``, ``kind``, ``name`` and ``failures``."""
 
-        failures = snapshots.selectExpr(
-            "taken_at", f"inline(concat({entries('rule', 'rule_name')}, {entries('customer', 'customer_id')}))"
-        )
-        if customer_failures is not None:
-            failures = failures.unionByName(
-                customer_failures.selectExpr("taken_at", "'customer' AS kind", "customer_id AS name", "failures")
-            )
-        return cls(snapshots, failures)
+        def of_kind(kind: str, rows: DataFrame, name: str) -> DataFrame:
+            return rows.select("taken_at", *named(kind=quoted(kind), name=name, failures="bigint(failures)"))
+
+        per_rule = self.snapshots.selectExpr("taken_at", "inline(rule_failures)")
+        per_customer = _plus(self.snapshots.selectExpr("taken_at", "inline(customer_failures)"), self.customer_failures)
+        return of_kind("rule", per_rule, "rule_name").unionByName(of_kind("customer", per_customer, "customer_id"))
+
+    def lifetime_failures(self) -> DataFrame:
+        """All failures ever, without their times."""
+        return _plus(self.failures().drop("taken_at"), self.expired_failures)
+
+    def lifetime_totals(self) -> DataFrame:
+        """Rows whose sums are the totals of all snapshots ever."""
+        return _plus(_as_totals(self.snapshots), self.expired_totals)
+
+
+def _plus(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    return rows if more is None else rows.union(more.selectExpr(*rows.columns))
+
+
+def _as_totals(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot as figures that can be added up and still give every lifetime figure."""
+    scores = {}
+    for name in DIMENSIONS:
+        scores[f"{name}_sum"] = f"dimension_scores.{name}"
+        scores[f"{name}_count"] = f"bigint(dimension_scores.{name} IS NOT NULL)"
+    return snapshots.select(
+        *named(taken_day=utc_date("taken_at"), batches="1L", total_rows="batch_size"),
+        "rows_passed",
+        "rows_failed",
+        *named(breaker_trips="bigint(breaker_tripped)", overall_sum="overall_score", **scores),
+    )
+
+
+def failure_totals(failures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The failures summed per rule and per customer."""
+    return failures.groupBy(*within, "kind", "name").agg(*named(failures="coalesce(sum(failures), 0)"))
 
 
 def top_failures(failures: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` rules and customers with the most failures, ranked; ties go by name."""
+    """The ``count`` rules and customers with the most failures, ranked; ties go by name.
+
+    Spark applies the rank limit before the shuffle, so each task passes on at most ``count`` rows per kind.
+    """
     groups = [*within, "kind"]
     rank = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY failures DESC, name NULLS FIRST)"
     return (
-        failures.groupBy(*groups, "name")
-        .agg(*named(failures="coalesce(sum(failures), 0)"))
+        failure_totals(failures, within)
         .select(*groups, *named(failure_rank=rank), "name", "failures")
         .where(f"failure_rank <= {count}")
     )
@@ -144,7 +181,7 @@ def period_report(history: History, period: Period, top: int, settings: Settings
         .groupBy("period")
         .agg(*named(**VOLUMES, avg_score="avg(overall_score)", trend_delta=f"{current} - {previous}"))
     )
-    worst = _top_lists(history.failures.select("*", *which_period), top, ["period"])
+    worst = _top_lists(history.failures().select("*", *which_period), top, ["period"])
     severities = Bands({"critical": settings.degraded_score, "warning": settings.warning_score}, "info")
     return figures.join(worst, "period", "left").select(
         *named(**period.keys),
@@ -158,36 +195,60 @@ def period_report(history: History, period: Period, top: int, settings: Settings
 
 def status_report(history: History, top: int = 5, as_of: datetime | None = None) -> DataFrame:
     """One row: lifetime volumes and dimension scores, the worst rules and customers, and the hour's trend."""
-    lifetime = history.snapshots.agg(
+    lifetime = history.lifetime_totals().agg(
         *named(
-            **VOLUMES,
-            pass_rate=percent("sum(rows_passed)", "sum(batch_size)", if_empty=100),
-            **{name: f"coalesce(avg(dimension_scores.{name}), 100D)" for name in DIMENSIONS},
+            **{name: f"coalesce(sum({name}), 0)" for name in VOLUMES},
+            pass_rate=percent("sum(rows_passed)", "sum(total_rows)", if_empty=100),
+            **{name: f"coalesce(try_divide(sum({name}_sum), sum({name}_count)), 100D)" for name in DIMENSIONS},
         )
     )
-    worst = _top_lists(history.failures, top).selectExpr("struct(*)")
+    worst = _top_lists(history.lifetime_failures(), top).selectExpr("struct(*)")
     lately = trends(history.snapshots, TREND_WINDOWS_MIN[:1], as_of).selectExpr("struct(trend_delta, trend)")
     return lifetime.select("*", worst.scalar().alias("worst"), lately.scalar().alias("lately")).select(
         *lifetime.columns, "worst.*", "lately.*"
     )
 
 
+def failures_by_dimension(failures: DataFrame, suite: Suite) -> DataFrame:
+    """Rule failures per quality dimension and severity, with their share and the rule that has most."""
+    dimensions = {rule.name: rule.dimension for rule in suite.rules}
+    severities = {rule.name: rule.severity for rule in suite.rules}
+    return (
+        failure_totals(failures.where("kind = 'rule'"))
+        .groupBy(
+            *named(
+                dimension=translated("name", dimensions, "unknown"), severity=translated("name", severities, "unknown")
+            )
+        )
+        .agg(*named(rule_failures="sum(failures)", worst_rule="min_by(name, struct(-failures, name))"))
+        .select("*", *named(percent_of_all=percent("rule_failures", "sum(rule_failures) OVER ()", if_empty=0)))
+    )
+
+
+def pass_fail_rates(snapshots: DataFrame) -> DataFrame:
+    """Rows passed and failed per second over a sliding five minutes, minute by minute."""
+    windows = sliding_windows(snapshots, [], "taken_at", passed="sum(rows_passed)", failed="sum(rows_failed)")
+    return windows.select(
+        "window_end",
+        *named(
+            passed_per_second=f"passed / {RATE_WINDOW_SEC}",
+            failed_per_second=f"failed / {RATE_WINDOW_SEC}",
+            pass_rate=percent("passed", "passed + failed", if_empty=100),
+        ),
+    )
+
+
 def daily_totals(snapshots: DataFrame) -> DataFrame:
     """Snapshots reduced to sums per UTC day, from which every lifetime figure can still be computed."""
-    scores = {}
-    for name in DIMENSIONS:
-        scores[f"{name}_sum"] = f"sum(dimension_scores.{name})"
-        scores[f"{name}_count"] = f"count(dimension_scores.{name})"
-    return snapshots.groupBy(*named(taken_day=utc_date("taken_at"))).agg(
-        *named(**VOLUMES, breaker_trips="count_if(breaker_tripped)", overall_sum="sum(overall_score)", **scores)
-    )
+    totals = _as_totals(snapshots)
+    return totals.groupBy("taken_day").agg(*named(**{name: f"sum({name})" for name in totals.columns[1:]}))
 
 
 def retention_summary(kept: DataFrame, expired_totals: DataFrame) -> DataFrame:
     """Per day, how many snapshots are kept or have expired, and the volumes of both together."""
     sums = ["kept", "expired", "total_rows", "rows_passed", "rows_failed"]
     return (
-        daily_totals(kept)
+        _as_totals(kept)
         .select("*", *named(kept="batches", expired="0L"))
         .unionByName(expired_totals.select("*", *named(kept="0L", expired="batches")))
         .groupBy("taken_day")

@@ -56,6 +56,11 @@ class BatchRule(Rule):
     lowest: float | None = None
     highest: float | None = None
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.lowest is None and self.highest is None:
+            raise ValueError(f"rule {self.name} has no limit and could never fail")
+
 
 @dataclass(frozen=True)
 class Suite:

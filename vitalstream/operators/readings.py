@@ -8,12 +8,19 @@ from vitalstream.functions.instants import HOUR, MICROS, MINUTE, floor_to, micro
 from vitalstream.functions.numbers import percent, rounded_ratio, sample_stddev
 from vitalstream.functions.sql import named
 from vitalstream.operators.sequences import Running, Sequences
-from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_sums, trailing
+from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows, trailing
 from vitalstream.sources.folders import materialize
 
 READING = ["reading_id", "customer_id", "heart_rate", "reading_ts", "is_anomaly", "anomaly_type"]
 ANOMALY_LABEL = "coalesce(nullif(anomaly_type, ''), 'UNKNOWN')"
 MEAN_RATE = rounded_ratio("sum(heart_rate)", "count(*)", 1)
+HOURLY_TOTALS = {
+    "rate_sum": "sum(heart_rate)",
+    "min_heart_rate": "min(heart_rate)",
+    "max_heart_rate": "max(heart_rate)",
+    "reading_count": "count(*)",
+    "anomaly_count": "count_if(is_anomaly)",
+}
 
 _NEWEST_FIRST = "ORDER BY reading_ts DESC, reading_id DESC"
 _RANKED_READING = ["reading_id", "recency_rank", *READING[1:]]
@@ -71,15 +78,7 @@ def chart_stats(readings: DataFrame, points: int) -> DataFrame:
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
     """Sums and extremes per customer and hour, in a form that can take in late readings."""
-    return readings.groupBy("customer_id", *named(hour_start=floor_to("reading_ts", HOUR))).agg(
-        *named(
-            rate_sum="sum(heart_rate)",
-            min_heart_rate="min(heart_rate)",
-            max_heart_rate="max(heart_rate)",
-            reading_count="count(*)",
-            anomaly_count="count_if(is_anomaly)",
-        )
-    )
+    return readings.groupBy("customer_id", *named(hour_start=floor_to("reading_ts", HOUR))).agg(*named(**HOURLY_TOTALS))
 
 
 def merge_hourly_totals(totals: DataFrame) -> DataFrame:
@@ -109,12 +108,7 @@ def hourly_statistics(totals: DataFrame) -> DataFrame:
 
 
 def customer_summary(readings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lifetime statistics of every customer, silent ones included, ranked by anomalies.
-
-    Readings are reduced to one row per customer before the join. Ranks come from how many customers
-    share each anomaly count; n anomalies allow at most sqrt(2n) distinct counts, so only that short
-    list is sorted in one place.
-    """
+    """Lifetime statistics of every customer, silent ones included. Readings are reduced before the join."""
     totals = readings.groupBy("customer_id").agg(
         *named(
             total_readings="count(*)",
@@ -129,11 +123,20 @@ def customer_summary(readings: DataFrame, customers: DataFrame) -> DataFrame:
             last_reading="max(reading_ts)",
         )
     )
-    summary = materialize(
+    return (
         customers.select("customer_id", "customer_name", "age")
         .join(totals, "customer_id", "left")
         .fillna(0, ["total_readings", "anomaly_count"])
     )
+
+
+def with_anomaly_rank(summary: DataFrame) -> DataFrame:
+    """Add ``anomaly_rank`` to :func:`customer_summary`; ties share a rank.
+
+    Ranks come from how many customers share each anomaly count. n anomalies allow at most sqrt(2n)
+    distinct counts, so only that short list is sorted in one place.
+    """
+    summary = materialize(summary)
     ranks = (
         summary.groupBy("anomaly_count")
         .agg(*named(tied="count(*)"))
@@ -277,6 +280,6 @@ def anomaly_rates(readings: DataFrame) -> DataFrame:
     anomalies = readings.where("is_anomaly").select(
         "customer_id", "reading_ts", *named(anomaly_type=ANOMALY_LABEL)
     )
-    return sliding_sums(anomalies, ["customer_id", "anomaly_type"], "reading_ts", anomalies="1").select(
+    return sliding_windows(anomalies, ["customer_id", "anomaly_type"], "reading_ts", anomalies="sum(1)").select(
         "*", *named(per_minute=f"anomalies / {RATE_WINDOW_SEC // MINUTE}")
     )

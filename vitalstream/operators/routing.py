@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from vitalstream.functions.json_text import text_or_hex, utf8_text
 from vitalstream.functions.numbers import percent
 from vitalstream.functions.sql import as_rows, first_label, named, quoted, record
-from vitalstream.operators.codec import decode_messages
-from vitalstream.operators.dead_letters import NO_METADATA, envelope, quality_metadata, quality_reason
+from vitalstream.operators.codec import MESSAGE_KEY, decode_messages
+from vitalstream.operators.dead_letters import NO_METADATA, envelope, quality_metadata, quality_reason, topic_columns
 from vitalstream.operators.quality import failed_rule_names, flag_rows, is_critical
 from vitalstream.operators.quality_rules import Suite, standard_suite
 from vitalstream.operators.validation import validate, with_refusal
@@ -23,11 +23,11 @@ def active_suite(settings: Settings, suite: Suite | None = None) -> Suite:
 def route_messages(
     messages: DataFrame, customers: DataFrame, suite: Suite, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each distinct message with its ``route``, and for diverted ones a ``reason`` and an ``envelope``.
+    """Each distinct message with its ``route``, and for diverted ones a ``reason`` and ``failed_rules``.
 
     The stages are decoding, the quality rules, structural validation and the table's constraints, and
     the first to object decides. A message is judged on its own, never by its batch, so the result does
-    not depend on how a stream is cut. Letters carry the payload exactly as it came.
+    not depend on how a stream is cut.
     """
     judged = with_refusal(validate(flag_rows(decode_messages(messages), suite), settings), customers)
     routes = {
@@ -37,6 +37,18 @@ def route_messages(
         "db_persist_error": "refusal IS NOT NULL",
     }
     critical_rules = f"array_join({failed_rule_names(suite.only(severity='critical'))}, ', ')"
+    return judged.select("*", *named(route=first_label(routes, "stored"))).select(
+        "*",
+        *named(
+            reason=f"if(route = 'dq_validation', {critical_rules}, coalesce(decode_error, error, refusal))",
+            failed_rules=f"if(route = 'dq_validation', {failed_rule_names(suite)}, NULL)",
+        ),
+    )
+
+
+def diverted_letters(routed: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
+    """A record of the dead-letter topic for each diverted message, with the payload exactly as it came."""
+    flags = {rule.name: f"array_contains(failed_rules, {quoted(rule.name)})" for rule in suite.row_rules}
     wrapped = envelope(
         original_value=text_or_hex("msg_value"),
         failure_reason=f"if(route = 'dq_validation', {quality_reason(suite)}, concat(route, ': ', reason))",
@@ -47,11 +59,9 @@ def route_messages(
         metadata=f"if(route = 'dq_validation', {quality_metadata(suite)}, {NO_METADATA})",
     )
     return (
-        judged.select("*", *named(route=first_label(routes, "stored")))
-        .select(
-            "*", *named(reason=f"if(route = 'dq_validation', {critical_rules}, coalesce(decode_error, error, refusal))")
-        )
-        .select("*", *named(envelope=f"if(route = 'stored', NULL, {wrapped})"))
+        routed.where("route <> 'stored'")
+        .select(*MESSAGE_KEY, "msg_key", "msg_value", "received_at", "route", "reason", *named(**flags))
+        .select(topic_columns(msg_value=f"binary({wrapped})", logged_at="received_at"))
     )
 
 

@@ -1,28 +1,33 @@
 """Window functions over a key's rows that stay parallel when one key holds much of the table.
 
 A plain window sends all rows of a key to one task. Here a small sample finds the hot keys, and the
-sampled rows cut each of them into consecutive slices of about one task's size. Windows run per slice.
-What a slice needs from its neighbours is one summary row per slice, which is broadcast back. Other
-keys stay whole and cost a plain window. The sample decides only the balance, never the result.
+sampled rows cut each of them into consecutive slices, each a fraction of one task's share. Windows run
+per slice and are then made exact across the cuts. Other keys stay whole and cost a plain window. The
+sample decides only the balance, never the result.
 """
 
-import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import shifted
+from vitalstream.functions.planning import is_small
 from vitalstream.functions.sql import as_rows, named, record
 
-DRAWS_PER_TASK = 8
-MAX_DRAWS = 65_536
-HOT_KEY_DRAWS = 4
+DRAWS_PER_TASK = 256
+DRAWS_PER_SLICE = 16
+MAX_DRAWS = 262_144
+HOT_KEY_DRAWS = 64
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
 
+# Where a row stands among its key's rows: its order columns as integers.
+Place = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -38,124 +43,130 @@ class Running:
     backwards: bool = False
 
 
-def _over(keys: Sequence[str], order: Sequence[str], backwards: bool = False, frame: str = "") -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+def _hash_of(columns: Sequence[str]) -> str:
+    """Spark's hash skips nulls, so it is also told which columns are null."""
+    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns) or 0})"
+
+
+def _over(keys: Sequence[str], order: Sequence[str], backwards: bool = False, exclusive: bool = False) -> str:
+    """A window clause. It leads with a hash, which sorts faster than ids that all begin alike."""
+    partition = f"PARTITION BY {', '.join([_hash_of(keys), *keys])}" if keys else ""
     direction = " DESC" if backwards else ""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if exclusive else ""
     return f"OVER ({partition} ORDER BY {', '.join(column + direction for column in order)} {frame})"
 
 
-def _rows_before(count: int | str = "UNBOUNDED") -> str:
-    return f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
+def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str]) -> DataFrame:
+    """Shuffled by the keys themselves, so that a later grouping by them needs no shuffle of its own."""
+    return (rows.repartition(*keys) if keys else rows).select("*", *named(**windows))
 
 
 class Sequences:
     """The rows of each key in a fixed order.
 
-    ``keys`` and ``order`` name columns without nulls, the latter timestamps or integers. Creating the
-    object scans those columns of ``like`` once; its methods take any rows distributed like them.
+    ``order`` names timestamp or integer columns without nulls. Unless ``like`` is small, creating the
+    object scans its key and order columns once. The methods take ``like`` or any rows that hold the
+    same values in those columns.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
-        self._slice = [*keys, "_slice"]
         self._order = list(order)
         types = dict(like.dtypes)
-        self._place = [f"xxhash64({', '.join(keys)})" if keys else "0L"] + [
-            f"unix_micros({column})" if types[column] == "timestamp" else f"bigint({column})"
-            for column in order
-        ]
-        self._cuts = self._sample_cuts(like)
+        self._place = {
+            f"part{index}": f"unix_micros({column})" if types[column] == "timestamp" else f"bigint({column})"
+            for index, column in enumerate(order)
+        }
+        self._hot = {} if is_small(like) else self._draw_hot_keys(like)
+        self._groups = [*keys, "_slice"] if self._hot else self._keys
 
     def previous(self, rows: DataFrame, value: str, *names: str) -> DataFrame:
-        """Add the column ``value`` of the row before as the first name, of the one before that as the
-        second, and so on; null where the key has no such row."""
-        in_order = _over(self._slice if self._cuts else self._keys, self._order)
-        lags = {name: f"lag({value}, {back}) {in_order}" for back, name in enumerate(names, 1)}
-        if not self._cuts:
-            return rows.select("*", *named(**lags))
-
-        earlier = _over(self._keys, ["_slice"], frame=_rows_before(len(names)))
-        carried = (
-            self._sliced(rows.where(self._is_hot()))
-            .select("*", *named(_back=f"row_number() {_over(self._slice, self._order, backwards=True)}"))
-            .where(f"_back <= {len(names)}")
-            .groupBy(self._slice)
-            .agg(*named(_tail=f"sort_array(collect_list(struct(_back, {value}))).{value}"))
-            .select(*self._slice, *named(_carried=f"flatten(reverse(collect_list(_tail) {earlier}))"))
-        )
-        stitched = {
-            name: f"if(_row > {back}, {name}, get(_carried, {back} - _row))"
-            for back, name in enumerate(names, 1)
-        }
-        return (
-            self._sliced(rows)
-            .select("*", *named(**lags, _row=f"row_number() {in_order}"))
-            .join(F.broadcast(carried), self._slice, "left")
-            .select(*rows.columns, *named(**stitched))
+        """Add the ``value`` of the row before as the first name, of the one before that as the second, and
+        so on; null where the key has no such row.
+
+        Each slice also gets a copy of the end of the slice before, starting at a sampled row far enough
+        back that the sampled rows alone are as many as it has to look back on.
+        """
+        depth = len(names)
+        lags = {name: f"lag({value}, {back}) {_over(self._groups, self._order)}" for back, name in enumerate(names, 1)}
+        if not self._hot:
+            return _with_windows(rows, self._groups, lags)
+
+        def overlaps(draws: list[Place]) -> list[Place]:
+            stride = max(DRAWS_PER_SLICE, 4 * depth)
+            return [draws[at] for cut in range(stride, len(draws), stride) for at in (cut - depth, cut)]
+
+        copies = self._with_marks_passed(rows, overlaps).select(
+            "*", *named(_is_copy="explode(if(_passed % 2 = 1, array(false, true), array(false)))")
         )
+        sliced = copies.select("*", *named(_slice="_passed div 2 + int(_is_copy)"))
+        return _with_windows(sliced, self._groups, lags).where("NOT _is_copy").drop("_passed", "_is_copy", "_slice")
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """Add one running aggregate per keyword."""
+        """Add one running aggregate per keyword.
+
+        What a slice needs from the others is one summary row each, which is broadcast back.
+        """
         inside, of_slice, carried, stitched = {}, {}, {}, {}
         for name, total in totals.items():
-            frame = _rows_before() if total.exclusive else ""
-            in_order = _over(self._slice if self._cuts else self._keys, self._order, total.backwards, frame)
-            earlier = _over(self._keys, ["_slice"], total.backwards, _rows_before())
             of_slice[name] = f"{total.function}({total.value})"
-            inside[name] = f"{of_slice[name]} {in_order}"
-            carried[f"_{name}"] = f"{total.function}({name}) {earlier}"
+            inside[name] = f"{of_slice[name]} {_over(self._groups, self._order, total.backwards, total.exclusive)}"
+            carried[f"_{name}"] = f"{total.function}({name}) {_over(self._keys, ['_slice'], total.backwards, True)}"
             stitched[name] = _COMBINE[total.function].format(name, f"_{name}")
-        if not self._cuts:
-            return rows.select("*", *named(**inside))
+        if not self._hot:
+            return _with_windows(rows, self._groups, inside)
 
+        sliced = self._with_marks_passed(rows, lambda draws: draws[::DRAWS_PER_SLICE])
+        sliced = sliced.withColumnRenamed("_passed", "_slice")
         summaries = (
-            self._sliced(rows.where(self._is_hot()))
-            .groupBy(self._slice)
+            sliced.where(f"{_hash_of(self._keys)} IN ({', '.join(f'{key}L' for key in self._hot)})")
+            .groupBy(self._groups)
             .agg(*named(**of_slice))
-            .select(*self._slice, *named(**carried))
+            .select(*named(_key=_hash_of(self._keys)), "_slice", *named(**carried))
         )
         return (
-            self._sliced(rows)
-            .select("*", *named(**inside))
-            .join(F.broadcast(summaries), self._slice, "left")
+            _with_windows(sliced, self._groups, inside | {"_key": _hash_of(self._keys)})
+            .join(F.broadcast(summaries), ["_key", "_slice"], "left")
             .select(*rows.columns, *named(**stitched))
         )
 
-    def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, ...]]:
-        """The sampled places of the hot keys, sorted.
+    def _draw_hot_keys(self, rows: DataFrame) -> dict[int, list[Place]]:
+        """The sorted places of the sampled rows of each hot key, by the key's hash.
 
         Rows are hashed into at most ``MAX_DRAWS`` urns and the lowest hash of each is drawn. That needs
-        no row count, and it bounds the cuts, the slices and so every broadcast of this class.
+        no row count, and it bounds what is collected here, the slices and so every broadcast of this class.
         """
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = {f"part{index}": part for index, part in enumerate(self._place)}
+        parts = {"key": _hash_of(self._keys), **self._place}
         draws = (
             rows.select(*named(**parts))
             .select("*", *named(ticket=f"xxhash64({', '.join(parts)})"))
             .groupBy(*named(urn=f"pmod(ticket, {min(DRAWS_PER_TASK * tasks, MAX_DRAWS)})"))
             .agg(*named(**{part: f"min_by({part}, ticket)" for part in parts}))
             .drop("urn")
-            .collect()
         )
-        per_key = Counter(draw[0] for draw in draws)
-        return sorted(tuple(draw) for draw in draws if per_key[draw[0]] >= HOT_KEY_DRAWS)
-
-    def _is_hot(self) -> str:
-        hashes = sorted({cut[0] for cut in self._cuts})
-        return f"{self._place[0]} IN ({', '.join(f'{value}L' for value in hashes)})"
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number a hot row's slice by the cuts at or before it, found by binary search."""
-        cuts = f"from_json('{json.dumps(self._cuts)}', 'array<array<bigint>>')"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self._cuts).bit_length())))
-        reached = f"get({cuts}, passed + stride - 1) <= array({', '.join(self._place)})"
-        search = f"aggregate(array({strides}), 0, (passed, stride) -> passed + if({reached}, stride, 0))"
-        return rows.select("*", *named(_slice=f"if({self._is_hot()}, {search}, 0)"))
+        places = defaultdict(list)
+        for key, *place in draws.collect():
+            places[key].append(tuple(place))
+        return {key: sorted(drawn) for key, drawn in places.items() if len(drawn) >= HOT_KEY_DRAWS}
+
+    def _with_marks_passed(self, rows: DataFrame, marks_among: Callable[[list[Place]], list[Place]]) -> DataFrame:
+        """Add ``_passed``: how many of its key's marks lie at or before the row, found by binary search."""
+        marks = [marks_among(draws) for draws in self._hot.values()]
+        mark_lists = pa.list_(pa.struct([(part, pa.int64()) for part in self._place]))
+        hot_keys = rows.sparkSession.createDataFrame(
+            pa.table({"_key": list(self._hot), "_marks": pa.array(marks, mark_lists)})
+        )
+        searching = rows.select("*", *named(_key=_hash_of(self._keys), _passed=0)).join(
+            F.broadcast(hot_keys), "_key", "left"
+        )
+        for bit in reversed(range(max(map(len, marks)).bit_length())):
+            reached = f"get(_marks, _passed + {(1 << bit) - 1}) <= {record(**self._place)}"
+            searching = searching.withColumn("_passed", F.expr(f"_passed + if({reached}, {1 << bit}, 0)"))
+        return searching.drop("_key", "_marks")
 
 
-def with_trailing_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int
-) -> DataFrame:
+def with_trailing_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
     """Add ``trailing_count``, the key's rows so far that are less than ``seconds`` old, and
     ``trailing_since``, the time of the oldest of them. The first column of ``order`` is the time.
 
@@ -163,9 +174,7 @@ def with_trailing_count(
     time and leaves it ``seconds`` later, and the oldest row counted is simply the next to leave.
     """
     at, *tiebreak = order
-    marks = rows.select(
-        "*", as_rows([record(_at=at, _change=1), record(_at=shifted(at, seconds), _change=-1)])
-    )
+    marks = rows.select("*", as_rows([record(_at=at, _change=1), record(_at=shifted(at, seconds), _change=-1)]))
     counted = Sequences(marks, keys, ["_at", "_change", *tiebreak]).running(
         marks,
         trailing_count=Running("sum", "_change"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import hour_end, parse_iso
 from vitalstream.functions.numbers import percent, rounded_ratio
+from vitalstream.functions.planning import where_computed
 from vitalstream.functions.sql import all_labels, any_of, as_rows, first_label, named, quoted, record
 from vitalstream.operators.events import AS_RECEIVED, HAS_DEVICE
 from vitalstream.operators.sequences import Running, Sequences
@@ -108,11 +109,8 @@ def constraint_violations(readings: DataFrame, customers: DataFrame) -> DataFram
         "timestamp_unusable": "parsed_time IS NULL",
         "text_too_long": f"length(customer_id) > {MAX_ID_LENGTH} OR length(anomaly_type) > {MAX_TYPE_LENGTH}",
     }
-    return (
-        with_registration(with_parsed_time(readings), customers)
-        .where(any_of(constraints.values()))
-        .select("*", *named(violations=all_labels(constraints)))
-    )
+    checked = with_registration(with_parsed_time(readings), customers)
+    return where_computed(checked, any_of(constraints.values())).select("*", *named(violations=all_labels(constraints)))
 
 
 def with_refusal(validated: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,20 +1,16 @@
 """The present moment of a table, and aggregates over trailing and sliding time windows."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MINUTE, ceil_to, shifted, ticks, utc_date
-from vitalstream.functions.sql import named
+from vitalstream.functions.instants import MICROS, MINUTE, ceil_to, instant_of, shifted, utc_date
+from vitalstream.functions.sql import any_of, named
 
 RATE_WINDOW_SEC = 5 * MINUTE
-
-
-def utc(moment: datetime) -> Column:
-    """A given time as a column. One without a zone is UTC, not the local time of the machine."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+WINDOWS_PER_BLOCK = 10
 
 
 def at_moment(rows: DataFrame, at: str, as_of: datetime | None = None) -> tuple[DataFrame, Column]:
@@ -25,7 +21,7 @@ def at_moment(rows: DataFrame, at: str, as_of: datetime | None = None) -> tuple[
     """
     if as_of is None:
         return rows, rows.selectExpr(f"max({at})").scalar()
-    return rows.where(F.col(at) <= utc(as_of)), utc(as_of)
+    return rows.where(f"{at} <= {instant_of(as_of)}"), F.expr(instant_of(as_of))
 
 
 def trailing(rows: DataFrame, at: str, seconds: int, as_of: datetime | None = None) -> DataFrame:
@@ -39,25 +35,41 @@ def trailing(rows: DataFrame, at: str, seconds: int, as_of: datetime | None = No
     return recent.drop("_now")
 
 
-def sliding_sums(
+def sliding_windows(
     rows: DataFrame,
     keys: Sequence[str],
     at: str,
     window_sec: int | str = RATE_WINDOW_SEC,
     step_sec: int = MINUTE,
-    **values: str,
+    **aggregates: str,
 ) -> DataFrame:
-    """Sum each of ``values`` per key over windows that end on every multiple of ``step_sec``.
+    """Aggregate each key's rows over windows that end on every multiple of ``step_sec``.
 
     A window holds the rows later than ``window_sec`` (a number or a column) before ``window_end``, up to
-    and including it. Rows that fall into the same windows are summed first, so only those sums are
-    copied into their windows.
+    and including it. Each aggregate is one call that is null without rows, such as ``sum`` or ``max_by``;
+    windows in which all are null are left out.
+
+    Copying a row into each of its windows would multiply the work by their overlap. Instead consecutive
+    windows form a block and are aggregated side by side as its columns, so a row is copied once per block.
     """
-    cells = rows.groupBy(
-        *keys, *named(_enters=ceil_to(at, step_sec), _leaves=ceil_to(shifted(at, window_sec), step_sec))
-    ).agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
+    size, step = WINDOWS_PER_BLOCK, f"{step_sec * MICROS}L"
+    placed = rows.select(
+        "*",
+        *named(
+            _first=f"unix_micros({ceil_to(at, step_sec)}) div {step}",
+            _last=f"unix_micros({ceil_to(shifted(at, window_sec), step_sec)}) div {step} - 1",
+        ),
+    ).select("*", *named(_block=f"explode(sequence(_first - pmod(_first, {size}), greatest(_first, _last), {size}))"))
+    columns = {
+        f"{name}_{slot}": f"{aggregate} FILTER (WHERE _first <= _block + {slot} AND _block + {slot} <= _last)"
+        for name, aggregate in aggregates.items()
+        for slot in range(size)
+    }
+    slots = (", ".join([str(slot), *(f"{name}_{slot}" for name in aggregates)]) for slot in range(size))
     return (
-        cells.select("*", *named(_end=f"explode({ticks('_enters', '_leaves', step_sec)})"))
-        .groupBy(*keys, *named(window_end="timestamp_micros(_end)"))
-        .agg(*named(**{name: f"sum({name})" for name in values}))
+        placed.groupBy(*keys, "_block")
+        .agg(*named(**columns))
+        .selectExpr(*keys, "_block", f"stack({size}, {', '.join(slots)}) AS (_slot, {', '.join(aggregates)})")
+        .where(any_of(f"{name} IS NOT NULL" for name in aggregates))
+        .selectExpr(*keys, f"timestamp_micros((_block + _slot) * {step}) AS window_end", *aggregates)
     )

@@ -27,9 +27,24 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.incidents(read_table(spark, data_dir, "alert_firings"))
 
 
-def route_alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group and route firing alerts, and write their notices to one outbox per receiver."""
-    outboxes = Workspace(spark, out_dir).versioned("notices", split=Split("outbox", "receiver"))
+def _post_notices(workspace: Workspace, firings: DataFrame) -> DataFrame:
+    outboxes = workspace.versioned("notices", split=Split("outbox", "receiver"))
     receivers = [notifications.CRITICAL_ROUTE.receiver, notifications.DEFAULT_ROUTE.receiver]
-    outboxes.replace(notifications.notices(read_table(spark, data_dir, "alert_firings")), partitions=receivers)
+    outboxes.replace(notifications.notices(firings), partitions=receivers)
     return outboxes.read()
+
+
+def route_alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group and route firing alerts, and write their notices to one outbox per receiver."""
+    return _post_notices(Workspace(spark, out_dir), read_table(spark, data_dir, "alert_firings"))
+
+
+def alert_rule_noise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Evaluate the rules, route what they fire, and count how often each rule would have notified people.
+
+    This is the whole chain from metrics to outboxes, for trying a rule table before it goes live.
+    """
+    workspace = Workspace(spark, out_dir)
+    fired = evaluate_alert_rules(spark, data_dir, workspace.folder.path)
+    firings = fired.withColumnsRenamed({"fired_at": "starts_at", "resolved_at": "ends_at"})
+    return notifications.noise(read_table(spark, data_dir, "alert_rules"), firings, _post_notices(workspace, firings))

@@ -1,9 +1,11 @@
 """Inspecting and retrying the dead-letter queue."""
 
 import logging
-from itertools import count
+from collections.abc import Callable
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from vitalstream.functions.sql import named, one_of
 from vitalstream.operators import dead_letters
@@ -11,6 +13,7 @@ from vitalstream.operators.codec import MESSAGE_KEY
 from vitalstream.plans.customers import register
 from vitalstream.schemas import TABLES
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.journal import Journal, Load
@@ -21,63 +24,79 @@ log = logging.getLogger(__name__)
 
 
 class Retrier:
-    """Retries dead letters, each once per pass, however often the job is run.
+    """Retries dead letters in passes. A pass tries the topic's new records and what the last one requeued.
 
-    Pass 1 takes the topic's records; a letter that fails a pass is requeued for the next one.
+    ``repair`` may rewrite the letters before they are tried, say to mend a known fault in ``original_value``.
+    With ``due_by``, letters whose backoff has not run out by then wait for a later pass.
     """
 
-    def __init__(self, workspace: Workspace, customers: DataFrame, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        workspace: Workspace,
+        customers: DataFrame,
+        settings: Settings = DEFAULTS,
+        repair: Callable[[DataFrame], DataFrame] | None = None,
+        due_by: datetime | None = None,
+    ):
         self.workspace = workspace
         self.customers = customers
         self.settings = settings
-        self.journal = Journal(workspace.appended("retry_journal"), "retry", [*MESSAGE_KEY, "pass_no"], "logged_at")
+        self.repair = repair
+        self.due_by = due_by
+        self.journal = Journal(workspace.appended("retry_journal"), "retry", MESSAGE_KEY, "logged_at")
         self.store = ReadingStore(workspace)
-        self.requeued = workspace.appended("requeued_letters", f"{TABLES['dead_letters']}, pass_no int")
+        self.requeued = workspace.appended("requeued_letters", TABLES["dead_letters"])
         self.exhausted = workspace.appended("exhausted_letters")
 
     def run(self, records: DataFrame, drain: bool = False) -> DataFrame:
-        """Make one pass over the topic's records or, to ``drain``, as many as it takes to empty the queue.
-
-        Returns every attempt made so far, by this run or an earlier one.
-        """
-        for unfinished in self.journal.loads[-1:]:
-            self._distribute(unfinished)
-        self._try(records.select("*", *named(pass_no=1)), 1)
-        for pass_no in count(2) if drain else ():
-            waiting = self.requeued.read().where(f"pass_no = {pass_no}")
-            if waiting.isEmpty():
-                break
-            self._try(waiting, pass_no)
-        return self.journal.read().where(one_of("outcome", dead_letters.OUTCOMES))
-
-    def _try(self, records: DataFrame, pass_no: int) -> None:
-        if unseen := self.journal.unseen(records):
-            fresh, load = unseen
-            tried = dead_letters.retry(dead_letters.open_envelopes(fresh), self.customers, self.settings)
-            self.journal.record(tried.select("*", *named(pass_no=pass_no)), load)
-            self._distribute(load)
-
-    def _distribute(self, load: Load) -> None:
+        """Make one pass or, to ``drain`` the queue, go on until no letter fails. Returns this run's attempts."""
+        waiting = []
+        for last in self.journal.loads[-1:]:
+            if self._distribute(last).requeued:
+                waiting.append(self.requeued.read(last.name))
+        fresh, load = self.journal.unseen(records) or (None, self.journal.next_load())
+        if fresh is not None:
+            waiting.append(fresh.select(*MESSAGE_KEY, "msg_key", "msg_value", "logged_at"))
+        if not waiting:
+            return self.journal.read().limit(0)
+
+        passes = [load]
+        counts = self._make_pass(reduce(DataFrame.unionByName, waiting), load)
+        while drain and counts.failed:
+            again = self.requeued.read(passes[-1].name)
+            passes.append(self.journal.next_load())
+            counts = self._make_pass(again, passes[-1])
+        return self.journal.read(*passes).where(one_of("outcome", dead_letters.OUTCOMES))
+
+    def _make_pass(self, records: DataFrame, load: Load) -> Row:
+        letters = dead_letters.open_envelopes(records)
+        if self.repair:
+            letters = self.repair(letters)
+        tried = dead_letters.retry(letters, self.customers, self.settings, self.due_by)
+        self.journal.record(tried.select("*", *named(pass_no=load.number)), load)
+        counts = self._distribute(load)
+        log.info("pass %d: %s", load.number, ", ".join(f"{counts[name]} {name}" for name in dead_letters.OUTCOMES))
+        return counts
+
+    def _distribute(self, load: Load) -> Row:
+        """Write the tables from a pass's verdicts, and count the verdicts."""
         tried = self.journal.read(load)
-        counts = tried.agg(*named(**dead_letters.outcome_counts())).first()
-        log.info("%s: %d success, %d failed, %d exhausted", load.name, counts.success, counts.failed, counts.exhausted)
-        writes = []
-        if counts.success:
-            recovered = tried.where("outcome = 'success'").select(
-                "*", *named(reading_id=id_from_position(DEAD_LETTER_TOPIC), ingested_at="next_attempt_at")
-            )
-            writes += self.store.appends(recovered, load.name)
-        if counts.failed:
-            again = tried.where("outcome = 'failed'").select(
-                dead_letters.topic_columns(msg_value="binary(next_envelope)", logged_at="logged_at", pass_no="pass_no + 1")
-            )
-            writes.append(lambda: self.requeued.append(again, load.name))
-        if counts.exhausted:
-            given_up = tried.where("outcome = 'exhausted'").select(
-                *MESSAGE_KEY, "logged_at", "retry_count", "failure_reason", "problem", "original_value"
-            )
-            writes.append(lambda: self.exhausted.append(given_up, load.name))
-        self.workspace.together(*writes)
+        recovered = tried.where("outcome = 'success'").select(
+            "*", *named(reading_id=id_from_position(DEAD_LETTER_TOPIC), ingested_at="next_attempt_at")
+        )
+        again = tried.where("next_envelope IS NOT NULL").select(
+            dead_letters.topic_columns(msg_value="binary(next_envelope)", logged_at="logged_at")
+        )
+        given_up = tried.where("outcome = 'exhausted'").selectExpr(
+            *MESSAGE_KEY, "logged_at", "retry_count", "failure_reason", "problem", "original_value"
+        )
+        counts, *_ = self.workspace.together(
+            tried.agg(*named(**dead_letters.outcome_counts(), requeued="count(next_envelope)")).first,
+            *self.store.appends(recovered, load.name),
+            lambda: self.requeued.append(again, load.name),
+            lambda: self.exhausted.append(given_up, load.name),
+        )
+        return counts
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +146,21 @@ def dlq_retry_success_rates(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def dlq_retry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    as_of: datetime | None = None,
+    kafka: Kafka | None = None,
 ) -> DataFrame:
-    """Retry each new dead letter once: store those that now pass, and requeue or give up on the rest."""
-    attempts = Retrier(Workspace(spark, out_dir), _customers(spark, data_dir), settings).run(_topic(spark, data_dir))
-    return attempts.where("pass_no = 1").select(
+    """Retry each waiting dead letter once: store those that now pass, and requeue or give up on the rest.
+
+    The queue is the data folder's ``dead_letters``, or else on ``kafka``. With ``as_of``, only the letters
+    that are due by then are tried.
+    """
+    records = kafka.read(spark, settings.dead_letter_topic, "logged_at") if kafka else _topic(spark, data_dir)
+    retrier = Retrier(Workspace(spark, out_dir), _customers(spark, data_dir), settings, due_by=as_of)
+    return retrier.run(records).select(
         *MESSAGE_KEY, "outcome", "next_retry_count", "customer_id", "heart_rate", "reading_ts", "anomaly_type"
     )
 

@@ -9,10 +9,12 @@ from vitalstream.operators import codec, dead_letters, routing
 from vitalstream.operators.codec import MESSAGE_KEY
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal
 from vitalstream.sources.outputs import Workspace
 from vitalstream.streaming.consumer import Consumer
+from vitalstream.streaming.relay import relay_table
 from vitalstream.streaming.runner import CATCH_UP, Pace
 
 log = logging.getLogger(__name__)
@@ -69,10 +71,20 @@ def publish(workspace: Workspace, arrivals: DataFrame, settings: Settings = DEFA
 
 
 def publish_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    kafka: Kafka | None = None,
 ) -> DataFrame:
-    """Publish the incoming readings as JSON messages keyed by customer, and read them back."""
-    topic = publish(Workspace(spark, out_dir), read_table(spark, data_dir, "incoming_readings"), settings)
+    """Publish the incoming readings as JSON messages keyed by customer, and read them back.
+
+    They go to the output folder's ``reading_messages``, and from there to ``kafka`` if one is given.
+    """
+    workspace = Workspace(spark, out_dir)
+    topic = publish(workspace, read_table(spark, data_dir, "incoming_readings"), settings)
+    if kafka:
+        relay_table(spark, workspace.folder.path, "reading_messages", kafka, settings.topic, workspace.progress("kafka"))
     fields = "heart_rate double, timestamp string, is_anomaly boolean, anomaly_type string"
     return (
         topic.select(

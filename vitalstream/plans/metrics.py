@@ -35,6 +35,11 @@ def mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_latency(_samples(spark, data_dir))
 
 
+def insert_latency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instance's tail insert latency by colour, to show which ones have had a slow database."""
+    return metrics.insert_latency_bands(_samples(spark, data_dir))
+
+
 def gauge_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's quality and anomaly gauges, coloured by the dashboards' threshold steps."""
     return metrics.gauge_bands(_samples(spark, data_dir))

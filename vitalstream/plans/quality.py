@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.functions.planning import where_computed
 from vitalstream.operators import custom_rules, dead_letters, quality
 from vitalstream.operators.quality_rules import Suite, standard_suite
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
-from vitalstream.sources.inputs import read_table, table_folder
+from vitalstream.sources.inputs import read_table, written_columns
 from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import Split, Workspace
 from vitalstream.sources.quality_store import QualityStore
@@ -22,7 +23,7 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _arrivals_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """A declared schema fills absent columns with nulls, which would hide them from the check for them."""
     declared = _arrivals(spark, data_dir)
-    present = spark.read.parquet(table_folder(spark, data_dir, "incoming_readings").path).columns
+    present = written_columns(spark, data_dir, "incoming_readings")
     return declared.drop(*(column for column in READING_FIELDS if column not in present))
 
 
@@ -74,7 +75,8 @@ def quality_dead_letters(
 ) -> DataFrame:
     """Write a dead letter for each critically failed reading, with the failed rules as metadata."""
     suite = standard_suite(settings)
-    letters = dead_letters.quality_letters(quality.check_batches(_arrivals(spark, data_dir), suite), suite, settings)
+    rejected = where_computed(quality.check_batches(_arrivals(spark, data_dir), suite), quality.is_critical(suite))
+    letters = dead_letters.quality_letters(rejected, suite, settings)
     records = letters.select(*dead_letters.topic_columns(**_LETTER_POSITION), "failure_reason", "failed_dimensions")
     return (
         Workspace(spark, out_dir)
@@ -109,10 +111,10 @@ def quality_gate(
 
     def distribute(load: Load) -> None:
         flagged = checked.read(load)
-        letters = dead_letters.quality_letters(flagged, suite, settings)
+        letters = dead_letters.quality_letters(flagged.where(quality.is_critical(suite)), suite, settings)
         records = letters.select(dead_letters.topic_columns(**_LETTER_POSITION))
         workspace.together(
-            lambda: history.append(flagged, suite, settings, load.name),
+            *history.appends(flagged, suite, settings, load.name),
             lambda: workspace.appended("dead_letters").append(records, load.name),
         )
 

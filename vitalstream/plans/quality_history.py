@@ -6,14 +6,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.instants import MICROS
-from vitalstream.functions.sql import named
 from vitalstream.operators import messages, quality_history
 from vitalstream.operators.periods import DAILY, WEEKLY, Period
+from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import AppendTable, Workspace
-from vitalstream.sources.quality_store import read_history
+from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.quality_store import read_history, retain
 
 WORST_LISTED = {DAILY.name: 5, WEEKLY.name: 10}
 
@@ -25,7 +25,17 @@ def quality_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 
 def top_quality_failures(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The rules and the devices with the most quality failures ever."""
-    return quality_history.top_failures(read_history(spark, data_dir).failures, count)
+    return quality_history.top_failures(read_history(spark, data_dir).lifetime_failures(), count)
+
+
+def rule_failures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of defect dominates: all rule failures per quality dimension and severity."""
+    return quality_history.failures_by_dimension(read_history(spark, data_dir).lifetime_failures(), standard_suite())
+
+
+def quality_pass_fail_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality gate's throughput: rows passed and failed per second over a sliding five minutes."""
+    return quality_history.pass_fail_rates(read_table(spark, data_dir, "quality_history"))
 
 
 def quality_score_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,38 +78,15 @@ def quality_status_report(
     return report
 
 
-def _newly_expired(rows: DataFrame, totals: AppendTable, cutoff: int) -> DataFrame:
-    """Loads of totals are named by their cutoff, so the highest says what has been counted already."""
-    expired = rows.where(f"taken_at <= timestamp_micros({cutoff}L)")
-    counted = [int(load) for load in totals.loads()]
-    return expired.where(f"taken_at > timestamp_micros({max(counted)}L)") if counted else expired
-
-
 def quality_history_retention(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the history without its expired snapshots, and add those to totals that keep lifetime figures.
 
-    Totals grow only by what expired since the last run, so the next run may be given the full history
-    again or the kept one. The input is left as it is. Returns the kept and expired snapshots per day.
+    The output folder is a history of its own, on which the lifetime reports give the same figures as on
+    the input, which is left as it is. Returns the kept and expired snapshots per day.
     """
-    workspace = Workspace(spark, out_dir)
-    snapshots, failures = read_history(spark, data_dir)
-    (newest,) = snapshots.selectExpr("coalesce(unix_micros(max(taken_at)), 0)").first()
-    cutoff = newest - settings.history_retention_sec * MICROS
-    is_kept = f"taken_at > timestamp_micros({cutoff}L)"
-
-    day_totals, failure_totals = workspace.appended("expired_totals"), workspace.appended("expired_failures")
-    per_day = quality_history.daily_totals(_newly_expired(snapshots, day_totals, cutoff))
-    per_name = (
-        _newly_expired(failures, failure_totals, cutoff)
-        .groupBy("kind", "name")
-        .agg(*named(failures="coalesce(sum(failures), 0)"))
-    )
-    kept, *_ = workspace.together(
-        lambda: workspace.save("kept_snapshots", snapshots.where(is_kept)),
-        lambda: workspace.save("kept_failures", failures.where(is_kept)),
-        lambda: day_totals.append(per_day, str(cutoff)),
-        lambda: failure_totals.append(per_name, str(cutoff)),
-    )
-    return quality_history.retention_summary(kept, day_totals.read())
+    history = read_history(spark, data_dir)
+    (newest,) = history.snapshots.selectExpr("coalesce(unix_micros(max(taken_at)), 0)").first()
+    retained = retain(Workspace(spark, out_dir), data_dir, newest - settings.history_retention_sec * MICROS)
+    return quality_history.retention_summary(retained.snapshots, retained.expired_totals)

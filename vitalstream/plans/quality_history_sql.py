@@ -1,6 +1,7 @@
 """The reports on the quality history, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import SNAPSHOTS, seconds, tally
+from vitalstream.plans.common_sql import SNAPSHOTS, seconds, tally, window_ends
+from vitalstream.plans.quality_sql import RULE_CATALOGUE
 
 _FAILURES = f"""{SNAPSHOTS},
 failures AS (
@@ -56,6 +57,18 @@ SELECT kind, (row_number() OVER (PARTITION BY kind ORDER BY sum(failed) DESC, na
     name, sum(failed)::BIGINT AS failures
 FROM failures GROUP BY kind, name QUALIFY failure_rank <= 10"""
 
+RULE_FAILURES_BY_DIMENSION = f"""WITH {_FAILURES}, {RULE_CATALOGUE},
+per_rule AS (SELECT name, sum(failed) AS total FROM failures WHERE kind = 'rule' GROUP BY name)
+SELECT coalesce(dimension, 'unknown') AS dimension, coalesce(severity, 'unknown') AS severity,
+    sum(total)::BIGINT AS rule_failures, first(name ORDER BY total DESC, name NULLS FIRST) AS worst_rule,
+    coalesce(100 * sum(total) / nullif((SELECT sum(total) FROM per_rule), 0), 0) AS percent_of_all
+FROM per_rule LEFT JOIN catalogue ON name = rule_name GROUP BY 1, 2"""
+
+QUALITY_PASS_FAIL_RATES = f"""WITH {SNAPSHOTS}
+SELECT window_end, sum(rows_passed) / 300 AS passed_per_second, sum(rows_failed) / 300 AS failed_per_second,
+    coalesce(100 * sum(rows_passed) / nullif(sum(rows_passed + rows_failed), 0), 100) AS pass_rate
+FROM (SELECT *, {window_ends("taken_at")} AS window_end FROM snapshots) GROUP BY window_end"""
+
 QUALITY_SCORE_SERIES = f"""WITH {SNAPSHOTS},
 scores AS (
     UNPIVOT (SELECT snapshot_id, taken_at, overall_score AS overall, dimension_scores.* FROM snapshots)

@@ -122,13 +122,14 @@ FROM (
     GROUP BY batch_id, taken_at, batch_size, rows_failed)"""
 
 CUSTOM_RULE_RESULTS = f"""WITH {ARRIVALS},
-usable AS (
+usable AS MATERIALIZED (
     FROM custom_rules WHERE CASE
         WHEN check_kind = 'not_null' THEN target_field IN ('arrival_id', 'batch_id', 'customer_id', 'heart_rate',
             'reading_time', 'is_anomaly', 'anomaly_type', 'received_at')
         WHEN check_kind IN ('between', 'mean_between', 'stdev_between') THEN target_field = 'heart_rate'
         WHEN target_field IN ('customer_id', 'reading_time', 'anomaly_type')
-        THEN check_kind = 'in_set' AND allowed_values IS NOT NULL OR check_kind = 'regex' AND regex_text IS NOT NULL END),
+        THEN check_kind = 'in_set' AND allowed_values IS NOT NULL
+            OR check_kind = 'regex' AND try(regexp_matches('', regex_text)) IS NOT NULL END),
 cells AS (
     FROM (SELECT batch_id AS batch, heart_rate AS rate, COLUMNS(*)::VARCHAR FROM arrivals)
     UNPIVOT INCLUDE NULLS (cell FOR target_field IN (COLUMNS(* EXCLUDE (batch, rate))))),

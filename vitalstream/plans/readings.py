@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import DAY, HOUR, shifted
+from vitalstream.functions.instants import DAY, HOUR, instant_of, shifted
 from vitalstream.operators import baselines, distributions, readings
-from vitalstream.operators.windows import at_moment, trailing, utc
+from vitalstream.operators.windows import at_moment, trailing
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
@@ -30,14 +30,21 @@ def latest_reading_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
     return readings.latest_per_customer(_readings(spark, data_dir))
 
 
-def hourly_heart_rate(spark: SparkSession, data_dir: str, customer_id: str | None = None) -> DataFrame:
-    """Mean, lowest and highest rate per customer and hour, with reading and anomaly counts."""
-    return readings.hourly_statistics(readings.hourly_totals(_readings(spark, data_dir, customer_id)))
+def hourly_heart_rate(
+    spark: SparkSession, data_dir: str, customer_id: str | None = None, count: int | None = None
+) -> DataFrame:
+    """Mean, lowest and highest rate per customer and hour, with reading and anomaly counts.
+
+    ``count`` asks for only that many of the newest rows.
+    """
+    hours = readings.hourly_statistics(readings.hourly_totals(_readings(spark, data_dir, customer_id)))
+    return hours if count is None else hours.orderBy(F.desc("hour_start"), "customer_id").limit(count)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime heart-rate statistics of every customer, silent ones included, ranked by anomalies."""
-    return readings.customer_summary(_readings(spark, data_dir), _customers(spark, data_dir))
+    summary = readings.customer_summary(_readings(spark, data_dir), _customers(spark, data_dir))
+    return readings.with_anomaly_rank(summary)
 
 
 def rolling_average(spark: SparkSession, data_dir: str, customer_id: str | None = None) -> DataFrame:
@@ -69,7 +76,7 @@ def customer_recent_readings(
 ) -> DataFrame:
     """Each customer's most recent readings since a given time, by default those of the last week."""
     stored = _readings(spark, data_dir, customer_id)
-    recent = stored.where(F.col("reading_ts") >= utc(since)) if since else trailing(stored, "reading_ts", 7 * DAY)
+    recent = stored.where(f"reading_ts >= {instant_of(since)}") if since else trailing(stored, "reading_ts", 7 * DAY)
     return readings.newest_per_customer(recent, count)
 
 

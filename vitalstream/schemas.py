@@ -37,6 +37,11 @@ TABLES = {
         engine_used string, breaker_tripped boolean""",
     "quality_customer_failures": """
         snapshot_id bigint, taken_at timestamp, customer_id string, failures bigint""",
+    "quality_expired_totals": f"""
+        taken_day date, batches bigint, total_rows bigint, rows_passed bigint, rows_failed bigint,
+        breaker_trips bigint, overall_sum double,
+        {", ".join(f"{name}_sum double, {name}_count bigint" for name in DIMENSIONS)}""",
+    "quality_expired_failures": "kind string, name string, failures bigint",
     "metric_samples": """
         instance_name string, metric_name string, customer_id string, label_value string,
         sampled_at timestamp, metric_value double""",

@@ -28,6 +28,7 @@ class Settings:
     sustained_count: int = 5
     sustained_window_sec: int = 600
     cooldown_sec: int = 300
+    max_upload_sec: int = 3 * 24 * 3600
 
     # Data quality.
     quality_enabled: bool = True
@@ -40,6 +41,7 @@ class Settings:
 
     # Topics and dead letters.
     topic: str = "readings"
+    dead_letter_topic: str = "readings-dead-letters"
     topic_partitions: int = 3
     max_retries: int = 3
     backoff_cap_sec: int = 30

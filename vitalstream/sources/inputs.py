@@ -1,4 +1,8 @@
-"""Input tables. ``<data_dir>/<name>.parquet`` is one Parquet file or a folder of them."""
+"""Input tables.
+
+In a data folder, a table is ``<name>.parquet`` or ``<name>.json`` (one object per line), either of them
+one file or a folder of files, or else the newest version of a table ``<name>`` that a job has saved.
+"""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -7,27 +11,47 @@ from vitalstream.sources.folders import Folder
 
 MAX_RULES = 1000
 
+# A table's broken line is an error, unlike a broken message inside it. Times without a zone are UTC.
+_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
+
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    """Where a table lies in a data folder."""
-    return Folder(spark, data_dir) / f"{name}.parquet"
+    """Where a table lies in a data folder, or would lie."""
+    data = Folder(spark, data_dir)
+    for file_format in _OPTIONS:
+        if (table := data / f"{name}.{file_format}").exists():
+            return table
+    versions = (data / name).values_of("version")
+    return data / (f"{name}/version={max(versions, key=int)}" if versions else f"{name}.parquet")
+
+
+def _format_of(table: Folder) -> dict[str, str]:
+    file_format = "json" if table.path.endswith(".json") else "parquet"
+    return {"format": file_format, **_OPTIONS[file_format]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a bounded batch, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_folder(spark, data_dir, name).path)
+    table = table_folder(spark, data_dir, name)
+    return spark.read.load(table.path, schema=TABLES[name], **_format_of(table))
+
+
+def written_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table's files really have; its declared schema fills absent ones with nulls."""
+    table = table_folder(spark, data_dir, name)
+    return spark.read.load(table.path, **_format_of(table)).columns
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first. By default a batch takes all waiting files."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     table = table_folder(spark, data_dir, name)
     # The file source refuses the path of a single file but takes a pattern that matches only it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path)
+    parent, _, file_name = table.path.rpartition("/")
+    path = f"{parent}/{{{file_name}}}" if table.is_file() else table.path
+    return reader.load(path, schema=TABLES[name], **_format_of(table))
 
 
 def collect_rules(rules: DataFrame) -> list[Row]:

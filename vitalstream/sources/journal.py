@@ -55,7 +55,7 @@ class Journal:
         ).first()
         if first is None:
             # An empty first load gives the job's tables their schemas.
-            return None if self.loads else (records, Load(self.job, 1, 0, 0))
+            return None if self.loads else (records, self.next_load())
         nearby = [load.name for load in self.loads if load.first <= last and first <= load.last]
         if nearby:
             handled = self.table.read(*nearby).where(
@@ -64,7 +64,11 @@ class Journal:
             records = records.join(handled.select(self.keys), self.keys, "left_anti")
             if records.isEmpty():
                 return None
-        return records, Load(self.job, self.loads[-1].number + 1 if self.loads else 1, first, last)
+        return records, self.next_load(first, last)
+
+    def next_load(self, first: int = 0, last: int = 0) -> Load:
+        """The load after the last one, for new records from ``first`` to ``last`` or for no new records."""
+        return Load(self.job, self.loads[-1].number + 1 if self.loads else 1, first, last)
 
     def record(self, verdicts: DataFrame, load: Load) -> None:
         """Commit the verdicts of a load."""

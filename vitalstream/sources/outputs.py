@@ -23,15 +23,20 @@ KEPT_VERSIONS = 10
 
 
 class Split(NamedTuple):
-    """How a table is partitioned: into folders ``name=<value of expression>``."""
+    """How a table is partitioned: into folders ``name=<value of expression>``.
+
+    With ``many_values`` the rows are shuffled before they are written, or else every task would write a
+    small file into every partition.
+    """
 
     name: str
     expression: str
+    many_values: bool = False
 
 
 def by_day(instant: str) -> Split:
     """Partitions by the UTC date of a column."""
-    return Split("day", utc_date(instant))
+    return Split("day", utc_date(instant), many_values=True)
 
 
 class _Table:
@@ -44,10 +49,12 @@ class _Table:
         self.schema = self.schema or rows.schema
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         if self.split:
-            name, expression = self.split
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            balanced = rows.selectExpr("*", f"{expression} AS {name}").hint("rebalance", name)
-            balanced.write.partitionBy(name).parquet(staging.path)
+            name, expression, many_values = self.split
+            rows = rows.selectExpr("*", f"{expression} AS {name}")
+            if many_values:
+                # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+                rows = rows.hint("rebalance", name)
+            rows.write.partitionBy(name).parquet(staging.path)
             for value in even_if_empty:
                 (staging / f"{name}={value}").create()
         else:

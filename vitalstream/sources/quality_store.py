@@ -1,25 +1,23 @@
-"""The quality history: a snapshot per checked batch, and its failures per customer."""
+"""The quality history: a snapshot per checked batch, its failures per customer, and totals of what expired.
+
+Loads of the totals are named by the time, in epoch microseconds, up to which they count the snapshots.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import quality
-from vitalstream.operators.quality_history import History
+from vitalstream.operators.quality_history import History, daily_totals, failure_totals
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.settings import Settings
 from vitalstream.sources.inputs import read_table, table_folder
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.outputs import AppendTable, Workspace
 
 _SNAPSHOTS = "quality_history"
 _CUSTOMER_FAILURES = "quality_customer_failures"
-
-
-def read_history(spark: SparkSession, data_dir: str) -> History:
-    """The history in a data folder, whether it keeps customer failures in lists or as rows."""
-    as_rows = table_folder(spark, data_dir, _CUSTOMER_FAILURES).exists()
-    return History.of(
-        read_table(spark, data_dir, _SNAPSHOTS),
-        read_table(spark, data_dir, _CUSTOMER_FAILURES) if as_rows else None,
-    )
+_EXPIRED_TOTALS = "quality_expired_totals"
+_EXPIRED_FAILURES = "quality_expired_failures"
 
 
 class QualityStore:
@@ -29,7 +27,56 @@ class QualityStore:
         self.snapshots = workspace.appended(_SNAPSHOTS)
         self.customer_failures = workspace.appended(_CUSTOMER_FAILURES)
 
-    def append(self, flagged: DataFrame, suite: Suite, settings: Settings, load: str) -> None:
-        """Record the batches among the flagged rows. This can be repeated safely."""
-        self.snapshots.append(quality.snapshots(flagged, suite, settings), load)
-        self.customer_failures.append(quality.customer_failures(flagged, suite, self.snapshots.read(load)), load)
+    def appends(self, flagged: DataFrame, suite: Suite, settings: Settings, load: str) -> list[Callable[[], None]]:
+        """The two writes that record the batches among the flagged rows. Both can be repeated safely."""
+        return [
+            lambda: self.snapshots.append(quality.snapshots(flagged, suite, settings), load),
+            lambda: self.customer_failures.append(quality.customer_failures(flagged, suite), load),
+        ]
+
+
+def _not_counted_in(totals: AppendTable) -> str:
+    cutoffs = [int(load) for load in totals.loads()]
+    return f"taken_at > timestamp_micros({max(cutoffs)}L)" if cutoffs else "true"
+
+
+def read_history(spark: SparkSession, data_dir: str) -> History:
+    """The history in a data folder. A snapshot that its totals count as expired is left out."""
+    folder = Workspace(spark, data_dir)
+    as_rows = table_folder(spark, data_dir, _CUSTOMER_FAILURES).exists()
+    history = History(
+        read_table(spark, data_dir, _SNAPSHOTS).drop("load"),
+        read_table(spark, data_dir, _CUSTOMER_FAILURES).drop("load") if as_rows else None,
+    )
+    totals = folder.appended(_EXPIRED_TOTALS)
+    if not totals.loads():
+        return history
+    return history.where(_not_counted_in(totals))._replace(
+        expired_totals=totals.read(), expired_failures=folder.appended(_EXPIRED_FAILURES).read()
+    )
+
+
+def retain(workspace: Workspace, data_dir: str, cutoff: int) -> History:
+    """Write a data folder's history with the snapshots up to ``cutoff`` folded into totals, and return it.
+
+    The totals grow only by what has expired since the last run, so repeating a run changes nothing.
+    """
+    history = read_history(workspace.spark, data_dir)
+    kept = history.where(f"taken_at > timestamp_micros({cutoff}L)")
+    expired = history.where(f"taken_at <= timestamp_micros({cutoff}L)")
+
+    def fold_into(name: str, summed: Callable[[History], DataFrame]) -> DataFrame:
+        inherited, totals = Workspace(workspace.spark, data_dir).appended(name), workspace.appended(name)
+        for load in inherited.loads():
+            totals.append(inherited.read(load), load)
+        totals.append(summed(expired.where(_not_counted_in(totals))), str(cutoff))
+        return totals.read()
+
+    return History(
+        *workspace.together(
+            lambda: workspace.save(_SNAPSHOTS, kept.snapshots),
+            lambda: kept.customer_failures and workspace.save(_CUSTOMER_FAILURES, kept.customer_failures),
+            lambda: fold_into(_EXPIRED_TOTALS, lambda part: daily_totals(part.snapshots)),
+            lambda: fold_into(_EXPIRED_FAILURES, lambda part: failure_totals(part.failures())),
+        )
+    )

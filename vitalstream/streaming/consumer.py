@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.functions.sql import named, quoted
 from vitalstream.operators import quality
 from vitalstream.operators.codec import MESSAGE_KEY, distinct_records
-from vitalstream.operators.dead_letters import topic_columns
 from vitalstream.operators.quality_rules import Suite
-from vitalstream.operators.routing import NO_RULES, active_suite, route_messages
+from vitalstream.operators.routing import NO_RULES, active_suite, diverted_letters, route_messages
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import Workspace
@@ -23,12 +23,14 @@ from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream, run_batches
 
 log = logging.getLogger(__name__)
 
+# What the journal keeps of a routed message: all that the other tables are made from.
 _VERDICT = {
     "partition_no": "int",
     "msg_offset": "bigint",
     "received_at": "timestamp",
     "route": "string",
-    "error": "string",
+    "reason": "string",
+    "failed_rules": "array<string>",
     "customer_id": "string",
     "heart_rate": "bigint",
     "reading_time": "string",
@@ -37,9 +39,8 @@ _VERDICT = {
     "claimed_type": "string",
     "is_anomaly": "boolean",
     "anomaly_type": "string",
-    "msg_key": "binary",
-    "envelope": "string",
 }
+_IF_DIVERTED = {"msg_key": "binary", "msg_value": "binary"}
 
 
 class Consumer:
@@ -62,8 +63,8 @@ class Consumer:
         self.settings = settings
         self.suite = active_suite(settings, suite)
         self.allowance = max_messages
-        verdicts = workspace.appended("consumer_journal", ", ".join(map(" ".join, _VERDICT.items())))
-        self.journal = Journal(verdicts, "consumer", MESSAGE_KEY, "received_at")
+        schema = ", ".join(f"{name} {kind}" for name, kind in (_VERDICT | _IF_DIVERTED).items())
+        self.journal = Journal(workspace.appended("consumer_journal", schema), "consumer", MESSAGE_KEY, "received_at")
         self.store = ReadingStore(workspace)
         self.dead_letters = workspace.appended("dead_letters")
         self.history = QualityStore(workspace)
@@ -87,7 +88,9 @@ class Consumer:
         customers = self.customers()
 
         def judge(suite: Suite) -> None:
-            self.journal.record(route_messages(messages, customers, suite, self.settings).select(*_VERDICT), load)
+            routed = route_messages(messages, customers, suite, self.settings)
+            raw = (f"if(route = 'stored', NULL, {name}) AS {name}" for name in _IF_DIVERTED)
+            self.journal.record(routed.selectExpr(*_VERDICT, *raw), load)
 
         if not self._with_quality_check(load, judge):
             judge(NO_RULES)
@@ -110,7 +113,7 @@ class Consumer:
         return self.journal.read().select(
             *MESSAGE_KEY,
             "route",
-            *named(error="if(route = 'validation_error', error, NULL)"),
+            *named(error="if(route = 'validation_error', reason, NULL)"),
             *named(**{name: f"if(route = 'stored', {value}, NULL)" for name, value in stored.items()}),
         )
 
@@ -135,28 +138,30 @@ class Consumer:
         return True
 
     def _distribute(self, load: Load) -> None:
-        verdicts = self.journal.read(load)
+        verdicts = self.journal.read(load).select("*", *named(reading_id=id_from_position(READINGS_TOPIC)))
         readings = verdicts.where("route = 'stored'").select(
-            "*", *named(reading_id=id_from_position(READINGS_TOPIC), reading_ts="parsed_time", ingested_at="received_at")
+            "*", *named(reading_ts="parsed_time", ingested_at="received_at")
         )
-        letters = verdicts.where("route <> 'stored'").select(topic_columns(logged_at="received_at"))
 
         def snapshot(suite: Suite) -> None:
-            as_sent = verdicts.where("route <> 'deserialization_error'").select(
-                *named(batch_id=f"{load.number}L", arrival_id=id_from_position(READINGS_TOPIC)),
+            as_sent = verdicts.where("route <> 'deserialization_error'").selectExpr(
+                f"{load.number}L AS batch_id",
+                "reading_id AS arrival_id",
                 "customer_id",
                 "heart_rate",
                 "reading_time",
                 "parsed_time",
                 "received_at",
-                *named(is_anomaly="claimed_anomaly", anomaly_type="claimed_type"),
+                "claimed_anomaly AS is_anomaly",
+                "claimed_type AS anomaly_type",
             )
-            self.history.append(quality.check_batches(as_sent, suite), suite, self.settings, load.name)
+            flagged = quality.check_batches(as_sent, suite)
+            self.workspace.together(*self.history.appends(flagged, suite, self.settings, load.name))
 
         self.workspace.together(
             lambda: self._with_quality_check(load, snapshot),
             *self.store.appends(readings, load.name),
-            lambda: self.dead_letters.append(letters, load.name),
+            lambda: self.dead_letters.append(diverted_letters(verdicts, self.suite, self.settings), load.name),
         )
 
 
@@ -168,10 +173,12 @@ def ingest_readings_stream(
     pace: Pace = CATCH_UP,
     progress_dir: str | None = None,
     max_messages: int | None = None,
+    kafka: Kafka | None = None,
 ) -> DataFrame:
     """Consume the readings topic into the readings table, anomaly log, dead letters and quality history.
 
-    Returns what became of each message.
+    The topic is the data folder's ``reading_messages``, or else on ``kafka``. Returns what became of each
+    message.
     """
     consumer = Consumer(
         Workspace(spark, out_dir),
@@ -179,5 +186,9 @@ def ingest_readings_stream(
         settings,
         max_messages=max_messages,
     )
-    consumer.run(stream_table(spark, data_dir, "reading_messages", pace.files_per_batch), pace, progress_dir)
+    if kafka:
+        messages = kafka.stream(spark, settings.topic)
+    else:
+        messages = stream_table(spark, data_dir, "reading_messages", pace.files_per_batch)
+    consumer.run(messages, pace, progress_dir)
     return consumer.outcomes().drop("error")

@@ -18,7 +18,7 @@ from vitalstream.operators.cooldown import outside_cooldown
 from vitalstream.operators.devices import pauses, status_after
 from vitalstream.operators.events import AS_RECEIVED, EVENT_SEVERITY, HAS_DEVICE, HAS_RATE
 from vitalstream.operators.messages import alert_drafts, render
-from vitalstream.operators.quality import READING_IDENTITY
+from vitalstream.operators.quality import RATE, READING_IDENTITY
 from vitalstream.operators.sequences import Sequences
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.outputs import Workspace
@@ -29,6 +29,8 @@ _TAIL_SCHEMA = "customer_id string, received_at timestamp, arrival_id bigint, he
 _ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "heart_rate"]
 _ALERT_SCHEMA = """customer_id string, event_type string, event_at timestamp, arrival_id bigint,
     amount double, heart_rate double"""
+_MESSAGE_SCHEMA = """customer_id string, event_type string, event_at timestamp, by_email boolean, severity string,
+    title string, color string, message string, payload string, mail_body string"""
 _STATUS_SCHEMA = """customer_id string, last_seen timestamp, status string, failures bigint,
     last_heart_rate double, spikes_up bigint, spikes_down bigint, as_of timestamp"""
 _KEPT_SCHEMA = "arrival_id bigint, customer_id string, heart_rate double, reading_time string, received_at timestamp"
@@ -68,9 +70,9 @@ class DeviceMonitor:
 
         self.workspace.together(raise_alerts, lambda: self.tail.replace(self._next_tail(arrivals, now), batch_id))
 
-    def alerts(self) -> DataFrame:
-        """All alerts so far: the outbox, and those of a check that falls exactly on the stream's clock."""
-        return self.outbox.read().unionByName(self._addressed(self.recent.read().where("stage = 'open'")))
+    def open_alerts(self) -> DataFrame:
+        """The alerts of a check that falls exactly on the stream's clock, which the next batch makes final."""
+        return self._addressed(self.recent.read().where("stage = 'open'"))
 
     def _recent_alerts(self, arrivals: DataFrame, tail: DataFrame, now: str, batch_id: int) -> DataFrame:
         """This batch's alerts, ``due`` for the outbox, and those ``sent`` before that still cool down.
@@ -111,12 +113,6 @@ class DeviceMonitor:
         return alerts.select(*_ALERT, *named(severity=EVENT_SEVERITY, by_email=f"{EVENT_SEVERITY} = 'critical'"))
 
 
-def _monitored(workspace: Workspace, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:
-    monitor = DeviceMonitor(workspace, settings)
-    follow_table(workspace, data_dir, "incoming_readings", "device_monitor", monitor.handle, pace)
-    return monitor.alerts()
-
-
 def device_monitor_stream(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +121,9 @@ def device_monitor_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch arriving readings and append the alerts that survive their cooldown to an outbox."""
-    return _monitored(Workspace(spark, out_dir), data_dir, settings, pace).drop("heart_rate")
+    monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
+    follow_table(monitor.workspace, data_dir, "incoming_readings", "device_monitor", monitor.handle, pace)
+    return monitor.outbox.read().unionByName(monitor.open_alerts()).drop("heart_rate")
 
 
 def alert_messages(
@@ -135,12 +133,24 @@ def alert_messages(
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Bring the monitor up to date and write its alerts as messages with title, text, colour and payload."""
-    workspace = Workspace(spark, out_dir)
-    messages = render(alert_drafts(_monitored(workspace, data_dir, settings, pace), settings))
-    return workspace.save("alert_messages", messages.drop("kind", "about", "issued_at", "fields")).select(
-        "customer_id", "event_type", "event_at", "severity", "title", "color", "message", "payload"
-    )
+    """Run the monitor and append its alerts to an outbox as messages with title, text, colour and payload."""
+    monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
+    outbox = monitor.workspace.appended("alert_messages", _MESSAGE_SCHEMA)
+
+    def as_messages(alerts: DataFrame) -> DataFrame:
+        return render(alert_drafts(alerts, settings)).drop("kind", "about", "issued_at", "fields")
+
+    def write_messages(load: str) -> None:
+        outbox.append(as_messages(monitor.outbox.read(load)), load)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        monitor.handle(batch, batch_id)
+        write_messages(_load_name(batch_id))
+
+    for unwritten in sorted(set(monitor.outbox.loads()) - set(outbox.loads())):
+        write_messages(unwritten)
+    follow_table(monitor.workspace, data_dir, "incoming_readings", "device_monitor", handle, pace)
+    return outbox.read().unionByName(as_messages(monitor.open_alerts())).drop("by_email", "mail_body")
 
 
 def advance_status(status: DataFrame, batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -199,12 +209,12 @@ def device_status_stream(
 
 def drop_resent(arrivals: DataFrame, seconds: int) -> DataFrame:
     """The arrivals that had no copy, kept or dropped, at most ``seconds`` before them."""
-    rows = arrivals.select("arrival_id", "received_at", *named(reading=READING_IDENTITY))
+    rows = arrivals.select("arrival_id", "received_at", "customer_id", "reading_time", *named(rate=RATE))
     return (
-        Sequences(rows, ["reading"], AS_RECEIVED)
+        Sequences(rows, READING_IDENTITY, AS_RECEIVED)
         .previous(rows, "received_at", "copy_at")
         .where(f"copy_at IS NULL OR {micros_between('copy_at', 'received_at')} > {seconds * MICROS}")
-        .select("arrival_id", "reading.customer_id", "reading.heart_rate", "reading.reading_time", "received_at")
+        .selectExpr("arrival_id", "customer_id", "rate AS heart_rate", "reading_time", "received_at")
     )
 
 

@@ -1,15 +1,16 @@
 """Tables kept current from streams that come in any order.
 
-Devices upload days late, and no reading may be dropped for it. A watermark would either drop them or
-keep all windows in the state store for days, so each batch is instead reduced to partial results and
-merged into the partitions of the table that it touches.
+Devices upload days late, and no reading may be dropped for it. A watermark holds results back for that
+long and drops what is later still, so only the feed of closed hours uses one. For the other tables each
+batch is reduced to partial results and merged into the partitions that it touches.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import DAY, shifted, utc_date
+from vitalstream.functions.instants import DAY, HOUR, floor_to, shifted, utc_date
 from vitalstream.functions.sql import named
 from vitalstream.operators import dead_letters, devices, readings
 from vitalstream.operators.codec import MESSAGE_KEY
@@ -44,6 +45,30 @@ def hourly_heart_rate_stream(
     return readings.hourly_statistics(table.read())
 
 
+def closed_hours_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append each customer's hourly statistics once, when the hour is too old for late uploads to change it.
+
+    This is the feed for readers that cannot take updates. An hour closes when a reading ``max_upload_sec``
+    past its end has come; a reading that comes later still is counted only by the table of all hours.
+    """
+    stream = stream_table(spark, data_dir, "stored_readings", pace.files_per_batch)
+    # Spark's watermark starts at the epoch, so a reading from a clock set before 1970 would be late at once.
+    clock = "greatest(reading_ts, timestamp_seconds(0))"
+    totals = (
+        stream.select("*", *named(clock=clock, hour_start=floor_to("reading_ts", HOUR)))
+        .withWatermark("clock", f"{settings.max_upload_sec} seconds")
+        .groupBy("customer_id", "hour_start", F.window("clock", "1 hour"))
+        .agg(*named(**readings.HOURLY_TOTALS))
+    )
+    return append_stream(readings.hourly_statistics(totals), Workspace(spark, out_dir), "closed_hours", pace)
+
+
 def latest_reading_upsert_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

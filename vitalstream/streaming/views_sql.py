@@ -26,3 +26,7 @@ DLQ_ACCUMULATION_STREAM = f"""WITH {ENVELOPES}
 SELECT {REASON_CLASS} AS reason_class, window_end, count(*) AS messages_1h,
     {tally("logged_at > window_end - INTERVAL 10 MINUTE")} AS messages_10m, count(*) > 50 AS accumulating
 FROM (SELECT *, {window_ends("logged_at", 3600, 300)} AS window_end FROM envelopes) GROUP BY reason_class, window_end"""
+
+# For a table that comes as one batch, in which no reading is late.
+CLOSED_HOURS_STREAM = f"""FROM ({HOURLY_HEART_RATE})
+WHERE hour_start + INTERVAL 73 HOUR <= (SELECT max(reading_ts) AT TIME ZONE 'UTC' FROM stored_readings)"""
