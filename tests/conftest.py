@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
+from tests.support import add_file
 from vitalstream.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,6 +55,23 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward.TABLES.items():
+        add_file(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    """Rules, and nothing for them to work on."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, rows in awkward.TABLES.items():
+        add_file(folder, name, rows if name.endswith("_rules") else [])
+    return str(folder)
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return str(tmp_path / "data")

@@ -75,6 +75,24 @@ def add_file(data_dir, name: str, rows) -> None:
     hidden.rename(folder / f"part-{len(list(folder.glob('part-*'))):04d}.parquet")
 
 
+def evaluate(spark, expression: str, schema: str, rows) -> list:
+    """The value of a SQL expression for each of the rows, in their order."""
+    return [row["result"] for row in rows_of(frame(spark, schema, rows).selectExpr(f"{expression} AS result"))]
+
+
+def read_output(spark, out_dir, name: str) -> DataFrame:
+    """A growing output table, opened the way any Parquet reader would."""
+    return spark.read.parquet(f"{out_dir}/{name}.parquet")
+
+
+def forget_last_commit(out_dir) -> None:
+    """Put the streams of an output folder where a crash just before recording their last batch would."""
+    for commits in Path(out_dir).glob("_progress/*/commits"):
+        last = max((path.name for path in commits.iterdir() if path.name.isdigit()), key=int)
+        (commits / last).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -93,6 +111,8 @@ def rows_of(result, *order: str) -> list[dict]:
 
 def values_of(result, *columns: str) -> list[tuple]:
     """The named columns as sorted tuples."""
+    if isinstance(result, DataFrame):
+        result = result.selectExpr(*columns)
     return [tuple(row[name] for name in columns) for row in rows_of(result, *columns)]
 
 

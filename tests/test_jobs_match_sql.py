@@ -1,14 +1,42 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job runs on three sets of tables, and returns exactly what its SQL states where it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_rows, expected_sql, run_sql
 from vitalstream.catalog import JOBS
 
-STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+# With the awkward tables nothing counts as small, so the jobs take the paths they take on a cluster.
+BROADCAST_LIMITS = {"sample_tables": "10MB", "awkward_tables": "-1", "empty_tables": "10MB"}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected jobs, started side by side: on such small tables each of them mostly waits."""
+
+    def run(name: str, folder: str, broadcast_limit: str):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        result = JOBS[name](session, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"]), BROADCAST_LIMITS[case["tables"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    job = JOBS[name]
-    assert_same_rows(job(spark, sample_tables), run_sql(expected_sql(job), sample_tables))
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", BROADCAST_LIMITS)
+def test_job(request, runs, tables, name):
+    rows, plan = runs[tables, name].result()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    if sql := expected_sql(JOBS[name]):
+        assert_same_rows(rows, run_sql(sql, request.getfixturevalue(tables)))
