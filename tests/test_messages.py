@@ -8,7 +8,8 @@ from xml.etree import ElementTree
 import pytest
 
 from tests import awkward
-from tests.support import at, expected_sql, frame, rows_of, run_sql
+from tests.support import add_file, at, expected_sql, frame, rows_of, run_sql
+from vitalstream import Settings
 from vitalstream.catalog import JOBS
 from vitalstream.operators.messages import alert_drafts, render
 from vitalstream.plans import reports
@@ -125,3 +126,10 @@ def test_a_metric_ends_at_what_the_job_on_its_subject_counts(series, stated, met
 def test_spikes_are_counted_per_customer_and_direction(series, stated):
     spikes = Counter((row["customer_id"], row["direction"]) for row in stated("heart_rate_spikes"))
     assert series["spikes_total", awkward.HOT, "up"][-1]["metric_value"] == spikes[awkward.HOT, "up"]
+
+
+def test_alert_rules_can_run_on_the_exported_metrics(spark, awkward_tables, out_dir):
+    reports.export_all_metrics(spark, awkward_tables, out_dir, Settings(metrics_step_sec=15))
+    add_file(out_dir, "alert_rules", awkward.TABLES["alert_rules"])
+    fired = {row["alert_name"] for row in rows_of(JOBS["evaluate_alert_rules"](spark, out_dir))}
+    assert fired >= {"score_low", "spike_storm", "rejections", "rules_surge"}

@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from tests import awkward
-from tests.support import at, frame, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, values_of
+from vitalstream.operators import alert_rules
 from vitalstream.operators.notifications import notices
 from vitalstream.plans import alerts, alerts_sql
 from vitalstream.sources.inputs import read_table
@@ -70,3 +71,9 @@ def test_rule_noise_counts_the_notices_of_what_the_rules_fire(spark, awkward_tab
     ]
     assert counts["mails"]
     assert rows_of(alerts.alert_rule_noise(spark, awkward_tables), "alert_name") == expected
+
+
+def test_too_many_rules_to_list_give_the_same_values(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(alert_rules, "MAX_LISTED_RULES", 2)
+    expected = run_sql(alerts_sql.ALERT_RULE_VALUES, awkward_tables)
+    assert_same_rows(alerts.alert_rule_values(spark, awkward_tables), expected)

@@ -9,12 +9,11 @@ import pytest
 from tests import awkward
 from tests.support import add_file, arrow_table, assert_same_rows, at, frame, read_output, rows_of, values_of
 from vitalstream.operators import quality
-from vitalstream.operators.custom_rules import custom_rule_results
+from vitalstream.operators.custom_rules import RULES_PER_SCAN, custom_rule_results
 from vitalstream.operators.quality_rules import BatchRule, RowRule, standard_suite
 from vitalstream.plans import quality as jobs
 from vitalstream.plans.quality_history import quality_status_report
 from vitalstream.schemas import DIMENSIONS
-from vitalstream.sources.inputs import MAX_RULES
 
 SUITE = standard_suite()
 
@@ -155,8 +154,9 @@ def test_a_dead_letter_carries_its_reading_and_failures(spark, data_dir):
     }
 
 
-def test_too_many_declared_rules_are_refused_and_not_cut_off(spark):
-    rule = {"rule_dimension": "validity", "severity": "info", "check_kind": "not_null", "is_enabled": True}
-    rules = frame(spark, "custom_rules", [rule | {"rule_name": f"rule {n}"} for n in range(MAX_RULES + 1)])
-    with pytest.raises(ValueError, match="split them"):
-        custom_rule_results(frame(spark, "incoming_readings", batch([{}])), rules)
+def test_more_declared_rules_than_one_scan_takes_are_all_run(spark):
+    rule = {"rule_dimension": "validity", "severity": "info", "check_kind": "between", "target_field": "heart_rate"}
+    limits = range(50, 51 + RULES_PER_SCAN)
+    rules = [rule | {"rule_name": f"up to {limit}", "max_value": limit, "is_enabled": True} for limit in limits]
+    results = custom_rule_results(frame(spark, "incoming_readings", batch([{}])), frame(spark, "custom_rules", rules))
+    assert values_of(results, "rule_name", "rows_failed") == [(f"up to {limit}", int(limit < 72)) for limit in limits]

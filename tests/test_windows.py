@@ -1,12 +1,15 @@
-"""Trailing and sliding time windows, and the jobs that take a moment as now."""
+"""Trailing and sliding time windows, report periods, and the jobs that take a moment as now."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
 from tests.support import add_file, at, frame, values_of
 from vitalstream import Settings
+from vitalstream.functions.sql import named
+from vitalstream.operators import periods
 from vitalstream.operators.windows import sliding_windows, trailing
 from vitalstream.plans import devices, readings
 
@@ -62,3 +65,25 @@ def test_questions_about_one_customer(spark, two_devices):
     assert values_of(recent, "recency_rank", "heart_rate") == [(1, 62), (2, 61)]
     assert values_of(readings.customer_chart_stats(spark, two_devices, "CUST-001", 2), "heart_rates") == [([61, 62],)]
     assert values_of(readings.hourly_heart_rate(spark, two_devices, "CUST-002", 1), "hour_start") == [(at(3600),)]
+
+
+@pytest.mark.parametrize("settings", [Settings(), Settings(report_cut_hour=6, report_weekday=2, report_month_day=28)])
+def test_a_period_closes_at_the_first_cut_on_a_closing_day(spark, settings):
+    moments = [datetime(2026, 12, 20) + timedelta(hours=hours) for hours in range(75 * 24)]
+    cuts = [datetime(2026, 12, 20, settings.report_cut_hour) + timedelta(days=days) for days in range(120)]
+    closings = {
+        periods.daily: (cuts, "%Y-%m-%d"),
+        periods.weekly: ([cut for cut in cuts if cut.weekday() == settings.report_weekday], "%G-W%V"),
+        periods.monthly: ([cut for cut in cuts if cut.day == settings.report_month_day], None),
+    }
+    for kind, (ends, label_format) in closings.items():
+        period = kind(settings)
+        found = (
+            frame(spark, "at timestamp", zip(moments))
+            .select("at", *named(period=period.holding("at")))
+            .select("at", *named(**period.keys))
+            .select("at", *named(end=period.closes_at, label=period.label))
+        )
+        for moment, end, label in values_of(found, "at", "end", "label"):
+            assert end == next(cut for cut in ends if cut > moment)
+            assert label == (end.strftime(label_format) if label_format else f"{end - timedelta(days=end.day):%B %Y}")

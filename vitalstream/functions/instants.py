@@ -39,9 +39,9 @@ def just_after(instant: str) -> str:
     return f"timestamp_micros(unix_micros({instant}) + 1)"
 
 
-def hour_end(instant: str) -> str:
-    """The end of the hour that holds ``instant``."""
-    return shifted(floor_to(instant, HOUR), HOUR)
+def end_of(instant: str, seconds: int) -> str:
+    """The first multiple of ``seconds`` since the epoch after ``instant``."""
+    return shifted(floor_to(instant, seconds), seconds)
 
 
 def micros_between(start: str, end: str) -> str:

@@ -1,19 +1,32 @@
 """Small aids for getting the plan one wants out of the optimizer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+SMALL_TABLE_BYTES = 10 * 2**20
+SMALL_TABLE_TASKS = 8
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is one that Spark would send whole to every task.
+    """Whether every table behind ``rows`` is so small that none of its keys can be too much for one task.
 
-    No key of so small a table can be too much for one task, so precautions against skew can be skipped.
-    The limit is ``spark.sql.autoBroadcastJoinThreshold``, and the sizes are known without running a job.
+    Precautions against skew can then be skipped. The sizes are known without running a job. A session
+    that would not broadcast a table, by ``spark.sql.autoBroadcastJoinThreshold``, never finds it small.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    tables, limit = plan.collectLeaves(), plan.conf().autoBroadcastJoinThreshold()
+    tables, limit = plan.collectLeaves(), min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES)
     return all(tables.apply(index).stats().sizeInBytes() <= limit for index in range(tables.size()))
 
 
+def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle a small table over a few tasks, ahead of costly work per ``keys`` that needs a shuffle anyway.
+
+    Spark sizes tasks by their bytes and would leave all that work to one of them.
+    """
+    return rows.repartition(SMALL_TABLE_TASKS, *keys) if is_small(rows) else rows
+
+
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """``rows.where(condition)``, for a condition on columns that are costly to compute.
 
@@ -21,3 +34,12 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     A generator that yields one row or none does the same job and stays where it is put.
     """
     return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever comes next compiled into a method of its own.
+
+    Spark compiles a chain of projections into one Java method, and the JVM only interprets a method of
+    more than 8,000 bytes, at several times the cost. An operator that takes all columns starts a new one.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

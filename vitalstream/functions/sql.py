@@ -16,6 +16,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def text_list(texts: Iterable[str]) -> str:
+    """``texts`` as an array literal."""
+    return f"CAST(array({', '.join(map(quoted, texts))}) AS array<string>)"
+
+
 def one_of(value: str, texts: Iterable[str]) -> str:
     """Whether ``value`` is among ``texts``; false if there are none."""
     listed = ", ".join(map(quoted, texts))

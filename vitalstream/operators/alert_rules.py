@@ -1,15 +1,16 @@
 """Threshold rules over scraped metrics. The rules are rows of a table and are joined to the samples."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import MICROS, micros_between, shifted
+from vitalstream.functions.planning import spread_if_small
 from vitalstream.functions.sql import as_rows, named, one_of, record
 from vitalstream.operators.metrics import BUCKET_EDGE, IS_BUCKET, counter_steps, histogram_quantiles, live_samples
 from vitalstream.operators.windows import sliding_windows
-from vitalstream.sources.inputs import collect_rules
 
 EVALUATION_SEC = 15
+MAX_LISTED_RULES = 1000
 ALERT_SERIES = ["alert_name", "instance_name", "customer_id", "label_value"]
 
 _POOLED_KINDS = ("total_rate", "ratio")
@@ -20,20 +21,14 @@ _RATIO_GUARD = 0.001
 _SERIES_TICKS = f"OVER (PARTITION BY {', '.join(ALERT_SERIES)} ORDER BY tick_at)"
 
 
-def _read_by(samples: DataFrame, rules: list[Row], *kinds: str) -> DataFrame:
-    """The samples that rules of some kinds name. As a list of names, the filter reaches the scan."""
-    names = {name for rule in rules if rule.rule_kind in kinds for name in (rule.metric_name, rule.other_metric)}
-    return samples.where(one_of("metric_name", sorted(names - {None})))
-
-
 def _per_tick(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
     windows = sliding_windows(rows, keys, "sampled_at", "window_sec", EVALUATION_SEC, **aggregates)
     return windows.withColumnRenamed("window_end", "tick_at")
 
 
 def _gauge_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    seen = live_samples(samples).join(F.broadcast(rules.where("rule_kind = 'gauge'")), "metric_name")
-    return _per_tick(seen, ALERT_SERIES, rule_value="max_by(metric_value, sampled_at)")
+    seen = live_samples(samples).join(rules.where("rule_kind = 'gauge'"), "metric_name")
+    return _per_tick(spread_if_small(seen, ALERT_SERIES), ALERT_SERIES, rule_value="max_by(metric_value, sampled_at)")
 
 
 def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     pooled = one_of("rule_kind", _POOLED_KINDS)
     steps = (
         counter_steps(samples)
-        .join(F.broadcast(reads), "metric_name")
+        .join(reads, "metric_name")
         .withColumns({label: F.expr(f"if({pooled}, '', {label})") for label in ("customer_id", "label_value")})
     )
     windows = _per_tick(
@@ -67,7 +62,7 @@ def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
 def _quantile_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     steps = (
         counter_steps(samples.where(IS_BUCKET))
-        .join(F.broadcast(rules.where("rule_kind = 'p95'")), "metric_name")
+        .join(rules.where("rule_kind = 'p95'"), "metric_name")
         .select("*", *named(edge=BUCKET_EDGE))
     )
     buckets = _per_tick(steps, ["alert_name", "instance_name", "edge"], seen="sum(step)")
@@ -79,13 +74,20 @@ def _quantile_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """The value of every rule for every series at each evaluation tick up to the newest sample.
 
-    Collecting the rules refuses too large a table, so they can be broadcast.
+    Unless there are very many rules, the metrics that they name become a filter that reaches the scan.
     """
-    listed = collect_rules(rules)
+    listed = rules.take(MAX_LISTED_RULES + 1)
+
+    def read_by(*kinds: str) -> DataFrame:
+        if len(listed) > MAX_LISTED_RULES:
+            return samples
+        names = {name for rule in listed if rule.rule_kind in kinds for name in (rule.metric_name, rule.other_metric)}
+        return samples.where(one_of("metric_name", sorted(names - {None})))
+
     values = (
-        _gauge_values(_read_by(samples, listed, "gauge"), rules)
-        .unionByName(_counter_values(_read_by(samples, listed, *_COUNTER_KINDS), rules))
-        .unionByName(_quantile_values(_read_by(samples, listed, "p95"), rules))
+        _gauge_values(read_by("gauge"), rules)
+        .unionByName(_counter_values(read_by(*_COUNTER_KINDS), rules))
+        .unionByName(_quantile_values(read_by("p95"), rules))
     )
     return values.where(values.tick_at <= samples.selectExpr("max(sampled_at)").scalar())
 

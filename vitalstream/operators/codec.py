@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.json_text import exactly, json_object, utf8_text, with_json_object
+from vitalstream.functions.planning import spread_if_small
 from vitalstream.functions.sql import first_label, named, record
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
@@ -123,7 +124,7 @@ def decode_payloads(rows: DataFrame, text: str) -> DataFrame:
 
 def distinct_records(records: DataFrame, at: str) -> DataFrame:
     """Topic records without redeliveries. Copies are identical, so a hash aggregate drops them early."""
-    return records.select(*MESSAGE_KEY, "msg_key", "msg_value", at).distinct()
+    return spread_if_small(records.select(*MESSAGE_KEY, "msg_key", "msg_value", at), MESSAGE_KEY).distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

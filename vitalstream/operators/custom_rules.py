@@ -1,12 +1,16 @@
 """Quality rules that users declare as rows of a table."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from vitalstream.functions.numbers import denoised, nan_as_null, outside
 from vitalstream.functions.sql import as_rows, named, one_of, quoted, record
-from vitalstream.sources.inputs import collect_rules
 
+RULES_PER_SCAN = 30
 RESULT_SCHEMA = """rule_name string, rule_dimension string, severity string,
     rows_checked bigint, rows_failed bigint, batches_failed bigint"""
 
@@ -56,15 +60,17 @@ def _batch_counts(rule: Row, readings: DataFrame) -> tuple[str, str, str] | None
 def custom_rule_results(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Per enabled rule, the rows it checked, the rows that failed and the batches that failed.
 
-    The rules are compiled into one aggregation, so the readings are scanned once however many there are.
-    A rule with an unknown kind, an unfit field or an unusable list or pattern gets null counts.
+    Rules are written by hand and shape the plan: they are compiled into aggregations, ``RULES_PER_SCAN`` to
+    each. A rule with an unknown kind, an unfit field or an unusable list or pattern gets null counts.
     """
-    enabled = collect_rules(rules.where("is_enabled"))
-    if not enabled:
-        return readings.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    enabled = rules.where("is_enabled").toLocalIterator()
+    scans = [_results_of(group, readings) for group in batched(enabled, RULES_PER_SCAN)]
+    return reduce(DataFrame.union, scans) if scans else readings.sparkSession.createDataFrame([], RESULT_SCHEMA)
+
 
+def _results_of(rules: Sequence[Row], readings: DataFrame) -> DataFrame:
     per_batch, results = {"batch_size": "count(*)"}, []
-    for number, rule in enumerate(enabled):
+    for number, rule in enumerate(rules):
         counts = dict.fromkeys(_COUNTS, "bigint(NULL)")
         for count, aggregate in zip(_COUNTS, _batch_counts(rule, readings) or ()):
             counts[count] = f"{count}_{number}"

@@ -37,7 +37,8 @@ ENVELOPE_COLUMNS = [
     "retryable",
 ]
 REASON_CLASS = "substring_index(coalesce(failure_reason, 'unknown'), ':', 1)"
-NO_METADATA = "parse_json('{}')"
+# A letter takes the position of the message that it wraps, so writing it again gives the same record.
+AT_ORIGIN = {"partition_no": "original_partition", "msg_offset": "original_offset"}
 OUTCOMES = ("success", "failed", "exhausted")
 
 # The keys of an envelope, in the order in which they are written.
@@ -60,7 +61,7 @@ def envelope(**values: str) -> str:
     has not been retried and has no metadata.
     """
     columns = {key: key for key in _ENVELOPE_KEYS}
-    return json_object(**columns | {"retry_count": "0", "metadata": NO_METADATA} | values)
+    return json_object(**columns | {"retry_count": "0", "metadata": "CAST(map() AS map<string, string>)"} | values)
 
 
 def topic_columns(**overrides: str) -> list[Column]:
@@ -84,7 +85,7 @@ def quality_metadata(suite: Suite) -> str:
     """The envelope metadata of a flagged row."""
     details = failure_details(suite)
     details["dq_severity"] = details.pop("severity")
-    return f"to_variant_object({record(**details)})"
+    return record(**details)
 
 
 def undecodable_letters(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -206,7 +207,7 @@ def retry(
         "exhausted": f"retry_count >= {settings.max_retries - 1}",
     }
     requeued = envelope(
-        retry_count="retry_count + int(outcome = 'failed')", metadata=f"coalesce(metadata, {NO_METADATA})"
+        retry_count="retry_count + int(outcome = 'failed')", metadata="coalesce(metadata, parse_json('{}'))"
     )
     recovered = {
         name: f"if(outcome = 'success', {value}, NULL)"

@@ -14,7 +14,7 @@ from vitalstream.functions.instants import HOUR, MICROS, MINUTE, shifted, utc_te
 from vitalstream.functions.json_text import json_object
 from vitalstream.functions.sql import all_labels, named, quoted, record, translated
 from vitalstream.operators.metrics import CONNECTIONS
-from vitalstream.operators.periods import DAILY, MONTHLY, WEEKLY, Period, opening
+from vitalstream.operators.periods import Period
 from vitalstream.schemas import DIMENSIONS
 from vitalstream.settings import DEFAULTS, Settings
 
@@ -26,16 +26,6 @@ ALERT_HEADINGS = {
     "failure": "Device Failure",
 }
 
-# From a report's key columns: its label, and the first report day after it. 4 January is always in week 1.
-_PERIOD_LABELS = {
-    DAILY.name: ("string(report_day)", "date_add(report_day, 1)"),
-    WEEKLY.name: (
-        "format_string('%d-W%02d', iso_year, iso_week)",
-        f"date_add({WEEKLY.first_day('make_date(iso_year, 1, 4)')}, 7 * iso_week)",
-    ),
-    MONTHLY.name: ("month_label", "date_add(add_months(month_start, 1), 1)"),
-}
-
 
 def _text(template: str, *values: object) -> str:
     return f"format_string({', '.join([quoted(template), *map(str, values)])})"
@@ -127,9 +117,8 @@ def alert_drafts(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def processing_drafts(report: DataFrame, period: Period, settings: Settings = DEFAULTS) -> DataFrame:
+def processing_drafts(report: DataFrame, period: Period) -> DataFrame:
     """A draft for each row of a processing report."""
-    label, day_after = _PERIOD_LABELS[period.name]
     fields = {
         "Readings stored": _text("%,d", "readings"),
         "Anomalies": _text("%,d", "anomalies"),
@@ -138,15 +127,15 @@ def processing_drafts(report: DataFrame, period: Period, settings: Settings = DE
         "Quality score": _text("%.1f%%", "quality_score"),
         "Device failures": _text("%,d", "device_failures"),
     }
-    if period is MONTHLY:
+    if "quality_band" in report.columns:
         fields |= {"Anomaly rate": _text("%.1f%%", "anomaly_rate"), "Quality band": "quality_band"}
     return report.select(
         _draft(
             kind=quoted(f"{period.name}_report"),
-            about=label,
-            issued_at=opening(day_after, settings),
+            about=period.label,
+            issued_at=period.closes_at,
             severity="'info'",
-            title=_text(f"{period.name.title()} report, %s", label),
+            title=_text(f"{period.name.title()} report, %s", period.label),
             message=_text("%,d readings were stored and %,d messages turned away.", "readings", "dead_letter_count"),
             fields=fields,
         )
@@ -157,14 +146,13 @@ def quality_drafts(
     report: DataFrame, period: Period, settings: Settings = DEFAULTS, kind: str = "quality_report"
 ) -> DataFrame:
     """A draft for each row of a quality report."""
-    label, day_after = _PERIOD_LABELS[period.name]
     return report.select(
         _draft(
             kind=quoted(f"{period.name}_{kind}"),
-            about=label,
-            issued_at=opening(day_after, settings),
+            about=period.label,
+            issued_at=period.closes_at,
             severity="severity",
-            title=_text(f"{period.name.title()} {kind.replace('_', ' ')}, %s", label),
+            title=_text(f"{period.name.title()} {kind.replace('_', ' ')}, %s", period.label),
             message=_text(
                 f"Batches scored %.1f on average; under {settings.degraded_score:g} counts as degraded.", "avg_score"
             ),

@@ -1,8 +1,8 @@
 """The service's operating metrics, derived from its tables as one long table of labelled series.
 
 A series is a ``metric_name`` with an optional ``customer_id`` and at most one further label; what is
-absent is empty text. It has a sample at the end of every hour in which something happened to it. Each
-source is first reduced to a wide row per hour, and only those rows are turned into samples.
+absent is empty text. It has a sample at the end of every step, by default an hour, in which something
+happened to it. The table has the columns of ``metric_samples``, so rates and alert rules can run on it.
 """
 
 from collections.abc import Iterable, Mapping
@@ -10,13 +10,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from vitalstream.functions.instants import HOUR, hour_end, seconds_between, shifted
+from vitalstream.functions.instants import end_of, seconds_between, shifted
 from vitalstream.functions.json_text import utf8_text
 from vitalstream.functions.numbers import percent
 from vitalstream.functions.sql import as_rows, named, quoted, record
-from vitalstream.operators import dead_letters, devices, events, quality, validation
+from vitalstream.operators import dead_letters, devices, events, periods, quality, validation
 from vitalstream.operators.distributions import RATE_EDGES
-from vitalstream.operators.periods import DAILY, MONTHLY, WEEKLY, report_day
 from vitalstream.operators.quality_history import History
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.readings import ANOMALY_LABEL
@@ -27,11 +26,14 @@ from vitalstream.sources.folders import materialize
 # Upper bucket edges of the processing-latency histogram, in seconds.
 LATENCY_EDGES = (0.01, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10)
 
+INSTANCE_NAME = "vitalstream"
 SERIES = ["metric_name", "metric_type", "customer_id", "label_name", "label_value"]
+
+# For fleet-wide figures, which have a single row per step.
 _SO_FAR = "OVER (ORDER BY sampled_at)"
 
 
-def _sample(metric_type: str, name: str, value: object, customer_id: str, label: Mapping[str, str]) -> str:
+def _sample(metric_type: str, name: str, value: str, customer_id: str, label: Mapping[str, str]) -> str:
     ((label_name, label_value),) = label.items() or [("", "''")]
     return record(
         metric_name=quoted(name),
@@ -43,7 +45,7 @@ def _sample(metric_type: str, name: str, value: object, customer_id: str, label:
     )
 
 
-def _counter(name: str, increase: object, customer_id: str = "''", **label: str) -> str:
+def _counter(name: str, increase: str, customer_id: str = "''", **label: str) -> str:
     return _sample("counter", name, increase, customer_id, label)
 
 
@@ -65,193 +67,206 @@ def _histogram(name: str, edges: Iterable[float], total: str, customer_id: str =
     ]
 
 
-def _hourly(rows: DataFrame, at: str, *keys: str, **aggregates: str) -> DataFrame:
-    return rows.groupBy(*named(sampled_at=hour_end(at)), *keys).agg(*named(rows="count(*)", **aggregates))
-
-
 def _samples(wide: DataFrame, *series: str) -> DataFrame:
     return wide.select("sampled_at", as_rows(series)).where("metric_value IS NOT NULL")
 
 
-def throughput(routed: DataFrame) -> list[DataFrame]:
-    """Messages produced, consumed, persisted and rejected."""
-    keyed = routed.select("*", *named(sender=utf8_text("msg_key")))
-    return [
-        _samples(
-            _hourly(keyed, "received_at", "sender", "customer_id", "route"),
-            _counter("readings_produced_total", "rows", "sender"),
-            _counter("readings_consumed_total", "if(route = 'deserialization_error', NULL, rows)", "customer_id"),
-            _counter("readings_persisted_total", "if(route = 'stored', rows, NULL)", "customer_id"),
-            _counter("rejected_total", "if(route = 'stored', NULL, rows)", reason="route"),
+class MetricFamilies:
+    """One method per family of metrics, each giving samples for :func:`long_table`.
+
+    A source is first reduced to a wide row per step, and only those rows are turned into samples.
+    """
+
+    def __init__(self, settings: Settings = DEFAULTS):
+        self.settings = settings
+
+    def throughput(self, routed: DataFrame) -> list[DataFrame]:
+        """Messages produced, consumed, persisted and rejected."""
+        keyed = routed.select("*", *named(sender=utf8_text("msg_key")))
+        return [
+            _samples(
+                self._per_step(keyed, "received_at", "sender", "customer_id", "route"),
+                _counter("readings_produced_total", "rows", "sender"),
+                _counter("readings_consumed_total", "if(route = 'deserialization_error', NULL, rows)", "customer_id"),
+                _counter("readings_persisted_total", "if(route = 'stored', rows, NULL)", "customer_id"),
+                _counter("rejected_total", "if(route = 'stored', NULL, rows)", reason="route"),
+            )
+        ]
+
+    def checking(self, arrivals: DataFrame) -> list[DataFrame]:
+        """What validation and the quality rules made of the incoming readings."""
+        suite = standard_suite(self.settings)
+        quarantine = quality.quarantine_counts(suite)
+        judged = validation.validate(quality.check_batches(arrivals, suite), self.settings)
+        failed = f"count_if({quality.is_critical(suite)})"
+        verdicts = self._per_step(judged, "received_at", "error", failed=failed, **quarantine)
+        validity = (
+            verdicts.groupBy("sampled_at")
+            .agg(*named(valid="sum(if(error IS NULL, rows, 0))", rows="sum(rows)"))
+            .select("sampled_at", *named(share=percent(f"sum(valid) {_SO_FAR}", f"sum(rows) {_SO_FAR}")))
         )
-    ]
-
-
-def checking(arrivals: DataFrame, settings: Settings = DEFAULTS) -> list[DataFrame]:
-    """What producers offered, and what validation and the quality rules made of it."""
-    suite = standard_suite(settings)
-    quarantine = quality.quarantine_counts(suite)
-    judged = validation.validate(quality.check_batches(arrivals, suite), settings)
-    verdicts = materialize(
-        _hourly(judged, "received_at", "error", failed=f"count_if({quality.is_critical(suite)})", **quarantine)
-    )
-    validity = (
-        verdicts.groupBy("sampled_at")
-        .agg(*named(valid="sum(if(error IS NULL, rows, 0))", rows="sum(rows)"))
-        .select("sampled_at", *named(share=percent(f"sum(valid) {_SO_FAR}", f"sum(rows) {_SO_FAR}")))
-    )
-    streaks = validation.error_streaks(arrivals, settings).withColumn(
-        "sampled_at", arrivals.selectExpr(hour_end("max(received_at)")).scalar()
-    )
-    return [
-        _samples(
-            _hourly(arrivals, "received_at", "customer_id"),
-            _counter("readings_offered_total", "rows", "customer_id"),
-            _counter("publish_failed_total", "if(customer_id IS NULL, rows, NULL)"),
-        ),
-        _samples(
-            verdicts,
-            _counter("valid_total", "if(error IS NULL, rows, NULL)"),
-            _counter("invalid_total", "if(error IS NULL, NULL, rows)", error="error"),
-            _counter("quality_checks_total", "rows - failed", result="'pass'"),
-            _counter("quality_checks_total", "failed", result="'fail'"),
-            _counter("quarantined_total", "quarantined"),
-            *(
-                _counter("quality_rows_failed_total", f"failed_{name}", dimension=quoted(name))
-                for name in DIMENSIONS
-                if f"failed_{name}" in quarantine
+        return [
+            _samples(
+                verdicts,
+                _counter("valid_total", "if(error IS NULL, rows, NULL)"),
+                _counter("invalid_total", "if(error IS NULL, NULL, rows)", error="error"),
+                _counter("quality_checks_total", "rows - failed", result="'pass'"),
+                _counter("quality_checks_total", "failed", result="'fail'"),
+                _counter("quarantined_total", "quarantined"),
+                *(
+                    _counter("quality_rows_failed_total", f"failed_{name}", dimension=quoted(name))
+                    for name in DIMENSIONS
+                    if f"failed_{name}" in quarantine
+                ),
             ),
-        ),
-        _samples(validity, _gauge("valid_percent", "share")),
-        _samples(streaks, _gauge("device_consecutive_errors", "current_streak", "customer_id")),
-    ]
-
-
-def vitals(readings: DataFrame, settings: Settings = DEFAULTS) -> list[DataFrame]:
-    """Each customer's heart rate, anomalies and spikes."""
-    rates = _hourly(
-        readings,
-        "reading_ts",
-        "customer_id",
-        last="max(struct(reading_ts, reading_id, heart_rate))",
-        total="sum(heart_rate)",
-        buckets=_bucket_counts("heart_rate", RATE_EDGES),
-    )
-    return [
-        _samples(
-            rates,
-            _gauge("heart_rate_bpm", "last.heart_rate", "customer_id"),
-            _gauge("device_last_seen_seconds", "unix_micros(last.reading_ts) / 1e6", "customer_id"),
-            *_histogram("heart_rate", RATE_EDGES, "total", "customer_id"),
-        ),
-        _samples(
-            _hourly(readings.where("is_anomaly"), "reading_ts", "customer_id", "anomaly_type"),
-            _counter("anomalies_total", "rows", "customer_id", anomaly_type=ANOMALY_LABEL),
-        ),
-        _samples(
-            _hourly(events.spikes(readings, settings), "reading_ts", "customer_id", "direction"),
-            _counter("spikes_total", "rows", "customer_id", direction="direction"),
-        ),
-    ]
-
-
-def device_health(readings: DataFrame, settings: Settings = DEFAULTS) -> list[DataFrame]:
-    """The delays and failures that the health check found, and each device's present status."""
-    now = readings.selectExpr("max(reading_ts)").scalar()
-    heard = readings.selectExpr("customer_id", "reading_ts AS received_at", "reading_id AS arrival_id")
-    status = devices.current_status(readings, settings).withColumn("now", now)
-    return [
-        _samples(
-            _hourly(events.silence_events(heard, now, settings), "event_at", "customer_id", "event_type"),
-            _counter("device_delays_total", "if(event_type = 'delay', rows, NULL)", "customer_id"),
-            _counter("device_failures_total", "if(event_type = 'failure', rows, NULL)", "customer_id"),
-        ),
-        _samples(
-            status.select("*", *named(sampled_at=hour_end("now"))),
-            _gauge("device_delay_seconds", "silent_sec", "customer_id"),
-            _gauge("device_status", "int(status <> 'FAILED')", "customer_id"),
-        ),
-    ]
-
-
-def processing(readings: DataFrame, settings: Settings = DEFAULTS) -> list[DataFrame]:
-    """Latency, the fleet's anomaly rate, and what the open reports have counted so far."""
-    latency = seconds_between("reading_ts", "ingested_at")
-    hours = _hourly(
-        readings,
-        "coalesce(ingested_at, reading_ts)",
-        anomalies="count_if(is_anomaly)",
-        total=f"sum({latency})",
-        buckets=_bucket_counts(latency, LATENCY_EDGES),
-    )
-    day = report_day(shifted("sampled_at", -HOUR), settings)
-    gauges = {"anomaly_percent": percent(f"sum(anomalies) {_SO_FAR}", f"sum(rows) {_SO_FAR}")} | {
-        f"report_{name}_{period.name}": f"sum({count}) OVER (PARTITION BY {period.first_day(day)} ORDER BY sampled_at)"
-        for name, count in {"readings": "rows", "anomalies": "anomalies"}.items()
-        for period in (DAILY, WEEKLY, MONTHLY)
-    }
-    return [
-        _samples(
-            hours.select("*", *named(**gauges)),
-            *(_gauge(name, name) for name in gauges),
-            *_histogram("processing_seconds", LATENCY_EDGES, "total"),
+            _samples(validity, _gauge("valid_percent", "share")),
+        ]
+
+    def senders(self, arrivals: DataFrame) -> list[DataFrame]:
+        """What each device offered, and its present run of errors."""
+        now = arrivals.selectExpr(self._step_end("max(received_at)")).scalar()
+        streaks = materialize(validation.error_streaks(arrivals, self.settings).withColumn("sampled_at", now))
+        return [
+            _samples(
+                self._per_step(arrivals, "received_at", "customer_id"),
+                _counter("readings_offered_total", "rows", "customer_id"),
+                _counter("publish_failed_total", "if(customer_id IS NULL, rows, NULL)"),
+            ),
+            _samples(streaks, _gauge("device_consecutive_errors", "current_streak", "customer_id")),
+        ]
+
+    def vitals(self, readings: DataFrame) -> list[DataFrame]:
+        """Each customer's heart rate, anomalies and spikes."""
+        rates = self._per_step(
+            readings,
+            "reading_ts",
+            "customer_id",
+            last="max(struct(reading_ts, reading_id, heart_rate))",
+            total="sum(heart_rate)",
+            buckets=_bucket_counts("heart_rate", RATE_EDGES),
         )
-    ]
-
-
-def dead_letter_queue(tried: DataFrame) -> list[DataFrame]:
-    """Dead letters by class, and the retries, successes and backlog of one pass over them."""
-    classes = materialize(
-        _hourly(
-            tried.select("*", *named(reason_class=dead_letters.REASON_CLASS)),
-            "logged_at",
-            "reason_class",
-            **dead_letters.outcome_counts(),
+        return [
+            _samples(
+                rates,
+                _gauge("heart_rate_bpm", "last.heart_rate", "customer_id"),
+                _gauge("device_last_seen_seconds", "unix_micros(last.reading_ts) / 1e6", "customer_id"),
+                *_histogram("heart_rate", RATE_EDGES, "total", "customer_id"),
+            ),
+            _samples(
+                self._per_step(readings.where("is_anomaly"), "reading_ts", "customer_id", "anomaly_type"),
+                _counter("anomalies_total", "rows", "customer_id", anomaly_type=ANOMALY_LABEL),
+            ),
+            _samples(
+                self._per_step(events.spikes(readings, self.settings), "reading_ts", "customer_id", "direction"),
+                _counter("spikes_total", "rows", "customer_id", direction="direction"),
+            ),
+        ]
+
+    def device_health(self, readings: DataFrame) -> list[DataFrame]:
+        """The delays and failures that the health check found, and each device's present status."""
+        now = readings.selectExpr("max(reading_ts)").scalar()
+        heard = readings.selectExpr("customer_id", "reading_ts AS received_at", "reading_id AS arrival_id")
+        silences = events.silence_events(heard, now, self.settings)
+        status = materialize(devices.current_status(readings, self.settings).withColumn("now", now))
+        return [
+            _samples(
+                self._per_step(silences, "event_at", "customer_id", "event_type"),
+                _counter("device_delays_total", "if(event_type = 'delay', rows, NULL)", "customer_id"),
+                _counter("device_failures_total", "if(event_type = 'failure', rows, NULL)", "customer_id"),
+            ),
+            _samples(
+                status.select("*", *named(sampled_at=self._step_end("now"))),
+                _gauge("device_delay_seconds", "silent_sec", "customer_id"),
+                _gauge("device_status", "int(status <> 'FAILED')", "customer_id"),
+            ),
+        ]
+
+    def processing(self, readings: DataFrame) -> list[DataFrame]:
+        """Latency, the fleet's anomaly rate, and what the open reports have counted so far."""
+        latency = seconds_between("reading_ts", "ingested_at")
+        steps = self._per_step(
+            readings,
+            "coalesce(ingested_at, reading_ts)",
+            anomalies="count_if(is_anomaly)",
+            total=f"sum({latency})",
+            buckets=_bucket_counts(latency, LATENCY_EDGES),
         )
-    )
-    backlog = classes.groupBy("sampled_at").agg(*named(failed="sum(failed)"))
-    return [
-        _samples(
-            classes,
-            _counter("dead_letters_total", "rows", reason="reason_class"),
-            _counter("dead_letter_retries_total", "attempted"),
-            _counter("dead_letter_recoveries_total", "success"),
-        ),
-        _samples(backlog.select("*", *named(depth=f"sum(failed) {_SO_FAR}")), _gauge("dead_letter_depth", "depth")),
-    ]
+        gauges = {"anomaly_percent": percent(f"sum(anomalies) {_SO_FAR}", f"sum(rows) {_SO_FAR}")}
+        for period in (kind(self.settings) for kind in (periods.daily, periods.weekly, periods.monthly)):
+            in_period = f"OVER (PARTITION BY {period.holding(shifted('sampled_at', -1))} ORDER BY sampled_at)"
+            gauges[f"report_readings_{period.name}"] = f"sum(rows) {in_period}"
+            gauges[f"report_anomalies_{period.name}"] = f"sum(anomalies) {in_period}"
+        return [
+            _samples(
+                steps.select("*", *named(**gauges)),
+                *(_gauge(name, name) for name in gauges),
+                *_histogram("processing_seconds", LATENCY_EDGES, "total"),
+            )
+        ]
+
+    def dead_letter_queue(self, tried: DataFrame) -> list[DataFrame]:
+        """Dead letters by class, and the retries, successes and backlog of one pass over them."""
+        classified = tried.select("*", *named(reason_class=dead_letters.REASON_CLASS))
+        classes = self._per_step(classified, "logged_at", "reason_class", **dead_letters.outcome_counts())
+        backlog = (
+            classes.groupBy("sampled_at")
+            .agg(*named(failed="sum(failed)"))
+            .select("*", *named(depth=f"sum(failed) {_SO_FAR}"))
+        )
+        return [
+            _samples(
+                classes,
+                _counter("dead_letters_total", "rows", reason="reason_class"),
+                _counter("dead_letter_retries_total", "attempted"),
+                _counter("dead_letter_recoveries_total", "success"),
+            ),
+            _samples(backlog, _gauge("dead_letter_depth", "depth")),
+        ]
+
+    def quality_scores(self, history: History) -> list[DataFrame]:
+        """Scores, breaker trips and rule failures, from the quality history."""
+        steps = self._per_step(
+            history.snapshots,
+            "taken_at",
+            last="max_by(struct(overall_score, dimension_scores), struct(taken_at, snapshot_id))",
+            trips="count_if(breaker_tripped)",
+            passed="sum(rows_passed)",
+        )
+        of_rules = history.failures().where("kind = 'rule'")
+        return [
+            _samples(
+                steps,
+                _gauge("overall_score", "last.overall_score"),
+                *(_gauge(f"{name}_score", f"last.dimension_scores.{name}") for name in DIMENSIONS),
+                _counter("breaker_trips_total", "trips"),
+                _counter("quality_rows_passed_total", "passed"),
+            ),
+            _samples(
+                self._per_step(of_rules, "taken_at", "name", failures="sum(failures)"),
+                _counter("rule_failures_total", "failures", rule_name="name"),
+            ),
+        ]
 
+    def _step_end(self, instant: str) -> str:
+        return end_of(instant, self.settings.metrics_step_sec)
 
-def quality_scores(history: History) -> list[DataFrame]:
-    """Scores, breaker trips and rule failures, from the quality history."""
-    scores = {"overall_score": "overall_score"} | {f"{name}_score": f"dimension_scores.{name}" for name in DIMENSIONS}
-    hours = _hourly(
-        history.snapshots,
-        "taken_at",
-        last="max_by(struct(overall_score, dimension_scores), struct(taken_at, snapshot_id))",
-        trips="count_if(breaker_tripped)",
-        passed="sum(rows_passed)",
-    )
-    return [
-        _samples(
-            hours,
-            *(_gauge(name, f"last.{score}") for name, score in scores.items()),
-            _counter("breaker_trips_total", "trips"),
-            _counter("quality_rows_passed_total", "passed"),
-        ),
-        _samples(
-            _hourly(history.failures().where("kind = 'rule'"), "taken_at", "name", failures="sum(failures)"),
-            _counter("rule_failures_total", "failures", rule_name="name"),
-        ),
-    ]
+    def _per_step(self, rows: DataFrame, at: str, *keys: str, **aggregates: str) -> DataFrame:
+        """The rows are computed here, so that the families do not grow into one plan of dozens of scans."""
+        steps = rows.groupBy(*named(sampled_at=self._step_end(at)), *keys)
+        return materialize(steps.agg(*named(rows="count(*)", **aggregates)))
 
 
 def long_table(samples: Iterable[DataFrame]) -> DataFrame:
-    """The samples of the functions above as one table, with each counter's increases accumulated."""
+    """The samples of :class:`MetricFamilies` as one table, with each counter's increases accumulated."""
     accumulated = f"sum(metric_value) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY sampled_at)"
     return (
         reduce(DataFrame.unionByName, samples)
-        .repartition(*SERIES)
         .groupBy(*SERIES, "sampled_at")
         .agg(*named(metric_value="sum(metric_value)"))
-        .select(*SERIES, "sampled_at", *named(metric_value=f"if(metric_type = 'counter', {accumulated}, metric_value)"))
+        .select(
+            *named(instance_name=quoted(INSTANCE_NAME)),
+            *SERIES,
+            "sampled_at",
+            *named(metric_value=f"if(metric_type = 'counter', {accumulated}, metric_value)"),
+        )
     )

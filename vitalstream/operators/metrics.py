@@ -13,6 +13,7 @@ from vitalstream.functions.numbers import (
     VALID_SHARE_BANDS,
     denoised,
 )
+from vitalstream.functions.planning import is_small, spread_if_small
 from vitalstream.functions.sql import named, one_of, quoted, translated
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.sequences import Sequences
@@ -44,14 +45,15 @@ def live_samples(samples: DataFrame) -> DataFrame:
 
 
 def counter_steps(samples: DataFrame) -> DataFrame:
-    """Each distinct counter sample with its ``step``, how much the series grew since its last sample.
+    """Counter samples with their ``step``, how much the series grew since its last sample.
 
-    A counter that fell has ``restarted`` from zero, so its whole value is new. A first sample steps by 0.
+    A counter that fell has ``restarted`` from zero, so its whole value is new. A first sample steps by 0,
+    and so does a copy; copies are dropped from a large table only because no slicing could split them.
     """
     live = live_samples(samples)
     return (
         Sequences(live, SERIES, ["sampled_at"])
-        .previous(live.distinct(), "metric_value", "previous_value")
+        .previous(live if is_small(live) else live.distinct(), "metric_value", "previous_value")
         .select(
             "*",
             *named(
@@ -183,8 +185,9 @@ def gauge_bands(samples: DataFrame) -> DataFrame:
     """How often each quality and anomaly gauge showed each colour, and which it shows now."""
     colours = " ".join(f"WHEN {quoted(name)} THEN {bands.of('metric_value')}" for name, bands in GAUGE_BANDS.items())
     newest = "max(last_sampled_at) OVER (PARTITION BY instance_name, metric_name)"
+    gauges = live_samples(samples.where(one_of("metric_name", GAUGE_BANDS)))
     return (
-        live_samples(samples.where(one_of("metric_name", GAUGE_BANDS)))
+        spread_if_small(gauges, ["instance_name", "metric_name"])
         .distinct()
         .groupBy("instance_name", "metric_name", *named(band=f"CASE metric_name {colours} END"))
         .agg(*named(samples="count(*)", last_sampled_at="max(sampled_at)"))

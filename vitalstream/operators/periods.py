@@ -1,4 +1,4 @@
-"""Reporting periods. Each closes at the cut hour, not at midnight, and is named by a date."""
+"""Reporting periods. Each closes at the cut hour, not at midnight, and is known by its first report day."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,38 +7,75 @@ from vitalstream.functions.instants import HOUR, shifted, utc_date, utc_midnight
 from vitalstream.settings import Settings
 
 
-def report_day(instant: str, settings: Settings) -> str:
-    """The day whose report covers ``instant``: the hours after the cut belong to the next day."""
-    return utc_date(shifted(instant, (24 - settings.report_cut_hour) * HOUR))
-
-
-def opening(day: str, settings: Settings) -> str:
-    """The instant at which a report day begins."""
-    return shifted(utc_midnight(day), (settings.report_cut_hour - 24) * HOUR)
-
-
 @dataclass(frozen=True)
 class Period:
-    """A run of report days. ``first_day`` finds the first from any of them; the other expressions
-    start from that day in the column ``period``."""
+    """A run of report days, described by SQL expressions.
+
+    ``first_day`` finds the first day from any of them. From that day, in the column ``period``, follow the
+    number of ``days`` and the ``keys`` of a report's row, and from the keys its ``label`` and ``last_day``.
+    """
 
     name: str
+    cut_hour: int
     first_day: Callable[[str], str]
     days: str
     keys: dict[str, str]
+    label: str
+    last_day: str
+
+    def holding(self, instant: str) -> str:
+        """The period that covers ``instant``. The hours after the cut belong to the next report day."""
+        return self.first_day(utc_date(shifted(instant, (24 - self.cut_hour) * HOUR)))
+
+    @property
+    def opens_at(self) -> str:
+        """When the period begins, from the column ``period``."""
+        return shifted(utc_midnight("period"), (self.cut_hour - 24) * HOUR)
+
+    @property
+    def closes_at(self) -> str:
+        """When the period ends, from its keys."""
+        return shifted(utc_midnight(self.last_day), self.cut_hour * HOUR)
+
+
+def daily(settings: Settings) -> Period:
+    """Single report days."""
+    return Period(
+        "daily",
+        settings.report_cut_hour,
+        first_day=lambda day: day,
+        days="1",
+        keys={"report_day": "period"},
+        label="string(report_day)",
+        last_day="report_day",
+    )
+
+
+def weekly(settings: Settings) -> Period:
+    """Weeks, numbered by the ISO week of the day on which they close."""
+    closing = settings.report_weekday
+    # 4 January always lies in week 1.
+    first_monday = "date_sub(make_date(iso_year, 1, 4), weekday(make_date(iso_year, 1, 4)))"
+    return Period(
+        "weekly",
+        settings.report_cut_hour,
+        first_day=lambda day: f"date_sub({day}, pmod(weekday({day}) - {closing} - 1, 7))",
+        days="7",
+        keys={"iso_year": "extract(YEAROFWEEK FROM period + 6)", "iso_week": "weekofyear(period + 6)"},
+        label="format_string('%d-W%02d', iso_year, iso_week)",
+        last_day=f"date_add({first_monday}, 7 * (iso_week - 1) + {closing})",
+    )
 
 
-DAILY = Period("daily", lambda day: day, "1", {"report_day": "period"})
-WEEKLY = Period(
-    "weekly",
-    lambda day: f"date_sub({day}, weekday({day}))",
-    "7",
-    {"iso_year": "extract(YEAROFWEEK FROM period)", "iso_week": "weekofyear(period)"},
-)
-# A month's report is issued at the cut on the first of the next month, so it opens with the second day.
-MONTHLY = Period(
-    "monthly",
-    lambda day: f"date_add(trunc(date_sub({day}, 1), 'month'), 1)",
-    "day(last_day(period))",
-    {"month_start": "date_sub(period, 1)"},
-)
+def monthly(settings: Settings) -> Period:
+    """Months, named by the day on which they begin, at the cut, and the month before is reported."""
+    closing = settings.report_month_day
+    return Period(
+        "monthly",
+        settings.report_cut_hour,
+        first_day=lambda day: f"date_add(trunc(date_sub({day}, {closing}), 'month'), {closing})",
+        days="day(last_day(period - 1))",
+        keys={"month_start": "period - 1"},
+        label="date_format(month_start, 'MMMM yyyy')",
+        last_day="add_months(month_start, 1)",
+    )

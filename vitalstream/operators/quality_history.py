@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from vitalstream.functions.instants import DAY, HOUR, MINUTE, floor_to, shifted, utc_date
 from vitalstream.functions.numbers import DIMENSION_SCORE_BANDS, OVERALL_SCORE_BANDS, Bands, percent
 from vitalstream.functions.sql import as_rows, first_label, named, quoted, record, translated
-from vitalstream.operators.periods import Period, opening, report_day
+from vitalstream.operators.periods import Period
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.operators.windows import RATE_WINDOW_SEC, at_moment, sliding_windows
 from vitalstream.schemas import DIMENSIONS
@@ -173,8 +173,8 @@ def score_series(snapshots: DataFrame) -> DataFrame:
 
 def period_report(history: History, period: Period, top: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Per period: volumes, mean score, the ``top`` worst rules and customers, trend and severity."""
-    which_period = named(period=period.first_day(report_day("taken_at", settings)))
-    midpoint = shifted(opening("period", settings), f"{period.days} * {DAY // 2}")
+    which_period = named(period=period.holding("taken_at"))
+    midpoint = shifted(period.opens_at, f"{period.days} * {DAY // 2}")
     current, previous = _halves(f"taken_at >= {midpoint}", f"taken_at < {midpoint}")
     figures = (
         history.snapshots.select("*", *which_period)

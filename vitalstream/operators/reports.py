@@ -9,7 +9,7 @@ from vitalstream.functions.numbers import REPORT_SCORE_BANDS, percent
 from vitalstream.functions.sql import named
 from vitalstream.operators.codec import MESSAGE_KEY
 from vitalstream.operators.devices import failure_episodes
-from vitalstream.operators.periods import MONTHLY, Period, report_day
+from vitalstream.operators.periods import Period, daily
 from vitalstream.settings import DEFAULTS, Settings
 
 
@@ -17,7 +17,7 @@ def daily_counts(readings: DataFrame, dead_letters: DataFrame, settings: Setting
     """Additive figures, up to three rows per report day, from which any longer period is summed."""
 
     def per_day(rows: DataFrame, at: str, **sums: str) -> DataFrame:
-        return rows.groupBy(*named(report_day=report_day(at, settings))).agg(*named(**sums))
+        return rows.groupBy(*named(report_day=daily(settings).holding(at))).agg(*named(**sums))
 
     parts = [
         per_day(
@@ -51,12 +51,12 @@ def period_report(counts: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def monthly_report(counts: DataFrame) -> DataFrame:
+def monthly_report(counts: DataFrame, months: Period) -> DataFrame:
     """The period report by month, with the month's name, its anomaly rate and a quality band."""
-    report = period_report(counts, MONTHLY)
+    report = period_report(counts, months)
     return report.select(
         "month_start",
-        *named(month_label="date_format(month_start, 'MMMM yyyy')"),
+        *named(month_label=months.label),
         *report.columns[1:],
         *named(
             anomaly_rate=percent("anomalies", "readings", if_empty=0),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from vitalstream.functions.json_text import text_or_hex, utf8_text
 from vitalstream.functions.numbers import percent
-from vitalstream.functions.sql import as_rows, first_label, named, quoted, record
-from vitalstream.operators.codec import MESSAGE_KEY, decode_messages
-from vitalstream.operators.dead_letters import NO_METADATA, envelope, quality_metadata, quality_reason, topic_columns
+from vitalstream.functions.planning import fenced
+from vitalstream.functions.sql import as_rows, first_label, named, quoted, record, text_list
+from vitalstream.operators.codec import decode_messages
+from vitalstream.operators.dead_letters import AT_ORIGIN, envelope, quality_metadata, quality_reason, topic_columns
 from vitalstream.operators.quality import failed_rule_names, flag_rows, is_critical
 from vitalstream.operators.quality_rules import Suite, standard_suite
 from vitalstream.operators.validation import validate, with_refusal
@@ -29,19 +30,21 @@ def route_messages(
     the first to object decides. A message is judged on its own, never by its batch, so the result does
     not depend on how a stream is cut.
     """
-    judged = with_refusal(validate(flag_rows(decode_messages(messages), suite), settings), customers)
+    flagged = flag_rows(fenced(decode_messages(messages)), suite)
     routes = {
         "deserialization_error": "NOT decoded",
         "dq_validation": is_critical(suite),
         "validation_error": "error IS NOT NULL",
         "db_persist_error": "refusal IS NOT NULL",
     }
-    critical_rules = f"array_join({failed_rule_names(suite.only(severity='critical'))}, ', ')"
-    return judged.select("*", *named(route=first_label(routes, "stored"))).select(
+    critical_rules = text_list(rule.name for rule in suite.only(severity="critical").row_rules)
+    return with_refusal(validate(flagged, settings), customers).select(
         "*",
         *named(
-            reason=f"if(route = 'dq_validation', {critical_rules}, coalesce(decode_error, error, refusal))",
+            route=first_label(routes, "stored"),
             failed_rules=f"if(route = 'dq_validation', {failed_rule_names(suite)}, NULL)",
+            reason=f"""coalesce(
+                decode_error, array_join(array_intersect(failed_rules, {critical_rules}), ', '), error, refusal)""",
         ),
     )
 
@@ -49,20 +52,25 @@ def route_messages(
 def diverted_letters(routed: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
     """A record of the dead-letter topic for each diverted message, with the payload exactly as it came."""
     flags = {rule.name: f"array_contains(failed_rules, {quoted(rule.name)})" for rule in suite.row_rules}
-    wrapped = envelope(
-        original_value=text_or_hex("msg_value"),
-        failure_reason=f"if(route = 'dq_validation', {quality_reason(suite)}, concat(route, ': ', reason))",
-        failed_at="received_at",
-        original_topic=quoted(settings.topic),
-        original_partition="partition_no",
-        original_offset="msg_offset",
-        metadata=f"if(route = 'dq_validation', {quality_metadata(suite)}, {NO_METADATA})",
-    )
-    return (
+    letters = (
         routed.where("route <> 'stored'")
-        .select(*MESSAGE_KEY, "msg_key", "msg_value", "received_at", "route", "reason", *named(**flags))
-        .select(topic_columns(msg_value=f"binary({wrapped})", logged_at="received_at"))
+        .select("*", *named(**flags))
+        .select(
+            "route",
+            "msg_key",
+            *named(
+                original_value=text_or_hex("msg_value"),
+                failure_reason=f"if(route = 'dq_validation', {quality_reason(suite)}, concat(route, ': ', reason))",
+                failed_at="received_at",
+                original_topic=quoted(settings.topic),
+                original_partition="partition_no",
+                original_offset="msg_offset",
+                metadata=quality_metadata(suite),
+            ),
+        )
     )
+    wrapped = f"if(route = 'dq_validation', {envelope(metadata='metadata')}, {envelope()})"
+    return fenced(letters).select(topic_columns(**AT_ORIGIN, msg_value=f"binary({wrapped})"))
 
 
 def rejections_by_reason(routed: DataFrame) -> DataFrame:

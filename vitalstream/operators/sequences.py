@@ -6,17 +6,16 @@ per slice and are then made exact across the cuts. Other keys stay whole and cos
 sample decides only the balance, never the result.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import shifted
 from vitalstream.functions.planning import is_small
 from vitalstream.functions.sql import as_rows, named, record
+from vitalstream.sources.folders import materialize
 
 DRAWS_PER_TASK = 256
 DRAWS_PER_SLICE = 16
@@ -25,9 +24,6 @@ HOT_KEY_DRAWS = 64
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
 
-# Where a row stands among its key's rows: its order columns as integers.
-Place = tuple[int, ...]
-
 
 @dataclass(frozen=True)
 class Running:
@@ -72,13 +68,15 @@ class Sequences:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
+        tasks = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._urns = min(DRAWS_PER_TASK * tasks, MAX_DRAWS)
         types = dict(like.dtypes)
         self._place = {
             f"part{index}": f"unix_micros({column})" if types[column] == "timestamp" else f"bigint({column})"
             for index, column in enumerate(order)
         }
-        self._hot = {} if is_small(like) else self._draw_hot_keys(like)
-        self._groups = [*keys, "_slice"] if self._hot else self._keys
+        self._hot = None if is_small(like) else self._draw_hot_keys(like)
+        self._groups = self._keys if self._hot is None else [*keys, "_slice"]
 
     def previous(self, rows: DataFrame, value: str, *names: str) -> DataFrame:
         """Add the ``value`` of the row before as the first name, of the one before that as the second, and
@@ -89,14 +87,12 @@ class Sequences:
         """
         depth = len(names)
         lags = {name: f"lag({value}, {back}) {_over(self._groups, self._order)}" for back, name in enumerate(names, 1)}
-        if not self._hot:
+        if self._hot is None:
             return _with_windows(rows, self._groups, lags)
 
-        def overlaps(draws: list[Place]) -> list[Place]:
-            stride = max(DRAWS_PER_SLICE, 4 * depth)
-            return [draws[at] for cut in range(stride, len(draws), stride) for at in (cut - depth, cut)]
-
-        copies = self._with_marks_passed(rows, overlaps).select(
+        stride = max(DRAWS_PER_SLICE, 4 * depth)
+        overlaps = f"draw_no > 0 AND draw_no % {stride} IN ({stride - depth}, 0)"
+        copies = self._with_marks_passed(rows, overlaps, "left").select(
             "*", *named(_is_copy="explode(if(_passed % 2 = 1, array(false, true), array(false)))")
         )
         sliced = copies.select("*", *named(_slice="_passed div 2 + int(_is_copy)"))
@@ -113,54 +109,52 @@ class Sequences:
             inside[name] = f"{of_slice[name]} {_over(self._groups, self._order, total.backwards, total.exclusive)}"
             carried[f"_{name}"] = f"{total.function}({name}) {_over(self._keys, ['_slice'], total.backwards, True)}"
             stitched[name] = _COMBINE[total.function].format(name, f"_{name}")
-        if not self._hot:
+        if self._hot is None:
             return _with_windows(rows, self._groups, inside)
 
-        sliced = self._with_marks_passed(rows, lambda draws: draws[::DRAWS_PER_SLICE])
-        sliced = sliced.withColumnRenamed("_passed", "_slice")
+        def sliced(how: str) -> DataFrame:
+            cuts = f"draw_no % {DRAWS_PER_SLICE} = 0"
+            return self._with_marks_passed(rows, cuts, how).withColumnRenamed("_passed", "_slice")
+
         summaries = (
-            sliced.where(f"{_hash_of(self._keys)} IN ({', '.join(f'{key}L' for key in self._hot)})")
+            sliced("inner")
             .groupBy(self._groups)
             .agg(*named(**of_slice))
             .select(*named(_key=_hash_of(self._keys)), "_slice", *named(**carried))
         )
         return (
-            _with_windows(sliced, self._groups, inside | {"_key": _hash_of(self._keys)})
+            _with_windows(sliced("left"), self._groups, inside | {"_key": _hash_of(self._keys)})
             .join(F.broadcast(summaries), ["_key", "_slice"], "left")
             .select(*rows.columns, *named(**stitched))
         )
 
-    def _draw_hot_keys(self, rows: DataFrame) -> dict[int, list[Place]]:
-        """The sorted places of the sampled rows of each hot key, by the key's hash.
+    def _draw_hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        """Per hot key, its hash and the order columns of its sampled rows, sorted; None if no key is hot.
 
         Rows are hashed into at most ``MAX_DRAWS`` urns and the lowest hash of each is drawn. That needs
-        no row count, and it bounds what is collected here, the slices and so every broadcast of this class.
+        no row count, and it bounds these lists, the slices and so every broadcast of this class.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = {"key": _hash_of(self._keys), **self._place}
-        draws = (
+        parts = {"_key": _hash_of(self._keys), **self._place}
+        hot = materialize(
             rows.select(*named(**parts))
             .select("*", *named(ticket=f"xxhash64({', '.join(parts)})"))
-            .groupBy(*named(urn=f"pmod(ticket, {min(DRAWS_PER_TASK * tasks, MAX_DRAWS)})"))
+            .groupBy(*named(urn=f"pmod(ticket, {self._urns})"))
             .agg(*named(**{part: f"min_by({part}, ticket)" for part in parts}))
-            .drop("urn")
-        )
-        places = defaultdict(list)
-        for key, *place in draws.collect():
-            places[key].append(tuple(place))
-        return {key: sorted(drawn) for key, drawn in places.items() if len(drawn) >= HOT_KEY_DRAWS}
-
-    def _with_marks_passed(self, rows: DataFrame, marks_among: Callable[[list[Place]], list[Place]]) -> DataFrame:
-        """Add ``_passed``: how many of its key's marks lie at or before the row, found by binary search."""
-        marks = [marks_among(draws) for draws in self._hot.values()]
-        mark_lists = pa.list_(pa.struct([(part, pa.int64()) for part in self._place]))
-        hot_keys = rows.sparkSession.createDataFrame(
-            pa.table({"_key": list(self._hot), "_marks": pa.array(marks, mark_lists)})
+            .groupBy("_key")
+            .agg(*named(_draws=f"sort_array(collect_list(struct({', '.join(self._place)})))"))
+            .where(f"size(_draws) >= {HOT_KEY_DRAWS}")
         )
-        searching = rows.select("*", *named(_key=_hash_of(self._keys), _passed=0)).join(
-            F.broadcast(hot_keys), "_key", "left"
-        )
-        for bit in reversed(range(max(map(len, marks)).bit_length())):
+        return None if hot.isEmpty() else hot
+
+    def _with_marks_passed(self, rows: DataFrame, is_mark: str, how: str) -> DataFrame:
+        """Add ``_passed``: how many of its key's marks lie at or before the row, found by binary search.
+
+        The marks are the draws whose ``draw_no`` meets ``is_mark``. An inner join keeps only hot rows.
+        """
+        marks = self._hot.select("_key", *named(_marks=f"filter(_draws, (draw, draw_no) -> {is_mark})"))
+        searching = rows.select("*", *named(_key=_hash_of(self._keys), _passed=0)).join(F.broadcast(marks), "_key", how)
+        most_marks = 2 * self._urns // DRAWS_PER_SLICE
+        for bit in reversed(range(most_marks.bit_length())):
             reached = f"get(_marks, _passed + {(1 << bit) - 1}) <= {record(**self._place)}"
             searching = searching.withColumn("_passed", F.expr(f"_passed + if({reached}, {1 << bit}, 0)"))
         return searching.drop("_key", "_marks")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vitalstream.functions.instants import hour_end, parse_iso
+from vitalstream.functions.instants import HOUR, end_of, parse_iso
 from vitalstream.functions.numbers import percent, rounded_ratio
 from vitalstream.functions.planning import where_computed
 from vitalstream.functions.sql import all_labels, any_of, as_rows, first_label, named, quoted, record
@@ -156,7 +156,7 @@ def run_metrics(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     }
     hours = (
         validate(arrivals, settings)
-        .groupBy("batch_id", *named(recorded_at=hour_end("received_at")))
+        .groupBy("batch_id", *named(recorded_at=end_of("received_at", HOUR)))
         .agg(*named(**counts))
         .select("*", *named(closes="recorded_at = max(recorded_at) OVER (PARTITION BY batch_id)"))
         .groupBy("recorded_at")

@@ -3,9 +3,8 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from vitalstream.functions.sql import named, one_of
 from vitalstream.operators import dead_letters
@@ -50,36 +49,36 @@ class Retrier:
 
     def run(self, records: DataFrame, drain: bool = False) -> DataFrame:
         """Make one pass or, to ``drain`` the queue, go on until no letter fails. Returns this run's attempts."""
-        waiting = []
-        for last in self.journal.loads[-1:]:
-            if self._distribute(last).requeued:
-                waiting.append(self.requeued.read(last.name))
-        fresh, load = self.journal.unseen(records) or (None, self.journal.next_load())
-        if fresh is not None:
-            waiting.append(fresh.select(*MESSAGE_KEY, "msg_key", "msg_value", "logged_at"))
-        if not waiting:
-            return self.journal.read().limit(0)
+        self.journal.settle(self._distribute)
+        fresh, load = self.journal.unseen(records) or (records.limit(0), self.journal.next_load())
+        waiting = fresh.select(*MESSAGE_KEY, "msg_key", "msg_value", "logged_at")
+        if self.journal.loads:
+            waiting = self._last_requeued().unionByName(waiting)
 
         passes = [load]
-        counts = self._make_pass(reduce(DataFrame.unionByName, waiting), load)
-        while drain and counts.failed:
-            again = self.requeued.read(passes[-1].name)
+        failed = self._make_pass(waiting, load)
+        while drain and failed:
             passes.append(self.journal.next_load())
-            counts = self._make_pass(again, passes[-1])
+            failed = self._make_pass(self._last_requeued(), passes[-1])
         return self.journal.read(*passes).where(one_of("outcome", dead_letters.OUTCOMES))
 
-    def _make_pass(self, records: DataFrame, load: Load) -> Row:
+    def _last_requeued(self) -> DataFrame:
+        return self.requeued.read(self.journal.loads[-1].name)
+
+    def _make_pass(self, records: DataFrame, load: Load) -> int:
+        """Try the records and return how many failed."""
         letters = dead_letters.open_envelopes(records)
         if self.repair:
             letters = self.repair(letters)
         tried = dead_letters.retry(letters, self.customers, self.settings, self.due_by)
-        self.journal.record(tried.select("*", *named(pass_no=load.number)), load)
-        counts = self._distribute(load)
-        log.info("pass %d: %s", load.number, ", ".join(f"{counts[name]} {name}" for name in dead_letters.OUTCOMES))
-        return counts
-
-    def _distribute(self, load: Load) -> Row:
-        """Write the tables from a pass's verdicts, and count the verdicts."""
+        counts = Observation()
+        counted = tried.observe(counts, *named(**dead_letters.outcome_counts()))
+        self.journal.record(counted.select("*", *named(pass_no=load.number)), load)
+        self.journal.settle(self._distribute)
+        log.info("pass %d: %s", load.number, ", ".join(f"{count} {name}" for name, count in counts.get.items()))
+        return counts.get["failed"]
+
+    def _distribute(self, load: Load) -> None:
         tried = self.journal.read(load)
         recovered = tried.where("outcome = 'success'").select(
             "*", *named(reading_id=id_from_position(DEAD_LETTER_TOPIC), ingested_at="next_attempt_at")
@@ -87,16 +86,14 @@ class Retrier:
         again = tried.where("next_envelope IS NOT NULL").select(
             dead_letters.topic_columns(msg_value="binary(next_envelope)", logged_at="logged_at")
         )
-        given_up = tried.where("outcome = 'exhausted'").selectExpr(
+        given_up = tried.where("outcome = 'exhausted'").select(
             *MESSAGE_KEY, "logged_at", "retry_count", "failure_reason", "problem", "original_value"
         )
-        counts, *_ = self.workspace.together(
-            tried.agg(*named(**dead_letters.outcome_counts(), requeued="count(next_envelope)")).first,
+        self.workspace.together(
             *self.store.appends(recovered, load.name),
             lambda: self.requeued.append(again, load.name),
             lambda: self.exhausted.append(given_up, load.name),
         )
-        return counts
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,7 @@ def dead_letter_envelopes(
     """Write a dead letter, under its original key, for each message that cannot be decoded."""
     decoded = codec.decode_messages(read_table(spark, data_dir, "reading_messages"))
     letters = dead_letters.undecodable_letters(decoded, settings)
-    record = dead_letters.topic_columns(
-        partition_no="original_partition", msg_offset="original_offset", msg_key="unhex(key_hex)"
-    )
+    record = dead_letters.topic_columns(**dead_letters.AT_ORIGIN, msg_key="unhex(key_hex)")
     return Workspace(spark, out_dir).save("undecodable_letters", letters.select(*record, "*")).select(letters.columns)
 
 

@@ -110,20 +110,18 @@ def quality_gate(
     history = QualityStore(workspace)
 
     def distribute(load: Load) -> None:
-        flagged = checked.read(load)
-        letters = dead_letters.quality_letters(flagged.where(quality.is_critical(suite)), suite, settings)
+        letters = dead_letters.quality_letters(checked.table.read_partition(load.name, "failed"), suite, settings)
         records = letters.select(dead_letters.topic_columns(**_LETTER_POSITION))
         workspace.together(
-            *history.appends(flagged, suite, settings, load.name),
+            *history.appends(checked.read(load), suite, settings, load.name),
             lambda: workspace.appended("dead_letters").append(records, load.name),
         )
 
-    for unfinished in checked.loads[-1:]:
-        distribute(unfinished)
+    checked.settle(distribute)
     if unseen := checked.unseen(_arrivals_as_written(spark, data_dir)):
         arrivals, load = unseen
         checked.record(quality.check_batches(arrivals, suite), load)
-        distribute(load)
+        checked.settle(distribute)
     return history.snapshots.read(*(load.name for load in checked.loads)).selectExpr(
         "snapshot_id AS batch_id",
         "taken_at",

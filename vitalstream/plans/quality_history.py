@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.instants import MICROS
 from vitalstream.operators import messages, quality_history
-from vitalstream.operators.periods import DAILY, WEEKLY, Period
+from vitalstream.operators.periods import Period, daily, weekly
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
@@ -15,7 +15,7 @@ from vitalstream.sources.inputs import read_table
 from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import read_history, retain
 
-WORST_LISTED = {DAILY.name: 5, WEEKLY.name: 10}
+WORST_LISTED = {"daily": 5, "weekly": 10}
 
 
 def quality_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -58,14 +58,14 @@ def quality_report_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the daily quality report, and a degradation notice for each critical day."""
-    return _publish_report(spark, data_dir, out_dir, DAILY, settings)
+    return _publish_report(spark, data_dir, out_dir, daily(settings), settings)
 
 
 def quality_report_weekly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the weekly quality report, and a degradation notice for each critical week."""
-    return _publish_report(spark, data_dir, out_dir, WEEKLY, settings)
+    return _publish_report(spark, data_dir, out_dir, weekly(settings), settings)
 
 
 def quality_status_report(

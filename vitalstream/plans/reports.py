@@ -5,7 +5,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import messages, metric_export, quality_history, reports
-from vitalstream.operators.periods import DAILY, MONTHLY, WEEKLY, Period
+from vitalstream.operators.periods import Period, daily, monthly, weekly
 from vitalstream.plans.dead_letters import dlq_depth, dry_run
 from vitalstream.plans.ingestion import routed_topic
 from vitalstream.plans.metrics import system_health_report
@@ -31,21 +31,24 @@ def daily_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each day's readings, anomalies, dead letters, latency, quality and device failures."""
-    return _publish(spark, out_dir, DAILY, reports.period_report(_daily_counts(spark, data_dir, settings), DAILY))
+    period = daily(settings)
+    return _publish(spark, out_dir, period, reports.period_report(_daily_counts(spark, data_dir, settings), period))
 
 
 def weekly_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the processing report by ISO week, closing at Sunday's cut."""
-    return _publish(spark, out_dir, WEEKLY, reports.period_report(_daily_counts(spark, data_dir, settings), WEEKLY))
+    period = weekly(settings)
+    return _publish(spark, out_dir, period, reports.period_report(_daily_counts(spark, data_dir, settings), period))
 
 
 def monthly_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the processing report by month, with the anomaly rate and a quality band."""
-    return _publish(spark, out_dir, MONTHLY, reports.monthly_report(_daily_counts(spark, data_dir, settings)))
+    period = monthly(settings)
+    return _publish(spark, out_dir, period, reports.monthly_report(_daily_counts(spark, data_dir, settings), period))
 
 
 def report_messages(
@@ -53,13 +56,14 @@ def report_messages(
 ) -> DataFrame:
     """Write the processing, quality, health and backlog reports to an outbox as chat payloads and mails."""
     workspace = Workspace(spark, out_dir)
+    days, weeks, months = daily(settings), weekly(settings), monthly(settings)
 
     def processing() -> list[DataFrame]:
         counts = materialize(_daily_counts(spark, data_dir, settings))
         return [
-            messages.processing_drafts(reports.period_report(counts, DAILY), DAILY, settings),
-            messages.processing_drafts(reports.period_report(counts, WEEKLY), WEEKLY, settings),
-            messages.processing_drafts(reports.monthly_report(counts), MONTHLY, settings),
+            messages.processing_drafts(reports.period_report(counts, days), days),
+            messages.processing_drafts(reports.period_report(counts, weeks), weeks),
+            messages.processing_drafts(reports.monthly_report(counts, months), months),
         ]
 
     def quality(period: Period) -> list[DataFrame]:
@@ -72,25 +76,31 @@ def report_messages(
 
     def operations() -> list[DataFrame]:
         health = messages.health_drafts(system_health_report(spark, data_dir))
-        return [materialize(health.unionByName(messages.backlog_drafts(dlq_depth(spark, data_dir, settings), settings)))]
+        backlog = messages.backlog_drafts(dlq_depth(spark, data_dir, settings), settings)
+        return [materialize(health.unionByName(backlog))]
 
-    drafts = workspace.together(processing, lambda: quality(DAILY), lambda: quality(WEEKLY), operations)
+    drafts = workspace.together(processing, lambda: quality(days), lambda: quality(weeks), operations)
     return workspace.save("report_outbox", messages.report_outbox(*chain(*drafts)), keys=["kind", "about"])
 
 
 def export_all_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write every throughput, device, anomaly, quality, dead-letter and report metric as hourly series."""
+    """Write every throughput, device, anomaly, quality, dead-letter and report metric as labelled series.
+
+    They become the output folder's ``metric_samples``, with a sample per ``metrics_step_sec``.
+    """
     workspace = Workspace(spark, out_dir)
-    stored = read_table(spark, data_dir, "stored_readings")
-    families = workspace.together(
-        lambda: metric_export.throughput(routed_topic(spark, data_dir, settings)),
-        lambda: metric_export.checking(read_table(spark, data_dir, "incoming_readings"), settings),
-        lambda: metric_export.vitals(stored, settings),
-        lambda: metric_export.device_health(stored, settings),
-        lambda: metric_export.processing(stored, settings),
-        lambda: metric_export.dead_letter_queue(dry_run(spark, data_dir, settings)),
-        lambda: metric_export.quality_scores(read_history(spark, data_dir)),
+    stored, arrivals = (read_table(spark, data_dir, name) for name in ("stored_readings", "incoming_readings"))
+    families = metric_export.MetricFamilies(settings)
+    samples = workspace.together(
+        lambda: families.throughput(routed_topic(spark, data_dir, settings)),
+        lambda: families.checking(arrivals),
+        lambda: families.senders(arrivals),
+        lambda: families.vitals(stored),
+        lambda: families.device_health(stored),
+        lambda: families.processing(stored),
+        lambda: families.dead_letter_queue(dry_run(spark, data_dir, settings)),
+        lambda: families.quality_scores(read_history(spark, data_dir)),
     )
-    return workspace.save("exported_metrics", metric_export.long_table(chain(*families)))
+    return workspace.save("metric_samples", metric_export.long_table(chain(*samples)))

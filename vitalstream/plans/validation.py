@@ -66,8 +66,7 @@ def load_readings(
         refused = verdicts.where("reason IS NOT NULL").drop("reading_id", "reading_ts", "is_anomaly", "anomaly_type")
         workspace.together(*store.appends(accepted, load.name), lambda: quarantine.append(refused, load.name))
 
-    for unfinished in journal.loads[-1:]:
-        distribute(unfinished)
+    journal.settle(distribute)
     if unseen := journal.unseen(arrivals):
         fresh, load = unseen
         # These ids are unique but may differ between attempts, so they are fixed in the journal first.
@@ -78,7 +77,7 @@ def load_readings(
             .drop("parsed_time", "error", "refusal", "registered")
         )
         journal.record(verdicts, load)
-        distribute(load)
+        journal.settle(distribute)
 
 
 def store_readings(

@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields, replace
 
 ENV_PREFIX = "VITALSTREAM_"
 _SWITCHES = {"true": True, "false": False}
+_RANGES = {"report_cut_hour": (1, 24), "report_weekday": (0, 6), "report_month_day": (1, 28)}
+_POSITIVE = ("check_interval_sec", "sustained_window_sec", "cooldown_sec", "topic_partitions", "metrics_step_sec")
 
 
 @dataclass(frozen=True)
@@ -48,18 +50,24 @@ class Settings:
     dlq_depth_limit: int = 100
     dlq_hourly_limit: int = 50
 
-    # Reports close at this hour, UTC; 24 gives calendar days.
+    # Reports close at this hour, UTC (24 gives calendar days), on this weekday (0 is Monday) and day of the month.
     report_cut_hour: int = 23
+    report_weekday: int = 6
+    report_month_day: int = 1
+
+    # Operating metrics.
     latency_limit_sec: int = 5
+    metrics_step_sec: int = 3600
 
     def __post_init__(self) -> None:
         if self.low_rate > self.high_rate or self.min_rate > self.max_rate:
             raise ValueError("a lower rate limit exceeds its upper limit")
         if not 0 < self.delay_sec <= self.failure_sec:
             raise ValueError("delay_sec must be positive and at most failure_sec")
-        if not 1 <= self.report_cut_hour <= 24:
-            raise ValueError("report_cut_hour must be from 1 to 24")
-        for name in ("check_interval_sec", "sustained_window_sec", "cooldown_sec", "topic_partitions"):
+        for name, (lowest, highest) in _RANGES.items():
+            if not lowest <= getattr(self, name) <= highest:
+                raise ValueError(f"{name} must be from {lowest} to {highest}")
+        for name in _POSITIVE:
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
 

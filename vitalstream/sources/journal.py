@@ -8,7 +8,7 @@ are in the journal are never judged again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -75,6 +75,17 @@ class Journal:
         self.table.append(verdicts, load.name)
         self.loads.append(load)
 
+    def settle(self, distribute: Callable[[Load], object]) -> None:
+        """Derive the other tables from the last load, unless that is known to be done.
+
+        A job calls this after recording a load, and once at its start in case its last run crashed.
+        """
+        if self.loads:
+            done = self.table.folder / f"load={self.loads[-1].name}/_settled"
+            if not done.exists():
+                distribute(self.loads[-1])
+                done.create()
+
     def read(self, *loads: Load) -> DataFrame:
         """The verdicts of the given loads, or all of them."""
         return self.table.read(*(load.name for load in loads))

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.instants import utc_date
+from vitalstream.functions.planning import SMALL_TABLE_TASKS, is_small
 from vitalstream.schemas import TABLES
 from vitalstream.sources.folders import Folder, materialize, shared_folder
 from vitalstream.sources.inputs import read_table, table_folder
@@ -39,6 +40,14 @@ def by_day(instant: str) -> Split:
     return Split("day", utc_date(instant), many_values=True)
 
 
+def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks. It would leave
+    all files of a small table to one task, though, and there the files are what takes time."""
+    if is_small(rows):
+        return rows.repartition(SMALL_TABLE_TASKS, partition)
+    return rows.hint("rebalance", partition)
+
+
 class _Table:
     def __init__(self, folder: Folder, schema: str | None = None, split: Split | None = None):
         self.folder = folder
@@ -51,10 +60,7 @@ class _Table:
         if self.split:
             name, expression, many_values = self.split
             rows = rows.selectExpr("*", f"{expression} AS {name}")
-            if many_values:
-                # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-                rows = rows.hint("rebalance", name)
-            rows.write.partitionBy(name).parquet(staging.path)
+            (_clustered(rows, name) if many_values else rows).write.partitionBy(name).parquet(staging.path)
             for value in even_if_empty:
                 (staging / f"{name}={value}").create()
         else:
@@ -86,6 +92,11 @@ class AppendTable(_Table):
         if not self.has(load):
             self._publish(rows, self.folder / f"load={load}")
 
+    def read_partition(self, load: str, value: str) -> DataFrame:
+        """One partition of a load."""
+        folder = self.folder / f"load={load}/{self.split.name}={value}"
+        return self._scan([folder]) if folder.exists() else self.read(load).limit(0)
+
     def read(self, *loads: str) -> DataFrame:
         """The named loads, or the whole table."""
         if loads:

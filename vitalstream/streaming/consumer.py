@@ -72,8 +72,7 @@ class Consumer:
 
     def run(self, messages: DataFrame, pace: Pace = CATCH_UP, progress_dir: str | None = None) -> None:
         """Consume a stream of topic records, first completing a batch that a crash left half written."""
-        for load in self.journal.loads[-1:]:
-            self._distribute(load)
+        self.journal.settle(self._distribute)
         run_batches(messages, self.handle, progress_dir or self.workspace.progress("consumer"), pace)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
@@ -94,7 +93,7 @@ class Consumer:
 
         if not self._with_quality_check(load, judge):
             judge(NO_RULES)
-        self._distribute(load)
+        self.journal.settle(self._distribute)
         log.info("batch %d is written as load %s", batch_id, load.name)
         if self.allowance is not None:
             self.allowance -= self.journal.read(load).count()

@@ -166,9 +166,8 @@ def dlq_accumulation_stream(
             counted.record(
                 letters.select(*MESSAGE_KEY, "logged_at", *named(reason_class=dead_letters.REASON_CLASS)), load
             )
-            count(load)
+            counted.settle(count)
 
-    for unfinished in counted.loads[-1:]:
-        count(unfinished)
+    counted.settle(count)
     follow_table(workspace, data_dir, "dead_letters", "dead_letter_windows", handle, pace)
     return windows.read().select("*", *named(accumulating=f"messages_1h > {settings.dlq_hourly_limit}"))
