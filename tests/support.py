@@ -3,7 +3,9 @@
 import importlib
 import importlib.util
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -80,6 +82,13 @@ def evaluate(spark, expression: str, schema: str, rows) -> list:
     return [row["result"] for row in rows_of(frame(spark, schema, rows).selectExpr(f"{expression} AS result"))]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def read_output(spark, out_dir, name: str) -> DataFrame:
     """A growing output table, opened the way any Parquet reader would."""
     return spark.read.parquet(f"{out_dir}/{name}.parquet")

@@ -96,3 +96,11 @@ def test_sql_sees_the_tables_and_the_views(awkward_tables, capsys):
     main(["sql", query, "--data", awkward_tables])
     registered = sum(row[1] in awkward.REGISTERED for row in awkward.TABLES["stored_readings"])
     assert capsys.readouterr().out == f"readings: {registered}\n"
+
+
+def test_sql_sees_the_current_version_of_a_saved_table(awkward_tables, out_dir, capsys):
+    for high_rate in (150, 300):
+        main(["validate_readings", "--data", awkward_tables, "--out", out_dir, "--set", f"high_rate={high_rate}"])
+    capsys.readouterr()
+    main(["sql", "SELECT DISTINCT anomaly_type AS text FROM validated_readings WHERE is_anomaly", "--data", out_dir])
+    assert capsys.readouterr().out == "LOW\n"

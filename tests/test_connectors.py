@@ -1,4 +1,7 @@
-"""The Kafka and JDBC adapters, run against stand-ins that have the real connectors' columns and options."""
+"""The Kafka and JDBC adapters, run against stand-ins that have the real connectors' columns and options.
+
+The addresses are made up for the tests, and nothing connects to them.
+"""
 
 import json
 from datetime import UTC

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import add_file, assert_same_rows, at, read_output, rows_of, run_sql, values_of
+from tests.support import add_file, assert_same_rows, at, plan_of, read_output, rows_of, run_sql, values_of
 from vitalstream import Settings
 from vitalstream.operators.quality_rules import BatchRule, standard_suite
 from vitalstream.plans import dead_letters, drills, readings
@@ -130,7 +130,7 @@ def test_the_output_folder_is_a_data_folder_for_other_jobs(spark, awkward_tables
     last_hour = readings.last_hour_overview(spark, out_dir, as_of=at(3600))
     in_hour = [row for row in expected if row["route"] == "stored" and at(0) <= row["reading_ts"] <= at(3600)]
     assert values_of(last_hour, "readings") == [(len(in_hour),)]
-    assert "PartitionFilters: [isnotnull(day" in last_hour._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan_of(last_hour)
 
 
 def test_a_registration_takes_effect_without_a_restart(spark, data_dir, out_dir):

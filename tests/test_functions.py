@@ -7,7 +7,7 @@ from statistics import stdev
 
 import pytest
 
-from tests.support import at, evaluate, frame
+from tests.support import at, evaluate, frame, plan_of
 from vitalstream.functions.instants import ceil_to, floor_to, instant_of, parse_iso, tick_count, ticks, utc_date, utc_text
 from vitalstream.functions.json_text import json_object, text_or_hex
 from vitalstream.functions.numbers import OVERALL_SCORE_BANDS, percent, rounded_ratio, sample_stddev
@@ -128,7 +128,7 @@ def test_a_filter_on_a_costly_column_computes_it_once(spark, tiny_tables):
     condition = "costly < '1' OR costly > 'e'"
     filtered = where_computed(parsed, condition)
     assert filtered.count() == parsed.where(condition).count()
-    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1
+    assert plan_of(filtered).count("md5(") == 1
 
 
 def test_small_means_under_the_broadcast_limit(spark, configure):

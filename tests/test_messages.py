@@ -37,13 +37,14 @@ def series(spark, awkward_tables) -> dict[tuple, list[dict]]:
 
 def test_each_kind_of_alert_says_what_happened(spark):
     alerts = {
-        ("spike", -40.5, 60): "Sudden decrease of 40.5 bpm: the rate went from 100.5 to 60 bpm.",
-        ("sustained", 10, None): "10 anomalies in a 10-minute window.",
-        ("delay", 30.25, None): "Silent for 30.25 seconds, against a 30-second threshold.",
-        ("failure", 120, None): "Silent for 120 seconds; the device was last seen at 2026-01-05 11:58:00 UTC.",
+        ("spike", -40.5, 100.5, 60): "Sudden decrease of 40.5 bpm: the rate went from 100.5 to 60 bpm.",
+        ("sustained", 10, None, None): "10 anomalies in a 10-minute window.",
+        ("delay", 30.25, None, None): "Silent for 30.25 seconds, against a 30-second threshold.",
+        ("failure", 120, None, None): "Silent for 120 seconds; the device was last seen at 2026-01-05 11:58:00 UTC.",
     }
-    schema = "event_type string, amount double, heart_rate double, customer_id string, event_at timestamp, severity string"
-    rows = frame(spark, f"{schema}, by_email boolean", [(*alert, '<"&>', at(0), "warning", False) for alert in alerts])
+    schema = """event_type string, amount double, previous_rate double, heart_rate double,
+        customer_id string, event_at timestamp, severity string, by_email boolean"""
+    rows = frame(spark, schema, [(*alert, '<"&>', at(0), "warning", False) for alert in alerts])
     messages = rows_of(render(alert_drafts(rows)))
     assert [message["message"] for message in messages] == list(alerts.values())
     for message in messages:

@@ -1,7 +1,8 @@
 """Streams end with the same tables however their input is cut, and across restarts and replayed batches."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from random import Random
 
@@ -11,6 +12,7 @@ from tests import awkward
 from tests.support import add_file, assert_same_rows, at, expected_sql, forget_last_commit, read_output, run_sql, values_of
 from vitalstream import Settings
 from vitalstream.streaming import monitor, views
+from vitalstream.streaming.runner import Pace
 
 IN_ARRIVAL_ORDER = (monitor.device_monitor_stream, monitor.alert_messages, monitor.device_status_stream, monitor.dedupe_readings_stream)
 INPUTS = {
@@ -99,3 +101,19 @@ def test_an_hour_is_appended_once_it_is_closed_and_never_again(spark, data_dir,
     assert closed_after(10, 4199) == []
     assert closed_after(20, 4200) == [(at(0), 2)]
     assert closed_after(30, 7800) == [(at(0), 2), (at(3600), 2)]
+
+
+def test_the_watchdog_notices_when_the_whole_fleet_falls_silent(spark, data_dir, out_dir, monkeypatch):
+    stop, handle = threading.Event(), monitor.DeviceMonitor.handle
+
+    def handle_until_alarm(self, batch, batch_id):
+        handle(self, batch, batch_id)
+        if batch_id == 3 or not self.alerts().isEmpty():
+            stop.set()
+
+    monkeypatch.setattr(monitor.DeviceMonitor, "handle", handle_until_alarm)
+    an_hour_ago = datetime.now(UTC) - timedelta(hours=1)
+    add_file(data_dir, "incoming_readings", [arrival(1, "CUST-001", 0) | {"received_at": an_hour_ago}])
+    pace = Pace(interval_sec=1, stop=stop)
+    alerts = monitor.device_monitor_stream(spark, data_dir, out_dir, Settings(watchdog_sec=60), pace)
+    assert values_of(alerts, "event_type") == [("delay",), ("failure",)]

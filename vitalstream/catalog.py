@@ -18,6 +18,7 @@ from vitalstream.streaming import consumer, monitor, views
 
 _JOBS = (
     consumer.ingest_readings_stream,
+    consumer.monitored_ingest_stream,
     ingestion.decode_messages,
     ingestion.dead_letter_envelopes,
     ingestion.rejections_by_reason,

@@ -15,7 +15,7 @@ from vitalstream.functions.instants import (
 )
 from vitalstream.functions.numbers import Bands
 from vitalstream.functions.sql import as_rows, named, quoted, record
-from vitalstream.operators.windows import at_moment
+from vitalstream.operators.windows import known_at, moment
 from vitalstream.settings import DEFAULTS, Settings
 
 _IN_ORDER = "OVER (PARTITION BY customer_id ORDER BY last_seen)"
@@ -46,19 +46,19 @@ def pauses(rows: DataFrame, at: str, seconds: int, **of_last_cell: str) -> DataF
 
 
 def _reading_pauses(readings: DataFrame, seconds: int, as_of: datetime | None) -> DataFrame:
-    known, now = at_moment(readings, "reading_ts", as_of)
-    return pauses(known, "reading_ts", seconds).withColumn("now", now)
+    known = known_at(readings, "reading_ts", as_of)
+    return pauses(known, "reading_ts", seconds).withColumn("now", moment(readings, "reading_ts", as_of))
 
 
 def current_status(
     readings: DataFrame, settings: Settings = DEFAULTS, as_of: datetime | None = None
 ) -> DataFrame:
     """When each device was last heard, and whether that makes it active, delayed or failed."""
-    known, now = at_moment(readings, "reading_ts", as_of)
     return (
-        known.groupBy("customer_id")
+        known_at(readings, "reading_ts", as_of)
+        .groupBy("customer_id")
         .agg(*named(last_seen="max(reading_ts)"))
-        .withColumn("now", now)
+        .withColumn("now", moment(readings, "reading_ts", as_of))
         .select("customer_id", "last_seen", *named(silent_sec=seconds_between("last_seen", "now")))
         .select("*", *named(status=status_after("silent_sec", settings)))
     )

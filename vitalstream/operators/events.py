@@ -78,6 +78,7 @@ def silence_events(arrivals: DataFrame, now: Column, settings: Settings = DEFAUL
                 event_at="timestamp_micros(check_at)",
                 customer_id="customer_id",
                 amount=silence,
+                previous_rate="double(NULL)",
                 heart_rate="double(NULL)",
             ),
         )
@@ -85,23 +86,15 @@ def silence_events(arrivals: DataFrame, now: Column, settings: Settings = DEFAUL
 
 
 def reading_events(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The spikes and sustained anomalies that arriving readings set off. A spike keeps its new rate."""
+    """The spikes and sustained anomalies that arriving readings set off. A spike keeps its two rates."""
 
-    def as_events(rows: DataFrame, event_type: str, amount: str, rate: str = "NULL") -> DataFrame:
-        return rows.select(
-            "arrival_id",
-            *named(
-                event_type=quoted(event_type),
-                event_at="received_at",
-                customer_id="customer_id",
-                amount=f"double({amount})",
-                heart_rate=f"double({rate})",
-            ),
-        )
+    def as_events(rows: DataFrame, event_type: str, amount: str, *kept: str) -> DataFrame:
+        event = named(event_type=quoted(event_type), event_at="received_at")
+        return rows.select("arrival_id", *event, "customer_id", *named(amount=f"double({amount})"), *kept)
 
-    jumps = as_events(spikes(arrivals, settings, AS_RECEIVED), "spike", "delta", "heart_rate")
+    jumps = as_events(spikes(arrivals, settings, AS_RECEIVED), "spike", "delta", "previous_rate", "heart_rate")
     runs = as_events(sustained_anomalies(arrivals, settings, AS_RECEIVED), "sustained", "anomaly_count")
-    return jumps.unionByName(runs)
+    return jumps.unionByName(runs, allowMissingColumns=True)
 
 
 def edge_events(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,6 +104,6 @@ def edge_events(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return (
         reading_events(of_devices, settings)
         .unionByName(silence_events(of_devices, now, settings))
-        .drop("heart_rate")
+        .drop("previous_rate", "heart_rate")
         .select("*", *named(severity=EVENT_SEVERITY))
     )

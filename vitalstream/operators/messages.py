@@ -91,7 +91,7 @@ def alert_drafts(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             "Sudden %s of %s bpm: the rate went from %s to %s bpm.",
             "if(amount > 0, 'increase', 'decrease')",
             number("abs(amount)"),
-            number("heart_rate - amount"),
+            number("previous_rate"),
             number("heart_rate"),
         ),
         "sustained": _text(

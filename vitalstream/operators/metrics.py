@@ -58,7 +58,10 @@ def counter_steps(samples: DataFrame) -> DataFrame:
             "*",
             *named(
                 restarted="(metric_value < previous_value) IS TRUE",
-                step="if(metric_value < previous_value, metric_value, coalesce(metric_value - previous_value, 0))",
+                step="""CASE
+                    WHEN metric_value > previous_value THEN metric_value - previous_value
+                    WHEN metric_value < previous_value THEN metric_value
+                    ELSE 0 END""",
             ),
         )
     )

@@ -13,7 +13,7 @@ from vitalstream.functions.numbers import DIMENSION_SCORE_BANDS, OVERALL_SCORE_B
 from vitalstream.functions.sql import as_rows, first_label, named, quoted, record, translated
 from vitalstream.operators.periods import Period
 from vitalstream.operators.quality_rules import Suite
-from vitalstream.operators.windows import RATE_WINDOW_SEC, at_moment, sliding_windows
+from vitalstream.operators.windows import RATE_WINDOW_SEC, moment, sliding_windows, trailing
 from vitalstream.schemas import DIMENSIONS
 from vitalstream.settings import DEFAULTS, Settings
 
@@ -121,9 +121,10 @@ def trends(
     snapshots: DataFrame, windows_min: Sequence[int] = TREND_WINDOWS_MIN, as_of: datetime | None = None
 ) -> DataFrame:
     """Per trailing window, how its recent half scores against its older half, and its breaker trips."""
+    longest = max(windows_min) * MINUTE
 
     def younger_than(seconds: int) -> str:
-        return f"taken_at > {shifted('now', -seconds)}"
+        return f"taken_at > {shifted('earliest', longest - seconds)}"
 
     def summary(minutes: int) -> str:
         inside, recent = younger_than(minutes * MINUTE), younger_than(minutes * MINUTE // 2)
@@ -136,10 +137,9 @@ def trends(
             breaker_trips=f"count_if(breaker_tripped AND {inside})",
         )
 
-    known, now = at_moment(snapshots, "taken_at", as_of)
     return (
-        known.withColumn("now", now)
-        .where(younger_than(max(windows_min) * MINUTE))
+        trailing(snapshots, "taken_at", longest, as_of)
+        .withColumn("earliest", moment(snapshots, "taken_at", as_of, longest))
         .agg(*named(windows=f"array({', '.join(map(summary, windows_min))})"))
         .selectExpr("inline(windows)")
         .select(

@@ -209,9 +209,12 @@ def ingestion_delay(readings: DataFrame, seconds: int = HOUR, as_of: datetime |
     )
 
 
-def headline_figures(readings: DataFrame, customers: DataFrame, recent: int = 100) -> DataFrame:
-    """The dashboard's top row. Its anomaly tile is the length of a list of ``recent`` anomalies."""
-    recent_mean = _newest(readings, recent).selectExpr(f"coalesce({MEAN_RATE}, 0D)")
+def headline_figures(readings: DataFrame, customers: DataFrame, candidates: DataFrame, recent: int = 100) -> DataFrame:
+    """The dashboard's top row. Its anomaly tile is the length of a list of ``recent`` anomalies.
+
+    ``candidates`` is any part of the readings that holds the ``recent`` newest.
+    """
+    recent_mean = _newest(candidates, recent).selectExpr(f"coalesce({MEAN_RATE}, 0D)")
     return readings.agg(
         *named(total_readings="count(*)", recent_anomalies=f"least(count_if(is_anomaly), {recent})")
     ).select(

@@ -30,7 +30,7 @@ def route_messages(
     the first to object decides. A message is judged on its own, never by its batch, so the result does
     not depend on how a stream is cut.
     """
-    flagged = flag_rows(fenced(decode_messages(messages)), suite)
+    flagged = fenced(flag_rows(fenced(decode_messages(messages)), suite))
     routes = {
         "deserialization_error": "NOT decoded",
         "dq_validation": is_critical(suite),

@@ -53,8 +53,13 @@ def _over(keys: Sequence[str], order: Sequence[str], backwards: bool = False, ex
 
 
 def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str]) -> DataFrame:
-    """Shuffled by the keys themselves, so that a later grouping by them needs no shuffle of its own."""
-    return (rows.repartition(*keys) if keys else rows).select("*", *named(**windows))
+    """Shuffled by the keys without their hash, so that a later grouping by them needs no shuffle of its own.
+
+    Windows would not accept that shuffle for a floating-point key, which they normalise first.
+    """
+    if keys and all(kind != "double" for name, kind in rows.dtypes if name in keys):
+        rows = rows.repartition(*keys)
+    return rows.select("*", *named(**windows))
 
 
 class Sequences:

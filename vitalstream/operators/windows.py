@@ -13,26 +13,34 @@ RATE_WINDOW_SEC = 5 * MINUTE
 WINDOWS_PER_BLOCK = 10
 
 
-def at_moment(rows: DataFrame, at: str, as_of: datetime | None = None) -> tuple[DataFrame, Column]:
-    """The rows known at ``as_of``, and that moment as a column.
+def known_at(rows: DataFrame, at: str, as_of: datetime | None) -> DataFrame:
+    """The rows up to ``as_of``, or all of them."""
+    return rows if as_of is None else rows.where(f"{at} <= {instant_of(as_of)}")
 
-    By default the moment is the table's latest ``at``, so a run over history gives the same answer on
-    any day.
+
+def moment(rows: DataFrame, at: str, as_of: datetime | None, seconds_ago: int = 0) -> Column:
+    """The present moment of a table, or one some seconds before it, as a column.
+
+    By default the present is the table's latest ``at``, so a run over history gives the same answer on
+    any day. The seconds are taken off inside the subquery, because only then does a filter reach the scan.
     """
     if as_of is None:
-        return rows, rows.selectExpr(f"max({at})").scalar()
-    return rows.where(f"{at} <= {instant_of(as_of)}"), F.expr(instant_of(as_of))
+        return rows.selectExpr(shifted(f"max({at})", -seconds_ago)).scalar()
+    return F.expr(shifted(instant_of(as_of), -seconds_ago))
 
 
 def trailing(rows: DataFrame, at: str, seconds: int, as_of: datetime | None = None) -> DataFrame:
     """The rows at most ``seconds`` old, that bound included."""
-    known, now = at_moment(rows, at, as_of)
-    since = shifted("_now", -seconds)
-    recent = known.withColumn("_now", now).where(f"{at} >= {since}")
+    recent = known_at(rows, at, as_of).withColumn("_since", moment(rows, at, as_of, seconds)).where(f"{at} >= _since")
     # A readings table written by this library is split by day; older days need not be opened.
     if at == "reading_ts" and "day" in rows.columns:
-        recent = recent.where(f"day >= {utc_date(since)}")
-    return recent.drop("_now")
+        recent = recent.where(f"day >= {utc_date('_since')}")
+    return recent.drop("_since")
+
+
+def older_than(rows: DataFrame, at: str, seconds: int, as_of: datetime | None = None) -> DataFrame:
+    """The rows before those of :func:`trailing`."""
+    return rows.where(F.col(at) < moment(rows, at, as_of, seconds))
 
 
 def sliding_windows(

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import DAY, HOUR, instant_of, shifted
+from vitalstream.functions.instants import DAY, HOUR, instant_of
 from vitalstream.operators import baselines, distributions, readings
-from vitalstream.operators.windows import at_moment, trailing
+from vitalstream.operators.windows import older_than, trailing
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
@@ -124,12 +124,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the data of every dashboard panel, and return the headline figures."""
     stored, customers = _readings(spark, data_dir), _customers(spark, data_dir)
     workspace = Workspace(spark, out_dir)
+
+    def write_charts_and_headline() -> DataFrame:
+        # The fleet's newest readings are among each customer's newest, which saves two scans.
+        charted = workspace.save("panel_customer_charts", readings.newest_per_customer(stored, CHART_POINTS))
+        candidates = charted.drop("recency_rank")
+        workspace.save("panel_newest_readings", readings.newest(candidates, 50))
+        return workspace.save("panel_headline", readings.headline_figures(stored, customers, candidates))
+
     headline, *_ = workspace.together(
-        lambda: workspace.save("panel_headline", readings.headline_figures(stored, customers)),
-        lambda: workspace.save("panel_newest_readings", readings.newest(stored, 50)),
+        write_charts_and_headline,
         lambda: workspace.save("panel_newest_anomalies", readings.newest_anomalies(stored, customers, 30)),
         lambda: workspace.save("panel_customer_summary", readings.customer_summary(stored, customers)),
-        lambda: workspace.save("panel_customer_charts", readings.newest_per_customer(stored, CHART_POINTS)),
     )
     return headline
 
@@ -175,11 +181,10 @@ def personal_baseline_outliers(
 
     The model learns only from readings before that week, so an episode cannot hide by shifting it.
     """
-    known, now = at_moment(_readings(spark, data_dir), "reading_ts", as_of)
-    timed = known.withColumn("now", now)
-    is_recent = f"reading_ts >= {shifted('now', -7 * DAY)}"
-    learned = baselines.learn_baselines(timed.where(f"NOT ({is_recent})"), settings)
-    return baselines.outliers(timed.where(is_recent), Workspace(spark, out_dir).save("baselines", learned))
+    stored = _readings(spark, data_dir)
+    learned = baselines.learn_baselines(older_than(stored, "reading_ts", 7 * DAY, as_of), settings)
+    model = Workspace(spark, out_dir).save("baselines", learned)
+    return baselines.outliers(trailing(stored, "reading_ts", 7 * DAY, as_of), model)
 
 
 def resting_rate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ class Settings:
     sustained_window_sec: int = 600
     cooldown_sec: int = 300
     max_upload_sec: int = 3 * 24 * 3600
+    # If positive, the clock of a monitor that keeps running never falls further behind the wall clock.
+    watchdog_sec: int = 0
 
     # Data quality.
     quality_enabled: bool = True

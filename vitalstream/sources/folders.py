@@ -37,11 +37,14 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def entries(self) -> list[str]:
+        """The sorted names of what the folder holds."""
+        listing = self._fs.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in listing)
+
     def values_of(self, key: str) -> list[str]:
         """The sorted values of the subfolders named ``key=value``."""
-        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(value for name, _, value in names if name == key)
+        return [name.partition("=")[2] for name in self.entries() if name.startswith(f"{key}=")]
 
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path)

@@ -22,6 +22,9 @@ from vitalstream.sources.inputs import read_table, table_folder
 
 KEPT_VERSIONS = 10
 
+# The only partition of a table that is not split.
+_WHOLE_TABLE = ""
+
 
 class Split(NamedTuple):
     """How a table is partitioned: into folders ``name=<value of expression>``.
@@ -121,27 +124,24 @@ class VersionedTable(_Table):
 
     def __init__(self, folder: Folder, schema: str | None = None, split: Split | None = None):
         super().__init__(folder, schema, split)
-        self._listed: dict[int, dict[str | None, Folder]] = {}
-        self._own_versions: dict[str | None, list[int]] = {}
+        self._listed: dict[int, dict[str, Folder]] = {}
+        self._own_versions: dict[str, list[int]] = {}
 
     def versions(self) -> list[int]:
         return sorted(map(int, self.folder.values_of("version")))
 
     def read(self, before: int | None = None, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version, optionally only of the partitions wanted."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        newest = {}
-        for version in versions if self.split else versions[-1:]:
-            newest.update(dict.fromkeys(self._partitions(version), version))
-        folders = []
-        for version in sorted(set(newest.values())):
+        folders, superseded = [], set()
+        for version in reversed(self.versions()):
+            if before is not None and version >= before:
+                continue
             held = self._partitions(version)
-            wanted = [
-                folder
-                for value, folder in held.items()
-                if newest[value] == version and (partitions is None or partitions(value))
-            ]
+            wanted = [held[value] for value in held.keys() - superseded if partitions is None or partitions(value)]
             folders += [self.folder / f"version={version}"] if len(wanted) == len(held) else wanted
+            superseded.update(held)
+            if _WHOLE_TABLE in held:
+                break
         return self._scan(folders)
 
     def replace(self, rows: DataFrame, version: int | None = None, partitions: Collection[str] = ()) -> None:
@@ -177,14 +177,14 @@ class VersionedTable(_Table):
         """The partitions that ``rows`` belong to."""
         return {value for (value,) in rows.selectExpr(f"string({self.split.expression})").distinct().collect()}
 
-    def _partitions(self, version: int) -> dict[str | None, Folder]:
+    def _partitions(self, version: int) -> dict[str, Folder]:
+        """The folder of each partition that a version holds. Versions do not change, so they are listed once."""
         if version not in self._listed:
             folder = self.folder / f"version={version}"
-            self._listed[version] = (
-                {value: folder / f"{self.split.name}={value}" for value in folder.values_of(self.split.name)}
-                if self.split
-                else {None: folder}
-            )
+            names = folder.entries()
+            self._listed[version] = {name.partition("=")[2]: folder / name for name in names if "=" in name}
+            if any(name.endswith(".parquet") for name in names):
+                self._listed[version] = {_WHOLE_TABLE: folder}
         return self._listed[version]
 
     def _retire_own_copies(self, version: int) -> None:

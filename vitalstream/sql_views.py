@@ -1,18 +1,33 @@
 """The tables and the standard views under their names, for those who would rather write SQL."""
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import readings
 from vitalstream.schemas import TABLES
-from vitalstream.sources.inputs import read_table, table_folder
+from vitalstream.sources.inputs import read_table
+from vitalstream.sources.outputs import Workspace
+
+
+def _open(data: Workspace, entry: str) -> DataFrame | None:
+    """An entry of a data folder as a table; None if it is none, or is too empty to have a schema."""
+    name = entry.partition(".")[0]
+    if name in TABLES:
+        return read_table(data.spark, data.folder.path, name)
+    try:
+        return (data.appended(name) if entry.endswith(".parquet") else data.versioned(name)).read()
+    except (FileNotFoundError, AnalysisException):
+        return None
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make a temporary view of each table in the data folder and of what derives from it; no job runs.
+    """Make a temporary view of each table in a data or output folder, and of what derives from the readings.
 
     Returns the names of the views.
     """
-    views = {name: read_table(spark, data_dir, name) for name in TABLES if table_folder(spark, data_dir, name).exists()}
+    data = Workspace(spark, data_dir)
+    tables = {entry.partition(".")[0]: _open(data, entry) for entry in data.folder.entries()}
+    views = {name: rows for name, rows in tables.items() if rows is not None and name.isidentifier()}
     if "stored_readings" in views:
         stored = views["stored_readings"]
         views["latest_readings"] = readings.latest_per_customer(stored)

@@ -19,6 +19,7 @@ from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import QualityStore
 from vitalstream.sources.reading_store import READINGS_TOPIC, ReadingStore, id_from_position
+from vitalstream.streaming.monitor import DeviceMonitor
 from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream, run_batches
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ class Consumer:
 
     ``customers`` is asked for the customer table anew for every batch, so registrations take effect
     without a restart. After ``max_messages`` new messages the run ends; the rest wait for the next run.
+    A ``monitor`` is shown every decoded reading as it was sent, before any check.
     """
 
     def __init__(
@@ -57,12 +59,14 @@ class Consumer:
         settings: Settings = DEFAULTS,
         suite: Suite | None = None,
         max_messages: int | None = None,
+        monitor: DeviceMonitor | None = None,
     ):
         self.workspace = workspace
         self.customers = customers
         self.settings = settings
         self.suite = active_suite(settings, suite)
         self.allowance = max_messages
+        self.monitor = monitor
         schema = ", ".join(f"{name} {kind}" for name, kind in (_VERDICT | _IF_DIVERTED).items())
         self.journal = Journal(workspace.appended("consumer_journal", schema), "consumer", MESSAGE_KEY, "received_at")
         self.store = ReadingStore(workspace)
@@ -141,27 +145,36 @@ class Consumer:
         readings = verdicts.where("route = 'stored'").select(
             "*", *named(reading_ts="parsed_time", ingested_at="received_at")
         )
+        as_sent = verdicts.where("route <> 'deserialization_error'").selectExpr(
+            f"{load.number}L AS batch_id",
+            "reading_id AS arrival_id",
+            "customer_id",
+            "heart_rate",
+            "reading_time",
+            "parsed_time",
+            "received_at",
+            "claimed_anomaly AS is_anomaly",
+            "claimed_type AS anomaly_type",
+        )
 
         def snapshot(suite: Suite) -> None:
-            as_sent = verdicts.where("route <> 'deserialization_error'").selectExpr(
-                f"{load.number}L AS batch_id",
-                "reading_id AS arrival_id",
-                "customer_id",
-                "heart_rate",
-                "reading_time",
-                "parsed_time",
-                "received_at",
-                "claimed_anomaly AS is_anomaly",
-                "claimed_type AS anomaly_type",
-            )
             flagged = quality.check_batches(as_sent, suite)
             self.workspace.together(*self.history.appends(flagged, suite, self.settings, load.name))
 
-        self.workspace.together(
+        writes = [
             lambda: self._with_quality_check(load, snapshot),
             *self.store.appends(readings, load.name),
             lambda: self.dead_letters.append(diverted_letters(verdicts, self.suite, self.settings), load.name),
-        )
+        ]
+        if self.monitor:
+            writes.append(lambda: self.monitor.handle(as_sent, load.number))
+        self.workspace.together(*writes)
+
+
+def _topic(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace, kafka: Kafka | None) -> DataFrame:
+    if kafka:
+        return kafka.stream(spark, settings.topic)
+    return stream_table(spark, data_dir, "reading_messages", pace.files_per_batch)
 
 
 def ingest_readings_stream(
@@ -185,9 +198,21 @@ def ingest_readings_stream(
         settings,
         max_messages=max_messages,
     )
-    if kafka:
-        messages = kafka.stream(spark, settings.topic)
-    else:
-        messages = stream_table(spark, data_dir, "reading_messages", pace.files_per_batch)
-    consumer.run(messages, pace, progress_dir)
+    consumer.run(_topic(spark, data_dir, settings, pace, kafka), pace, progress_dir)
     return consumer.outcomes().drop("error")
+
+
+def monitored_ingest_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = CATCH_UP,
+    kafka: Kafka | None = None,
+) -> DataFrame:
+    """The whole live service in one stream: consume the topic and watch its devices. Returns the alerts."""
+    workspace = Workspace(spark, out_dir)
+    monitor = DeviceMonitor(workspace, settings)
+    consumer = Consumer(workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings, monitor=monitor)
+    consumer.run(_topic(spark, data_dir, settings, pace, kafka), pace)
+    return monitor.alerts()

@@ -1,9 +1,18 @@
 """What the consumer must make of the whole topic, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import ROUTED
+from vitalstream.plans.common_sql import ROUTED, VALUE_TEXT, decoded
+from vitalstream.streaming.monitor_sql import DEVICE_MONITOR_STREAM
 
 INGEST_READINGS_STREAM = f"""WITH {ROUTED}
 SELECT partition_no, msg_offset, route, customer_id, heart_rate::INT AS heart_rate, reading_ts, is_anomaly, anomaly_type
 FROM routed WHERE route = 'stored'
 UNION ALL
 SELECT partition_no, msg_offset, route, NULL, NULL, NULL, NULL, NULL FROM routed WHERE route <> 'stored'"""
+
+# The decoded messages stand in for the monitor's table, each with its position in the topic as its id.
+MONITORED_INGEST_STREAM = f"""WITH {decoded("(SELECT DISTINCT * FROM reading_messages)", VALUE_TEXT)},
+incoming_readings AS (
+    SELECT (1::BIGINT << 61) + (partition_no::BIGINT << 48) + msg_offset AS arrival_id, customer_id,
+        heart_rate::DOUBLE AS heart_rate, is_anomaly, received_at
+    FROM decoded WHERE decoded)
+FROM ({DEVICE_MONITOR_STREAM})"""

@@ -3,7 +3,8 @@
 State is kept in tables and not in Spark's per-key store, which would pass all readings of a hot device
 through one task. Each batch runs the same skew-safe operators as the batch jobs over its new rows plus
 the few earlier rows that can still matter. The clock is the latest ``received_at`` of any device, so one
-device's silence is noticed through the others' traffic, and a replay raises the same alerts.
+device's silence is noticed through the others' traffic, and a replay raises the same alerts. For a silence
+of the whole fleet there is the setting ``watchdog_sec``.
 """
 
 from functools import reduce
@@ -21,14 +22,15 @@ from vitalstream.operators.messages import alert_drafts, render
 from vitalstream.operators.quality import RATE, READING_IDENTITY
 from vitalstream.operators.sequences import Sequences
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.inputs import stream_table
 from vitalstream.sources.outputs import Workspace
-from vitalstream.streaming.runner import CATCH_UP, Pace, follow_table
+from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
 
 _ARRIVAL = ["received_at", "arrival_id", "heart_rate", "is_anomaly"]
 _TAIL_SCHEMA = "customer_id string, received_at timestamp, arrival_id bigint, heart_rate double, is_anomaly boolean"
-_ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "heart_rate"]
+_ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "previous_rate", "heart_rate"]
 _ALERT_SCHEMA = """customer_id string, event_type string, event_at timestamp, arrival_id bigint,
-    amount double, heart_rate double"""
+    amount double, previous_rate double, heart_rate double"""
 _MESSAGE_SCHEMA = """customer_id string, event_type string, event_at timestamp, by_email boolean, severity string,
     title string, color string, message string, payload string, mail_body string"""
 _STATUS_SCHEMA = """customer_id string, last_seen timestamp, status string, failures bigint,
@@ -43,6 +45,17 @@ def _load_name(batch_id: int) -> str:
     return f"batch_{batch_id:010d}"
 
 
+def _device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:
+    """The arrivals. With a watchdog, rows of no device are mixed in, which keep the clock running."""
+    arrivals = stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch).select("customer_id", *_ARRIVAL)
+    if not settings.watchdog_sec or pace.interval_sec is None:
+        return arrivals
+    ticks = spark.readStream.load(format="rate").select(
+        *named(received_at=shifted("timestamp", -settings.watchdog_sec), arrival_id=_BEFORE_ANY_ARRIVAL)
+    )
+    return arrivals.unionByName(ticks, allowMissingColumns=True)
+
+
 def _latest(rows: DataFrame) -> str:
     """The latest ``received_at`` as a SQL literal; null without rows."""
     (micros,) = rows.selectExpr("unix_micros(max(received_at))").first()
@@ -60,6 +73,7 @@ class DeviceMonitor:
         self.outbox = workspace.appended("alert_outbox", f"{_ALERT_SCHEMA}, severity string, by_email boolean")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Raise the alerts of the next batch of arrivals. Handling the last batch again changes nothing."""
         tail = self.tail.read(before=batch_id)
         arrivals = batch.select(tail.columns).unionByName(tail)
         now = _latest(arrivals)
@@ -70,6 +84,10 @@ class DeviceMonitor:
 
         self.workspace.together(raise_alerts, lambda: self.tail.replace(self._next_tail(arrivals, now), batch_id))
 
+    def alerts(self) -> DataFrame:
+        """All alerts so far: those in the outbox and the open ones."""
+        return self.outbox.read().unionByName(self.open_alerts()).drop("previous_rate", "heart_rate")
+
     def open_alerts(self) -> DataFrame:
         """The alerts of a check that falls exactly on the stream's clock, which the next batch makes final."""
         return self._addressed(self.recent.read().where("stage = 'open'"))
@@ -122,8 +140,9 @@ def device_monitor_stream(
 ) -> DataFrame:
     """Watch arriving readings and append the alerts that survive their cooldown to an outbox."""
     monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
-    follow_table(monitor.workspace, data_dir, "incoming_readings", "device_monitor", monitor.handle, pace)
-    return monitor.outbox.read().unionByName(monitor.open_alerts()).drop("heart_rate")
+    arrivals = _device_stream(spark, data_dir, settings, pace)
+    run_batches(arrivals, monitor.handle, monitor.workspace.progress("device_monitor"), pace)
+    return monitor.alerts()
 
 
 def alert_messages(
@@ -149,7 +168,8 @@ def alert_messages(
 
     for unwritten in sorted(set(monitor.outbox.loads()) - set(outbox.loads())):
         write_messages(unwritten)
-    follow_table(monitor.workspace, data_dir, "incoming_readings", "device_monitor", handle, pace)
+    arrivals = _device_stream(spark, data_dir, settings, pace)
+    run_batches(arrivals, handle, monitor.workspace.progress("device_monitor"), pace)
     return outbox.read().unionByName(as_messages(monitor.open_alerts())).drop("by_email", "mail_body")
 
 
@@ -203,7 +223,7 @@ def device_status_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.replace(advance_status(table.read(before=batch_id), batch, settings), batch_id)
 
-    follow_table(workspace, data_dir, "incoming_readings", "device_status", handle, pace)
+    run_batches(_device_stream(spark, data_dir, settings, pace), handle, workspace.progress("device_status"), pace)
     return table.read().drop("as_of")
 
 
@@ -247,5 +267,6 @@ def dedupe_readings_stream(
             lambda: kept.append(fresh, _load_name(batch_id)), lambda: recent.replace(remembered, batch_id)
         )
 
-    follow_table(workspace, data_dir, "incoming_readings", "dedupe", handle, pace)
+    stream = stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch)
+    run_batches(stream.drop("batch_id", "is_anomaly", "anomaly_type"), handle, workspace.progress("dedupe"), pace)
     return kept.read()

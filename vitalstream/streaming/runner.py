@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vitalstream.sources.inputs import stream_table
 from vitalstream.sources.outputs import Workspace
 
 _POLL_SEC = 1
@@ -90,16 +89,3 @@ def run_batches(
         with in_batch:
             halted.set()
         query.stop()
-
-
-def follow_table(
-    workspace: Workspace,
-    data_dir: str,
-    table: str,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    pace: Pace = CATCH_UP,
-) -> None:
-    """Feed an input table to ``handle`` as the stream ``name``, whose progress lies beside its output."""
-    rows = stream_table(workspace.spark, data_dir, table, pace.files_per_batch)
-    run_batches(rows, handle, workspace.progress(name), pace)

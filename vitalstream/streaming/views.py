@@ -19,7 +19,7 @@ from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import VersionedTable, Workspace, by_day
-from vitalstream.streaming.runner import CATCH_UP, Pace, append_stream, follow_table
+from vitalstream.streaming.runner import CATCH_UP, Pace, append_stream, run_batches
 
 _HOURLY_SCHEMA = """customer_id string, hour_start timestamp, rate_sum bigint, min_heart_rate int,
     max_heart_rate int, reading_count bigint, anomaly_count bigint"""
@@ -31,6 +31,12 @@ _COUNTED_SCHEMA = "partition_no int, msg_offset bigint, logged_at timestamp, rea
 _WINDOW_SCHEMA = "reason_class string, window_end timestamp, messages_1h bigint, messages_10m bigint"
 
 
+def _readings(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
+    """A batch handler cannot prune the columns of its scan, so they are chosen on the stream."""
+    stream = stream_table(spark, data_dir, "stored_readings", pace.files_per_batch)
+    return stream.select("customer_id", "reading_ts", "heart_rate", "is_anomaly", *columns)
+
+
 def hourly_heart_rate_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -41,7 +47,7 @@ def hourly_heart_rate_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(readings.hourly_totals(batch), readings.merge_hourly_totals, batch_id)
 
-    follow_table(workspace, data_dir, "stored_readings", "hourly_heart_rate", handle, pace)
+    run_batches(_readings(spark, data_dir, pace), handle, workspace.progress("hourly_heart_rate"), pace)
     return readings.hourly_statistics(table.read())
 
 
@@ -57,11 +63,11 @@ def closed_hours_stream(
     This is the feed for readers that cannot take updates. An hour closes when a reading ``max_upload_sec``
     past its end has come; a reading that comes later still is counted only by the table of all hours.
     """
-    stream = stream_table(spark, data_dir, "stored_readings", pace.files_per_batch)
     # Spark's watermark starts at the epoch, so a reading from a clock set before 1970 would be late at once.
     clock = "greatest(reading_ts, timestamp_seconds(0))"
     totals = (
-        stream.select("*", *named(clock=clock, hour_start=floor_to("reading_ts", HOUR)))
+        _readings(spark, data_dir, pace)
+        .select("*", *named(clock=clock, hour_start=floor_to("reading_ts", HOUR)))
         .withWatermark("clock", f"{settings.max_upload_sec} seconds")
         .groupBy("customer_id", "hour_start", F.window("clock", "1 hour"))
         .agg(*named(**readings.HOURLY_TOTALS))
@@ -77,9 +83,10 @@ def latest_reading_upsert_stream(
     table = workspace.versioned("latest_readings", _LATEST_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(readings.READING), readings.latest_per_customer, batch_id)
+        table.merge(batch, readings.latest_per_customer, batch_id)
 
-    follow_table(workspace, data_dir, "stored_readings", "latest_readings", handle, pace)
+    stream = _readings(spark, data_dir, pace, "reading_id", "anomaly_type")
+    run_batches(stream, handle, workspace.progress("latest_readings"), pace)
     return table.read()
 
 
@@ -87,10 +94,8 @@ def anomaly_feed_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append every streamed anomaly to a log, with the customer's name and age."""
-    anomalies = readings.named_anomalies(
-        stream_table(spark, data_dir, "stored_readings", pace.files_per_batch),
-        read_table(spark, data_dir, "customer_profiles"),
-    ).select(
+    stream = _readings(spark, data_dir, pace, "reading_id", "anomaly_type", "ingested_at")
+    anomalies = readings.named_anomalies(stream, read_table(spark, data_dir, "customer_profiles")).select(
         "reading_id",
         "customer_id",
         "customer_name",
@@ -135,7 +140,7 @@ def device_sessions_stream(
         nearby = table.read(batch_id, days.__contains__)
         table.replace(devices.merge_sessions(nearby.unionByName(pieces), settings), batch_id, days)
 
-    follow_table(workspace, data_dir, "stored_readings", "device_sessions", handle, pace)
+    run_batches(_readings(spark, data_dir, pace), handle, workspace.progress("device_sessions"), pace)
     return table.read().select("*", *named(avg_heart_rate="rate_sum / readings")).drop("rate_sum")
 
 
@@ -169,5 +174,6 @@ def dlq_accumulation_stream(
             counted.settle(count)
 
     counted.settle(count)
-    follow_table(workspace, data_dir, "dead_letters", "dead_letter_windows", handle, pace)
+    stream = stream_table(spark, data_dir, "dead_letters", pace.files_per_batch)
+    run_batches(stream, handle, workspace.progress("dead_letter_windows"), pace)
     return windows.read().select("*", *named(accumulating=f"messages_1h > {settings.dlq_hourly_limit}"))
