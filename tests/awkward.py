@@ -75,7 +75,7 @@ def _incoming(random: Random) -> list[dict]:
         reading = random.choice(rows[-9:]) if rows and random.random() < 0.2 else _reading(random, received)
         batch += random.random() < 0.1
         rows.append(reading | {"arrival_id": arrival_id, "batch_id": batch, "received_at": received})
-    stuck = [rows[400] | {"arrival_id": 6000 + copy, "received_at": rows[400 + copy]["received_at"]} for copy in range(300)]
+    stuck = [rows[400] | {"arrival_id": 6000 + n, "received_at": rows[n]["received_at"]} for n in range(400, 700)]
     return sorted(rows + stuck, key=lambda row: (row["received_at"], row["arrival_id"]))
 
 
@@ -204,8 +204,9 @@ def _firings(random: Random) -> list[tuple]:
 
 def _signups(random: Random) -> list[tuple]:
     names = ["Ada", "Bo", "", None, "é" * 100, "n" * 101]
+    ages = [None, 0, 1, 149, 150]
     return [
-        (signup_id, random.choice(_SENDERS), random.choice(names), random.choice([None, 0, 1, 149, 150]), at(-signup_id))
+        (signup_id, random.choice(_SENDERS), random.choice(names), random.choice(ages), at(-signup_id))
         for signup_id in random.sample(range(900), 200)
     ]
 

@@ -59,7 +59,8 @@ def run_sql(sql: str, data_dir) -> pa.Table:
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows, as dicts or tuples, under a DDL schema or the name of a table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named_rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named_rows, fields)
 
 
 def frame(spark, schema: str, rows) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, the settings and the SQL views."""
 
 import os
+import re
 import signal
 import threading
 import time
@@ -31,6 +32,11 @@ def test_every_mode_and_job_is_a_command():
         assert parser.parse_args([name, "--data", "tables"]).data == "tables"
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
@@ -47,6 +53,12 @@ def test_mistakes_are_refused_before_anything_runs(capsys, arguments, complaint)
     assert complaint in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named_without_a_traceback(capsys, data_dir):
+    with pytest.raises(SystemExit):
+        main(["data_span", "--data", data_dir])
+    assert "stored_readings.parquet" in capsys.readouterr().err
+
+
 def test_settings_are_parsed_by_their_types():
     texts = Settings.named_in({"VITALSTREAM_LOW_RATE": "0", "VITALSTREAM_QUALITY_ENABLED": "False", "HIGH_RATE": "1"})
     assert DEFAULTS.overridden(texts) == Settings(low_rate=0, quality_enabled=False)

@@ -103,7 +103,11 @@ def test_the_producer_sends_each_message_once_under_its_key(spark, stand_in, dat
         reading = {"arrival_id": arrival_id, "customer_id": f"CUST-00{arrival_id}", "received_at": at(0)}
         add_file(data_dir, "incoming_readings", [reading])
         publish_readings(spark, data_dir, out_dir, kafka=Kafka("broker.invalid:9092", connector="StandIn"))
-    sent = [(call["topic"], row["key"], json.loads(row["value"])["customer_id"]) for call in calls_in(log) for row in call["rows"]]
+    sent = [
+        (call["topic"], row["key"], json.loads(row["value"])["customer_id"])
+        for call in calls_in(log)
+        for row in call["rows"]
+    ]
     assert sent == [("readings", "CUST-001", "CUST-001"), ("readings", "CUST-002", "CUST-002")]
 
 
@@ -112,8 +116,8 @@ def test_a_database_table_is_read_in_ranges_and_given_its_declared_schema(spark,
     database = Database("jdbc:postgresql://db.invalid/vitals", connections=4, connector="StandIn")
     profiles = database.read(spark, "customers", "customer_profiles", split_by="id")
     assert values_of(profiles, *profiles.columns) == [("CUST-001", "Ada", 36, None)]
-    asked = {"dbtable": "customers", "partitioncolumn": "id", "lowerbound": "3", "upperbound": "9", "numpartitions": "4"}
-    assert calls_in(log)[-1].items() >= asked.items()
+    asked = {"partitioncolumn": "id", "lowerbound": "3", "upperbound": "9", "numpartitions": "4"}
+    assert calls_in(log)[-1].items() >= {"dbtable": "customers", **asked}.items()
 
 
 def test_a_table_is_relayed_to_a_database(spark, stand_in, data_dir, out_dir):

@@ -63,7 +63,9 @@ def test_the_cuts_and_order_of_the_stream_do_not_matter(spark, topic_in_two_file
 
 
 @pytest.mark.parametrize("table", ["consumer_journal", "stored_readings", "dead_letters", "quality_history"])
-def test_a_restart_completes_a_batch_that_died_at_any_write(spark, awkward_tables, out_dir, expected, monkeypatch, table):
+def test_a_restart_completes_a_batch_that_died_at_any_write(
+    spark, awkward_tables, out_dir, expected, monkeypatch, table
+):
     append = AppendTable.append
 
     def failing(self, rows, load):
@@ -123,7 +125,8 @@ def test_the_output_folder_is_a_data_folder_for_other_jobs(spark, awkward_tables
     for letter in letters:
         position = letter["original_partition"], letter["original_offset"]
         payload = payloads[position]
-        assert letter["original_value"] in ([None] if payload is None else [payload.decode(errors="ignore"), payload.hex()])
+        spellings = [None] if payload is None else [payload.decode(errors="surrogateescape"), payload.hex()]
+        assert letter["original_value"] in spellings
         assert letter["failure_reason"].startswith(routes[position] + ": ")
         assert bool(letter["failed_rules"]) == (routes[position] == "dq_validation")
 

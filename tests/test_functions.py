@@ -8,7 +8,16 @@ from statistics import stdev
 import pytest
 
 from tests.support import at, evaluate, frame, plan_of
-from vitalstream.functions.instants import ceil_to, floor_to, instant_of, parse_iso, tick_count, ticks, utc_date, utc_text
+from vitalstream.functions.instants import (
+    ceil_to,
+    floor_to,
+    instant_of,
+    parse_iso,
+    tick_count,
+    ticks,
+    utc_date,
+    utc_text,
+)
 from vitalstream.functions.json_text import json_object, text_or_hex
 from vitalstream.functions.numbers import OVERALL_SCORE_BANDS, percent, rounded_ratio, sample_stddev
 from vitalstream.functions.planning import is_small, where_computed

@@ -55,6 +55,7 @@ def test_each_kind_of_alert_says_what_happened(spark):
 
 def test_every_report_has_one_message(outbox, stated):
     daily, weekly = stated("quality_report_daily"), stated("quality_report_weekly")
+    backlogged = [hour for hour in stated("dlq_depth") if hour["over_threshold"]]
     expected = {
         **{name: len(stated(name)) for name in ("daily_report", "weekly_report", "monthly_report")},
         "daily_quality_report": len(daily),
@@ -62,9 +63,7 @@ def test_every_report_has_one_message(outbox, stated):
         "daily_quality_degradation": sum(row["severity"] == "critical" for row in daily),
         "weekly_quality_degradation": sum(row["severity"] == "critical" for row in weekly),
         "system_health": len(stated("system_health_report")),
-        "dead_letter_backlog": sum(
-            row["over_threshold"] and row["written"] > row["recovered"] + row["exhausted"] for row in stated("dlq_depth")
-        ),
+        "dead_letter_backlog": sum(row["written"] > row["recovered"] + row["exhausted"] for row in backlogged),
     }
     assert all(expected.values())
     assert Counter(message["kind"] for message in outbox) == expected
@@ -86,7 +85,8 @@ def test_a_report_is_issued_at_its_cut_and_quotes_its_figures(outbox, stated):
     for day in stated("daily_report"):
         (attachment,) = json.loads(by_subject["daily_report", str(day["report_day"])]["payload"])["attachments"]
         fields = {field["title"]: field["value"] for field in attachment["fields"]}
-        assert (fields["Readings stored"], fields["Dead letters"]) == (f"{day['readings']:,}", f"{day['dead_letter_count']:,}")
+        assert fields["Readings stored"] == f"{day['readings']:,}"
+        assert fields["Dead letters"] == f"{day['dead_letter_count']:,}"
 
 
 def test_a_series_has_one_sample_an_hour_and_counters_never_fall(series):

@@ -70,11 +70,13 @@ def test_each_row_rule_fails_what_it_should(spark):
         ({"customer_id": "CUST-006", "heart_rate": None}, ["heart_rate_not_null", "no_exact_duplicates"]),
     ]
     failing = quality.failing_rows(checked(spark, [change for change, _ in cases]), SUITE)
-    assert values_of(failing, "arrival_id", "failed_rules") == [(n, rules) for n, (_, rules) in enumerate(cases) if rules]
+    expected = [(n, rules) for n, (_, rules) in enumerate(cases) if rules]
+    assert values_of(failing, "arrival_id", "failed_rules") == expected
 
 
 def test_a_row_is_retryable_only_if_all_its_failures_are(spark):
-    failures = quality.row_failures(checked(spark, [{"is_anomaly": True}, {"is_anomaly": True, "heart_rate": None}]), SUITE)
+    flagged = checked(spark, [{"is_anomaly": True}, {"is_anomaly": True, "heart_rate": None}])
+    failures = quality.row_failures(flagged, SUITE)
     assert values_of(failures, "arrival_id", "failed_dimensions", "severity", "retryable") == [
         (0, ["consistency"], "warning", True),
         (1, ["completeness", "consistency"], "critical", False),

@@ -5,31 +5,47 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import add_file, assert_same_rows, at, read_output, rows_of, run_sql, values_of
-from vitalstream.plans import customers, ingestion, quality_history, quality_history_sql, readings, reports, validation
+from tests.support import add_file, assert_same_rows, at, expected_sql, read_output, rows_of, run_sql, values_of
+from vitalstream.catalog import JOBS
+from vitalstream.plans import customers, quality_history, quality_history_sql, readings, reports, validation
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.outputs import Workspace
 
 
-@pytest.mark.parametrize(
-    "job",
-    [reports.daily_report, validation.record_run_metrics, validation.validate_readings, ingestion.publish_and_ingest_run],
-    ids=lambda job: job.__name__,
-)
-def test_a_second_run_adds_no_rows(spark, awkward_tables, out_dir, job):
-    first = rows_of(job(spark, awkward_tables, out_dir))
-    assert_same_rows(job(spark, awkward_tables, out_dir), first)
+@pytest.mark.parametrize("name", ["daily_report", "record_run_metrics", "validate_readings", "publish_and_ingest_run"])
+def test_a_second_run_adds_no_rows(spark, awkward_tables, out_dir, name):
+    first = rows_of(JOBS[name](spark, awkward_tables, out_dir))
+    assert_same_rows(JOBS[name](spark, awkward_tables, out_dir), first)
 
 
 def test_a_report_day_is_replaced_when_more_of_it_is_known(spark, data_dir, out_dir):
     cut = 11 * 3600
     add_file(data_dir, "dead_letters", [])
     for seconds in [(0,), (cut - 0.000001, cut)]:
-        add_file(data_dir, "stored_readings", [(0, "CUST-001", 70, at(0), False, None, at(second)) for second in seconds])
+        stored = [(0, "CUST-001", 70, at(0), False, None, at(second)) for second in seconds]
+        add_file(data_dir, "stored_readings", stored)
         report = reports.daily_report(spark, data_dir, out_dir)
     assert [(day.day, count) for day, count in values_of(report, "report_day", "readings")] == [(5, 2), (6, 1)]
 
 
+@pytest.mark.parametrize(("name", "key"), [("daily_report", "report_day"), ("quality_report_weekly", "iso_week")])
+def test_a_report_since_some_time_covers_that_whole_period_and_no_earlier_one(spark, awkward_tables, name, key):
+    since = at(8 * 86400)
+    first = {"report_day": since.date(), "iso_week": since.isocalendar().week}[key]
+    whole = rows_of(run_sql(expected_sql(JOBS[name]), awkward_tables))
+    later = [row for row in whole if row[key] >= first]
+    assert 0 < len(later) < len(whole)
+    assert_same_rows(JOBS[name](spark, awkward_tables, since=since), later)
+
+
+def test_a_failure_that_began_before_the_cut_counts_after_it(spark, data_dir):
+    cut = 11 * 3600
+    add_file(data_dir, "dead_letters", [])
+    add_file(data_dir, "stored_readings", [(1, "CUST-001", 70, at(cut - 120)), (2, "CUST-001", 70, at(cut + 60))])
+    report = reports.daily_report(spark, data_dir, since=at(cut + 7200))
+    assert values_of(report, "readings", "device_failures") == [(1, 1)]
+
+
 def test_loading_readings_keeps_old_rows_and_ids_unique(spark, data_dir, out_dir):
     arrivals = awkward.TABLES["incoming_readings"]
     for name in ("stored_readings", "customer_profiles"):

@@ -21,7 +21,10 @@ def rows() -> list[tuple]:
     """Sorted rows of two hot keys, of which one is null and one has a stuck clock, and of many rare keys."""
     random = Random(2)
     keys = [random.choice([None, "stuck", f"rare {random.randrange(300)}"]) for _ in range(3000)]
-    made = [(key, at(0 if key == "stuck" else random.randrange(900)), n, random.randrange(99)) for n, key in enumerate(keys)]
+    made = [
+        (key, at(0 if key == "stuck" else random.randrange(900)), row_id, random.randrange(99))
+        for row_id, key in enumerate(keys)
+    ]
     return sorted(made, key=lambda row: (row[0] or "", *row[1:]))
 
 
@@ -57,7 +60,8 @@ def test_running_aggregates_carry_over_between_slices(spark, rows):
     expected = []
     for row_id, position, of_key in each_with_its_key(rows):
         values = [row[3] for row in of_key]
-        expected.append((row_id, sum(values[: position + 1]), max(values[:position], default=None), min(values[position:])))
+        before, from_here = values[:position], values[position:]
+        expected.append((row_id, sum(before) + from_here[0], max(before, default=None), min(from_here)))
     assert values_of(found, "id", "total", "record", "lowest_ahead") == sorted(expected)
 
 
@@ -89,7 +93,9 @@ def test_trailing_counts_leave_out_a_row_that_is_exactly_as_old_as_the_window(sp
 def test_intervals_that_touch_share_a_span(spark):
     random = Random(3)
     starts = sorted(random.randrange(9000) for _ in range(1500))
-    intervals = [(n, "hot", start, start + random.choice([0, 1, 3, 3, 9, 150 * (n % 97 == 0)])) for n, start in enumerate(starts)]
+    intervals = [
+        (n, "hot", start, start + random.choice([0, 1, 3, 3, 9, 150 * (n % 97 == 0)])) for n, start in enumerate(starts)
+    ]
     expected, reach = [], -1
     for n, _, start, end in intervals:
         expected.append((n, start if start > reach else expected[-1][1]))

@@ -9,14 +9,25 @@ from random import Random
 import pytest
 
 from tests import awkward
-from tests.support import add_file, assert_same_rows, at, expected_sql, forget_last_commit, read_output, run_sql, values_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    expected_sql,
+    forget_last_commit,
+    read_output,
+    run_sql,
+    values_of,
+)
 from vitalstream import Settings
 from vitalstream.streaming import monitor, views
 from vitalstream.streaming.runner import Pace
 
-IN_ARRIVAL_ORDER = (monitor.device_monitor_stream, monitor.alert_messages, monitor.device_status_stream, monitor.dedupe_readings_stream)
 INPUTS = {
-    **dict.fromkeys(IN_ARRIVAL_ORDER, "incoming_readings"),
+    monitor.device_monitor_stream: "incoming_readings",
+    monitor.alert_messages: "incoming_readings",
+    monitor.device_status_stream: "incoming_readings",
+    monitor.dedupe_readings_stream: "incoming_readings",
     views.hourly_heart_rate_stream: "stored_readings",
     views.latest_reading_upsert_stream: "stored_readings",
     views.anomaly_feed_stream: "stored_readings",
@@ -28,11 +39,12 @@ INPUTS = {
 def pieces_for(job) -> list[list]:
     """A job's input in pieces, one of them empty. Arrivals are also cut between two that tie on a check."""
     rows = awkward.TABLES[INPUTS[job]]
-    if job not in IN_ARRIVAL_ORDER:
+    if INPUTS[job] != "incoming_readings":
         shuffled = Random(8).sample(rows, len(rows))
         return [shuffled[:200], [], shuffled[200:203], shuffled[203:]]
     times = [row["received_at"] for row in rows]
-    tie = next(n for n in range(100, 400) if times[n - 1] == times[n] and not (times[n] - at(0)) % timedelta(seconds=15))
+    on_checks = (n for n in range(100, 400) if not (times[n] - at(0)) % timedelta(seconds=15))
+    tie = next(n for n in on_checks if times[n - 1] == times[n])
     return [rows[start:end] for start, end in pairwise([0, tie, 600, 600, 603, len(rows)])]
 
 
@@ -72,7 +84,8 @@ def test_a_silent_device_is_reported_without_its_next_reading(spark, data_dir, o
         monitor.device_monitor_stream(spark, data_dir, out_dir)
         status = monitor.device_status_stream(spark, data_dir, out_dir)
     outbox = read_output(spark, out_dir, "alert_outbox")
-    assert values_of(outbox, "event_at", "event_type", "by_email") == [(at(30), "delay", False), (at(120), "failure", True)]
+    sent = values_of(outbox, "event_at", "event_type", "by_email")
+    assert sent == [(at(30), "delay", False), (at(120), "failure", True)]
     assert values_of(status, "status", "failures") == [("FAILED", 1)]
 
 
@@ -89,7 +102,8 @@ def test_a_late_reading_merges_two_sessions_across_midnight(spark, data_dir, out
     assert views.device_sessions_stream(spark, data_dir, out_dir).count() == 2
     add_file(data_dir, "stored_readings", [reading(3, midnight + 10)])
     merged = views.device_sessions_stream(spark, data_dir, out_dir)
-    assert values_of(merged, "session_start", "session_end", "readings") == [(at(midnight - 100), at(midnight + 100), 3)]
+    sessions = values_of(merged, "session_start", "session_end", "readings")
+    assert sessions == [(at(midnight - 100), at(midnight + 100), 3)]
 
 
 def test_an_hour_is_appended_once_it_is_closed_and_never_again(spark, data_dir, out_dir):

@@ -23,9 +23,9 @@ def test_sliding_windows_hold_their_end_but_not_their_start(spark, window_sec, s
         for end in range(-1200, 6000, step_sec):
             if end - window_sec < second <= end:
                 expected[key, at(end)] += value
-    table = frame(spark, "key string, at timestamp, value int", [(key, at(second), value) for key, second, value in rows])
+    table = frame(spark, "key string, at timestamp, value int", [(row[0], at(row[1]), row[2]) for row in rows])
     found = sliding_windows(table, ["key"], "at", window_sec, step_sec, total="sum(value)")
-    assert values_of(found, "key", "window_end", "total") == sorted((*window, total) for window, total in expected.items())
+    assert values_of(found, "key", "window_end", "total") == sorted((*window, expected[window]) for window in expected)
 
 
 def test_a_trailing_window_ends_at_the_newest_row_or_at_a_given_moment(spark):
@@ -37,7 +37,7 @@ def test_a_trailing_window_ends_at_the_newest_row_or_at_a_given_moment(spark):
 @pytest.fixture
 def two_devices(data_dir) -> str:
     heard = [("CUST-001", 0), ("CUST-001", 30), ("CUST-001", 200), ("CUST-002", 100), ("CUST-002", 4000)]
-    rows = [(n, customer, 60 + n, at(second), False, None, at(second + 1)) for n, (customer, second) in enumerate(heard)]
+    rows = [(n, customer, 60 + n, at(second), False) for n, (customer, second) in enumerate(heard)]
     add_file(data_dir, "stored_readings", rows)
     return data_dir
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.catalog import JOBS
@@ -23,7 +24,7 @@ from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.reading_store import ReadingStore
 from vitalstream.sql_views import register_views
 from vitalstream.streaming.relay import relay_table
-from vitalstream.streaming.runner import Pace
+from vitalstream.streaming.runner import Pace, StopStream
 
 
 class Mode(NamedTuple):
@@ -193,6 +194,15 @@ def _run_import(spark: SparkSession, options: argparse.Namespace) -> None:
     (ReadingStore(workspace).readings if is_readings else workspace.appended(options.table)).append(rows, "imported")
 
 
+def _set_up_logging(level: str) -> None:
+    def is_no_planned_stop(record: logging.LogRecord) -> bool:
+        return not (record.exc_info and record.exc_info[0] is StopStream)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("vitalstream").setLevel(level)
+    logging.getLogger("py4j.clientserver").addFilter(is_no_planned_stop)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Thresholds come from ``--set``, then from ``VITALSTREAM_*`` variables."""
     parser = build_parser()
@@ -201,6 +211,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.settings = DEFAULTS.overridden(Settings.named_in(os.environ) | dict(options.set))
     except ValueError as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("vitalstream").setLevel(options.log_level)
-    options.run(build_session(options.master, dict(options.conf)), options)
+    _set_up_logging(options.log_level)
+    try:
+        options.run(build_session(options.master, dict(options.conf)), options)
+    except AnalysisException as error:
+        parser.exit(1, f"vitalstream: {error.getMessage()}\n")

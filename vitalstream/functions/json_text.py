@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from vitalstream.functions.planning import computed_once
 from vitalstream.functions.sql import named, record
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
@@ -45,8 +46,6 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     the text is parsed as the first item of a list whose second item is a seal, the text's own hash, which
     arrives in its place only if the text was exactly one value. And it reads on after an error within a
     field, so a text that had one is parsed again without any fields, which only its syntax can fail.
-
-    The result comes out of a generator, so later filters are not pushed down to parse the text anew.
     """
     sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
 
@@ -58,6 +57,6 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
         AND (_parsed.flawed IS NULL OR {parsed()}.flawed IS NULL)"""
     return (
         rows.select("*", *named(_parsed=parsed(fields), _intact=intact))
-        .selectExpr("*", f"explode(array(if(_intact, get(_parsed.items, 0), NULL))) AS {name}")
+        .select("*", *named(**{name: computed_once("if(_intact, get(_parsed.items, 0), NULL)")}))
         .drop("_parsed", "_intact")
     )

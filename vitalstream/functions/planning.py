@@ -5,7 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 SMALL_TABLE_BYTES = 10 * 2**20
-SMALL_TABLE_TASKS = 8
+SMALL_TASK_BYTES = 2**16
+MAX_SMALL_TASKS = 8
+
+
+def _bytes_if_small(rows: DataFrame) -> int | None:
+    if rows.isStreaming:
+        return None
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    tables = plan.collectLeaves()
+    largest = max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return largest if largest <= min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES) else None
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -14,17 +24,21 @@ def is_small(rows: DataFrame) -> bool:
     Precautions against skew can then be skipped. The sizes are known without running a job. A session
     that would not broadcast a table, by ``spark.sql.autoBroadcastJoinThreshold``, never finds it small.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    tables, limit = plan.collectLeaves(), min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES)
-    return all(tables.apply(index).stats().sizeInBytes() <= limit for index in range(tables.size()))
+    return _bytes_if_small(rows) is not None
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle a small table over a few tasks, ahead of costly work per ``keys`` that needs a shuffle anyway.
 
-    Spark sizes tasks by their bytes and would leave all that work to one of them.
+    Spark sizes tasks in megabytes and would leave all that work to one of them.
     """
-    return rows.repartition(SMALL_TABLE_TASKS, *keys) if is_small(rows) else rows
+    size = _bytes_if_small(rows)
+    return rows if size is None else rows.repartition(min(size // SMALL_TASK_BYTES + 1, MAX_SMALL_TASKS), *keys)
+
+
+def computed_once(expression: str) -> str:
+    """``expression`` as a generator, which Spark cannot copy into the filters and columns that use it."""
+    return f"explode(array({expression}))"
 
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:

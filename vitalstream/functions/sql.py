@@ -11,8 +11,10 @@ def named(**expressions: object) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def quoted(text: str) -> str:
+def quoted(text: str | None) -> str:
     """``text`` as a SQL string literal. The dollar is escaped because Spark expands ``${...}``."""
+    if text is None:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
@@ -35,7 +37,7 @@ def any_of(conditions: Iterable[str]) -> str:
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds."""
     cases = " ".join(f"WHEN {condition} THEN {quoted(label)}" for label, condition in conditions.items())
-    return f"CASE {cases} ELSE {'NULL' if otherwise is None else quoted(otherwise)} END"
+    return f"CASE {cases} ELSE {quoted(otherwise)} END"
 
 
 def all_labels(conditions: Mapping[str, str]) -> str:
@@ -44,10 +46,15 @@ def all_labels(conditions: Mapping[str, str]) -> str:
     return f"array_remove(CAST(array({items}) AS array<string>), '')"
 
 
+def chosen_by(value: str, expressions: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression listed for the text that ``value`` holds."""
+    cases = " ".join(f"WHEN {quoted(key)} THEN {expression}" for key, expression in expressions.items())
+    return f"CASE {value} {cases} ELSE {otherwise} END"
+
+
 def translated(value: str, texts: Mapping[str, str], otherwise: str | None = None) -> str:
     """``value`` looked up in a small dictionary."""
-    cases = " ".join(f"WHEN {quoted(key)} THEN {quoted(text)}" for key, text in texts.items())
-    return f"CASE {value} {cases} ELSE {'NULL' if otherwise is None else quoted(otherwise)} END"
+    return chosen_by(value, {key: quoted(text) for key, text in texts.items()}, quoted(otherwise))
 
 
 def record(**fields: object) -> str:

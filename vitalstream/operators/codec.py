@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.json_text import exactly, json_object, utf8_text, with_json_object
-from vitalstream.functions.planning import spread_if_small
+from vitalstream.functions.planning import computed_once, spread_if_small
 from vitalstream.functions.sql import first_label, named, record
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
@@ -12,7 +12,7 @@ from vitalstream.settings import DEFAULTS, Settings
 MESSAGE_KEY = ["partition_no", "msg_offset"]
 
 # The layout that producers write, without escapes. Nearly all messages have it, and splitting one at its
-# quotation marks takes a fifth of the time that the JSON parser needs.
+# quotation marks is several times faster than the JSON parser.
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MESSAGE = (
     rf'\A\{{"customer_id": ?{_PLAIN_TEXT}, ?"heart_rate": ?-?(?:0|[1-9][0-9]{{0,17}}), ?"timestamp": ?{_PLAIN_TEXT},'
@@ -109,15 +109,17 @@ def decode_payloads(rows: DataFrame, text: str) -> DataFrame:
     number is cut toward zero, a boolean is 1 or 0, and a string must hold an integer. Whether the values
     make sense is for validation to say. Rows that do not decode have all five columns null.
     """
-    sorted_out = rows.select("*", *named(_is_plain=f"{text} RLIKE r'{_PLAIN_MESSAGE}'")).select(
-        "*", *named(_pieces=f"if(_is_plain, split({text}, '\"'), NULL)", _unusual=f"if(_is_plain, NULL, {text})")
+    sorted_out = rows.select(
+        "*", *named(_is_plain=f"{text} RLIKE r'{_PLAIN_MESSAGE}'", _unusual=f"if(_is_plain, NULL, {text})")
     )
     reading = f"if(_is_plain, {_plain_reading('_pieces')}, {_parsed_reading('_unusual', '_fields')})"
-    if_decoded = {name: f"if(_reading.decode_error IS NULL, _reading.{name}, NULL)" for name in READING_FIELDS}
+    decoded = "_reading.decode_error IS NULL"
+    fields = {name: f"if({decoded}, _reading.{name}, NULL)" for name in READING_FIELDS}
     return (
         with_json_object(sorted_out, "_unusual", _WIRE_FIELDS, "_fields")
-        .select("*", *named(_reading=f"explode(array({reading}))"))
-        .select("*", *named(decode_error="_reading.decode_error", decoded="_reading.decode_error IS NULL", **if_decoded))
+        .select("*", *named(_pieces=f"""if(_is_plain, split({text}, '"'), NULL)"""))
+        .select("*", *named(_reading=computed_once(reading)))
+        .select("*", *named(decode_error="_reading.decode_error", decoded=decoded, **fields))
         .drop("_is_plain", "_pieces", "_unusual", "_fields", "_reading")
     )
 

@@ -16,6 +16,7 @@ from vitalstream.sources.folders import materialize
 
 # A key with more events than this is not walked by one task.
 MAX_WALKED_EVENTS = 1_000_000
+MAX_BROADCAST_KEYS = 10_000
 
 
 def fold_in_order(
@@ -66,9 +67,12 @@ def outside_cooldown(
     if is_small(events):
         return walked(events)
     events = materialize(events)
-    hot_keys = events.groupBy(*keys).count().where(f"count > {max_walked}")
-    if hot_keys.isEmpty():
+    hot_keys = materialize(events.groupBy(*keys).count().where(f"count > {max_walked}"))
+    hot_count = hot_keys.count()
+    if hot_count == 0:
         return walked(events)
+    if hot_count <= MAX_BROADCAST_KEYS:
+        hot_keys = F.broadcast(hot_keys)
     hot = events.join(hot_keys, list(keys), "left_semi")
     kept = (
         hot.join(_kept_instants(hot, keys, at, seconds), [*keys, at], "left_semi")

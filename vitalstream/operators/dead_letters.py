@@ -16,7 +16,7 @@ from vitalstream.functions.json_text import (
 from vitalstream.functions.numbers import percent
 from vitalstream.functions.sql import first_label, named, quoted, record
 from vitalstream.operators.codec import MESSAGE_KEY, decode_payloads, distinct_records, reading_json
-from vitalstream.operators.quality import failure_details, is_critical
+from vitalstream.operators.quality import failure_details
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.operators.validation import validate, with_refusal
 from vitalstream.operators.windows import sliding_windows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from vitalstream.functions.instants import HOUR, MICROS, MINUTE, shifted, utc_text
 from vitalstream.functions.json_text import json_object
-from vitalstream.functions.sql import all_labels, named, quoted, record, translated
+from vitalstream.functions.sql import all_labels, chosen_by, named, quoted, record, translated
 from vitalstream.operators.metrics import CONNECTIONS
 from vitalstream.operators.periods import Period
 from vitalstream.schemas import DIMENSIONS
@@ -39,7 +39,8 @@ def _escaped(text: str) -> str:
 
 
 def _ranking(entries: str) -> str:
-    lines = f"transform({entries}, entry -> {_text('%s: %,d', "coalesce(entry.name, '(none)')", 'entry.failures')})"
+    name = "CASE WHEN entry.name IS NULL THEN '(none)' WHEN entry.name = '' THEN '(empty)' ELSE entry.name END"
+    lines = f"transform({entries}, entry -> {_text('%s: %,d', name, 'entry.failures')})"
     return f"if(size({entries}) = 0, 'none', array_join({lines}, ', '))"
 
 
@@ -111,7 +112,7 @@ def alert_drafts(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             issued_at="event_at",
             severity="severity",
             title=f"concat({translated('event_type', ALERT_HEADINGS)}, ' – ', customer_id)",
-            message=f"CASE event_type {' '.join(f'WHEN {quoted(kind)} THEN {text}' for kind, text in wording.items())} END",
+            message=chosen_by("event_type", wording),
             fields={"Customer": "customer_id", "Raised at": utc_text("event_at"), "Severity": "severity"},
         ),
     )

@@ -14,7 +14,7 @@ from vitalstream.functions.numbers import (
     denoised,
 )
 from vitalstream.functions.planning import is_small, spread_if_small
-from vitalstream.functions.sql import named, one_of, quoted, translated
+from vitalstream.functions.sql import chosen_by, named, one_of, translated
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.sequences import Sequences
 from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows
@@ -186,13 +186,13 @@ def mean_latency(samples: DataFrame) -> DataFrame:
 
 def gauge_bands(samples: DataFrame) -> DataFrame:
     """How often each quality and anomaly gauge showed each colour, and which it shows now."""
-    colours = " ".join(f"WHEN {quoted(name)} THEN {bands.of('metric_value')}" for name, bands in GAUGE_BANDS.items())
+    band = chosen_by("metric_name", {name: bands.of("metric_value") for name, bands in GAUGE_BANDS.items()})
     newest = "max(last_sampled_at) OVER (PARTITION BY instance_name, metric_name)"
     gauges = live_samples(samples.where(one_of("metric_name", GAUGE_BANDS)))
     return (
         spread_if_small(gauges, ["instance_name", "metric_name"])
         .distinct()
-        .groupBy("instance_name", "metric_name", *named(band=f"CASE metric_name {colours} END"))
+        .groupBy("instance_name", "metric_name", *named(band=band))
         .agg(*named(samples="count(*)", last_sampled_at="max(sampled_at)"))
         .select("*", *named(is_current=f"last_sampled_at = {newest}"))
     )

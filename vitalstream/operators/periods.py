@@ -27,10 +27,9 @@ class Period:
         """The period that covers ``instant``. The hours after the cut belong to the next report day."""
         return self.first_day(utc_date(shifted(instant, (24 - self.cut_hour) * HOUR)))
 
-    @property
-    def opens_at(self) -> str:
-        """When the period begins, from the column ``period``."""
-        return shifted(utc_midnight("period"), (self.cut_hour - 24) * HOUR)
+    def opening(self, instant: str) -> str:
+        """When the period that covers ``instant`` begins."""
+        return shifted(utc_midnight(self.holding(instant)), (self.cut_hour - 24) * HOUR)
 
     @property
     def closes_at(self) -> str:

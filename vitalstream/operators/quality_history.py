@@ -42,8 +42,8 @@ class History(NamedTuple):
 
     def where(self, condition: str) -> History:
         """The history with only the snapshots whose ``taken_at`` meets a condition."""
-        rows = self.customer_failures
-        return self._replace(snapshots=self.snapshots.where(condition), customer_failures=rows and rows.where(condition))
+        as_rows = None if self.customer_failures is None else self.customer_failures.where(condition)
+        return self._replace(snapshots=self.snapshots.where(condition), customer_failures=as_rows)
 
     def failures(self) -> DataFrame:
         """The snapshots' failures as rows of ``taken_at``, ``kind``, ``name`` and ``failures``."""
@@ -174,7 +174,7 @@ def score_series(snapshots: DataFrame) -> DataFrame:
 def period_report(history: History, period: Period, top: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Per period: volumes, mean score, the ``top`` worst rules and customers, trend and severity."""
     which_period = named(period=period.holding("taken_at"))
-    midpoint = shifted(period.opens_at, f"{period.days} * {DAY // 2}")
+    midpoint = shifted(period.opening("taken_at"), f"{period.days} * {DAY // 2}")
     current, previous = _halves(f"taken_at >= {midpoint}", f"taken_at < {midpoint}")
     figures = (
         history.snapshots.select("*", *which_period)

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from vitalstream.functions.instants import micros_between
+from vitalstream.functions.instants import micros_between, shifted
 from vitalstream.functions.numbers import REPORT_SCORE_BANDS, percent
 from vitalstream.functions.sql import named
 from vitalstream.operators.codec import MESSAGE_KEY
@@ -13,15 +13,25 @@ from vitalstream.operators.periods import Period, daily
 from vitalstream.settings import DEFAULTS, Settings
 
 
-def daily_counts(readings: DataFrame, dead_letters: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Additive figures, up to three rows per report day, from which any longer period is summed."""
+def daily_counts(
+    readings: DataFrame, dead_letters: DataFrame, settings: Settings = DEFAULTS, start: str | None = None
+) -> DataFrame:
+    """Additive figures, up to three rows per report day, from which any longer period is summed.
+
+    With the instant ``start``, only what counts from then on is read.
+    """
+    stored = heard = readings
+    if start:
+        stored = readings.where(f"ingested_at >= {start} OR ingested_at IS NULL AND reading_ts >= {start}")
+        heard = readings.where(f"reading_ts >= {shifted(start, -settings.failure_sec)}")
+        dead_letters = dead_letters.where(f"logged_at >= {start}")
 
     def per_day(rows: DataFrame, at: str, **sums: str) -> DataFrame:
         return rows.groupBy(*named(report_day=daily(settings).holding(at))).agg(*named(**sums))
 
     parts = [
         per_day(
-            readings,
+            stored,
             "coalesce(ingested_at, reading_ts)",
             readings="count(*)",
             anomalies="count_if(is_anomaly)",
@@ -29,37 +39,32 @@ def daily_counts(readings: DataFrame, dead_letters: DataFrame, settings: Setting
             latencies="count(ingested_at)",
         ),
         per_day(dead_letters.select(*MESSAGE_KEY, "logged_at").distinct(), "logged_at", letters="count(*)"),
-        per_day(failure_episodes(readings, settings), "failed_at", failures="count(*)"),
+        per_day(failure_episodes(heard, settings), "failed_at", failures="count(*)"),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna(0)
 
 
 def period_report(counts: DataFrame, period: Period) -> DataFrame:
-    """One row per period that has anything in :func:`daily_counts`."""
+    """One row per period that has anything in :func:`daily_counts`.
+
+    A month also gets its name, its anomaly rate and a quality band.
+    """
+    quality_score = percent("sum(readings)", "sum(readings) + sum(letters)", if_empty=100)
+    heading = dict(period.keys)
     figures = {
         "readings": "sum(readings)",
         "anomalies": "sum(anomalies)",
         "dead_letter_count": "sum(letters)",
         "avg_latency_ms": "coalesce(try_divide(sum(latency_micros), sum(latencies)) / 1000, 0D)",
-        "quality_score": percent("sum(readings)", "sum(readings) + sum(letters)", if_empty=100),
+        "quality_score": quality_score,
         "device_failures": "sum(failures)",
     }
+    if period.name == "monthly":
+        heading["month_label"] = period.label
+        figures["anomaly_rate"] = percent("sum(anomalies)", "sum(readings)", if_empty=0)
+        figures["quality_band"] = REPORT_SCORE_BANDS.of(quality_score)
     return (
         counts.groupBy(*named(period=period.first_day("report_day")))
         .agg(*named(**figures))
-        .select(*named(**period.keys), *figures)
-    )
-
-
-def monthly_report(counts: DataFrame, months: Period) -> DataFrame:
-    """The period report by month, with the month's name, its anomaly rate and a quality band."""
-    report = period_report(counts, months)
-    return report.select(
-        "month_start",
-        *named(month_label=months.label),
-        *report.columns[1:],
-        *named(
-            anomaly_rate=percent("anomalies", "readings", if_empty=0),
-            quality_band=REPORT_SCORE_BANDS.of("quality_score"),
-        ),
+        .select(*named(**heading), *figures)
     )

@@ -183,8 +183,12 @@ def with_trailing_count(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
 
 def with_span_start(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Add ``span_start``: where the chain of overlapping or touching intervals around each begins."""
-    sequences = Sequences(intervals, keys, [start])
-    reached = sequences.running(intervals, reach=Running("max", end, exclusive=True))
-    opening = f"if(reach IS NULL OR {start} > reach, {start}, NULL)"
-    return sequences.running(reached, span_start=Running("max", opening)).drop("reach")
+    """Add ``span_start``: where the chain of overlapping or touching intervals around each begins.
+
+    Intervals that start together are ordered by a hash, so that even they can be cut into slices.
+    """
+    rows = intervals.select("*", *named(_tiebreak=_hash_of(intervals.columns)))
+    sequences = Sequences(rows, keys, [start, "_tiebreak"])
+    reached = sequences.running(rows, _reach=Running("max", end, exclusive=True))
+    opening = f"if(_reach IS NULL OR {start} > _reach, {start}, NULL)"
+    return sequences.running(reached, span_start=Running("max", opening)).drop("_reach", "_tiebreak")

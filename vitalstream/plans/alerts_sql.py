@@ -53,7 +53,8 @@ openings AS (
     WHERE NOT EXISTS (
         FROM lasting other WHERE other.alert_name = this.alert_name AND other.customer_id = this.customer_id
             AND other.starts_at < this.starts_at AND (other.ends_at IS NULL OR other.ends_at >= this.starts_at)))
-SELECT lasting.alert_name, lasting.customer_id, started_at, if(count(ends_at) = count(*), max(ends_at), NULL) AS ended_at,
+SELECT lasting.alert_name, lasting.customer_id, started_at,
+    if(count(ends_at) = count(*), max(ends_at), NULL) AS ended_at,
     count(*) AS firings, count(DISTINCT instance_name) AS instances,
     if(bool_or(severity = 'critical'), 'email_and_chat', 'chat') AS receiver
 FROM lasting ASOF JOIN openings ON lasting.alert_name = openings.alert_name

@@ -13,7 +13,8 @@ SNAPSHOTS = _in_utc("snapshots", "quality_history", "taken_at")
 SAMPLES = _in_utc("samples", "metric_samples", "sampled_at", distinct="DISTINCT")
 FIRINGS = _in_utc("firings", "alert_firings", "starts_at", "ends_at", distinct="DISTINCT")
 ARRIVALS = """arrivals AS (
-    SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at, if(isnan(heart_rate), NULL, heart_rate) AS heart_rate)
+    SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at,
+        if(isnan(heart_rate), NULL, heart_rate) AS heart_rate)
     FROM incoming_readings)"""
 
 IS_REGISTERED = "coalesce(customer_id IN (SELECT customer_id FROM customer_profiles), false)"
@@ -64,7 +65,8 @@ def validated(source: str) -> str:
     SELECT * RENAME (is_anomaly AS claimed_anomaly, anomaly_type AS claimed_type),
         if(error IS NULL, parsed, NULL) AS reading_ts,
         if(error IS NULL, heart_rate NOT BETWEEN 50 AND 150, NULL) AS is_anomaly,
-        if(error IS NULL, CASE WHEN heart_rate < 50 THEN 'LOW' WHEN heart_rate > 150 THEN 'HIGH' END, NULL) AS anomaly_type
+        if(error IS NULL, CASE WHEN heart_rate < 50 THEN 'LOW' WHEN heart_rate > 150 THEN 'HIGH' END, NULL)
+            AS anomaly_type
     FROM (
         SELECT *, CASE
             WHEN customer_id IS NULL OR customer_id = '' THEN 'Missing customer_id'
@@ -107,7 +109,8 @@ def decoded(source: str, text: str) -> str:
         if(decoded, document ->> 'timestamp', NULL) AS reading_time,
         CASE WHEN NOT decoded THEN NULL
             WHEN json_type(document, 'is_anomaly') IS NULL THEN false
-            WHEN json_type(document, 'is_anomaly') = 'BOOLEAN' THEN (document ->> 'is_anomaly') = 'true' END AS is_anomaly,
+            WHEN json_type(document, 'is_anomaly') = 'BOOLEAN' THEN (document ->> 'is_anomaly') = 'true'
+            END AS is_anomaly,
         if(decoded, document ->> 'anomaly_type', NULL) AS anomaly_type
     FROM (
         SELECT *, whole_rate IS NOT NULL AND json_exists(document, '$.customer_id')
@@ -118,7 +121,8 @@ def decoded(source: str, text: str) -> str:
                 WHEN 'DOUBLE' THEN try_cast(trunc(try_cast(document ->> 'heart_rate' AS DOUBLE)) AS BIGINT)
                 ELSE try_cast(regexp_extract(document ->> 'heart_rate', '^\s*([+-]?\d+)\s*$', 1) AS BIGINT)
                 END AS whole_rate
-            FROM (SELECT *, {json_document("payload")} AS document FROM (SELECT *, {text} AS payload FROM {source})))))"""
+            FROM (SELECT *, {json_document("payload")} AS document
+                FROM (SELECT *, {text} AS payload FROM {source})))))"""
 
 
 def routed(source: str, text: str, quality_check: bool = True) -> str:

@@ -60,9 +60,7 @@ def publish(workspace: Workspace, arrivals: DataFrame, settings: Settings = DEFA
     """Append the arrivals not published before to the workspace's topic, and return the whole topic."""
     topic = Journal(workspace.appended("reading_messages"), "producer", ["msg_offset"], "received_at")
     sendable = arrivals.where("customer_id IS NOT NULL").selectExpr("*", "arrival_id AS msg_offset")
-    if unseen := topic.unseen(sendable):
-        fresh, load = unseen
-        topic.record(codec.encode_messages(fresh, settings), load)
+    topic.process(sendable, lambda fresh: codec.encode_messages(fresh, settings))
     counts = arrivals.selectExpr("count(customer_id)", "count(*) - count(customer_id)").first()
     log.info("%d readings are delivered; %d have no customer id and cannot be sent", *counts)
     return topic.read()
@@ -82,7 +80,8 @@ def publish_readings(
     workspace = Workspace(spark, out_dir)
     topic = publish(workspace, read_table(spark, data_dir, "incoming_readings"), settings)
     if kafka:
-        relay_table(spark, workspace.folder.path, "reading_messages", kafka, settings.topic, workspace.progress("kafka"))
+        sent = workspace.progress("kafka")
+        relay_table(spark, workspace.folder.path, "reading_messages", kafka, settings.topic, sent)
     fields = "heart_rate double, timestamp string, is_anomaly boolean, anomaly_type string"
     return (
         topic.select(

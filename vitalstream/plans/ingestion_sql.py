@@ -5,7 +5,8 @@ from vitalstream.plans.common_sql import ARRIVALS, MESSAGES, ROUTED, VALUE_TEXT,
 _DECODED = f"{MESSAGES}, {decoded('messages', VALUE_TEXT)}"
 
 DECODE_MESSAGES = f"""WITH {_DECODED}
-SELECT partition_no, msg_offset, decoded, customer_id, heart_rate, reading_time, is_anomaly, anomaly_type FROM decoded"""
+SELECT partition_no, msg_offset, decoded, customer_id, heart_rate, reading_time, is_anomaly, anomaly_type
+FROM decoded"""
 
 # The letters of undecodable messages, apart from their wording and envelopes.
 UNDECODABLE_MESSAGES = f"""WITH {_DECODED}
@@ -38,7 +39,8 @@ FROM incoming_readings WHERE customer_id IS NOT NULL"""
 
 PUBLISH_AND_INGEST_RUN = f"""WITH {ARRIVALS},
 topic AS (
-    SELECT received_at, json_object('customer_id', customer_id, 'heart_rate', if(isfinite(heart_rate), heart_rate, NULL),
+    SELECT received_at, json_object('customer_id', customer_id,
+        'heart_rate', if(isfinite(heart_rate), heart_rate, NULL),
         'timestamp', reading_time, 'is_anomaly', is_anomaly, 'anomaly_type', anomaly_type)::VARCHAR AS message
     FROM arrivals WHERE customer_id IS NOT NULL),
 {routed("topic", "message")}

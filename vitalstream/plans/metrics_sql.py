@@ -45,7 +45,8 @@ SELECT instance_name, metric_name, customer_id, label_value, window_end, sum(ste
 FROM windowed WHERE suffix(metric_name, '_total') GROUP BY ALL"""
 
 COUNTER_TOTALS = f"""WITH {STEPS}
-SELECT metric_name, label_value, {tally("is_newest")} AS series_count, sum(metric_value) FILTER (is_newest) AS current_total,
+SELECT metric_name, label_value, {tally("is_newest")} AS series_count,
+    sum(metric_value) FILTER (is_newest) AS current_total,
     {tally("metric_value < before")} AS restarts, sum(step) AS total_increase
 FROM (
     SELECT *, sampled_at = max(sampled_at) OVER (PARTITION BY instance_name, metric_name, customer_id, label_value)
@@ -55,7 +56,8 @@ GROUP BY ALL"""
 
 TOP_RULE_FAILURE_RATES = f"""WITH {_WINDOWED}, {RULE_CATALOGUE},
 rates AS (
-    SELECT window_end, label_value AS rule_name, coalesce(dimension, 'unknown') AS dimension, sum(step) / 300 AS per_second
+    SELECT window_end, label_value AS rule_name, coalesce(dimension, 'unknown') AS dimension,
+        sum(step) / 300 AS per_second
     FROM windowed LEFT JOIN catalogue ON rule_name = label_value WHERE metric_name = 'rule_failures_total'
     GROUP BY 1, 2, 3)
 SELECT window_end, rule_name,
@@ -63,10 +65,12 @@ SELECT window_end, rule_name,
     per_second, dimension, sum(per_second) OVER (PARTITION BY window_end, dimension) AS dimension_per_second
 FROM rates QUALIFY rate_rank <= 10"""
 
-LATENCY_QUANTILES = f"WITH {_WINDOWED} SELECT * FROM ({quantiles('windowed', 'instance_name, metric_name, window_end')})"
+LATENCY_QUANTILES = f"""WITH {_WINDOWED}
+SELECT * FROM ({quantiles('windowed', 'instance_name, metric_name, window_end')})"""
 
 INSERT_LATENCY_BANDS = f"""
-SELECT instance_name, CASE WHEN p95 < 0.5 - 1e-10 THEN 'green' WHEN p95 < 2 - 1e-10 THEN 'yellow' ELSE 'red' END AS band,
+SELECT instance_name,
+    CASE WHEN p95 < 0.5 - 1e-10 THEN 'green' WHEN p95 < 2 - 1e-10 THEN 'yellow' ELSE 'red' END AS band,
     count(*) AS minutes, max(p95) AS worst_p95, max(window_end) AS last_window_end,
     rank() OVER (PARTITION BY instance_name ORDER BY max(window_end) DESC) = 1 AS is_current
 FROM ({LATENCY_QUANTILES}) WHERE metric_name = 'insert_seconds_bucket' GROUP BY instance_name, band"""

@@ -117,11 +117,8 @@ def quality_gate(
             lambda: workspace.appended("dead_letters").append(records, load.name),
         )
 
-    checked.settle(distribute)
-    if unseen := checked.unseen(_arrivals_as_written(spark, data_dir)):
-        arrivals, load = unseen
-        checked.record(quality.check_batches(arrivals, suite), load)
-        checked.settle(distribute)
+    arrivals = _arrivals_as_written(spark, data_dir)
+    checked.process(arrivals, lambda fresh: quality.check_batches(fresh, suite), distribute)
     return history.snapshots.read(*(load.name for load in checked.loads)).selectExpr(
         "snapshot_id AS batch_id",
         "taken_at",

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.functions.instants import MICROS
+from vitalstream.functions.instants import MICROS, instant_of
 from vitalstream.operators import messages, quality_history
 from vitalstream.operators.periods import Period, daily, weekly
 from vitalstream.operators.quality_rules import standard_suite
@@ -44,10 +44,13 @@ def quality_score_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None, period: Period, settings: Settings
+    workspace: Workspace, data_dir: str, period: Period, settings: Settings, since: datetime | None
 ) -> DataFrame:
-    workspace = Workspace(spark, out_dir)
-    report = quality_history.period_report(read_history(spark, data_dir), period, WORST_LISTED[period.name], settings)
+    """Replace the report's rows for all periods, or for those from the one that holds ``since``."""
+    history = read_history(workspace.spark, data_dir)
+    if since:
+        history = history.where(f"taken_at >= {period.opening(instant_of(since))}")
+    report = quality_history.period_report(history, period, WORST_LISTED[period.name], settings)
     written = workspace.save(f"quality_report_{period.name}", report, keys=list(period.keys))
     notices = messages.report_outbox(messages.degradation_drafts(written, period, settings))
     workspace.save(f"degradation_notices_{period.name}", notices)
@@ -55,17 +58,25 @@ def _publish_report(
 
 
 def quality_report_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Write the daily quality report, and a degradation notice for each critical day."""
-    return _publish_report(spark, data_dir, out_dir, daily(settings), settings)
+    return _publish_report(Workspace(spark, out_dir), data_dir, daily(settings), settings, since)
 
 
 def quality_report_weekly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Write the weekly quality report, and a degradation notice for each critical week."""
-    return _publish_report(spark, data_dir, out_dir, weekly(settings), settings)
+    return _publish_report(Workspace(spark, out_dir), data_dir, weekly(settings), settings, since)
 
 
 def quality_status_report(

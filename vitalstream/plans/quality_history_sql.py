@@ -40,7 +40,9 @@ FROM figures LEFT JOIN worst USING (period)"""
 
 
 QUALITY_REPORT_DAILY = _period_report("day", 24, 5, "period::DATE AS report_day")
-QUALITY_REPORT_WEEKLY = _period_report("week", 168, 10, "isoyear(period)::INT AS iso_year, week(period)::INT AS iso_week")
+QUALITY_REPORT_WEEKLY = _period_report(
+    "week", 168, 10, "isoyear(period)::INT AS iso_year, week(period)::INT AS iso_week"
+)
 
 QUALITY_TREND = f"""WITH {SNAPSHOTS},
 aged AS (SELECT *, {seconds("taken_at", "max(taken_at) OVER ()")} AS age FROM snapshots),

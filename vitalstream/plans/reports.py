@@ -1,9 +1,15 @@
-"""Periodic reports on the whole service, as tables, as messages and as metrics."""
+"""Periodic reports on the whole service, as tables, as messages and as metrics.
 
+A run replaces the rows of the periods that it covers: all of them, or those from the one that holds
+``since``, so that a nightly run need not read the whole history.
+"""
+
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.functions.instants import instant_of
 from vitalstream.operators import messages, metric_export, quality_history, reports
 from vitalstream.operators.periods import Period, daily, monthly, weekly
 from vitalstream.plans.dead_letters import dlq_depth, dry_run
@@ -17,38 +23,50 @@ from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import read_history
 
 
-def _daily_counts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return reports.daily_counts(
-        read_table(spark, data_dir, "stored_readings"), read_table(spark, data_dir, "dead_letters"), settings
-    )
+def _daily_counts(spark: SparkSession, data_dir: str, settings: Settings, start: str | None = None) -> DataFrame:
+    readings, dead_letters = (read_table(spark, data_dir, name) for name in ("stored_readings", "dead_letters"))
+    return reports.daily_counts(readings, dead_letters, settings, start)
 
 
-def _publish(spark: SparkSession, out_dir: str | None, period: Period, report: DataFrame) -> DataFrame:
-    return Workspace(spark, out_dir).save(f"{period.name}_report", report, keys=list(period.keys))
+def _publish(
+    workspace: Workspace, data_dir: str, period: Period, settings: Settings, since: datetime | None
+) -> DataFrame:
+    start = period.opening(instant_of(since)) if since else None
+    report = reports.period_report(_daily_counts(workspace.spark, data_dir, settings, start), period)
+    return workspace.save(f"{period.name}_report", report, keys=list(period.keys))
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Write each day's readings, anomalies, dead letters, latency, quality and device failures."""
-    period = daily(settings)
-    return _publish(spark, out_dir, period, reports.period_report(_daily_counts(spark, data_dir, settings), period))
+    return _publish(Workspace(spark, out_dir), data_dir, daily(settings), settings, since)
 
 
 def weekly_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Write the processing report by ISO week, closing at Sunday's cut."""
-    period = weekly(settings)
-    return _publish(spark, out_dir, period, reports.period_report(_daily_counts(spark, data_dir, settings), period))
+    """Write the processing report by ISO week, by default closing at Sunday's cut."""
+    return _publish(Workspace(spark, out_dir), data_dir, weekly(settings), settings, since)
 
 
 def monthly_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Write the processing report by month, with the anomaly rate and a quality band."""
-    period = monthly(settings)
-    return _publish(spark, out_dir, period, reports.monthly_report(_daily_counts(spark, data_dir, settings), period))
+    return _publish(Workspace(spark, out_dir), data_dir, monthly(settings), settings, since)
 
 
 def report_messages(
@@ -61,9 +79,8 @@ def report_messages(
     def processing() -> list[DataFrame]:
         counts = materialize(_daily_counts(spark, data_dir, settings))
         return [
-            messages.processing_drafts(reports.period_report(counts, days), days),
-            messages.processing_drafts(reports.period_report(counts, weeks), weeks),
-            messages.processing_drafts(reports.monthly_report(counts, months), months),
+            messages.processing_drafts(reports.period_report(counts, period), period)
+            for period in (days, weeks, months)
         ]
 
     def quality(period: Period) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import Split, Workspace, start_from
-from vitalstream.sources.reading_store import ReadingStore
+from vitalstream.sources.reading_store import STORED_COLUMNS, ReadingStore
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,30 +54,32 @@ def record_run_metrics(
 
 def load_readings(
     workspace: Workspace, arrivals: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
-) -> None:
-    """Append the arrivals not loaded before to the workspace's readings table, or to its quarantine."""
+) -> DataFrame:
+    """Append the arrivals not loaded before to the workspace's readings table, or to its quarantine.
+
+    Returns all the readings that the table has been given this way.
+    """
     store = ReadingStore(workspace)
     quarantine = workspace.appended("refused_readings")
     journal = Journal(workspace.appended("bulk_journal"), "bulk", ["arrival_id"], "received_at")
 
-    def distribute(load: Load) -> None:
-        verdicts = journal.read(load)
-        accepted = verdicts.where("reason IS NULL").withColumnRenamed("received_at", "ingested_at")
-        refused = verdicts.where("reason IS NOT NULL").drop("reading_id", "reading_ts", "is_anomaly", "anomaly_type")
-        workspace.together(*store.appends(accepted, load.name), lambda: quarantine.append(refused, load.name))
-
-    journal.settle(distribute)
-    if unseen := journal.unseen(arrivals):
-        fresh, load = unseen
+    def judge(fresh: DataFrame) -> DataFrame:
         # These ids are unique but may differ between attempts, so they are fixed in the journal first.
         new_id = f"{store.last_serial_id() + 1}L + monotonically_increasing_id()"
-        verdicts = (
+        return (
             validation.with_refusal(validation.validate(fresh, settings), customers)
             .select("*", *named(reason="coalesce(error, refusal)", reading_id=new_id))
             .drop("parsed_time", "error", "refusal", "registered")
         )
-        journal.record(verdicts, load)
-        journal.settle(distribute)
+
+    def distribute(load: Load) -> None:
+        verdicts = journal.read(load)
+        accepted = verdicts.where("reason IS NULL").withColumnRenamed("received_at", "ingested_at")
+        refused = verdicts.where("reason IS NOT NULL").drop("reading_id", "reading_ts", "is_anomaly", "anomaly_type")
+        workspace.together(*store.appends(accepted, load.name), lambda: quarantine.append(refused, load.name))
+
+    journal.process(arrivals, judge, distribute)
+    return store.readings.read(*(load.name for load in journal.loads))
 
 
 def store_readings(
@@ -90,11 +92,9 @@ def store_readings(
     workspace = Workspace(spark, out_dir)
     store = ReadingStore(workspace)
     start_from(store.readings, data_dir, "stored_readings")
-    load_readings(workspace, _arrivals(spark, data_dir), read_table(spark, data_dir, "customer_profiles"), settings)
+    customers = read_table(spark, data_dir, "customer_profiles")
+    appended = load_readings(workspace, _arrivals(spark, data_dir), customers, settings)
     logged = store.anomalies.read().groupBy("reading_id").agg(*named(log_entries="count(*)"))
-    appended = store.readings.read().where("arrival_id IS NOT NULL").drop("partition_no", "msg_offset")
-    return (
-        appended.join(logged, "reading_id", "left")
-        .fillna(0, ["log_entries"])
-        .select("arrival_id", *appended.drop("arrival_id").columns, "log_entries")
+    return appended.join(logged, "reading_id", "left").selectExpr(
+        "arrival_id", *STORED_COLUMNS, "coalesce(log_entries, 0) AS log_entries"
     )

@@ -44,6 +44,19 @@ class Journal:
         self.at = at
         self.loads = [Load.parse(name) for name in self.table.loads()]
 
+    def process(
+        self,
+        records: DataFrame,
+        judge: Callable[[DataFrame], DataFrame],
+        distribute: Callable[[Load], object] = lambda load: None,
+    ) -> None:
+        """Commit the verdicts of ``judge`` on the records not handled yet, and ``distribute`` them."""
+        self.settle(distribute)
+        if unseen := self.unseen(records):
+            fresh, load = unseen
+            self.record(judge(fresh), load)
+            self.settle(distribute)
+
     def unseen(self, records: DataFrame) -> tuple[DataFrame, Load] | None:
         """The records not handled yet and the load they will become, or None if there are none.
 

@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.instants import utc_date
-from vitalstream.functions.planning import SMALL_TABLE_TASKS, is_small
+from vitalstream.functions.planning import is_small, spread_if_small
 from vitalstream.schemas import TABLES
 from vitalstream.sources.folders import Folder, materialize, shared_folder
 from vitalstream.sources.inputs import read_table, table_folder
@@ -46,9 +46,7 @@ def by_day(instant: str) -> Split:
 def _clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Rebalancing gives a small partition one file and spreads a large one over many tasks. It would leave
     all files of a small table to one task, though, and there the files are what takes time."""
-    if is_small(rows):
-        return rows.repartition(SMALL_TABLE_TASKS, partition)
-    return rows.hint("rebalance", partition)
+    return spread_if_small(rows, [partition]) if is_small(rows) else rows.hint("rebalance", partition)
 
 
 class _Table:
@@ -60,16 +58,23 @@ class _Table:
     def _publish(self, rows: DataFrame, target: Folder, even_if_empty: Collection[str] = ()) -> None:
         self.schema = self.schema or rows.schema
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        if self.split:
-            name, expression, many_values = self.split
-            rows = rows.selectExpr("*", f"{expression} AS {name}")
-            (_clustered(rows, name) if many_values else rows).write.partitionBy(name).parquet(staging.path)
-            for value in even_if_empty:
-                (staging / f"{name}={value}").create()
-        else:
-            rows.write.parquet(staging.path)
+        try:
+            self._write(rows, staging, even_if_empty)
+        except Exception:
+            staging.delete()
+            raise
         staging.rename_to(target)
 
+    def _write(self, rows: DataFrame, folder: Folder, even_if_empty: Collection[str]) -> None:
+        if self.split is None:
+            rows.write.parquet(folder.path)
+            return
+        name, expression, many_values = self.split
+        rows = rows.selectExpr("*", f"{expression} AS {name}")
+        (_clustered(rows, name) if many_values else rows).write.partitionBy(name).parquet(folder.path)
+        for value in even_if_empty:
+            (folder / f"{name}={value}").create()
+
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         spark = self.folder.spark
         if not folders and not self.schema:

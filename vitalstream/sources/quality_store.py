@@ -65,6 +65,9 @@ def retain(workspace: Workspace, data_dir: str, cutoff: int) -> History:
     kept = history.where(f"taken_at > timestamp_micros({cutoff}L)")
     expired = history.where(f"taken_at <= timestamp_micros({cutoff}L)")
 
+    def keep(name: str, rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else workspace.save(name, rows)
+
     def fold_into(name: str, summed: Callable[[History], DataFrame]) -> DataFrame:
         inherited, totals = Workspace(workspace.spark, data_dir).appended(name), workspace.appended(name)
         for load in inherited.loads():
@@ -74,8 +77,8 @@ def retain(workspace: Workspace, data_dir: str, cutoff: int) -> History:
 
     return History(
         *workspace.together(
-            lambda: workspace.save(_SNAPSHOTS, kept.snapshots),
-            lambda: kept.customer_failures and workspace.save(_CUSTOMER_FAILURES, kept.customer_failures),
+            lambda: keep(_SNAPSHOTS, kept.snapshots),
+            lambda: keep(_CUSTOMER_FAILURES, kept.customer_failures),
             lambda: fold_into(_EXPIRED_TOTALS, lambda part: daily_totals(part.snapshots)),
             lambda: fold_into(_EXPIRED_FAILURES, lambda part: failure_totals(part.failures())),
         )

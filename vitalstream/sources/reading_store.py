@@ -15,7 +15,7 @@ _OFFSET_BITS = 48
 READINGS_TOPIC = 1
 DEAD_LETTER_TOPIC = 2
 
-_STORED = ["reading_id", "customer_id", "heart_rate", "reading_ts", "is_anomaly", "anomaly_type", "ingested_at"]
+STORED_COLUMNS = ["reading_id", "customer_id", "heart_rate", "reading_ts", "is_anomaly", "anomaly_type", "ingested_at"]
 _ORIGIN = {"partition_no": "int", "msg_offset": "bigint", "arrival_id": "bigint"}
 
 
@@ -43,6 +43,6 @@ class ReadingStore:
     def appends(self, readings: DataFrame, load: str) -> list[Callable[[], None]]:
         """The two writes that store ``readings`` and log their anomalies. Both can be repeated safely."""
         rows = readings.withColumn("heart_rate", readings.heart_rate.cast("int")).select(
-            *_STORED, *(name for name in _ORIGIN if name in readings.columns)
+            *STORED_COLUMNS, *(name for name in _ORIGIN if name in readings.columns)
         )
         return [lambda: self.readings.append(rows, load), lambda: self.anomalies.append(anomaly_log(rows), load)]

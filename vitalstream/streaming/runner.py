@@ -1,5 +1,6 @@
 """Running a stream batch by batch, until it has caught up or until it is told to stop."""
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalstream.sources.outputs import Workspace
 
+log = logging.getLogger(__name__)
+
 _POLL_SEC = 1
 
 
@@ -75,7 +78,8 @@ def run_batches(
                 if pace.stopping:
                     raise StopStream("asked to stop")
                 handle(batch, batch_id)
-            except StopStream:
+            except StopStream as reason:
+                log.info("stopping: %s; Spark may log batch %d as failed; the next run resumes it", reason, batch_id)
                 halted.set()
                 raise
 

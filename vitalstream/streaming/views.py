@@ -154,7 +154,7 @@ def dlq_accumulation_stream(
     """Count streamed dead letters per class in a sliding hour, and flag the classes that pile up."""
     workspace = Workspace(spark, out_dir)
     counted = Journal(workspace.appended("counted_letters", _COUNTED_SCHEMA), "count", MESSAGE_KEY, "logged_at")
-    windows = workspace.versioned("dead_letter_windows", _WINDOW_SCHEMA)
+    windows = workspace.versioned("dead_letter_windows", _WINDOW_SCHEMA, by_day("window_end"))
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("reason_class", "window_end").agg(
@@ -164,16 +164,13 @@ def dlq_accumulation_stream(
     def count(load: Load) -> None:
         windows.merge(dead_letters.accumulation(counted.read(load)), add_up, load.number)
 
+    def classify(records: DataFrame) -> DataFrame:
+        letters = dead_letters.readable_letters(records)
+        return letters.select(*MESSAGE_KEY, "logged_at", *named(reason_class=dead_letters.REASON_CLASS))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if unseen := counted.unseen(batch):
-            records, load = unseen
-            letters = dead_letters.readable_letters(records)
-            counted.record(
-                letters.select(*MESSAGE_KEY, "logged_at", *named(reason_class=dead_letters.REASON_CLASS)), load
-            )
-            counted.settle(count)
-
-    counted.settle(count)
+        counted.process(batch, classify, count)
+
     stream = stream_table(spark, data_dir, "dead_letters", pace.files_per_batch)
     run_batches(stream, handle, workspace.progress("dead_letter_windows"), pace)
     return windows.read().select("*", *named(accumulating=f"messages_1h > {settings.dlq_hourly_limit}"))
