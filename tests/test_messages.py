@@ -3,12 +3,14 @@
 import json
 from collections import Counter, defaultdict
 from datetime import datetime
+from math import inf, nan
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
 from tests import awkward
-from tests.support import add_file, at, expected_sql, frame, rows_of, run_sql
+from tests.support import add_file, assert_same_rows, at, expected_sql, frame, rows_of, run_sql
 from vitalstream import Settings
 from vitalstream.catalog import JOBS
 from vitalstream.operators.messages import alert_drafts, render
@@ -134,3 +136,21 @@ def test_alert_rules_can_run_on_the_exported_metrics(spark, awkward_tables, out_
     add_file(out_dir, "alert_rules", awkward.TABLES["alert_rules"])
     fired = {row["alert_name"] for row in rows_of(JOBS["evaluate_alert_rules"](spark, out_dir))}
     assert fired >= {"score_low", "spike_storm", "rejections", "rules_surge"}
+
+
+def test_exposed_metrics_are_escaped_and_leave_out_stale_series(spark, data_dir, out_dir):
+    samples = [
+        ("east", "rejected_total", "", 'a"b\\c\nd', at(0), 1),
+        ("east", "rejected_total", "", 'a"b\\c\nd', at(10), 2.5),
+        ("east", "wait_bucket", "CUST-001", "+Inf", at(0), inf),
+        ("west", "consumer_lag", "", "", at(0), 7),
+        ("west", "consumer_lag", "", "", at(10), nan),
+    ]
+    add_file(data_dir, "metric_samples", samples)
+    exposed = JOBS["expose_metrics"](spark, data_dir, out_dir)
+    assert_same_rows(exposed, run_sql(expected_sql(JOBS["expose_metrics"]), data_dir))
+    written = "".join(file.read_text() for file in Path(out_dir).glob("exposed_metrics/*/part-*"))
+    assert sorted(written.splitlines()) == [
+        r'rejected_total{instance="east",label="a\"b\\c\nd"} 2.5',
+        'wait_bucket{instance="east",customer_id="CUST-001",le="+Inf"} +Inf',
+    ]

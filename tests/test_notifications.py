@@ -1,5 +1,6 @@
 """Notices are compared with a simulation that makes every single check."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -53,6 +54,9 @@ def test_each_receiver_has_its_outbox(spark, sample_tables, out_dir):
     assert values_of(alerts.route_alert_notifications(spark, sample_tables, out_dir), *NOTICE) == expected
     chat = spark.read.parquet(f"{out_dir}/notices/version=0/outbox=chat")
     assert values_of(chat, *NOTICE) == [notice for notice in expected if notice[2] == "chat"]
+    for notice in rows_of(chat):
+        assert json.loads(notice["payload"])["title"] == notice["title"]
+        assert notice["title"].startswith(f"{'Firing' if notice['firing'] else 'Resolved'}: {notice['alert_name']}")
 
 
 def test_rule_noise_counts_the_notices_of_what_the_rules_fire(spark, awkward_tables):

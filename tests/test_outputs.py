@@ -94,8 +94,9 @@ def test_a_table_can_be_json_lines(spark, workspace, data_dir):
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))
-    materialize(spark.range(3))
+    rows = materialize(spark.range(3))
     assert set(configured.glob("*/rdd-*")) - before
+    assert rows.count() == 3
     assert Path(Workspace(spark).folder.path).parent == configured
 
 

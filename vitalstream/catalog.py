@@ -111,6 +111,7 @@ _JOBS = (
     metrics.insert_latency_bands,
     metrics.gauge_bands,
     metrics.system_health_report,
+    metrics.expose_metrics,
     alerts.alert_rule_values,
     alerts.evaluate_alert_rules,
     alerts.alert_incidents,

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 
 from vitalstream.functions.instants import HOUR, MICROS, MINUTE, shifted, utc_text
 from vitalstream.functions.json_text import json_object
-from vitalstream.functions.sql import all_labels, chosen_by, named, quoted, record, translated
+from vitalstream.functions.sql import all_labels, chosen_by, first_label, named, quoted, record, translated
 from vitalstream.operators.metrics import CONNECTIONS
+from vitalstream.operators.notifications import CRITICAL_ROUTE
 from vitalstream.operators.periods import Period
 from vitalstream.schemas import DIMENSIONS
 from vitalstream.settings import DEFAULTS, Settings
@@ -60,7 +61,7 @@ def _draft(
 
 
 def render(drafts: DataFrame) -> DataFrame:
-    """Add the ``color``, the JSON ``payload`` for a chat webhook and the HTML ``mail_body``."""
+    """Turn the ``fields`` into a JSON ``payload`` for a chat webhook and an HTML ``mail_body``, with a ``color``."""
     attachment = record(color="color", text="message", fields="fields", ts="unix_seconds(issued_at)")
     payload = {"title": "title", "message": "message", "color": "color"}
     if "customer_id" in drafts.columns:
@@ -73,10 +74,12 @@ def render(drafts: DataFrame) -> DataFrame:
         _escaped("message"),
         f"array_join(transform(fields, field -> {row}), '')",
     )
-    return drafts.select("*", *named(color=translated("severity", SEVERITY_COLORS))).select(
-        "*",
-        *named(payload=json_object(**payload, text="title", attachments=f"array({attachment})"), mail_body=mail_body),
+    rendered = named(
+        color=translated("severity", SEVERITY_COLORS),
+        payload=json_object(**payload, text="title", attachments=f"array({attachment})"),
+        mail_body=mail_body,
     )
+    return drafts.select("*", *rendered).drop("fields")
 
 
 def alert_drafts(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,6 +121,24 @@ def alert_drafts(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def notice_drafts(notices: DataFrame) -> DataFrame:
+    """A draft for each notice of the alert router, beside the notice's own columns."""
+    subject = "concat_ws(' – ', alert_name, nullif(customer_id, ''))"
+    severities = {"info": "firing = 0", "critical": f"receiver = '{CRITICAL_ROUTE.receiver}'"}
+    return notices.select(
+        "*",
+        *_draft(
+            kind="'alert_notice'",
+            about=subject,
+            issued_at="notified_at",
+            severity=first_label(severities, "warning"),
+            title=f"concat(if(firing > 0, 'Firing: ', 'Resolved: '), {subject})",
+            message="concat('Instances firing: ', firing, '. Resolved since the last notice: ', resolved, '.')",
+            fields={"Checked at": utc_text("notified_at")},
+        ),
+    )
+
+
 def processing_drafts(report: DataFrame, period: Period) -> DataFrame:
     """A draft for each row of a processing report."""
     fields = {
@@ -214,16 +235,9 @@ def backlog_drafts(depth: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def report_outbox(*drafts: DataFrame) -> DataFrame:
     """Rendered reports with their channels: mail for monthly reports and trouble, chat for routine."""
     mail_only = "(kind IN ('monthly_report', 'dead_letter_backlog') OR endswith(kind, '_degradation'))"
-    return (
-        render(reduce(DataFrame.unionByName, drafts))
-        .select(
-            "*",
-            *named(
-                by_chat=f"NOT {mail_only}",
-                by_email=f"{mail_only} OR kind = 'system_health' AND severity = 'critical'",
-            ),
-        )
-        .drop("fields")
+    by_email = f"{mail_only} OR kind = 'system_health' AND severity = 'critical'"
+    return render(reduce(DataFrame.unionByName, drafts)).select(
+        "*", *named(by_chat=f"NOT {mail_only}", by_email=by_email)
     )
 
 

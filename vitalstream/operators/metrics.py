@@ -44,6 +44,13 @@ def live_samples(samples: DataFrame) -> DataFrame:
     return samples.where("NOT isnan(metric_value)").select(*SERIES, "sampled_at", "metric_value")
 
 
+def newest_samples(samples: DataFrame) -> DataFrame:
+    """Per series, its ``newest`` value and when that was sampled."""
+    return samples.groupBy(SERIES).agg(
+        *named(newest="max_by(metric_value, sampled_at)", last_sampled_at="max(sampled_at)")
+    )
+
+
 def counter_steps(samples: DataFrame) -> DataFrame:
     """Counter samples with their ``step``, how much the series grew since its last sample.
 
@@ -206,9 +213,7 @@ def system_health(samples: DataFrame) -> DataFrame:
 
     connections = {f"{name}_up": f"({gauge(f'{name}_connected')} <> 0) IS TRUE" for name in CONNECTIONS}
     return (
-        live_samples(samples)
-        .groupBy(SERIES)
-        .agg(*named(newest="max_by(metric_value, sampled_at)", last_sampled_at="max(sampled_at)"))
+        newest_samples(live_samples(samples))
         .groupBy("instance_name")
         .agg(
             *named(
@@ -232,3 +237,28 @@ def insert_latency_bands(samples: DataFrame) -> DataFrame:
         .agg(*named(minutes="count(*)", worst_p95="max(p95)", last_window_end="max(window_end)"))
         .select("*", *named(is_current=f"last_window_end = {newest}"))
     )
+
+
+def exposition_lines(samples: DataFrame) -> DataFrame:
+    """Each series that has not gone stale as a ``line`` of the text format that metrics collectors read.
+
+    The line is made of the ``series``, which is the name with its labels, and the newest ``metric_value``.
+    """
+
+    def label(name: str, value: str) -> str:
+        escaped = rf"""replace(regexp_replace({value}, r'["\\]', r'\\$0'), '\n', r'\n')"""
+        return f"""if({value} = '', NULL, concat({name}, '="', {escaped}, '"'))"""
+
+    labels = [
+        label("'instance'", "instance_name"),
+        label("'customer_id'", "customer_id"),
+        label("if(endswith(metric_name, '_bucket'), 'le', 'label')", "label_value"),
+    ]
+    value = "CASE newest WHEN double('inf') THEN '+Inf' WHEN double('-inf') THEN '-Inf' ELSE string(newest) END"
+    series = f"concat(metric_name, '{{', concat_ws(',', {', '.join(labels)}), '}}')"
+    return (
+        newest_samples(samples)
+        .where("NOT isnan(newest)")
+        .select("*", *named(series=series, metric_value="newest", line=f"concat(series, ' ', {value})"))
+        .drop("newest")
+    )

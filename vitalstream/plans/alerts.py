@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.operators import alert_rules, notifications
+from vitalstream.operators import alert_rules, messages, notifications
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.outputs import Split, Workspace
 
@@ -30,12 +30,13 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _post_notices(workspace: Workspace, firings: DataFrame) -> DataFrame:
     outboxes = workspace.versioned("notices", split=Split("outbox", "receiver"))
     receivers = [notifications.CRITICAL_ROUTE.receiver, notifications.DEFAULT_ROUTE.receiver]
-    outboxes.replace(notifications.notices(firings), partitions=receivers)
-    return outboxes.read()
+    notices = notifications.notices(firings)
+    outboxes.replace(messages.render(messages.notice_drafts(notices)), partitions=receivers)
+    return outboxes.read().select(notices.columns)
 
 
 def route_alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group and route firing alerts, and write their notices to one outbox per receiver."""
+    """Group and route firing alerts, and write their notices, ready to send, to one outbox per receiver."""
     return _post_notices(Workspace(spark, out_dir), read_table(spark, data_dir, "alert_firings"))
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import metrics
+from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
+from vitalstream.sources.outputs import Workspace
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,10 @@ def gauge_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def system_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest health of each consumer instance: connections, uptime, lag and active devices."""
     return metrics.system_health(_samples(spark, data_dir))
+
+
+def expose_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current value of every series as text files for a metrics collector to pick up."""
+    lines = materialize(metrics.exposition_lines(_samples(spark, data_dir)))
+    Workspace(spark, out_dir).issue_text("exposed_metrics", lines.select("line").sortWithinPartitions("line"))
+    return lines.drop("line")

@@ -115,3 +115,19 @@ FROM (
         {_gauge("uptime_seconds")} / 3600 AS uptime_hours, {_gauge("consumer_lag")} AS consumer_lag,
         {tally("metric_name = 'device_status' AND metric_value = 1")} AS active_devices
     FROM newest GROUP BY instance_name)"""
+
+
+def _label(name: str, value: str) -> str:
+    escaped = rf"""replace(replace(replace(nullif({value}, ''), '\', '\\'), '"', '\"'), chr(10), '\n')"""
+    return f"""{name} || '="' || {escaped} || '"'"""
+
+
+EXPOSE_METRICS = f"""WITH {SAMPLES},
+newest AS MATERIALIZED (
+    SELECT DISTINCT ON (instance_name, metric_name, customer_id, label_value) * FROM samples ORDER BY sampled_at DESC)
+SELECT instance_name, metric_name, customer_id, label_value, sampled_at AS last_sampled_at,
+    metric_name || '{{' || concat_ws(',', {_label("'instance'", "instance_name")},
+        {_label("'customer_id'", "customer_id")},
+        {_label("if(suffix(metric_name, '_bucket'), 'le', 'label')", "label_value")}) || '}}' AS series,
+    metric_value
+FROM newest WHERE {_LIVE}"""

@@ -1,7 +1,6 @@
 """Reports on the quality history, and its retention."""
 
-import uuid
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,8 +83,7 @@ def quality_status_report(
 ) -> DataFrame:
     """The on-demand quality report, which is also written as a text file named by the time of the run."""
     report = materialize(quality_history.status_report(read_history(spark, data_dir), as_of=as_of))
-    issue = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    messages.status_text(report).write.text((Workspace(spark, out_dir).folder / "quality_status" / issue).path)
+    Workspace(spark, out_dir).issue_text("quality_status", messages.status_text(report))
     return report
 
 

@@ -6,9 +6,11 @@ see all of it or none, and a write whose name is already there is skipped, so re
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ from vitalstream.schemas import TABLES
 from vitalstream.sources.folders import Folder, materialize, shared_folder
 from vitalstream.sources.inputs import read_table, table_folder
 
+log = logging.getLogger(__name__)
+
 KEPT_VERSIONS = 10
 
 # The only partition of a table that is not split.
@@ -207,9 +211,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.folder = (
-            Folder(spark, out_dir) if out_dir else shared_folder(spark) / f"vitalstream-{uuid.uuid4().hex}"
-        )
+        if out_dir:
+            self.folder = Folder(spark, out_dir)
+        else:
+            self.folder = shared_folder(spark) / f"vitalstream-{uuid.uuid4().hex}"
+            log.info("writing to %s", self.folder.path)
 
     def appended(self, name: str, schema: str | None = None, split: Split | None = None) -> AppendTable:
         """A growing table, laid out like an input so that one job's output is the next job's data."""
@@ -231,6 +237,11 @@ class Workspace:
             table.replace(rows)
         return table.read()
 
+    def issue_text(self, name: str, lines: DataFrame) -> None:
+        """Write a single column as text files, into a new subfolder of ``name`` that is named by the time."""
+        issue = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        lines.write.text((self.folder / name / issue).path)
+
     def progress(self, stream: str) -> str:
         """Where a stream records how far it has read."""
         return (self.folder / "_progress" / stream).path

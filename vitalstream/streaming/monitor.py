@@ -157,7 +157,7 @@ def alert_messages(
     outbox = monitor.workspace.appended("alert_messages", _MESSAGE_SCHEMA)
 
     def as_messages(alerts: DataFrame) -> DataFrame:
-        return render(alert_drafts(alerts, settings)).drop("kind", "about", "issued_at", "fields")
+        return render(alert_drafts(alerts, settings)).drop("kind", "about", "issued_at")
 
     def write_messages(load: str) -> None:
         outbox.append(as_messages(monitor.outbox.read(load)), load)
