@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, frame, values_of
+from tests.support import add_file, at, frame, values_of
 from vitalstream.sources import outputs
 from vitalstream.sources.folders import materialize, shared_folder
 from vitalstream.sources.inputs import read_table, stream_table
@@ -30,6 +30,12 @@ def test_a_load_is_appended_once(spark, workspace):
     assert values_of(table.read(), "n") == [(1,), (3,)]
 
 
+def test_a_table_of_plain_files_is_not_appended_to(spark, workspace, out_dir):
+    add_file(out_dir, "customer_profiles", [("CUST-001", "Ada", 36, None)])
+    with pytest.raises(FileExistsError, match="another output folder"):
+        workspace.appended("customer_profiles").append(frame(spark, "customer_profiles", []), "load")
+
+
 def test_a_write_that_fails_leaves_nothing_to_be_read(spark, workspace):
     table = workspace.appended("things", "id bigint")
     with pytest.raises(PySparkException):

@@ -84,6 +84,14 @@ def test_retention_keeps_the_lifetime_figures(spark, awkward_tables, data_dir, o
     assert f"Batches         {len(snapshots)}\n" in text.read_text()
 
 
+def test_a_later_run_scores_with_the_saved_baselines(spark, awkward_tables, data_dir, out_dir):
+    readings.personal_baseline_outliers(spark, awkward_tables, out_dir)
+    rates = [(awkward.HOT, 90), (awkward.HOT, 299), ("CUST-404", 299)]
+    add_file(data_dir, "stored_readings", [(n, *rate, at(0)) for n, rate in enumerate(rates)])
+    outliers = readings.personal_baseline_outliers(spark, data_dir, model_dir=out_dir)
+    assert values_of(outliers, "reading_id", "personal") == [(1, True), (2, False)]
+
+
 def test_a_dashboard_refresh_writes_every_panel(spark, awkward_tables, out_dir):
     readings.dashboard_refresh(spark, awkward_tables, out_dir)
 
@@ -92,5 +100,5 @@ def test_a_dashboard_refresh_writes_every_panel(spark, awkward_tables, out_dir):
 
     assert_same_rows(panel("newest_readings"), readings.newest_readings(spark, awkward_tables, 50))
     assert_same_rows(panel("newest_anomalies"), readings.recent_anomalies(spark, awkward_tables, 30))
-    assert_same_rows(readings.customer_summary(spark, awkward_tables), panel("customer_summary"))
+    assert_same_rows(panel("customer_summary"), readings.customer_summary(spark, awkward_tables))
     assert panel("customer_charts").where(f"customer_id = '{awkward.HOT}'").count() == 200

@@ -20,6 +20,8 @@ from tests.support import (
     values_of,
 )
 from vitalstream import Settings
+from vitalstream.sources import inputs
+from vitalstream.sources.outputs import Workspace
 from vitalstream.streaming import monitor, views
 from vitalstream.streaming.runner import Pace
 
@@ -96,6 +98,23 @@ def test_a_check_on_the_streams_clock_waits_for_readings_of_the_same_instant(spa
     assert monitor.device_monitor_stream(spark, data_dir, out_dir).count() == 0
 
 
+def test_arrivals_out_of_order_are_handled_with_a_warning(spark, data_dir, out_dir, caplog):
+    for row in (arrival(1, "CUST-001", 50), arrival(2, "CUST-002", 10)):
+        assert "out of order" not in caplog.text
+        add_file(data_dir, "incoming_readings", [row])
+        status = monitor.device_status_stream(spark, data_dir, out_dir)
+    assert "out of order by up to 40 seconds" in caplog.text
+    assert values_of(status, "customer_id", "status") == [("CUST-001", "ACTIVE"), ("CUST-002", "DELAYED")]
+
+
+def test_a_large_backlog_is_worked_off_in_several_batches(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_TASK", 1)
+    for second in (0, 10):
+        add_file(data_dir, "stored_readings", [reading(second, second)])
+    assert values_of(views.hourly_heart_rate_stream(spark, data_dir, out_dir), "reading_count") == [(2,)]
+    assert Workspace(spark, out_dir).versioned("hourly_heart_rate").versions() == [0, 1]
+
+
 def test_a_late_reading_merges_two_sessions_across_midnight(spark, data_dir, out_dir):
     midnight = 12 * 3600
     add_file(data_dir, "stored_readings", [reading(1, midnight - 100), reading(2, midnight + 100)])

@@ -50,6 +50,7 @@ MODES = {
 _JOB_OPTIONS = {
     "out_dir": ("--out", str, "folder of the output tables; a new one in spark.checkpoint.dir by default"),
     "progress_dir": ("--progress", str, "folder of the stream's progress; inside the output folder by default"),
+    "model_dir": ("--model", str, "output folder of the run whose model is to be used"),
     "max_messages": ("--max-messages", int, "stop after this many new messages"),
     "customer_id": ("--customer", str, "only this customer"),
     "count": ("--count", int, "how many of the top or newest rows"),

@@ -257,7 +257,10 @@ def retry_statistics(tried: DataFrame) -> DataFrame:
 
 
 def depth(tried: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per hour, the letters written, recovered and given up on, and the backlog left after it."""
+    """Per hour, the letters written, recovered and given up on, and the backlog left after it.
+
+    The running sum sees one row per hour, so it needs no partitioning.
+    """
     return (
         tried.groupBy(*named(hour_start=floor_to("logged_at", HOUR)))
         .agg(

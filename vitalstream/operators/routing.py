@@ -74,7 +74,10 @@ def diverted_letters(routed: DataFrame, suite: Suite, settings: Settings = DEFAU
 
 
 def rejections_by_reason(routed: DataFrame) -> DataFrame:
-    """The diverted messages per route and reason, as a share of all messages."""
+    """The diverted messages per route and reason, as a share of all messages.
+
+    Reasons are combinations of rule names and quote no values, so the total is taken over a few rows.
+    """
     return (
         routed.groupBy("route", *named(reason="if(decoded, reason, 'undecodable')"))
         .agg(*named(messages="count(*)", first_seen="min(received_at)", last_seen="max(received_at)"))

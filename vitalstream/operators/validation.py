@@ -147,7 +147,10 @@ def error_streaks(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def run_metrics(arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The validation stage's figures per hour in long format, each with its running total."""
+    """The validation stage's figures per hour in long format, each with its running total.
+
+    Both windows run over hourly sums, of one batch or of one metric, and never over readings.
+    """
     counts = {
         "readings_consumed": "count(*)",
         "readings_valid": "count(*) - count(error)",

@@ -114,8 +114,9 @@ def dlq_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue's envelopes as typed rows for review. The number of unreadable records is logged."""
     opened = dead_letters.open_envelopes(_topic(spark, data_dir))
     records = materialize(opened.select(*dead_letters.ENVELOPE_COLUMNS, "readable"))
-    if unreadable := records.where("NOT readable").count():
-        log.warning("%d records of the dead-letter topic are not envelopes and were skipped", unreadable)
+    unreadable = records.where("NOT readable").count()
+    level = logging.WARNING if unreadable else logging.INFO
+    log.log(level, "%d records of the dead-letter topic are not envelopes and were skipped", unreadable)
     return records.where("readable").drop("readable")
 
 

@@ -135,7 +135,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     headline, *_ = workspace.together(
         write_charts_and_headline,
         lambda: workspace.save("panel_newest_anomalies", readings.newest_anomalies(stored, customers, 30)),
-        lambda: workspace.save("panel_customer_summary", readings.customer_summary(stored, customers)),
+        lambda: workspace.save("panel_customer_summary", customer_summary(spark, data_dir)),
     )
     return headline
 
@@ -176,14 +176,19 @@ def personal_baseline_outliers(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     as_of: datetime | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn and write each customer's usual rate, then find the last week's readings that depart from it.
 
-    The model learns only from readings before that week, so an episode cannot hide by shifting it.
+    The model learns only from readings before that week, so an episode cannot hide by shifting it. With
+    ``model_dir``, the output folder of an earlier run, that run's baselines are used and none are learned.
     """
     stored = _readings(spark, data_dir)
-    learned = baselines.learn_baselines(older_than(stored, "reading_ts", 7 * DAY, as_of), settings)
-    model = Workspace(spark, out_dir).save("baselines", learned)
+    if model_dir:
+        model = Workspace(spark, model_dir).versioned("baselines").read()
+    else:
+        learned = baselines.learn_baselines(older_than(stored, "reading_ts", 7 * DAY, as_of), settings)
+        model = Workspace(spark, out_dir).save("baselines", learned)
     return baselines.outliers(trailing(stored, "reading_ts", 7 * DAY, as_of), model)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.schemas import TABLES
 from vitalstream.sources.folders import Folder
 
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 # A table's broken line is an error, unlike a broken message inside it. Times without a zone are UTC.
 _OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
 
@@ -40,11 +42,20 @@ def written_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return spark.read.load(table.path, **_format_of(table)).columns
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first. By default a batch takes all waiting files."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, whole_backlog: bool = False
+) -> DataFrame:
+    """A table as a stream of its files, oldest first.
+
+    Unless ``files_per_batch`` is given, a batch takes as much as the session's shuffle partitions can hold,
+    or with ``whole_backlog`` all waiting files.
+    """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not whole_backlog:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = reader.option("maxBytesPerTrigger", tasks * BATCH_BYTES_PER_TASK)
     table = table_folder(spark, data_dir, name)
     # The file source refuses the path of a single file but takes a pattern that matches only it.
     parent, _, file_name = table.path.rpartition("/")

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -101,6 +102,8 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` under the name ``load``, unless that load is there already."""
+        if not self._holds_only_loads:
+            raise FileExistsError(f"{self.folder.path} was not written by this library; choose another output folder")
         if not self.has(load):
             self._publish(rows, self.folder / f"load={load}")
 
@@ -115,6 +118,11 @@ class AppendTable(_Table):
             return self._scan([self.folder / f"load={load}" for load in loads])
         return self._scan([self.folder] if self.folder.exists() else [])
 
+    @cached_property
+    def _holds_only_loads(self) -> bool:
+        """Once a folder has loads, Spark's reader passes over any files that lie beside them."""
+        return all(name.startswith(("load=", "_", ".")) for name in self.folder.entries())
+
 
 def start_from(table: AppendTable, data_dir: str, name: str) -> None:
     """Make an input table the first load of ``table``, unless it is that table or was copied before."""

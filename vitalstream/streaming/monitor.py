@@ -7,6 +7,7 @@ device's silence is noticed through the others' traffic, and a replay raises the
 of the whole fleet there is the setting ``watchdog_sec``.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from vitalstream.sources.inputs import stream_table
 from vitalstream.sources.outputs import Workspace
 from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
 
+log = logging.getLogger(__name__)
+
 _ARRIVAL = ["received_at", "arrival_id", "heart_rate", "is_anomaly"]
 _TAIL_SCHEMA = "customer_id string, received_at timestamp, arrival_id bigint, heart_rate double, is_anomaly boolean"
 _ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "previous_rate", "heart_rate"]
@@ -45,9 +48,14 @@ def _load_name(batch_id: int) -> str:
     return f"batch_{batch_id:010d}"
 
 
+def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """A backlog is cut only on request, because its files need not be in the order of their rows."""
+    return stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch, whole_backlog=True)
+
+
 def _device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:
     """The arrivals. With a watchdog, rows of no device are mixed in, which keep the clock running."""
-    arrivals = stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch).select("customer_id", *_ARRIVAL)
+    arrivals = _arrivals(spark, data_dir, pace).select("customer_id", *_ARRIVAL)
     if not settings.watchdog_sec or pace.interval_sec is None:
         return arrivals
     ticks = spark.readStream.load(format="rate").select(
@@ -56,10 +64,18 @@ def _device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace:
     return arrivals.unionByName(ticks, allowMissingColumns=True)
 
 
-def _latest(rows: DataFrame) -> str:
-    """The latest ``received_at`` as a SQL literal; null without rows."""
-    (micros,) = rows.selectExpr("unix_micros(max(received_at))").first()
-    return f"timestamp_micros(bigint({'NULL' if micros is None else micros}))"
+def _clock(times_so_far: DataFrame, batch: DataFrame) -> tuple[str, str]:
+    """The stream's clock before and after a batch, as SQL literals; null until there has been a row."""
+    before, first, last = (
+        times_so_far.toDF("earlier")
+        .unionByName(batch.select("received_at"), allowMissingColumns=True)
+        .selectExpr("unix_micros(max(earlier))", "unix_micros(min(received_at))", "unix_micros(max(received_at))")
+        .first()
+    )
+    if None not in (before, first) and first < before:
+        log.warning("arrivals are out of order by up to %.0f seconds; results may be off", (before - first) / MICROS)
+    after = max((micros for micros in (before, last) if micros is not None), default=None)
+    return tuple("timestamp(NULL)" if micros is None else f"timestamp_micros({micros}L)" for micros in (before, after))
 
 
 class DeviceMonitor:
@@ -76,10 +92,10 @@ class DeviceMonitor:
         """Raise the alerts of the next batch of arrivals. Handling the last batch again changes nothing."""
         tail = self.tail.read(before=batch_id)
         arrivals = batch.select(tail.columns).unionByName(tail)
-        now = _latest(arrivals)
+        before, now = _clock(tail.select("received_at"), batch)
 
         def raise_alerts() -> None:
-            self.recent.replace(self._recent_alerts(arrivals, tail, now, batch_id), batch_id)
+            self.recent.replace(self._recent_alerts(arrivals, tail, before, now, batch_id), batch_id)
             self.outbox.append(self._addressed(self.recent.read().where("stage = 'due'")), _load_name(batch_id))
 
         self.workspace.together(raise_alerts, lambda: self.tail.replace(self._next_tail(arrivals, now), batch_id))
@@ -92,7 +108,7 @@ class DeviceMonitor:
         """The alerts of a check that falls exactly on the stream's clock, which the next batch makes final."""
         return self._addressed(self.recent.read().where("stage = 'open'"))
 
-    def _recent_alerts(self, arrivals: DataFrame, tail: DataFrame, now: str, batch_id: int) -> DataFrame:
+    def _recent_alerts(self, arrivals: DataFrame, tail: DataFrame, before: str, now: str, batch_id: int) -> DataFrame:
         """This batch's alerts, ``due`` for the outbox, and those ``sent`` before that still cool down.
 
         A check at the very instant ``now`` stays ``open``: the next batch may bring a reading of that
@@ -102,7 +118,7 @@ class DeviceMonitor:
         sent = self.recent.read(before=batch_id).where("stage <> 'open'")
         from_readings = events.reading_events(devices, self.settings).join(tail, "arrival_id", "left_anti")
         from_checks = events.silence_events(devices, F.expr(now), self.settings).where(
-            f"(event_at < {_latest(tail)}) IS NOT TRUE"
+            f"(event_at < {before}) IS NOT TRUE"
         )
         candidates = (
             sent.select(*_ALERT, *named(stage="'sent'"))
@@ -175,7 +191,7 @@ def alert_messages(
 
 def advance_status(status: DataFrame, batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The status table after one more batch. A device's old row stands in for all its earlier readings."""
-    now = _latest(batch.select("received_at").union(status.select("as_of")))
+    _, now = _clock(status.select("as_of"), batch)
     restored = status.select(
         "customer_id", *named(received_at="last_seen", arrival_id=_BEFORE_ANY_ARRIVAL, heart_rate="last_heart_rate")
     )
@@ -257,8 +273,9 @@ def dedupe_readings_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = recent.read(before=batch_id)
         arrivals = batch.select(earlier.columns).unionByName(earlier)
+        _, now = _clock(earlier.select("received_at"), batch)
         remembered = (
-            arrivals.where(f"received_at >= {shifted(_latest(arrivals), -settings.max_age_sec)}")
+            arrivals.where(f"received_at >= {shifted(now, -settings.max_age_sec)}")
             .groupBy("customer_id", "heart_rate", "reading_time")
             .agg(*named(arrival_id=_BEFORE_ANY_ARRIVAL, received_at="max(received_at)"))
         )
@@ -267,6 +284,6 @@ def dedupe_readings_stream(
             lambda: kept.append(fresh, _load_name(batch_id)), lambda: recent.replace(remembered, batch_id)
         )
 
-    stream = stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch)
-    run_batches(stream.drop("batch_id", "is_anomaly", "anomaly_type"), handle, workspace.progress("dedupe"), pace)
+    stream = _arrivals(spark, data_dir, pace).drop("batch_id", "is_anomaly", "anomaly_type")
+    run_batches(stream, handle, workspace.progress("dedupe"), pace)
     return kept.read()

@@ -22,7 +22,7 @@ class StopStream(Exception):
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it takes all waiting files as one batch and then ends.
+    """How a stream runs. By default it works off the waiting files and then ends.
 
     With ``interval_sec`` it keeps looking for new files until ``stop`` is set.
     """
