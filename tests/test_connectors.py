@@ -5,6 +5,7 @@ The addresses are made up for the tests, and nothing connects to them.
 
 import json
 from datetime import UTC
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,12 +19,16 @@ from pyspark.sql.datasource import (
 )
 
 from tests.support import add_file, at, values_of
+from vitalstream import cli
+from vitalstream.plans.dead_letters import dlq_retry
 from vitalstream.plans.ingestion import publish_readings
 from vitalstream.sources.connectors import Database, Kafka
 from vitalstream.streaming.consumer import ingest_readings_stream
-from vitalstream.streaming.relay import relay_table
 
 KAFKA_COLUMNS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+BROKER = Kafka("broker.invalid:9092", connector="StandIn")
+DATABASE_URL = "jdbc:postgresql://db.invalid/vitals"
+READING = json.dumps({"customer_id": "CUST-001", "heart_rate": 170, "timestamp": at(0).isoformat()})
 
 
 @pytest.fixture
@@ -89,9 +94,8 @@ def calls_in(log: Path) -> list[dict]:
 
 
 def test_the_consumer_reads_a_kafka_topic(spark, stand_in, awkward_tables):
-    payload = json.dumps({"customer_id": "CUST-001", "heart_rate": 170, "timestamp": at(0).isoformat()}).encode()
-    log = stand_in(KAFKA_COLUMNS, [(b"CUST-001", payload, "readings", 2, 2**40, at(1).replace(tzinfo=UTC))])
-    outcomes = ingest_readings_stream(spark, awkward_tables, kafka=Kafka("broker.invalid:9092", connector="StandIn"))
+    log = stand_in(KAFKA_COLUMNS, [(b"CUST-001", READING.encode(), "readings", 2, 2**40, at(1).replace(tzinfo=UTC))])
+    outcomes = ingest_readings_stream(spark, awkward_tables, kafka=BROKER)
     assert values_of(outcomes, "partition_no", "msg_offset", "route", "anomaly_type") == [(2, 2**40, "stored", "HIGH")]
     asked = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "readings", "startingoffsets": "earliest"}
     assert calls_in(log)[0].items() >= asked.items()
@@ -102,7 +106,7 @@ def test_the_producer_sends_each_message_once_under_its_key(spark, stand_in, dat
     for arrival_id in (1, 2):
         reading = {"arrival_id": arrival_id, "customer_id": f"CUST-00{arrival_id}", "received_at": at(0)}
         add_file(data_dir, "incoming_readings", [reading])
-        publish_readings(spark, data_dir, out_dir, kafka=Kafka("broker.invalid:9092", connector="StandIn"))
+        publish_readings(spark, data_dir, out_dir, kafka=BROKER)
     sent = [
         (call["topic"], row["key"], json.loads(row["value"])["customer_id"])
         for call in calls_in(log)
@@ -113,16 +117,28 @@ def test_the_producer_sends_each_message_once_under_its_key(spark, stand_in, dat
 
 def test_a_database_table_is_read_in_ranges_and_given_its_declared_schema(spark, stand_in):
     log = stand_in("id int, age smallint, customer_name string, customer_id string", [(3, 36, "Ada", "CUST-001")])
-    database = Database("jdbc:postgresql://db.invalid/vitals", connections=4, connector="StandIn")
+    database = Database(DATABASE_URL, connections=4, connector="StandIn")
     profiles = database.read(spark, "customers", "customer_profiles", split_by="id")
     assert values_of(profiles, *profiles.columns) == [("CUST-001", "Ada", 36, None)]
     asked = {"partitioncolumn": "id", "lowerbound": "3", "upperbound": "9", "numpartitions": "4"}
     assert calls_in(log)[-1].items() >= {"dbtable": "customers", **asked}.items()
 
 
-def test_a_table_is_relayed_to_a_database(spark, stand_in, data_dir, out_dir):
-    log = stand_in("", [])
-    add_file(data_dir, "customer_profiles", [("CUST-001", "Ada", 36, None)])
-    database = Database("jdbc:postgresql://db.invalid/vitals", connector="StandIn")
-    relay_table(spark, data_dir, "customer_profiles", database, "customers", out_dir)
-    assert [(call["dbtable"], row["age"]) for call in calls_in(log) for row in call["rows"]] == [("customers", 36)]
+def test_dead_letters_are_retried_from_a_kafka_topic(spark, stand_in, awkward_tables):
+    letter = json.dumps({"original_value": READING}).encode()
+    log = stand_in(KAFKA_COLUMNS, [(None, letter, "readings-dead-letters", 0, 7, at(1).replace(tzinfo=UTC))])
+    tried = dlq_retry(spark, awkward_tables, kafka=BROKER)
+    assert values_of(tried, "msg_offset", "outcome") == [(7, "success")]
+    assert calls_in(log)[0]["subscribe"] == "readings-dead-letters"
+
+
+def test_the_command_line_imports_and_relays_each_row_once(stand_in, configure, monkeypatch, data_dir, out_dir):
+    configure("spark.sql.session.timeZone", "UTC")
+    monkeypatch.setattr(cli, "Database", partial(Database, connector="StandIn"))
+    log = stand_in("customer_id string, customer_name string, age int", [("CUST-001", "Ada", 36)])
+    common = ["customer_profiles", "--data", data_dir, "--jdbc", DATABASE_URL]
+    for _ in range(2):
+        cli.main(["import", *common, "--source", "customers"])
+        cli.main(["relay", *common, "--to", "mirror", "--progress", out_dir, "--option", "batchsize=5"])
+    written = [(call["dbtable"], call["batchsize"], row["age"]) for call in calls_in(log) for row in call["rows"]]
+    assert written == [("mirror", "5", 36)]

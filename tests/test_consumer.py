@@ -12,7 +12,8 @@ from vitalstream import Settings
 from vitalstream.operators.quality_rules import BatchRule, standard_suite
 from vitalstream.plans import dead_letters, drills, readings
 from vitalstream.sources.inputs import read_table, stream_table
-from vitalstream.sources.outputs import AppendTable, Workspace
+from vitalstream.sources.outputs import AppendTable
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.consumer import Consumer, ingest_readings_stream
 from vitalstream.streaming.consumer_sql import INGEST_READINGS_STREAM
 from vitalstream.streaming.runner import Pace

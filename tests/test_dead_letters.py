@@ -11,7 +11,7 @@ from tests.support import add_file, at, frame, read_output, rows_of, values_of
 from vitalstream.operators.dead_letters import open_envelopes
 from vitalstream.plans import dead_letters, ingestion
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 
 def envelope(customer_id: str, retry_count: int = 0, heart_rate: int = 170) -> dict:

@@ -11,7 +11,8 @@ from vitalstream.sources import outputs
 from vitalstream.sources.folders import materialize, shared_folder
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal
-from vitalstream.sources.outputs import Split, Workspace
+from vitalstream.sources.outputs import Split
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.runner import append_stream
 
 SCHEMA = "key string, n int"

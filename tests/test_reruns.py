@@ -9,7 +9,7 @@ from tests.support import add_file, assert_same_rows, at, expected_sql, read_out
 from vitalstream.catalog import JOBS
 from vitalstream.plans import customers, quality_history, quality_history_sql, readings, reports, validation
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 
 @pytest.mark.parametrize("name", ["daily_report", "record_run_metrics", "validate_readings", "publish_and_ingest_run"])

@@ -21,15 +21,15 @@ from tests.support import (
 )
 from vitalstream import Settings
 from vitalstream.sources import inputs
-from vitalstream.sources.outputs import Workspace
-from vitalstream.streaming import monitor, views
+from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming import dedupe, monitor, status, views
 from vitalstream.streaming.runner import Pace
 
 INPUTS = {
     monitor.device_monitor_stream: "incoming_readings",
     monitor.alert_messages: "incoming_readings",
-    monitor.device_status_stream: "incoming_readings",
-    monitor.dedupe_readings_stream: "incoming_readings",
+    status.device_status_stream: "incoming_readings",
+    dedupe.dedupe_readings_stream: "incoming_readings",
     views.hourly_heart_rate_stream: "stored_readings",
     views.latest_reading_upsert_stream: "stored_readings",
     views.anomaly_feed_stream: "stored_readings",
@@ -84,11 +84,11 @@ def test_a_silent_device_is_reported_without_its_next_reading(spark, data_dir, o
     for row in (arrival(1, "CUST-001", 0), arrival(2, None, 121)):
         add_file(data_dir, "incoming_readings", [row])
         monitor.device_monitor_stream(spark, data_dir, out_dir)
-        status = monitor.device_status_stream(spark, data_dir, out_dir)
+        devices = status.device_status_stream(spark, data_dir, out_dir)
     outbox = read_output(spark, out_dir, "alert_outbox")
     sent = values_of(outbox, "event_at", "event_type", "by_email")
     assert sent == [(at(30), "delay", False), (at(120), "failure", True)]
-    assert values_of(status, "status", "failures") == [("FAILED", 1)]
+    assert values_of(devices, "status", "failures") == [("FAILED", 1)]
 
 
 def test_a_check_on_the_streams_clock_waits_for_readings_of_the_same_instant(spark, data_dir, out_dir):
@@ -102,9 +102,9 @@ def test_arrivals_out_of_order_are_handled_with_a_warning(spark, data_dir, out_d
     for row in (arrival(1, "CUST-001", 50), arrival(2, "CUST-002", 10)):
         assert "out of order" not in caplog.text
         add_file(data_dir, "incoming_readings", [row])
-        status = monitor.device_status_stream(spark, data_dir, out_dir)
+        devices = status.device_status_stream(spark, data_dir, out_dir)
     assert "out of order by up to 40 seconds" in caplog.text
-    assert values_of(status, "customer_id", "status") == [("CUST-001", "ACTIVE"), ("CUST-002", "DELAYED")]
+    assert values_of(devices, "customer_id", "status") == [("CUST-001", "ACTIVE"), ("CUST-002", "DELAYED")]
 
 
 def test_a_large_backlog_is_worked_off_in_several_batches(spark, data_dir, out_dir, monkeypatch):

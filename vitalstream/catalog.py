@@ -14,7 +14,7 @@ from vitalstream.plans import (
     reports,
     validation,
 )
-from vitalstream.streaming import consumer, monitor, views
+from vitalstream.streaming import consumer, dedupe, monitor, status, views
 
 _JOBS = (
     consumer.ingest_readings_stream,
@@ -95,8 +95,8 @@ _JOBS = (
     devices.edge_event_log,
     monitor.device_monitor_stream,
     monitor.alert_messages,
-    monitor.device_status_stream,
-    monitor.dedupe_readings_stream,
+    status.device_status_stream,
+    dedupe.dedupe_readings_stream,
     views.hourly_heart_rate_stream,
     views.closed_hours_stream,
     views.latest_reading_upsert_stream,

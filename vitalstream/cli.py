@@ -20,8 +20,8 @@ from vitalstream.schemas import TABLES
 from vitalstream.session import build_session
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.connectors import Database, Kafka
-from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.reading_store import ReadingStore
+from vitalstream.sources.workspace import Workspace
 from vitalstream.sql_views import register_views
 from vitalstream.streaming.relay import relay_table
 from vitalstream.streaming.runner import Pace, StopStream

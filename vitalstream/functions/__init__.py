@@ -1,5 +1,5 @@
-"""Scalar building blocks.
+"""Scalar building blocks, and in ``planning`` a few aids for shaping plans.
 
-They take and return Spark SQL expressions as text, so they nest freely, stay inside the JVM and can
-be used in rules that users write themselves.
+The scalar ones take and return Spark SQL expressions as text, so they nest freely, stay inside the JVM
+and can be used in rules that users write themselves.
 """

@@ -9,13 +9,15 @@ SMALL_TASK_BYTES = 2**16
 MAX_SMALL_TASKS = 8
 
 
-def _bytes_if_small(rows: DataFrame) -> int | None:
+def _tasks_if_small(rows: DataFrame) -> int | None:
     if rows.isStreaming:
         return None
     plan = rows._jdf.queryExecution().optimizedPlan()
     tables = plan.collectLeaves()
     largest = max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return largest if largest <= min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES) else None
+    if largest > min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES):
+        return None
+    return min(largest // SMALL_TASK_BYTES + 1, MAX_SMALL_TASKS)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -24,16 +26,18 @@ def is_small(rows: DataFrame) -> bool:
     Precautions against skew can then be skipped. The sizes are known without running a job. A session
     that would not broadcast a table, by ``spark.sql.autoBroadcastJoinThreshold``, never finds it small.
     """
-    return _bytes_if_small(rows) is not None
+    return _tasks_if_small(rows) is not None
 
 
-def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_if_small(rows: DataFrame, keys: Sequence[str], otherwise: DataFrame | None = None) -> DataFrame:
     """Shuffle a small table over a few tasks, ahead of costly work per ``keys`` that needs a shuffle anyway.
 
-    Spark sizes tasks in megabytes and would leave all that work to one of them.
+    Spark sizes tasks in megabytes and would leave all that work to one of them. A large table is left as it
+    is, or gives way to ``otherwise``.
     """
-    size = _bytes_if_small(rows)
-    return rows if size is None else rows.repartition(min(size // SMALL_TASK_BYTES + 1, MAX_SMALL_TASKS), *keys)
+    if tasks := _tasks_if_small(rows):
+        return rows.repartition(tasks, *keys)
+    return rows if otherwise is None else otherwise
 
 
 def computed_once(expression: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import shifted
-from vitalstream.functions.planning import is_small
+from vitalstream.functions.planning import is_small, spread_if_small
 from vitalstream.functions.sql import as_rows, named, record
 from vitalstream.sources.folders import materialize
 
@@ -58,7 +58,7 @@ def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str])
     Windows would not accept that shuffle for a floating-point key, which they normalise first.
     """
     if keys and all(kind != "double" for name, kind in rows.dtypes if name in keys):
-        rows = rows.repartition(*keys)
+        rows = spread_if_small(rows, keys, otherwise=rows.repartition(*keys))
     return rows.select("*", *named(**windows))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import alert_rules, messages, notifications
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Split, Workspace
+from vitalstream.sources.outputs import Split
+from vitalstream.sources.workspace import Workspace
 
 
 def _samples_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,16 +6,18 @@ from vitalstream.plans.metrics_sql import STEPS, quantiles
 _NOW = "(SELECT max(sampled_at) FROM samples)"
 _SERIES = "alert_name, instance_name, customer_id, label_value"
 
+# The joins are materialised because DuckDB 2.0 fails internally when their result is unnested directly.
 _RULE_VALUES = f"""{STEPS},
-seen AS (
-    SELECT *, {window_ends("sampled_at", "window_sec", 15)} AS tick_at FROM steps JOIN alert_rules USING (metric_name)),
+own_steps AS MATERIALIZED (FROM steps JOIN alert_rules USING (metric_name)),
+other_steps AS MATERIALIZED (
+    SELECT alert_name, instance_name, sampled_at, step, window_sec
+    FROM steps JOIN alert_rules ON steps.metric_name = other_metric),
+seen AS (SELECT *, {window_ends("sampled_at", "window_sec", 15)} AS tick_at FROM own_steps),
 pooled AS (SELECT alert_name, instance_name, tick_at, rule_kind, sum(step) / window_sec AS rate FROM seen
     GROUP BY alert_name, instance_name, tick_at, rule_kind, window_sec),
 others AS (
     SELECT alert_name, instance_name, tick_at, sum(step) / window_sec AS other_rate
-    FROM (
-        SELECT alert_name, instance_name, step, window_sec, {window_ends("sampled_at", "window_sec", 15)} AS tick_at
-        FROM steps JOIN alert_rules ON steps.metric_name = other_metric)
+    FROM (SELECT *, {window_ends("sampled_at", "window_sec", 15)} AS tick_at FROM other_steps)
     GROUP BY alert_name, instance_name, tick_at, window_sec),
 rule_values AS (
     FROM (

@@ -16,8 +16,8 @@ from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.reading_store import DEAD_LETTER_TOPIC, ReadingStore, id_from_position
+from vitalstream.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.operators import devices, events
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 
 def device_status(

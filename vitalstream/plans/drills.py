@@ -11,7 +11,7 @@ from vitalstream.operators.codec import MESSAGE_KEY
 from vitalstream.operators.quality_rules import RowRule, standard_suite
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table, stream_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.consumer import Consumer
 from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream
 

@@ -12,7 +12,7 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.consumer import Consumer
 from vitalstream.streaming.relay import relay_table
 from vitalstream.streaming.runner import CATCH_UP, Pace

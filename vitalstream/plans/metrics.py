@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.operators import metrics
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table, written_columns
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import Split, Workspace
+from vitalstream.sources.outputs import Split
 from vitalstream.sources.quality_store import QualityStore
+from vitalstream.sources.workspace import Workspace
 
 # These letters come from no topic, so they take a partition that no topic has and their arrival id.
 _LETTER_POSITION = {"partition_no": "-1", "msg_offset": "arrival_id", "msg_key": "binary(NULL)"}

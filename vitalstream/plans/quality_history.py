@@ -11,8 +11,8 @@ from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import read_history, retain
+from vitalstream.sources.workspace import Workspace
 
 WORST_LISTED = {"daily": 5, "weekly": 10}
 

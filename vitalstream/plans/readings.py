@@ -11,7 +11,7 @@ from vitalstream.operators.windows import older_than, trailing
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 CHART_POINTS = 200
 

@@ -19,8 +19,8 @@ from vitalstream.plans.quality_history import WORST_LISTED
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import read_history
+from vitalstream.sources.workspace import Workspace
 
 
 def _daily_counts(spark: SparkSession, data_dir: str, settings: Settings, start: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from vitalstream.operators import validation
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import Split, Workspace, start_from
+from vitalstream.sources.outputs import Split, start_from
 from vitalstream.sources.reading_store import STORED_COLUMNS, ReadingStore
+from vitalstream.sources.workspace import Workspace
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

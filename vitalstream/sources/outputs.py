@@ -4,27 +4,18 @@ Nothing is overwritten. Every write goes to a hidden folder that is then renamed
 see all of it or none, and a write whose name is already there is skipped, so replaying is harmless.
 """
 
-from __future__ import annotations
-
-import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import utc_date
-from vitalstream.functions.planning import is_small, spread_if_small
-from vitalstream.schemas import TABLES
-from vitalstream.sources.folders import Folder, materialize, shared_folder
+from vitalstream.functions.planning import spread_if_small
+from vitalstream.sources.folders import Folder, materialize
 from vitalstream.sources.inputs import read_table, table_folder
 
-log = logging.getLogger(__name__)
-
 KEPT_VERSIONS = 10
 
 # The only partition of a table that is not split.
@@ -48,12 +39,6 @@ def by_day(instant: str) -> Split:
     return Split("day", utc_date(instant), many_values=True)
 
 
-def _clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks. It would leave
-    all files of a small table to one task, though, and there the files are what takes time."""
-    return spread_if_small(rows, [partition]) if is_small(rows) else rows.hint("rebalance", partition)
-
-
 class _Table:
     def __init__(self, folder: Folder, schema: str | None = None, split: Split | None = None):
         self.folder = folder
@@ -76,7 +61,10 @@ class _Table:
             return
         name, expression, many_values = self.split
         rows = rows.selectExpr("*", f"{expression} AS {name}")
-        (_clustered(rows, name) if many_values else rows).write.partitionBy(name).parquet(folder.path)
+        if many_values:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = spread_if_small(rows, [name], otherwise=rows.hint("rebalance", name))
+        rows.write.partitionBy(name).parquet(folder.path)
         for value in even_if_empty:
             (folder / f"{name}={value}").create()
 
@@ -212,50 +200,3 @@ class VersionedTable(_Table):
                 retired = own.pop(0)
                 copy = self._partitions(retired).pop(value)
                 (copy if self._partitions(retired) else self.folder / f"version={retired}").delete()
-
-
-class Workspace:
-    """The output folder of a job. Without ``out_dir`` it is a new folder in the shared folder."""
-
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        self.spark = spark
-        if out_dir:
-            self.folder = Folder(spark, out_dir)
-        else:
-            self.folder = shared_folder(spark) / f"vitalstream-{uuid.uuid4().hex}"
-            log.info("writing to %s", self.folder.path)
-
-    def appended(self, name: str, schema: str | None = None, split: Split | None = None) -> AppendTable:
-        """A growing table, laid out like an input so that one job's output is the next job's data."""
-        return AppendTable(self.folder / f"{name}.parquet", schema or TABLES.get(name), split)
-
-    def versioned(self, name: str, schema: str | None = None, split: Split | None = None) -> VersionedTable:
-        """A table whose rows change."""
-        return VersionedTable(self.folder / name, schema, split)
-
-    def save(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Write a result and return the written table.
-
-        It replaces the table's content or, if ``keys`` are named, only the rows with the same keys.
-        """
-        table = self.versioned(name)
-        if keys:
-            table.upsert(rows, keys)
-        else:
-            table.replace(rows)
-        return table.read()
-
-    def issue_text(self, name: str, lines: DataFrame) -> None:
-        """Write a single column as text files, into a new subfolder of ``name`` that is named by the time."""
-        issue = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        lines.write.text((self.folder / name / issue).path)
-
-    def progress(self, stream: str) -> str:
-        """Where a stream records how far it has read."""
-        return (self.folder / "_progress" / stream).path
-
-    def together(self, *steps: Callable[[], object]) -> list:
-        """Run independent writes at the same time, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-            return [step.result() for step in running]

@@ -12,7 +12,8 @@ from vitalstream.operators.quality_history import History, daily_totals, failure
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.settings import Settings
 from vitalstream.sources.inputs import read_table, table_folder
-from vitalstream.sources.outputs import AppendTable, Workspace
+from vitalstream.sources.outputs import AppendTable
+from vitalstream.sources.workspace import Workspace
 
 _SNAPSHOTS = "quality_history"
 _CUSTOMER_FAILURES = "quality_customer_failures"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from vitalstream.operators.readings import anomaly_log
 from vitalstream.schemas import TABLES
-from vitalstream.sources.outputs import Workspace, by_day
+from vitalstream.sources.outputs import by_day
+from vitalstream.sources.workspace import Workspace
 
 # Ids below 2^61 are serial numbers handed out by bulk loads. Each topic has a range above that, in which
 # a reading's id is its record's position, so concurrent jobs need no shared counter.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.operators import readings
 from vitalstream.schemas import TABLES
 from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 
 def _open(data: Workspace, entry: str) -> DataFrame | None:

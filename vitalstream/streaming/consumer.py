@@ -16,9 +16,9 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import Workspace
 from vitalstream.sources.quality_store import QualityStore
 from vitalstream.sources.reading_store import READINGS_TOPIC, ReadingStore, id_from_position
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.monitor import DeviceMonitor
 from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream, run_batches
 

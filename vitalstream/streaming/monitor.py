@@ -1,85 +1,33 @@
-"""Live device monitoring over arrivals that come in the order they were received.
-
-State is kept in tables and not in Spark's per-key store, which would pass all readings of a hot device
-through one task. Each batch runs the same skew-safe operators as the batch jobs over its new rows plus
-the few earlier rows that can still matter. The clock is the latest ``received_at`` of any device, so one
-device's silence is noticed through the others' traffic, and a replay raises the same alerts. For a silence
-of the whole fleet there is the setting ``watchdog_sec``.
-"""
-
-import logging
-from functools import reduce
+"""The live monitor, which raises alerts on arriving readings and on their absence."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MICROS, micros_between, seconds_between, shifted
+from vitalstream.functions.instants import shifted
 from vitalstream.functions.sql import named
 from vitalstream.operators import events
 from vitalstream.operators.cooldown import outside_cooldown
-from vitalstream.operators.devices import pauses, status_after
-from vitalstream.operators.events import AS_RECEIVED, EVENT_SEVERITY, HAS_DEVICE, HAS_RATE
+from vitalstream.operators.events import EVENT_SEVERITY, HAS_DEVICE, HAS_RATE
 from vitalstream.operators.messages import alert_drafts, render
-from vitalstream.operators.quality import RATE, READING_IDENTITY
-from vitalstream.operators.sequences import Sequences
 from vitalstream.settings import DEFAULTS, Settings
-from vitalstream.sources.inputs import stream_table
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming.arrivals import ARRIVAL, clock, device_stream, load_name
 from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
 
-log = logging.getLogger(__name__)
-
-_ARRIVAL = ["received_at", "arrival_id", "heart_rate", "is_anomaly"]
 _TAIL_SCHEMA = "customer_id string, received_at timestamp, arrival_id bigint, heart_rate double, is_anomaly boolean"
 _ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "previous_rate", "heart_rate"]
 _ALERT_SCHEMA = """customer_id string, event_type string, event_at timestamp, arrival_id bigint,
     amount double, previous_rate double, heart_rate double"""
 _MESSAGE_SCHEMA = """customer_id string, event_type string, event_at timestamp, by_email boolean, severity string,
     title string, color string, message string, payload string, mail_body string"""
-_STATUS_SCHEMA = """customer_id string, last_seen timestamp, status string, failures bigint,
-    last_heart_rate double, spikes_up bigint, spikes_down bigint, as_of timestamp"""
-_KEPT_SCHEMA = "arrival_id bigint, customer_id string, heart_rate double, reading_time string, received_at timestamp"
-
-# Sorts a row restored from state before every real arrival of the same instant.
-_BEFORE_ANY_ARRIVAL = f"{-(2**63)}L"
-
-
-def _load_name(batch_id: int) -> str:
-    return f"batch_{batch_id:010d}"
-
-
-def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """A backlog is cut only on request, because its files need not be in the order of their rows."""
-    return stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch, whole_backlog=True)
-
-
-def _device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:
-    """The arrivals. With a watchdog, rows of no device are mixed in, which keep the clock running."""
-    arrivals = _arrivals(spark, data_dir, pace).select("customer_id", *_ARRIVAL)
-    if not settings.watchdog_sec or pace.interval_sec is None:
-        return arrivals
-    ticks = spark.readStream.load(format="rate").select(
-        *named(received_at=shifted("timestamp", -settings.watchdog_sec), arrival_id=_BEFORE_ANY_ARRIVAL)
-    )
-    return arrivals.unionByName(ticks, allowMissingColumns=True)
-
-
-def _clock(times_so_far: DataFrame, batch: DataFrame) -> tuple[str, str]:
-    """The stream's clock before and after a batch, as SQL literals; null until there has been a row."""
-    before, first, last = (
-        times_so_far.toDF("earlier")
-        .unionByName(batch.select("received_at"), allowMissingColumns=True)
-        .selectExpr("unix_micros(max(earlier))", "unix_micros(min(received_at))", "unix_micros(max(received_at))")
-        .first()
-    )
-    if None not in (before, first) and first < before:
-        log.warning("arrivals are out of order by up to %.0f seconds; results may be off", (before - first) / MICROS)
-    after = max((micros for micros in (before, last) if micros is not None), default=None)
-    return tuple("timestamp(NULL)" if micros is None else f"timestamp_micros({micros}L)" for micros in (before, after))
 
 
 class DeviceMonitor:
-    """Raises alerts on spikes, sustained anomalies, delays and failures, with a cooldown per kind."""
+    """Raises alerts on spikes, sustained anomalies, delays and failures, with a cooldown per kind.
+
+    Its state is two tables, each with a version per batch: the ``tail`` of arrivals that later batches
+    still need, and the ``recent`` alerts whose cooldown is running.
+    """
 
     def __init__(self, workspace: Workspace, settings: Settings = DEFAULTS):
         self.workspace = workspace
@@ -92,11 +40,11 @@ class DeviceMonitor:
         """Raise the alerts of the next batch of arrivals. Handling the last batch again changes nothing."""
         tail = self.tail.read(before=batch_id)
         arrivals = batch.select(tail.columns).unionByName(tail)
-        before, now = _clock(tail.select("received_at"), batch)
+        before, now = clock(tail.select("received_at"), batch)
 
         def raise_alerts() -> None:
             self.recent.replace(self._recent_alerts(arrivals, tail, before, now, batch_id), batch_id)
-            self.outbox.append(self._addressed(self.recent.read().where("stage = 'due'")), _load_name(batch_id))
+            self.outbox.append(self._addressed(self.recent.read().where("stage = 'due'")), load_name(batch_id))
 
         self.workspace.together(raise_alerts, lambda: self.tail.replace(self._next_tail(arrivals, now), batch_id))
 
@@ -133,7 +81,7 @@ class DeviceMonitor:
     def _next_tail(self, arrivals: DataFrame, now: str) -> DataFrame:
         """What later batches need: each device's last row and last rate, and anomalies still in the window."""
         in_window = f"(is_anomaly AND received_at > {shifted(now, -self.settings.sustained_window_sec)}) IS TRUE"
-        last = f"max(struct({', '.join(_ARRIVAL)}))"
+        last = f"max(struct({', '.join(ARRIVAL)}))"
         return (
             arrivals.groupBy("customer_id")
             .agg(*named(rows=f"array({last}, {last} FILTER (WHERE {HAS_RATE}))"))
@@ -156,7 +104,7 @@ def device_monitor_stream(
 ) -> DataFrame:
     """Watch arriving readings and append the alerts that survive their cooldown to an outbox."""
     monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
-    arrivals = _device_stream(spark, data_dir, settings, pace)
+    arrivals = device_stream(spark, data_dir, settings, pace)
     run_batches(arrivals, monitor.handle, monitor.workspace.progress("device_monitor"), pace)
     return monitor.alerts()
 
@@ -180,110 +128,10 @@ def alert_messages(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         monitor.handle(batch, batch_id)
-        write_messages(_load_name(batch_id))
+        write_messages(load_name(batch_id))
 
     for unwritten in sorted(set(monitor.outbox.loads()) - set(outbox.loads())):
         write_messages(unwritten)
-    arrivals = _device_stream(spark, data_dir, settings, pace)
+    arrivals = device_stream(spark, data_dir, settings, pace)
     run_batches(arrivals, handle, monitor.workspace.progress("device_monitor"), pace)
     return outbox.read().unionByName(as_messages(monitor.open_alerts())).drop("by_email", "mail_body")
-
-
-def advance_status(status: DataFrame, batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The status table after one more batch. A device's old row stands in for all its earlier readings."""
-    _, now = _clock(status.select("as_of"), batch)
-    restored = status.select(
-        "customer_id", *named(received_at="last_seen", arrival_id=_BEFORE_ANY_ARRIVAL, heart_rate="last_heart_rate")
-    )
-    arrivals = batch.where(HAS_DEVICE).select(restored.columns).unionByName(restored)
-    last_rate = f"max(struct(received_at, arrival_id, heart_rate)) FILTER (WHERE {HAS_RATE})"
-    parts = [
-        status.selectExpr("customer_id", "spikes_up", "spikes_down", "failures - int(status = 'FAILED') AS recoveries"),
-        arrivals.groupBy("customer_id").agg(*named(last_heart_rate=f"({last_rate}).heart_rate")),
-        events.spikes(arrivals, settings, AS_RECEIVED).select(
-            "customer_id", *named(spikes_up="int(delta > 0)", spikes_down="int(delta < 0)")
-        ),
-        pauses(arrivals, "received_at", settings.failure_sec).select(
-            "customer_id", "last_seen", *named(recoveries="int(next_seen IS NOT NULL)")
-        ),
-    ]
-    sums = {name: f"coalesce(sum({name}), 0)" for name in ("recoveries", "spikes_up", "spikes_down")}
-    current = status_after(seconds_between("last_seen", now), settings)
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        .groupBy("customer_id")
-        .agg(*named(last_seen="max(last_seen)", last_heart_rate="max(last_heart_rate)", **sums))
-        .select(
-            "customer_id",
-            "last_seen",
-            *named(status=current, failures=f"recoveries + int({current} = 'FAILED')"),
-            "last_heart_rate",
-            "spikes_up",
-            "spikes_down",
-            *named(as_of=now),
-        )
-    )
-
-
-def device_status_stream(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Keep a table of each device's last rate and status, with running counts of failures and spikes."""
-    workspace = Workspace(spark, out_dir)
-    table = workspace.versioned("device_status", _STATUS_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.replace(advance_status(table.read(before=batch_id), batch, settings), batch_id)
-
-    run_batches(_device_stream(spark, data_dir, settings, pace), handle, workspace.progress("device_status"), pace)
-    return table.read().drop("as_of")
-
-
-def drop_resent(arrivals: DataFrame, seconds: int) -> DataFrame:
-    """The arrivals that had no copy, kept or dropped, at most ``seconds`` before them."""
-    rows = arrivals.select("arrival_id", "received_at", "customer_id", "reading_time", *named(rate=RATE))
-    return (
-        Sequences(rows, READING_IDENTITY, AS_RECEIVED)
-        .previous(rows, "received_at", "copy_at")
-        .where(f"copy_at IS NULL OR {micros_between('copy_at', 'received_at')} > {seconds * MICROS}")
-        .selectExpr("arrival_id", "customer_id", "rate AS heart_rate", "reading_time", "received_at")
-    )
-
-
-def dedupe_readings_stream(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Append arriving readings to a table, dropping those resent within the staleness limit.
-
-    Every copy extends the limit, which Spark's watermark deduplication cannot do. The state is the latest
-    arrival of each reading within the limit.
-    """
-    workspace = Workspace(spark, out_dir)
-    recent = workspace.versioned("dedupe_recent", _KEPT_SCHEMA)
-    kept = workspace.appended("deduped_readings", _KEPT_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = recent.read(before=batch_id)
-        arrivals = batch.select(earlier.columns).unionByName(earlier)
-        _, now = _clock(earlier.select("received_at"), batch)
-        remembered = (
-            arrivals.where(f"received_at >= {shifted(now, -settings.max_age_sec)}")
-            .groupBy("customer_id", "heart_rate", "reading_time")
-            .agg(*named(arrival_id=_BEFORE_ANY_ARRIVAL, received_at="max(received_at)"))
-        )
-        fresh = drop_resent(arrivals, settings.max_age_sec).where(f"arrival_id > {_BEFORE_ANY_ARRIVAL}")
-        workspace.together(
-            lambda: kept.append(fresh, _load_name(batch_id)), lambda: recent.replace(remembered, batch_id)
-        )
-
-    stream = _arrivals(spark, data_dir, pace).drop("batch_id", "is_anomaly", "anomaly_type")
-    run_batches(stream, handle, workspace.progress("dedupe"), pace)
-    return kept.read()

@@ -1,6 +1,5 @@
 """The final results of live device monitoring, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import ARRIVALS, seconds, tally
 from vitalstream.plans.devices_sql import EDGE_EVENTS
 
 DEVICE_MONITOR_STREAM = f"""WITH RECURSIVE {EDGE_EVENTS},
@@ -24,22 +23,3 @@ SELECT customer_id, event_type, event_at, severity,
         WHEN 'delay' THEN 'Device Delay' ELSE 'Device Failure' END || ' – ' || customer_id AS title,
     if(severity = 'critical', '#ff0000', '#ffaa00') AS color
 FROM ({DEVICE_MONITOR_STREAM})"""
-
-DEVICE_STATUS_STREAM = f"""WITH {ARRIVALS},
-heard AS (
-    SELECT *, heart_rate - lag(heart_rate IGNORE NULLS) OVER in_order AS change,
-        {seconds("received_at", "coalesce(lead(received_at) OVER in_order, now)")} AS silence
-    FROM (SELECT *, max(received_at) OVER () AS now FROM arrivals) WHERE customer_id <> ''
-    WINDOW in_order AS (PARTITION BY customer_id ORDER BY received_at, arrival_id))
-SELECT customer_id, max(received_at) AS last_seen,
-    CASE WHEN now >= last_seen + INTERVAL 120 SECOND THEN 'FAILED'
-        WHEN now >= last_seen + INTERVAL 30 SECOND THEN 'DELAYED' ELSE 'ACTIVE' END AS status,
-    {tally("silence >= 120")} AS failures,
-    last(heart_rate ORDER BY received_at, arrival_id) FILTER (heart_rate IS NOT NULL) AS last_heart_rate,
-    {tally("change >= 40 AND NOT isnan(change)")} AS spikes_up, {tally("change <= -40")} AS spikes_down
-FROM heard GROUP BY customer_id, now"""
-
-DEDUPE_READINGS_STREAM = f"""WITH {ARRIVALS}
-SELECT arrival_id, customer_id, heart_rate, reading_time, received_at FROM arrivals
-QUALIFY (lag(received_at) OVER (PARTITION BY customer_id, heart_rate, reading_time ORDER BY received_at, arrival_id)
-    >= received_at - INTERVAL 300 SECOND) IS NOT true"""

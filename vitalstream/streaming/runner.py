@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vitalstream.sources.outputs import Workspace
+from vitalstream.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

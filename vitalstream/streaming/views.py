@@ -18,7 +18,8 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import VersionedTable, Workspace, by_day
+from vitalstream.sources.outputs import VersionedTable, by_day
+from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.runner import CATCH_UP, Pace, append_stream, run_batches
 
 _HOURLY_SCHEMA = """customer_id string, hour_start timestamp, rate_sum bigint, min_heart_rate int,
