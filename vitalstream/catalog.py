@@ -108,7 +108,7 @@ _JOBS = (
     metrics.top_rule_failure_rates,
     metrics.latency_quantiles,
     metrics.mean_latency,
-    metrics.insert_latency_bands,
+    metrics.latency_bands,
     metrics.gauge_bands,
     metrics.system_health_report,
     metrics.expose_metrics,

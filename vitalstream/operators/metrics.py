@@ -11,6 +11,7 @@ from vitalstream.functions.numbers import (
     INSERT_LATENCY_BANDS,
     OVERALL_SCORE_BANDS,
     VALID_SHARE_BANDS,
+    Bands,
     denoised,
 )
 from vitalstream.functions.planning import is_small, spread_if_small
@@ -18,6 +19,7 @@ from vitalstream.functions.sql import chosen_by, named, one_of, translated
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.sequences import Sequences
 from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows
+from vitalstream.settings import DEFAULTS, Settings
 
 SERIES = ["instance_name", "metric_name", "customer_id", "label_value"]
 IS_COUNTER = "endswith(metric_name, '_total')"
@@ -228,12 +230,17 @@ def system_health(samples: DataFrame) -> DataFrame:
     )
 
 
-def insert_latency_bands(samples: DataFrame) -> DataFrame:
-    """For how many minutes each instance's 95th percentile of insert time showed each colour."""
-    newest = "max(last_window_end) OVER (PARTITION BY instance_name)"
+def latency_bands(samples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For how many minutes the 95th percentile of each instance's timers showed each colour."""
+    timers = {
+        "insert_seconds_bucket": INSERT_LATENCY_BANDS,
+        "processing_seconds_bucket": Bands({"green": settings.latency_limit_sec}, "red"),
+    }
+    band = chosen_by("metric_name", {name: bands.of(denoised("p95")) for name, bands in timers.items()})
+    newest = "max(last_window_end) OVER (PARTITION BY instance_name, metric_name)"
     return (
-        latency_quantiles(samples.where("metric_name = 'insert_seconds_bucket'"))
-        .groupBy("instance_name", *named(band=INSERT_LATENCY_BANDS.of(denoised("p95"))))
+        latency_quantiles(samples.where(one_of("metric_name", timers)))
+        .groupBy("instance_name", "metric_name", *named(band=band))
         .agg(*named(minutes="count(*)", worst_p95="max(p95)", last_window_end="max(window_end)"))
         .select("*", *named(is_current=f"last_window_end = {newest}"))
     )

@@ -68,13 +68,12 @@ def _first_checks(spans: DataFrame) -> DataFrame:
     A group keeps its rhythm for as long as every check finds something active, and starts a new one when
     it wakes. That is the only sequential part of routing, and it needs one row per merged span.
     """
-    interval = _CHECK
 
     def pass_span(next_check: int | None, start: int, end: int, wait: int) -> tuple[int, int]:
         if next_check is None or next_check < start:
             next_check = start + wait
-        overdue = max(end - next_check, 0)
-        return next_check, next_check + overdue + -overdue % interval
+        checks_within = len(range(next_check, end, _CHECK))
+        return next_check, next_check + checks_within * _CHECK
 
     busy = (
         spans.groupBy(*GROUP, "span_start")
@@ -97,6 +96,7 @@ def _instance_changes(firings: DataFrame) -> DataFrame:
     ).distinct()
     spans = materialize(with_span_start(materialize(intervals), GROUP, "starts", "ends"))
     check_at = f"if(edge <= first_check, first_check, edge + pmod(first_check - edge, {_CHECK}))"
+    # Firings of one instance can overlap; it is active for as long as any of them covers the check.
     covering = f"sum(change) OVER (PARTITION BY {', '.join(GROUP)}, instance_name ORDER BY check_at)"
     return (
         spans.join(_first_checks(spans), [*GROUP, "span_start"])
@@ -116,6 +116,7 @@ def notices(firings: DataFrame) -> DataFrame:
     repeats are filled in between a group's changes.
     """
     in_order = f"OVER (PARTITION BY {', '.join(GROUP)} ORDER BY check_at)"
+    # A repeat is sent by the first check at which it is due.
     repeat = f"{_route_micros('repeat_sec')} + pmod(-{_route_micros('repeat_sec')}, {_CHECK})"
     now = firings.selectExpr("unix_micros(max(greatest(starts_at, ends_at)))").scalar()
     return (

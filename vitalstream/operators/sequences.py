@@ -7,7 +7,7 @@ sample decides only the balance, never the result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from vitalstream.functions.planning import is_small, spread_if_small
 from vitalstream.functions.sql import as_rows, named, record
 from vitalstream.sources.folders import materialize
 
+# The sample has this many draws per shuffle partition. So a key is hot from a quarter of a task's share of
+# the rows, and a slice holds a sixteenth.
 DRAWS_PER_TASK = 256
+HOT_KEY_DRAWS = 64
 DRAWS_PER_SLICE = 16
 MAX_DRAWS = 262_144
-HOT_KEY_DRAWS = 64
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
 
@@ -38,6 +40,10 @@ class Running:
     exclusive: bool = False
     backwards: bool = False
 
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """The aggregate as a window expression."""
+        return f"{self.function}({self.value}) {_over(keys, order, self.backwards, self.exclusive)}"
+
 
 def _hash_of(columns: Sequence[str]) -> str:
     """Spark's hash skips nulls, so it is also told which columns are null."""
@@ -95,6 +101,7 @@ class Sequences:
         if self._hot is None:
             return _with_windows(rows, self._groups, lags)
 
+        # Marks come in pairs, where an overlap begins and where its slice ends; between them _passed is odd.
         stride = max(DRAWS_PER_SLICE, 4 * depth)
         overlaps = f"draw_no > 0 AND draw_no % {stride} IN ({stride - depth}, 0)"
         copies = self._with_marks_passed(rows, overlaps, "left").select(
@@ -108,12 +115,7 @@ class Sequences:
 
         What a slice needs from the others is one summary row each, which is broadcast back.
         """
-        inside, of_slice, carried, stitched = {}, {}, {}, {}
-        for name, total in totals.items():
-            of_slice[name] = f"{total.function}({total.value})"
-            inside[name] = f"{of_slice[name]} {_over(self._groups, self._order, total.backwards, total.exclusive)}"
-            carried[f"_{name}"] = f"{total.function}({name}) {_over(self._keys, ['_slice'], total.backwards, True)}"
-            stitched[name] = _COMBINE[total.function].format(name, f"_{name}")
+        inside = {name: total.over(self._groups, self._order) for name, total in totals.items()}
         if self._hot is None:
             return _with_windows(rows, self._groups, inside)
 
@@ -121,6 +123,12 @@ class Sequences:
             cuts = f"draw_no % {DRAWS_PER_SLICE} = 0"
             return self._with_marks_passed(rows, cuts, how).withColumnRenamed("_passed", "_slice")
 
+        of_slice = {name: f"{total.function}({total.value})" for name, total in totals.items()}
+        carried = {
+            f"_{name}": replace(total, value=name, exclusive=True).over(self._keys, ["_slice"])
+            for name, total in totals.items()
+        }
+        stitched = {name: _COMBINE[total.function].format(name, f"_{name}") for name, total in totals.items()}
         summaries = (
             sliced("inner")
             .groupBy(self._groups)

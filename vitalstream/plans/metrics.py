@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.operators import metrics
+from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.workspace import Workspace
@@ -37,9 +38,9 @@ def mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_latency(_samples(spark, data_dir))
 
 
-def insert_latency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instance's tail insert latency by colour, to show which ones have had a slow database."""
-    return metrics.insert_latency_bands(_samples(spark, data_dir))
+def latency_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each instance's tail processing and insert latency by colour, to show which ones have been slow."""
+    return metrics.latency_bands(_samples(spark, data_dir), settings)
 
 
 def gauge_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,14 @@ FROM rates QUALIFY rate_rank <= 10"""
 LATENCY_QUANTILES = f"""WITH {_WINDOWED}
 SELECT * FROM ({quantiles('windowed', 'instance_name, metric_name, window_end')})"""
 
-INSERT_LATENCY_BANDS = f"""
-SELECT instance_name,
-    CASE WHEN p95 < 0.5 - 1e-10 THEN 'green' WHEN p95 < 2 - 1e-10 THEN 'yellow' ELSE 'red' END AS band,
+LATENCY_BANDS = f"""
+SELECT instance_name, metric_name,
+    CASE WHEN metric_name = 'processing_seconds_bucket' THEN if(p95 < 5 - 1e-10, 'green', 'red')
+        WHEN p95 < 0.5 - 1e-10 THEN 'green' WHEN p95 < 2 - 1e-10 THEN 'yellow' ELSE 'red' END AS band,
     count(*) AS minutes, max(p95) AS worst_p95, max(window_end) AS last_window_end,
-    rank() OVER (PARTITION BY instance_name ORDER BY max(window_end) DESC) = 1 AS is_current
-FROM ({LATENCY_QUANTILES}) WHERE metric_name = 'insert_seconds_bucket' GROUP BY instance_name, band"""
+    rank() OVER (PARTITION BY instance_name, metric_name ORDER BY max(window_end) DESC) = 1 AS is_current
+FROM ({LATENCY_QUANTILES}) WHERE metric_name IN ('insert_seconds_bucket', 'processing_seconds_bucket')
+GROUP BY instance_name, metric_name, band"""
 
 MEAN_LATENCY = f"""WITH {_WINDOWED},
 increases AS (SELECT instance_name, metric_name, window_end, sum(step) AS increase FROM windowed GROUP BY ALL)

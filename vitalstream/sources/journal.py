@@ -63,9 +63,7 @@ class Journal:
         Only loads whose time range meets that of ``records`` are read, so the cost of the check
         follows the batch and not the length of the history.
         """
-        first, last = records.selectExpr(
-            f"unix_seconds(min({self.at}))", f"unix_seconds(max({self.at}))"
-        ).first()
+        first, last = records.selectExpr(f"unix_seconds(min({self.at}))", f"unix_seconds(max({self.at}))").first()
         if first is None:
             # An empty first load gives the job's tables their schemas.
             return None if self.loads else (records, self.next_load())

@@ -179,7 +179,7 @@ class VersionedTable(_Table):
         self.replace(combine(self.read(version, touched).unionByName(changes)), version)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to."""
+        """The partitions that ``rows`` belong to, which are no more than the table has folders."""
         return {value for (value,) in rows.selectExpr(f"string({self.split.expression})").distinct().collect()}
 
     def _partitions(self, version: int) -> dict[str, Folder]:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from py4j.protocol import Py4JError
 from pyspark.errors import UnknownException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalstream.functions.sql import named, quoted
+from vitalstream.functions.sql import named
 from vitalstream.operators import quality
 from vitalstream.operators.codec import MESSAGE_KEY, distinct_records
 from vitalstream.operators.quality_rules import Suite
@@ -135,8 +136,8 @@ class Consumer:
             raise
         except Exception as error:
             log.warning("the quality check failed on load %s, which goes on without it: %s", load.name, error)
-            report = named(batch_id=f"{load.number}L", failed_at="current_timestamp()", error=quoted(str(error)))
-            self.quality_errors.append(self.workspace.spark.range(0, 1, 1, 1).select(report), load.name)
+            report = [*named(batch_id=f"{load.number}L", failed_at="now()"), F.lit(str(error)).alias("error")]
+            self.quality_errors.append(self.workspace.spark.range(1, numPartitions=1).select(report), load.name)
             return False
         return True
 
