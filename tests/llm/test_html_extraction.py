@@ -49,11 +49,19 @@ def test_only_the_article_is_kept(page):
 def test_nothing_of_the_article_is_dropped():
     page = (
         f"<article><header><h1>Boats</h1></header><section>{STORY}</section><section><h2 id=related-work>Work</h2>"
-        "<p>Yes.</p><ul><li>one<li>two</ul><blockquote>Said so</blockquote><p><a href=/x>A link</a></p></section></article>"
+        "<p>Yes.</p><ul><li>one<li>two</ul><blockquote>Said so</blockquote><p><a href=/x>A link</a></p>"
+        "</section></article>"
     )
     assert text_of(page).split("\n") == ["Boats", FIRST, SECOND, "Work", "Yes.", "one", "two", "Said so", "A link"]
 
 
+@pytest.mark.parametrize(("tag", "n_comments"), [("div", 6), ("article", 60)])
+def test_the_title_tells_a_short_article_from_longer_unmarked_comments(tag, n_comments):
+    comments = f"<div class=x2><p>{CHATTER}</p></div>" * n_comments
+    page = f"<div class=page-with-sidebar><{tag} class=x0><h1>Boats</h1>{STORY}</{tag}><div class=x1>{comments}"
+    assert text_of(page) == f"Boats\n{FIRST}\n{SECOND}"
+
+
 def test_commas_and_links_decide_between_containers():
     plain = FIRST.replace(",", " ")
     assert text_of(f"<div class=a><p>{plain}</p></div><div class=b><p>{FIRST}</p></div>") == FIRST
@@ -61,7 +69,8 @@ def test_commas_and_links_decide_between_containers():
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    assert text_of("<p> caf&eacute;\n\t&amp;lt; <b>bo</b>ld &#x1F600; 1 < 2 &lt;p&gt;</p>") == "café &lt; bold 😀 1 < 2 <p>"
+    page = "<p> caf&eacute;\n\t&amp;lt; <b>bo</b>ld &#x1F600; 1 < 2 &lt;p&gt;</p>"
+    assert text_of(page) == "café &lt; bold 😀 1 < 2 <p>"
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "<a href='", "<!--", "</p>", "<", "&#1", "<li><i>"])

@@ -18,7 +18,9 @@ from vitalstream.llm.html_tree import BLOCK_TAGS, HEADINGS, RAW_TEXT_TAGS, Eleme
 # Elements that show no running text, and those that frame an article.
 UNREAD_TAGS = RAW_TEXT_TAGS | frozenset("audio button canvas datalist label object select svg template video".split())
 FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FRAME_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 
 # Words in a class or an id that mark the frame, and those that mark the article.
 FRAME_WORDS = frozenset(
@@ -29,8 +31,8 @@ FRAME_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A class that starts with one of these words, such as "has-sidebar", says nothing about what the element is.
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# A class with one of these words, such as "has-sidebar", says nothing about what the element is.
+_QUALIFIERS = frozenset("and category free has layout no tag with without".split())
 
 # Blocks that are part of a text rather than containers of one.
 _TEXT_TAGS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
@@ -38,10 +40,14 @@ _TEXT_TAGS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure
 # The share of a paragraph's points that goes to its container and to each further ancestor.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
 CHARS_PER_POINT = 50
-MARKED_CONTENT_FACTOR = 3
 MAX_LINK_DENSITY = 0.5
 
-# The share of the best score that a sibling needs if it is marked up alike, and if it is not.
+# Points count more where they stand beside the title, in what is marked as content, and in an article with the title.
+BESIDE_TITLE_FACTOR = 3
+MARKED_CONTENT_FACTOR = 3
+TITLED_ARTICLE_FACTOR = 20
+
+# The share of the best container's points that a sibling needs if it is marked up alike, and if it is not.
 ALIKE_SIBLING_SHARE = 0.2
 OTHER_SIBLING_SHARE = 0.6
 
@@ -99,7 +105,7 @@ def _blocks(parts: list[Element | str], skipped: set[Element]) -> Iterator[tuple
 def _name_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split()
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in spelled if words and words[0] not in _QUALIFIERS for word in words}
+    return {word for words in spelled if _QUALIFIERS.isdisjoint(words) for word in words}
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -131,29 +137,32 @@ class _ScoredPage:
         self._measure(elements)
         self.link_lists = {element for element in self.link_chars if self._is_link_list(element)}
 
-        points = Counter()
+        self.points, bonus = Counter(), Counter()
+        beside_title = {element.parent for element in elements if element.tag == "h1"}
         for container, text in _blocks(elements[:1], self.frame):
             earned = len(text) / CHARS_PER_POINT + sum(map(text.count, ",،、，"))
+            if container in beside_title:
+                bonus[container] += (BESIDE_TITLE_FACTOR - 1) * earned
             for share in ANCESTOR_SHARES:
-                points[container] += share * earned
+                self.points[container] += share * earned
                 if not (container := container.parent):
                     break
-        self.scores = {element: earned * self._weight(element) for element, earned in points.items()}
+        self.scores = {element: earned * self._weight(element) for element, earned in (self.points + bonus).items()}
 
     def article(self) -> list[Element | str]:
         """The best container and the siblings that belong with it, in page order."""
         if not any(self.scores.values()):
             return []
         best = max(self.scores, key=self.scores.get)
-        score = self.scores[best]
+        points = self.points[best]
         best = next((element for element in (best, *best.ancestors()) if element.tag == "article"), best)
-        if best.tag == "article" and best in self.titled:
+        if self._is_titled_article(best):
             return [best]
         while best.parent and self.chars[best.parent] == self.chars[best]:
             best = best.parent
         self.link_lists.discard(best)
         siblings = best.parent.children if best.parent else [best]
-        return [part for part in siblings if part is best or self._continues(part, best, score)]
+        return [part for part in siblings if part is best or self._continues(part, best, points)]
 
     def _classify(self, elements: list[Element]) -> None:
         around_main = _holders(elements, "main") | (_holders(elements, "article") & self.titled)
@@ -197,10 +206,15 @@ class _ScoredPage:
         is_list = element.tag in ("div", "ol", "section", "table", "ul") and element not in self.titled
         return is_list and self._link_density(element) > MAX_LINK_DENSITY
 
+    def _is_titled_article(self, element: Element) -> bool:
+        return element.tag == "article" and element in self.titled
+
     def _weight(self, element: Element) -> float:
-        return (1 - self._link_density(element)) * (MARKED_CONTENT_FACTOR if element in self.marked_content else 1)
+        marked = MARKED_CONTENT_FACTOR if element in self.marked_content else 1
+        factor = TITLED_ARTICLE_FACTOR if self._is_titled_article(element) else marked
+        return factor * (1 - self._link_density(element))
 
-    def _continues(self, part: Element | str, best: Element, best_score: float) -> bool:
+    def _continues(self, part: Element | str, best: Element, best_points: float) -> bool:
         """Whether a sibling of the best container is more of the same article."""
         complete = best in self.marked_content and best in self.titled
         if isinstance(part, str):
@@ -209,10 +223,10 @@ class _ScoredPage:
             return False
         if part.tag in _TEXT_TAGS or part.tag not in BLOCK_TAGS or part in self.titled and best not in self.titled:
             return not complete
-        share = self.scores.get(part, 0) / best_score
+        share = self.points[part] * (1 - self._link_density(part)) / best_points
         classes = best.attributes().get("class")
         if part.tag == best.tag and part.attributes().get("class") == classes:
             return bool(classes) or part.tag == "section" or not complete and share >= ALIKE_SIBLING_SHARE
         if part in self.marked_content:
             return share >= ALIKE_SIBLING_SHARE
-        return not complete and share >= OTHER_SIBLING_SHARE
+        return best not in self.titled and share >= OTHER_SIBLING_SHARE
