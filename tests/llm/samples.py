@@ -14,7 +14,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "doc row words lines tokens kept size digest turn first start bytes key n n_tokens score removed".split()
+CLASHING_NAMES = "doc row words lines tokens kept size digest turn start bytes key n n_tokens removed carried_0".split()
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu vé wa".split()
 

@@ -42,7 +42,8 @@ def test_what_counts_as_a_leak(spark):
 
 def test_the_sample_documents_match_a_plain_search(spark, sample_tables):
     items = [" ".join(text.split()) for (text,) in table_rows(sample_tables, "benchmark", "text")]
-    texts = {doc_id: " ".join(text.split()) for doc_id, text in table_rows(sample_tables, "documents", "doc_id", "text")}
+    rows = table_rows(sample_tables, "documents", "doc_id", "text")
+    texts = {doc_id: " ".join(text.split()) for doc_id, text in rows}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
     assert dict(benchmark_contamination(spark, sample_tables).select("doc_id", "contaminated").collect()) == expected

@@ -30,10 +30,13 @@ def by_all_pairs(texts: list[str], similarity: Similarity) -> list[tuple]:
 
 
 def test_the_sample_documents_match_sql(spark, sample_tables):
-    assert_same_rows(near_duplicate_classes(spark, sample_tables), run_on_documents(NEAR_DUPLICATE_CLASSES, sample_tables))
+    expected = run_on_documents(NEAR_DUPLICATE_CLASSES, sample_tables)
+    assert_same_rows(near_duplicate_classes(spark, sample_tables), expected)
 
 
-@pytest.mark.parametrize("similarity, pack_shingles", [(Similarity(), 2**12), (Similarity(4, 85), 1), (Similarity(1, 60), 2**13)])
+@pytest.mark.parametrize(
+    ("similarity", "pack_shingles"), [(Similarity(), 2**12), (Similarity(4, 85), 1), (Similarity(1, 60), 2**13)]
+)
 def test_no_link_is_lost_or_counted_twice(spark, monkeypatch, similarity, pack_shingles):
     monkeypatch.setattr(jaccard_join, "PACK_SHINGLES", pack_shingles)
     chance, base, numbers = random.Random(3), prose("base", 120), [f"w{n}" for n in range(400)]

@@ -29,7 +29,8 @@ def test_later_windows_go_and_overlapping_ones_merge(spark):
 
 
 def test_rewriting_keeps_the_columns_and_drops_only_what_it_emptied(spark):
-    rows = [(1, "a\nb\nc", 5, "x"), (2, "a\nb\nc\n", 6, "x"), (3, "a\nb\nc\né", 7, None), (4, None, None, "x"), (5, "", 9, "x")]
+    rows = [(1, "a\nb\nc", 5, "x"), (2, "a\nb\nc\n", 6, "x"), (3, "a\nb\nc\né", 7, None)]
+    rows += [(4, None, None, "x"), (5, "", 9, "x")]
     docs = frame(spark, "doc_id bigint, text string, n_chars bigint, n_removed string", rows)
     rewritten = rewrite_documents(docs)
     assert rewritten.dtypes == docs.dtypes

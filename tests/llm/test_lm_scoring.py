@@ -27,7 +27,8 @@ def tokens_of(text) -> list[bytes]:
 
 def grams_of(text: str) -> np.ndarray:
     data = b"\n" * CONTEXT_BYTES + b" ".join(tokens_of(text)[:-1]) + b"\n"
-    return np.array([int.from_bytes(data[at : at + CONTEXT_BYTES + 1], "little") for at in range(len(data) - CONTEXT_BYTES)])
+    stops = range(CONTEXT_BYTES + 1, len(data) + 1)
+    return np.array([int.from_bytes(data[stop - CONTEXT_BYTES - 1 : stop], "little") for stop in stops])
 
 
 def assert_base_is_exact(scores: list, rows):

@@ -37,14 +37,17 @@ def assert_exact(spark, rows, size: int):
 def test_suffixes_are_sorted():
     chance = random.Random(0)
     short = [list(word) for size in range(10) for word in itertools.product((1, 2), repeat=size)]
-    longer = [chance.choices(letters, k=size) for letters in ([1], [1, 2], [1, 2**20, 2**30]) for size in (300, 301, 302)]
+    alphabets = ([1], [1, 2], [1, 2**20, 2**30])
+    longer = [chance.choices(letters, k=size) for letters in alphabets for size in (300, 301, 302)]
     for word in short + longer:
         assert suffix_array(np.array(word, np.int64)).tolist() == sorted(range(len(word)), key=lambda at: word[at:])
 
 
 def test_the_sample_documents(spark, tiny_tables):
     exact = by_brute_force(table_rows(tiny_tables, "documents", "doc_id", "text"), 200)
-    expected = [(doc_id, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, n, spans, kept in exact]
+    expected = [
+        (doc_id, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, n, spans, kept in exact
+    ]
     assert in_order(deduplicated_substrings(spark, tiny_tables)) == in_order(expected)
 
 

@@ -20,7 +20,8 @@ def by_the_library(rows, file_name: str) -> list[tuple]:
     else:
         tokenizer = tokenizers.Tokenizer.from_file(path)
         encoded = [tokenizer.encode(text, add_special_tokens=False) for text in texts]
-    return in_order((row[0], len(text.encode()), len(ids), len(ids) > 512) for row, text, ids in zip(rows, texts, encoded))
+    counted = zip(rows, texts, map(len, encoded))
+    return in_order((row[0], len(text.encode()), count, count > 512) for row, text, count in counted)
 
 
 def test_the_sample_documents(spark, tiny_tables):
@@ -30,7 +31,7 @@ def test_the_sample_documents(spark, tiny_tables):
 
 @pytest.mark.parametrize("file_name", [COUNTING_TOKENIZER, ENCODING_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_and_awkward_spacing(spark, file_name):
-    chance, parts = random.Random(5), [*"  a1.'\n\t\r  é", "'s", "<|endoftext|>", "the"]
+    chance, parts = random.Random(5), [*"  a1.'\n\t\r\u00a0\u2003é", "'s", "<|endoftext|>", "the"]
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(500)] + [" the" * 512, " the" * 513]
     rows = [*ODD_ROWS, *enumerate(texts, 10)]
     assert in_order(count_tokens(documents(spark, rows), tokenizer_path(file_name))) == by_the_library(rows, file_name)

@@ -78,7 +78,10 @@ def test_odd_records(spark):
         (response("broken", b"not gzip", "Content-Encoding: gzip"), [("metadata", True, True)]),
         ((response("cut", b"x")[0], None), [("metadata", True, False)]),
         (("WARC/1.0\nwarc-type: response", b"no http"), [("metadata", True, None)]),
-        (response("wrong", b"", **{"Payload-Digest": sha1(b"x")}), [("metadata", False, False), ("conversion", False, False)]),
+        (
+            response("wrong", b"", **{"Payload-Digest": sha1(b"x")}),
+            [("metadata", False, False), ("conversion", False, False)],
+        ),
         (response("long", b"<p>word " * 50_000), [("metadata", False, True), ("conversion", False, True)]),
         (response("request", b"", Type="request"), []),
         ((None, None), []),
@@ -94,7 +97,8 @@ def test_odd_records(spark):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_round_trip_byte_for_byte(spark, out_dir, compression):
     nested = response("nested", b"\r\n\r\n" + serialized(response("inner", b"x")))
-    sources = frame(spark, RECORD_SCHEMA, [response("binary", bytes(range(256))), nested, response("page", PAGE.encode())])
+    binary, page = response("binary", bytes(range(256))), response("page", PAGE.encode())
+    sources = frame(spark, RECORD_SCHEMA, [binary, nested, page])
     records = sources.union(derive_records(sources).select("header", "block"))
     write_archives(records.repartition(2), out_dir, compression)
     assert in_order(read_archives(spark, out_dir)) == in_order(records)
@@ -103,6 +107,7 @@ def test_archives_round_trip_byte_for_byte(spark, out_dir, compression):
 def test_a_file_that_breaks_off_keeps_its_whole_records(spark, tmp_path):
     first, second = response("first", b"one"), response("second", bytes(range(256)))
     (tmp_path / "plain.warc").write_bytes(b"stray\r\n" + serialized(first) + serialized(second)[:-50])
-    (tmp_path / "members.warc.gz").write_bytes(gzip.compress(serialized(first)) + gzip.compress(serialized(second))[:-50])
+    members = gzip.compress(serialized(first)) + gzip.compress(serialized(second))
+    (tmp_path / "members.warc.gz").write_bytes(members[:-50])
     blocks = [row.block for row in read_archives(spark, str(tmp_path)).collect()]
     assert blocks == [first[1], None, first[1], None]

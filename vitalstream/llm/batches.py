@@ -12,7 +12,9 @@ SLICE_BYTES = 2**22
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``, which bounds a task's working memory."""
     for batch in batches:
         for start, stop in bounded_runs(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size):

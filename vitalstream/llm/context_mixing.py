@@ -38,7 +38,7 @@ N_PARAMETERS = _N_WEIGHTS + 256 * _MAP_COLUMNS
 def initial_parameters() -> np.ndarray:
     """Weights that trust each longer context twice as much, and no corrections."""
     trust = 2.0 ** np.arange(PREDICTORS)
-    return np.concatenate([np.repeat(trust / trust.sum(), _GATES), np.zeros(N_PARAMETERS - _N_WEIGHTS)]).astype(np.float32)
+    return np.pad(np.repeat(trust / trust.sum(), _GATES), (0, N_PARAMETERS - _N_WEIGHTS)).astype(np.float32)
 
 
 def decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,8 @@ class Model(NamedTuple):
 
         mixer_errors, gates = errors(prediction.mixed), prediction.gates.ravel()
         gradient = np.bincount(prediction.cells.ravel(), errors(prediction.refined).ravel(), N_PARAMETERS)
-        gradient[:_N_WEIGHTS] = np.ravel([np.bincount(gates, (mixer_errors * x).ravel(), _GATES) for x in prediction.inputs])
+        by_gate = [np.bincount(gates, (mixer_errors * log_odds).ravel(), _GATES) for log_odds in prediction.inputs]
+        gradient[:_N_WEIGHTS] = np.ravel(by_gate)
         squares += gradient**2
         step = gradient / np.sqrt(squares + 1)
         self.parameters[:_N_WEIGHTS] -= _MIXER_RATE * step[:_N_WEIGHTS]

@@ -90,7 +90,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataF
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per alignment: the item's positions that are ``covered``, those found ``verbatim``, and if it is ``consistent``."""
+    """Per alignment: the item's positions ``covered``, those found ``verbatim``, and whether it is ``consistent``."""
     positions = "sequence(at, at + size(tokens) - 1)"
     slots = f"filter(arrays_zip(tokens, filled), slot -> slot.tokens & {KIND_MASK} <> {LITERAL})"
     aligned = matches.groupBy("doc", "item", "item_size", *named(offset="doc_at - at")).agg(
@@ -124,7 +124,9 @@ def _item_windows(rules: MatchRules, batches: Iterable[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"item": batch["item"].take(rows), **columns, "item_size": sizes[rows]})
 
 
-def _document_windows(widths: list[int], bitmap: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_windows(
+    widths: list[int], bitmap: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         templates = templates_of(batch["text"])
         for width in widths:

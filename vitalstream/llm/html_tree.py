@@ -91,7 +91,7 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A numeric reference with more digits than Python converts is far beyond Unicode.
-        return unescape(re.sub(r"&#\d{99,};?", "�", text))
+        return unescape(re.sub(r"&#\d{99,};?", "\ufffd", text))
 
 
 class _TreeBuilder:

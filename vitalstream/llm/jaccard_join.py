@@ -105,7 +105,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     counted = links.groupBy(*named(set_id="a")).agg(*named(n_links="sum(n_links)"))
     roots = connected_components(links).toDF("set_id", "root")
     rooted = sets.join(counted, "set_id", "left").join(roots, "set_id", "left")
-    rooted = settle(rooted.selectExpr("digest", "doc", "coalesce(root, set_id) AS root", "ifnull(n_links, 0) + copies - 1 AS n"))
+    totals = named(root="coalesce(root, set_id)", n="ifnull(n_links, 0) + copies - 1")
+    rooted = settle(rooted.select("digest", "doc", *totals))
     leaders = settle(rooted.groupBy("root").agg(*named(first="min(doc)")))
     classes = settle(rooted.drop("doc").join(leaders, "root"))
     return summaries.join(classes, "digest").selectExpr(
@@ -159,7 +160,8 @@ def _packs(sets: DataFrame) -> DataFrame:
     n_packs = f"ceil(sum(greatest(size(shared), {MIN_SET_WEIGHT})) / {PACK_SHINGLES})"
     members = members.join(settle(members.groupBy("family").agg(*named(n_packs=n_packs))), "family")
     by_pack = members.groupBy(*named(pack="struct(family, pmod(xxhash64(set_id), n_packs) AS part)"))
-    return settle(by_pack.agg(*named(first="min(set_id)", sets="collect_list(struct(set_id, copies, size, shared))")).drop("pack"))
+    packs = by_pack.agg(*named(first="min(set_id)", sets="collect_list(struct(set_id, copies, size, shared))"))
+    return settle(packs.selectExpr("first AS pack", "sets"))
 
 
 def _candidates(packs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,7 +182,8 @@ def _candidates(packs: DataFrame, similarity: Similarity) -> DataFrame:
     salts = f"shiftleft(1L, int(greatest(shiftright(shingle, {SHINGLE_BITS}) - {_BLOCK_ENTRIES_LOG2}, 0)))"
     bands = {f"{name}_band": f"floor(log({_BLOCK_WIDTH}D, {name} + 1))" for name in ("size", "reach")}
     blocks = entries.groupBy("shingle", *named(**bands, salt=f"pmod(xxhash64(pack), {salts})")).agg(
-        *named(least="min(size)", farthest="max(reach)", last="max(pack)", listed="collect_list(struct(pack, size, reach))")
+        *named(least="min(size)", farthest="max(reach)", last="max(pack)"),
+        *named(listed="collect_list(struct(pack, size, reach))"),
     )
     visited = entries.join(settle(blocks), "shingle").where("last > pack AND farthest >= size AND least <= reach")
     found = "filter(listed, entry -> entry.pack > pack AND entry.reach >= size AND entry.size <= reach).pack"
@@ -216,9 +219,10 @@ def _compare(similarity: Similarity, tiles: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def _links(ours: pa.StructArray, theirs: pa.StructArray | None, min_percent: int) -> np.ndarray:
-    """For each set that has links here: its id, that of a set of its component, and the documents that it links with."""
+    """For each set that has links here: its id, that of a set of its component, and how many documents it links to."""
     sides = [ours, ours if theirs is None else theirs]
-    ids, copies, sizes = ([side.field(name).to_numpy().astype(np.int64) for side in sides] for name in ("set_id", "copies", "size"))
+    fields = ("set_id", "copies", "size")
+    ids, copies, sizes = ([np.asarray(side.field(name), np.int64) for side in sides] for name in fields)
     shingles = ours.field("shared")
     common = overlaps(shingles, shingles if theirs is None else theirs.field("shared"))
     linked = (100 * common >= min_percent * (sizes[0][:, None] + sizes[1] - common)) & (ids[0][:, None] != ids[1])

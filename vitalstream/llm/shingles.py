@@ -24,7 +24,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     hashes = hashes_of(words.dictionary)[words.indices.to_numpy()]
     windows = window_hashes(hashes, width)
     for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
-        own = windows[start : stop - width + 1] if stop - start >= width else window_hashes(hashes[start:stop], stop - start)
+        length = stop - start
+        own = windows[start : stop - width + 1] if length >= width else window_hashes(hashes[start:stop], length)
         shingles = np.sort(own >> np.uint64(64 - SHINGLE_BITS)).view(np.int64)
         yield shingles[np.diff(shingles, prepend=-1) != 0]
 
@@ -74,4 +75,5 @@ def _differences(sets: pa.ListArray, pivot: np.ndarray) -> Differences:
     lacking_rows, lacked = np.nonzero(lacks)
     signs = np.repeat(np.float32([1, -1]), [added.sum(), len(lacked)])
     with_pivot = len(pivot) - lacks.sum(axis=1)
-    return Differences(np.append(rows[added], lacking_rows), np.append(elements[added], pivot[lacked]), signs, with_pivot)
+    differing = np.append(elements[added], pivot[lacked])
+    return Differences(np.append(rows[added], lacking_rows), differing, signs, with_pivot)

@@ -25,7 +25,8 @@ UNIT_NAMES = (
     "kilogram ounce pound ton tonne milliliter liter millilitre litre cup pint quart gallon second minute hour day "
     "week month year cent dollar euro rupee degree"
 ).split()
-UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), "inch", "inches", "foot", "feet", "percent", "yen"]
+IRREGULAR_UNIT_NAMES = "inch inches foot feet percent yen".split()
+UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *IRREGULAR_UNIT_NAMES]
 
 # Pronouns change along with names, so they all count as one word.
 PRONOUNS = "he she they him her them his hers their theirs himself herself themselves".split()

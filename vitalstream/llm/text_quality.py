@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.functions.planning import computed_once, where_computed
 from vitalstream.functions.sql import named, quoted
-from vitalstream.llm.corpus import DOC_ID, TEXT, WORD, carried_names, carrying, constant_array, lookup_side, restored
+from vitalstream.llm.corpus import DOC_ID, TEXT, WORD, carried_names, carrying, lookup_side, restored
 
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of adding.
 _UNITS_PER_NAT = 10**6
@@ -90,7 +90,8 @@ def _all_but_last(array: str, count: int) -> str:
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
-    weights = constant_array(fit_log_ratios(docs, trusted, rules.buckets), "int")
+    # Spark folds this into one constant, and parses it much faster than a list of thousands of literals.
+    weights = f"CAST(split('{' '.join(map(str, fit_log_ratios(docs, trusted, rules.buckets)))}', ' ') AS array<int>)"
     rows = carrying(docs, doc_id=DOC_ID, text=computed_once(TEXT))
     steps = {
         "words": f"regexp_extract_all(text, {WORD}, 0)",

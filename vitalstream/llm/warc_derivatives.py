@@ -37,7 +37,7 @@ DERIVED_SCHEMA = pa.schema(
 MAX_UNPACKED_BYTES = 2**28
 
 # The attribute in which each kind of element names another resource.
-_LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "iframe": "src", "img": "src", "link": "href", "script": "src"}
+_LINK_ATTRIBUTES = dict(a="href", area="href", form="action", iframe="src", img="src", link="href", script="src")
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:;[^\n]*)?\r?\n")
@@ -125,7 +125,7 @@ def _record(shared: dict, record_type: str, content_type: str, content: str, con
         "Content-Type": content_type,
         "Content-Length": len(block),
     }
-    return {**shared, "record_id": record_id, "record_type": record_type, "header": format_header(header), "block": block}
+    return dict(shared, record_id=record_id, record_type=record_type, header=format_header(header), block=block)
 
 
 def _by_name(fields: list[tuple[str, str]]) -> dict[str, str]:
@@ -198,7 +198,7 @@ def _decoded(body: bytes, content_type: str) -> str:
     """Text by the charset in the header or at the top of the page, where HTML requires it, or else as UTF-8."""
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
     try:
-        return body.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("﻿")
+        return body.decode(declared[1].decode() if declared else "utf-8", "replace").removeprefix("\ufeff")
     except (LookupError, UnicodeError):
         return body.decode("utf-8-sig", "replace")
 
