@@ -40,19 +40,25 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make no table count as small, so that jobs take the paths they take on a cluster."""
+def without_broadcasts(configure):
+    """Have Spark join small tables the way it joins large ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

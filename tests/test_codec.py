@@ -57,6 +57,7 @@ def test_rates_become_whole_numbers_or_fail(spark):
         '" +072\\n"': 72,
         "9223372036854775807": 2**63 - 1,
         **dict.fromkeys(["9223372036854775808", "1e19", "1e400", '"72.0"', '"7 2"', '"1e2"', '"٧٢"', '""', '"72L"']),
+        "9223372036854775808.0e0": None,
         **dict.fromkeys(["null", "[72]", "{}", "NaN", "072", "+72", '"\\u000172"']),
     }
     found = decode(spark, [PLAIN.replace("72", rate) for rate in rates])
@@ -71,6 +72,7 @@ def test_only_exactly_one_object_decodes(spark):
 
 def test_optional_and_mistyped_fields(spark):
     readings = {
+        PLAIN.replace("true", '{"a": 1, "a": 2}'): ("CUST-001", 72, "t", None, "LOW"),
         f" {PLAIN}\n": ("CUST-001", 72, "t", True, "LOW"),
         '{"timestamp": null, "heart_rate": 1, "customer_id": null}': (None, 1, None, False, None),
         '{"customer_id": 7, "heart_rate": 1, "timestamp": [1, {"a": 2}]}': ("7", 1, '[1,{"a":2}]', False, None),

@@ -1,4 +1,4 @@
-"""The cooldown keeps the same events whether a key is walked whole or split over tasks."""
+"""The cooldown keeps the same events as a plain walk through each key, though it splits keys over tasks."""
 
 from datetime import timedelta
 from random import Random
@@ -6,13 +6,13 @@ from random import Random
 import pytest
 
 from tests.support import at, frame, values_of
-from vitalstream.operators.cooldown import MAX_WALKED_EVENTS, outside_cooldown
+from vitalstream.operators.cooldown import outside_cooldown
 
 SCHEMA = "key string, at timestamp, id bigint"
 
 
-def kept_ids(spark, events, seconds: int, max_walked: int) -> list[int]:
-    kept = outside_cooldown(frame(spark, SCHEMA, events), ["key"], ["at", "id"], seconds, max_walked)
+def kept_ids(spark, events, seconds: int) -> list[int]:
+    kept = outside_cooldown(frame(spark, SCHEMA, events), ["key"], ["at", "id"], seconds)
     return [event_id for (event_id,) in values_of(kept, "id")]
 
 
@@ -27,12 +27,12 @@ def kept_by_walking(events, seconds: int) -> list[int]:
 
 def test_suppressed_events_do_not_extend_the_cooldown(spark):
     events = [("a", at(second), second) for second in (0, 10, 299, 300, 400, 600, 901)]
-    assert kept_ids(spark, events, 300, MAX_WALKED_EVENTS) == [0, 300, 600, 901]
+    assert kept_ids(spark, events, 300) == [0, 300, 600, 901]
 
 
-@pytest.mark.parametrize(("seconds", "max_walked"), [(1, 0), (3, 0), (7, 1000), (300, 0), (3, MAX_WALKED_EVENTS)])
-def test_splitting_a_key_changes_nothing(spark, as_if_large, configure, seconds, max_walked):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+@pytest.mark.parametrize(("seconds", "batch_rows"), [(1, 50), (3, 1), (7, 7), (300, 50), (3, 10_000)])
+def test_splitting_a_key_changes_nothing(spark, configure, seconds, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     random = Random(seconds)
     before_epoch = -(at(0) - at(0).replace(year=1970, day=1, hour=0)).total_seconds() - 20
     moments = {
@@ -44,4 +44,4 @@ def test_splitting_a_key_changes_nothing(spark, as_if_large, configure, seconds,
     }
     events = [(key, at(second)) for key, of_key in moments.items() for second in of_key]
     numbered = [(*event, event_id) for event, event_id in zip(events, random.sample(range(10**6), len(events)))]
-    assert kept_ids(spark, numbered, seconds, max_walked) == kept_by_walking(numbered, seconds)
+    assert kept_ids(spark, numbered, seconds) == kept_by_walking(numbered, seconds)

@@ -7,7 +7,7 @@ from statistics import stdev
 
 import pytest
 
-from tests.support import at, evaluate, frame, plan_of
+from tests.support import at, evaluate, plan_of
 from vitalstream.functions.instants import (
     ceil_to,
     floor_to,
@@ -20,7 +20,7 @@ from vitalstream.functions.instants import (
 )
 from vitalstream.functions.json_text import json_object, text_or_hex
 from vitalstream.functions.numbers import OVERALL_SCORE_BANDS, percent, rounded_ratio, sample_stddev
-from vitalstream.functions.planning import is_small, where_computed
+from vitalstream.functions.planning import where_computed
 from vitalstream.functions.sql import all_labels, quoted
 from vitalstream.sources.inputs import read_table
 
@@ -138,9 +138,3 @@ def test_a_filter_on_a_costly_column_computes_it_once(spark, tiny_tables):
     filtered = where_computed(parsed, condition)
     assert filtered.count() == parsed.where(condition).count()
     assert plan_of(filtered).count("md5(") == 1
-
-
-def test_small_means_under_the_broadcast_limit(spark, configure):
-    assert is_small(frame(spark, "n int", zip(range(100))))
-    configure("spark.sql.autoBroadcastJoinThreshold", "10")
-    assert not is_small(frame(spark, "n int", zip(range(100))))

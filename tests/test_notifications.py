@@ -4,9 +4,10 @@ import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from tests import awkward
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, values_of
-from vitalstream.operators import alert_rules
+from tests.support import add_file, assert_same_rows, at, frame, rows_of, run_sql, values_of
 from vitalstream.operators.notifications import notices
 from vitalstream.plans import alerts, alerts_sql
 from vitalstream.sources.inputs import read_table
@@ -44,7 +45,9 @@ def test_a_lasting_alert_is_announced_repeated_and_resolved(spark):
     assert values_of(sent, "notified_at", "firing", "resolved") == [(at(10), 1, 0), (at(3610), 1, 0), (at(4210), 0, 1)]
 
 
-def test_flapping_and_overlapping_firings(spark, as_if_large):
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_flapping_and_overlapping_firings(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     firings = awkward.TABLES["alert_firings"]
     assert values_of(notices(frame(spark, "alert_firings", firings)), *NOTICE) == simulate(firings)
 
@@ -77,7 +80,8 @@ def test_rule_noise_counts_the_notices_of_what_the_rules_fire(spark, awkward_tab
     assert rows_of(alerts.alert_rule_noise(spark, awkward_tables), "alert_name") == expected
 
 
-def test_too_many_rules_to_list_give_the_same_values(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(alert_rules, "MAX_LISTED_RULES", 2)
-    expected = run_sql(alerts_sql.ALERT_RULE_VALUES, awkward_tables)
-    assert_same_rows(alerts.alert_rule_values(spark, awkward_tables), expected)
+@pytest.mark.parametrize("window_sec", [7, 100, 86_400])
+def test_rules_can_look_back_for_any_time(spark, data_dir, window_sec):
+    add_file(data_dir, "alert_rules", [(*rule[:4], window_sec, *rule[5:]) for rule in awkward.TABLES["alert_rules"]])
+    add_file(data_dir, "metric_samples", awkward.TABLES["metric_samples"][::7])
+    assert_same_rows(alerts.alert_rule_values(spark, data_dir), run_sql(alerts_sql.ALERT_RULE_VALUES, data_dir))

@@ -9,7 +9,7 @@ from vitalstream.catalog import JOBS
 from vitalstream.plans.dead_letters import dry_run
 from vitalstream.plans.ingestion import routed_topic
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
 JIT_LIMIT_BYTES = 8000
 

@@ -13,7 +13,7 @@ from vitalstream.operators.sequences import Running, Sequences, with_span_start,
 SCHEMA = "key string, at timestamp, id bigint, value int"
 ORDER = ["at", "id"]
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
 
 @pytest.fixture(scope="module")

@@ -19,6 +19,11 @@ def instant_of(moment: datetime) -> str:
     return f"TIMESTAMP_LTZ '{in_utc.isoformat()}'"
 
 
+def instant_at(micros: int | None) -> str:
+    """A time in epoch microseconds, or its absence, as a literal."""
+    return "timestamp(NULL)" if micros is None else f"timestamp_micros({micros}L)"
+
+
 def shifted(instant: str, seconds: int | str) -> str:
     """``instant`` plus a whole number of seconds."""
     return f"timestamp_micros(unix_micros({instant}) + ({seconds}) * {MICROS}L)"

@@ -1,44 +1,7 @@
 """Small aids for getting the plan one wants out of the optimizer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-SMALL_TABLE_BYTES = 10 * 2**20
-SMALL_TASK_BYTES = 2**16
-MAX_SMALL_TASKS = 8
-
-
-def _tasks_if_small(rows: DataFrame) -> int | None:
-    if rows.isStreaming:
-        return None
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    tables = plan.collectLeaves()
-    largest = max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    if largest > min(plan.conf().autoBroadcastJoinThreshold(), SMALL_TABLE_BYTES):
-        return None
-    return min(largest // SMALL_TASK_BYTES + 1, MAX_SMALL_TASKS)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is so small that none of its keys can be too much for one task.
-
-    Precautions against skew can then be skipped. The sizes are known without running a job. A session
-    that would not broadcast a table, by ``spark.sql.autoBroadcastJoinThreshold``, never finds it small.
-    """
-    return _tasks_if_small(rows) is not None
-
-
-def spread_if_small(rows: DataFrame, keys: Sequence[str], otherwise: DataFrame | None = None) -> DataFrame:
-    """Shuffle a small table over a few tasks, ahead of costly work per ``keys`` that needs a shuffle anyway.
-
-    Spark sizes tasks in megabytes and would leave all that work to one of them. A large table is left as it
-    is, or gives way to ``otherwise``.
-    """
-    if tasks := _tasks_if_small(rows):
-        return rows.repartition(tasks, *keys)
-    return rows if otherwise is None else otherwise
-
 
 def computed_once(expression: str) -> str:
     """``expression`` as a generator, which Spark cannot copy into the filters and columns that use it."""

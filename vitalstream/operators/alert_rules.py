@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MICROS, micros_between, shifted
-from vitalstream.functions.planning import spread_if_small
+from vitalstream.functions.instants import MICROS, ceil_to, micros_between, shifted, ticks
 from vitalstream.functions.sql import as_rows, named, one_of, record
 from vitalstream.operators.metrics import BUCKET_EDGE, IS_BUCKET, counter_steps, histogram_quantiles, live_samples
-from vitalstream.operators.windows import sliding_windows
+from vitalstream.operators.windows import latest, long_sliding_windows
 
 EVALUATION_SEC = 15
-MAX_LISTED_RULES = 1000
 ALERT_SERIES = ["alert_name", "instance_name", "customer_id", "label_value"]
 
 _POOLED_KINDS = ("total_rate", "ratio")
@@ -18,21 +16,41 @@ _COUNTER_KINDS = ("increase", "rate", *_POOLED_KINDS)
 # Keeps a ratio of two idle counters at 0 instead of undefined.
 _RATIO_GUARD = 0.001
 
+BREACHES = """CASE comparator
+    WHEN '>' THEN rule_value > threshold
+    WHEN '<' THEN rule_value < threshold
+    WHEN '==' THEN rule_value = threshold END"""
+
+# From what a rule's own counters and the other ones of a ratio have gained within its window.
+COUNTER_RULE_VALUE = f"""CASE rule_kind
+    WHEN 'increase' THEN own
+    WHEN 'ratio' THEN try_divide(100 * (own / window_sec), own / window_sec + other / window_sec + {_RATIO_GUARD})
+    ELSE own / window_sec END"""
+
 _SERIES_TICKS = f"OVER (PARTITION BY {', '.join(ALERT_SERIES)} ORDER BY tick_at)"
 
 
 def _per_tick(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
-    windows = sliding_windows(rows, keys, "sampled_at", "window_sec", EVALUATION_SEC, **aggregates)
+    keys = [*keys, "window_sec"]
+    windows = long_sliding_windows(rows, keys, "sampled_at", "window_sec", EVALUATION_SEC, **aggregates)
     return windows.withColumnRenamed("window_end", "tick_at")
 
 
 def _gauge_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """A sample holds from the first tick that sees it until it leaves the window or a newer one is seen."""
     seen = live_samples(samples).join(rules.where("rule_kind = 'gauge'"), "metric_name")
-    return _per_tick(spread_if_small(seen, ALERT_SERIES), ALERT_SERIES, rule_value="max_by(metric_value, sampled_at)")
+    newest = seen.groupBy(*ALERT_SERIES, "window_sec", *named(tick_at=ceil_to("sampled_at", EVALUATION_SEC))).agg(
+        *named(rule_value="max_by(metric_value, sampled_at)", expires_at=shifted("max(sampled_at)", "window_sec"))
+    )
+    return (
+        newest.select("*", *named(until=f"least(expires_at, lead(tick_at) {_SERIES_TICKS})"))
+        .select("*", *named(tick=f"explode({ticks('tick_at', 'until', EVALUATION_SEC)})"))
+        .select(*ALERT_SERIES, *named(tick_at="timestamp_micros(tick)"), "rule_value")
+    )
 
 
-def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Counter steps are computed once per series, however many rules read it."""
+def counter_gains(steps: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each counter step once per rule that reads it, as the gain of the rule's ``own`` metric or of the ``other``."""
     inputs = [
         record(metric_name="metric_name", is_own="true"),
         record(metric_name="if(rule_kind = 'ratio', other_metric, NULL)", is_own="false"),
@@ -41,55 +59,53 @@ def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
         "alert_name", "rule_kind", "window_sec", as_rows(inputs)
     )
     pooled = one_of("rule_kind", _POOLED_KINDS)
-    steps = (
-        counter_steps(samples)
-        .join(reads, "metric_name")
-        .withColumns({label: F.expr(f"if({pooled}, '', {label})") for label in ("customer_id", "label_value")})
-    )
-    windows = _per_tick(
-        steps,
-        [*ALERT_SERIES, "rule_kind", "window_sec"],
-        own="sum(if(is_own, step, NULL))",
-        other="sum(if(is_own, 0, step))",
-    )
-    value = f"""CASE rule_kind
-        WHEN 'increase' THEN own
-        WHEN 'ratio' THEN try_divide(100 * (own / window_sec), own / window_sec + other / window_sec + {_RATIO_GUARD})
-        ELSE own / window_sec END"""
-    return windows.where("own IS NOT NULL").select(*ALERT_SERIES, "tick_at", *named(rule_value=value))
+    labels = {label: f"if({pooled}, '', {label})" for label in ("customer_id", "label_value")}
+    gains = {"own": "if(is_own, step, NULL)", "other": "if(is_own, 0, step)"}
+    columns = {name: F.expr(value) for name, value in (labels | gains).items()}
+    return steps.join(reads, "metric_name").withColumns(columns)
+
+
+def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Counter steps are computed once per series, however many rules read it."""
+    gains = counter_gains(counter_steps(samples), rules)
+    windows = _per_tick(gains, [*ALERT_SERIES, "rule_kind"], own="sum(own)", other="sum(other)")
+    return windows.where("own IS NOT NULL").select(*ALERT_SERIES, "tick_at", *named(rule_value=COUNTER_RULE_VALUE))
 
 
 def _quantile_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     steps = (
         counter_steps(samples.where(IS_BUCKET))
         .join(rules.where("rule_kind = 'p95'"), "metric_name")
-        .select("*", *named(edge=BUCKET_EDGE))
+        .select("*", *named(edge=BUCKET_EDGE, seen="step"))
     )
-    buckets = _per_tick(steps, ["alert_name", "instance_name", "edge"], seen="sum(step)")
+    buckets = _per_tick(steps, ["alert_name", "instance_name", "edge"], seen="sum(seen)")
     return histogram_quantiles(buckets, ["tick_at", "alert_name", "instance_name"], [95]).select(
         "alert_name", "instance_name", "tick_at", *named(customer_id="''", label_value="''", rule_value="p95")
     )
 
 
-def rule_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The value of every rule for every series at each evaluation tick up to the newest sample.
-
-    Unless there are very many rules, the metrics that they name become a filter that reaches the scan.
-    """
-    listed = rules.take(MAX_LISTED_RULES + 1)
+def _values_until_now(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """:func:`rule_values` with the time of the newest sample as ``now``."""
+    names = "explode(array_compact(array(metric_name, other_metric)))"
+    reads = rules.selectExpr("rule_kind", names).distinct().collect()
 
     def read_by(*kinds: str) -> DataFrame:
-        if len(listed) > MAX_LISTED_RULES:
-            return samples
-        names = {name for rule in listed if rule.rule_kind in kinds for name in (rule.metric_name, rule.other_metric)}
-        return samples.where(one_of("metric_name", sorted(names - {None})))
+        return samples.where(one_of("metric_name", sorted({name for kind, name in reads if kind in kinds})))
 
     values = (
         _gauge_values(read_by("gauge"), rules)
         .unionByName(_counter_values(read_by(*_COUNTER_KINDS), rules))
         .unionByName(_quantile_values(read_by("p95"), rules))
     )
-    return values.where(values.tick_at <= samples.selectExpr("max(sampled_at)").scalar())
+    return values.select("*", *named(now=latest(samples, "sampled_at"))).where("tick_at <= now")
+
+
+def rule_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """The value of every rule for every series at each evaluation tick up to the newest sample.
+
+    The names of the metrics that rules read become a filter that reaches the scan.
+    """
+    return _values_until_now(samples, rules).drop("now")
 
 
 def fired_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,22 +113,14 @@ def fired_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
 
     The windows run over a series' ticks, whose number is set by the calendar and not by the samples.
     """
-    breaches = (
-        rule_values(samples, rules)
-        .join(rules.select("alert_name", "comparator", "threshold", "hold_sec", "severity"), "alert_name")
-        .where(
-            """CASE comparator
-                WHEN '>' THEN rule_value > threshold
-                WHEN '<' THEN rule_value < threshold
-                WHEN '==' THEN rule_value = threshold END"""
-        )
-    )
+    limits = rules.select("alert_name", "comparator", "threshold", "hold_sec", "severity")
+    breaches = _values_until_now(samples, rules).join(limits, "alert_name").where(BREACHES)
     continues = f"{micros_between(f'lag(tick_at) {_SERIES_TICKS}', 'tick_at')} = {EVALUATION_SEC * MICROS}"
     return (
         breaches.select("*", *named(run_opens_at=f"if({continues}, NULL, tick_at)"))
         .select("*", *named(pending_at=f"max(run_opens_at) {_SERIES_TICKS}"))
         .where(f"tick_at >= {shifted('pending_at', 'hold_sec')}")
-        .groupBy(*ALERT_SERIES, "pending_at", "severity")
+        .groupBy(*ALERT_SERIES, "pending_at", "severity", "now")
         .agg(
             *named(
                 fired_at="min(tick_at)",
@@ -120,7 +128,6 @@ def fired_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
                 fired_value="min_by(rule_value, tick_at)",
             )
         )
-        .withColumn("now", samples.selectExpr("max(sampled_at)").scalar())
         .select(
             *ALERT_SERIES,
             "pending_at",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.json_text import exactly, json_object, utf8_text, with_json_object
-from vitalstream.functions.planning import computed_once, spread_if_small
+from vitalstream.functions.planning import computed_once
 from vitalstream.functions.sql import first_label, named, record
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
@@ -84,6 +84,8 @@ def _parsed_reading(text: str, fields: str) -> str:
         return f"{fields}.{key} IS NULL AND NOT array_contains(json_object_keys({text}), '{key}')"
 
     rate = f"try_variant_get({fields}.heart_rate, '$', 'bigint')"
+    # Spark casts the double 2^63, which is one too many, to the largest integer.
+    overflows = f"{rate} = {2**63 - 1} AND schema_of_variant({fields}.heart_rate) = 'DOUBLE'"
     errors = {
         "no text": f"{text} IS NULL",
         "not one JSON object": f"{fields} IS NULL",
@@ -91,13 +93,14 @@ def _parsed_reading(text: str, fields: str) -> str:
         "timestamp is missing": lacks("timestamp"),
         "heart_rate is missing": f"{fields}.heart_rate IS NULL",
         "heart_rate is not an integer": f"{rate} IS NULL OR string({fields}.heart_rate) RLIKE r'{_CONTROL_CHARACTERS}'",
+        "heart_rate is too large": overflows,
     }
     return record(
         decode_error=first_label(errors),
         customer_id=f"{fields}.customer_id",
         heart_rate=rate,
         reading_time=f"{fields}.timestamp",
-        is_anomaly=f"if({fields}.is_anomaly IS NULL, false, {exactly(f'{fields}.is_anomaly', 'boolean')})",
+        is_anomaly=f"if({lacks('is_anomaly')}, false, {exactly(f'{fields}.is_anomaly', 'boolean')})",
         anomaly_type=f"{fields}.anomaly_type",
     )
 
@@ -126,7 +129,7 @@ def decode_payloads(rows: DataFrame, text: str) -> DataFrame:
 
 def distinct_records(records: DataFrame, at: str) -> DataFrame:
     """Topic records without redeliveries. Copies are identical, so a hash aggregate drops them early."""
-    return spread_if_small(records.select(*MESSAGE_KEY, "msg_key", "msg_value", at), MESSAGE_KEY).distinct()
+    return records.select(*MESSAGE_KEY, "msg_key", "msg_value", at).distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -1,138 +1,132 @@
-"""Decisions that depend on the decision before, which no window function can express."""
+"""Decisions that depend on the decision before, which no window function can express.
 
+Rows are not visited one by one. For a whole Arrow batch, NumPy works out which row would follow each, and the
+chains that this makes are then followed by doubling their links.
+"""
+
+import sys
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vitalstream.functions.instants import MICROS
-from vitalstream.functions.planning import is_small
 from vitalstream.functions.sql import named
 from vitalstream.sources.folders import materialize
 
-# A key with more events than this is not walked by one task.
-MAX_WALKED_EVENTS = 1_000_000
-MAX_BROADCAST_KEYS = 10_000
-
-
-def fold_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    inputs: Sequence[str],
-    step: Callable[..., tuple[int | None, Any]],
-    name: str,
-) -> DataFrame:
-    """Walk each key's rows by the expressions ``order`` and add the number ``name`` to each.
-
-    ``step(state, *inputs)`` returns that number and the next state; a key starts with the state None.
-    Rows stream through in constant memory, but a key is walked by one task, so callers bound its rows.
-    """
-
-    def columns(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-        return zip(*(batch[column].to_numpy(zero_copy_only=False).tolist() for column in names))
+# Tasks carry these functions with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = state = None
-        for batch in batches:
-            results = []
-            for key, values in zip(columns(batch, keys), columns(batch, inputs)):
-                if key != current:
-                    current, state = key, None
-                result, state = step(state, *values)
-                results.append(result)
-            yield batch.append_column(name, pa.array(results, pa.int64()))
+Walk = Callable[[pa.RecordBatch, object], tuple[np.ndarray, object]]
 
-    schema = StructType([*rows.schema.fields, StructField(name, LongType())])
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(walk, schema)
 
+def walk_in_order(rows: DataFrame, keys: Sequence[str], order: str, walk: Walk, name: str) -> DataFrame:
+    """Add the number ``name`` to each row, from a ``walk`` through each key's rows by the expression ``order``.
 
-def outside_cooldown(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int, max_walked: int = MAX_WALKED_EVENTS
-) -> DataFrame:
-    """Each key's first event, and then every event at least ``seconds`` after the last one kept.
-
-    ``order`` is the time and a tiebreak. Keys with up to ``max_walked`` events are simply walked in order.
+    ``walk(batch, state)`` returns the batch's numbers and the state for the next batch. A key's first row has
+    ``_opens_key`` set. Rows stream through in constant memory, but a key meets one task, so callers bound its rows.
     """
-    at, tiebreak = order
-
-    def walked(rows: DataFrame) -> DataFrame:
-        runs = rows.select("*", *named(_start=f"unix_micros({at})", _end=f"unix_micros({at}) + {seconds * MICROS}L"))
-        return _without_overlap(runs, keys, order).select(events.columns)
-
-    if is_small(events):
-        return walked(events)
-    events = materialize(events)
-    hot_keys = materialize(events.groupBy(*keys).count().where(f"count > {max_walked}"))
-    hot_count = hot_keys.count()
-    if hot_count == 0:
-        return walked(events)
-    if hot_count <= MAX_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    hot = events.join(hot_keys, list(keys), "left_semi")
-    kept = (
-        hot.join(_kept_instants(hot, keys, at, seconds), [*keys, at], "left_semi")
-        .groupBy(*keys, at)
-        .agg(*named(first=f"min_by(struct({', '.join(events.columns)}), {tiebreak})"))
-    )
-    return walked(events.join(hot_keys, list(keys), "left_anti")).unionByName(kept.select("first.*"))
 
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in filter(len, batches):
+            numbers, state = walk(batch, state)
+            yield batch.drop_columns("_opens_key").append_column(name, pa.array(numbers, pa.int64()))
 
-def _without_overlap(runs: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first run, and then every run whose ``_start`` is not before the last kept ``_end``."""
+    opens_key = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _turn) = 1"
+    marked = rows.withColumn("_turn", F.expr(order)).select("*", *named(_opens_key=opens_key))
+    schema = StructType([*rows.schema.fields, StructField(name, LongType())])
+    return marked.sortWithinPartitions(*keys, "_turn").drop("_turn").mapInArrow(walk_all, schema)
 
-    def take_if_free(busy_until: int | None, start: int, end: int) -> tuple[int, int]:
-        return (1, end) if busy_until is None or start >= busy_until else (0, busy_until)
 
-    return fold_in_order(runs, keys, order, ["_start", "_end"], take_if_free, "_taken").where("_taken = 1")
+def reached_from(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Which elements lie on the chains that begin at ``starts``. A chain's last element is its own successor."""
+    reached = np.zeros(len(successors), bool)
+    reached[starts] = True
+    for _ in range(len(successors).bit_length()):
+        reached[successors[reached]] = True
+        successors = successors[successors]
+    return reached
 
 
-def _kept_instants(events: DataFrame, keys: Sequence[str], at: str, seconds: int) -> DataFrame:
-    """When :func:`outside_cooldown` keeps an event, worked out without giving any task a whole key.
+def outside_cooldown(events: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
+    """Each key's first event, and then every event at least ``seconds`` after the last one kept.
 
-    Time is cut into cells of one second, which hold a million distinct instants at most. Cells a whole
-    number of cooldowns apart form a lane. A cooldown ends in the next cell of its own lane, so kept events
-    run along a lane until a cell has nothing late enough, and the next run then opens with the *first*
-    event of a later cell. Hence three walks, of which only the second spans a key, at a row per cell:
+    ``order`` is the time and a tiebreak. No task is given all events of a key. Time is cut into cells of one second,
+    which hold a million distinct instants at most, and cells a whole number of cooldowns apart form a lane.
+    A cooldown ends in the next cell of its own lane, so kept events run along a lane until a cell has nothing late
+    enough, and the next run then opens with the *first* event of a later cell. Hence three walks, of which only the
+    second spans a key, at a row per cell:
 
     1. backwards along each lane: when would a run that opens in this cell end?
     2. over the key's cells: in which of them does a run really open?
     3. forwards along each lane: which events do those runs keep?
     """
-    pause = seconds * MICROS
-
-    def end_of_run(later: tuple | None, cell: int, instants: np.ndarray) -> tuple[int, tuple]:
-        ends = instants + pause
-        if later is not None and later[0] == cell + seconds:
-            _, later_instants, later_ends = later
-            successors = later_instants.searchsorted(ends)
-            runs_on = successors < len(later_instants)
-            ends[runs_on] = later_ends[successors[runs_on]]
-        return ends[0], (cell, instants, ends)
-
-    def keep_in_run(last: int | None, cell: int, instants: np.ndarray, opens: bool) -> tuple[int | None, int | None]:
-        kept = None
-        if opens:
-            kept = instants[0]
-        elif last is not None and cell * MICROS <= last + pause <= instants[-1]:
-            kept = instants[instants.searchsorted(last + pause)]
-        return kept, kept
-
-    lane = [*keys, "lane"]
+    at, tiebreak = order
+    firsts = events.groupBy(*keys, at).agg(*named(_event=f"min_by(struct({', '.join(events.columns)}), {tiebreak})"))
+    by_time = f"sort_array(collect_list(struct(pmod(unix_micros({at}), {MICROS}) AS offset, _event)))"
     cells = materialize(
-        events.groupBy(*keys, *named(cell=f"unix_seconds({at})", lane=f"pmod(unix_seconds({at}), {seconds})")).agg(
-            *named(instants=f"sort_array(collect_set(unix_micros({at})))")
-        )
-    )
-    runs = fold_in_order(cells, lane, ["-cell"], ["cell", "instants"], end_of_run, "_end")
-    openings = _without_overlap(runs.select(*keys, "cell", *named(_start="instants[0]"), "_end"), keys, ["cell"])
-    marked = cells.join(openings, [*keys, "cell"], "left").select(*cells.columns, *named(opens="_taken IS NOT NULL"))
-    return (
-        fold_in_order(marked, lane, ["cell"], ["cell", "instants", "opens"], keep_in_run, "kept")
-        .where("kept IS NOT NULL")
-        .select(*keys, *named(**{at: "timestamp_micros(kept)"}))
+        firsts.groupBy(*keys, *named(cell=f"unix_seconds({at})"))
+        .agg(*named(held=by_time))
+        .selectExpr(*keys, "cell", f"pmod(cell, {seconds}) AS lane", "held.offset AS offsets", "held._event AS events")
     )
+    lane = [*keys, "lane"]
+    runs = walk_in_order(cells.drop("events"), lane, "-cell", partial(_ends_of_runs, seconds), "end")
+    runs = runs.selectExpr(*keys, "cell", f"cell * {MICROS} + offsets[0] AS start", "end")
+    openings = walk_in_order(runs, keys, "cell", _runs_that_open, "opens").where("opens = 1").drop("start", "end")
+    marked = cells.join(openings, [*keys, "cell"], "left").fillna({"opens": 0})
+    kept = walk_in_order(marked, lane, "cell", partial(_kept_by_runs, seconds), "kept")
+    return kept.where("kept >= 0").selectExpr("inline(array(events[kept]))")
+
+
+def _lane_links(cells: pa.RecordBatch, seconds: int, direction: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The instants in some cells, where each cell's begin, and the instant that a run would keep after each."""
+    offsets, lengths = cells["offsets"].flatten().to_numpy(), cells["offsets"].value_lengths().to_numpy()
+    rows, numbers = np.repeat(np.arange(len(cells)), lengths), cells["cell"].to_numpy()
+    lanes = np.cumsum(np.asarray(cells["_opens_key"]))[rows]
+    instants, places = numbers[rows] * MICROS + offsets, rows * MICROS + offsets
+    found = np.minimum(np.searchsorted(places, places + direction * MICROS), len(places) - 1)
+    in_next_cell = (lanes[found] == lanes) & (numbers[rows[found]] == numbers[rows] + seconds)
+    successors = np.where(in_next_cell & (offsets[found] >= offsets), found, np.arange(len(places)))
+    return instants, np.cumsum(lengths) - lengths, successors
+
+
+def _after_last_cell(batch: pa.RecordBatch, state: tuple | None) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A batch behind the last cell of the batch before, and what was found for that cell."""
+    last, known = state or (batch[:0], np.empty(0, np.int64))
+    return pa.concat_batches([last, batch]), known
+
+
+def _ends_of_runs(seconds: int, batch: pa.RecordBatch, state: tuple | None) -> tuple[np.ndarray, tuple]:
+    cells, known_ends = _after_last_cell(batch, state)
+    instants, firsts, successors = _lane_links(cells, seconds, -1)
+    for _ in range(len(cells).bit_length()):
+        successors = successors[successors]
+    ends = np.append(known_ends, instants[len(known_ends) :] + seconds * MICROS)[successors]
+    return ends[firsts[-len(batch) :]], (batch[-1:], ends[firsts[-1] :])
+
+
+def _runs_that_open(batch: pa.RecordBatch, busy_until: int | None) -> tuple[np.ndarray, int | None]:
+    starts, ends, opens_key = (np.asarray(batch[name]) for name in ("start", "end", "_opens_key"))
+    keys, times = np.cumsum(opens_key), np.sort(starts)
+    places, free_at = (keys * (len(batch) + 1) + np.searchsorted(times, instants) for instants in (starts, ends))
+    first = 0 if opens_key[0] else np.searchsorted(starts[keys == 0], busy_until)
+    opens = reached_from(first, np.append(np.searchsorted(places, free_at), len(batch)))[:-1]
+    return opens.astype(np.int64), ends[opens][-1] if opens.any() else busy_until
+
+
+def _kept_by_runs(seconds: int, batch: pa.RecordBatch, state: tuple | None) -> tuple[np.ndarray, tuple]:
+    """The position of the kept event in each cell, or -1."""
+    cells, known_kept = _after_last_cell(batch, state)
+    _, firsts, successors = _lane_links(cells, seconds, 1)
+    starts = np.append(known_kept[known_kept >= 0], firsts[cells["opens"].to_numpy() == 1])
+    reached = np.flatnonzero(reached_from(starts, successors))
+    rows = np.searchsorted(firsts, reached, "right") - 1
+    kept = np.full(len(cells), -1)
+    kept[rows] = reached - firsts[rows]
+    return kept[-len(batch) :], (batch[-1:], kept[-1:])

@@ -14,8 +14,7 @@ from vitalstream.functions.numbers import (
     Bands,
     denoised,
 )
-from vitalstream.functions.planning import is_small, spread_if_small
-from vitalstream.functions.sql import chosen_by, named, one_of, translated
+from vitalstream.functions.sql import chosen_by, first_label, named, one_of, translated
 from vitalstream.operators.quality_rules import standard_suite
 from vitalstream.operators.sequences import Sequences
 from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows
@@ -38,6 +37,17 @@ GAUGE_BANDS = {
     "valid_percent": VALID_SHARE_BANDS,
     "anomaly_percent": ANOMALY_SHARE_BANDS,
 }
+# What the one further label of a metric is called. That of a histogram's buckets is "le".
+LABEL_NAMES = {
+    "anomalies_total": "anomaly_type",
+    "dead_letters_total": "reason",
+    "invalid_total": "error",
+    "quality_checks_total": "result",
+    "quality_rows_failed_total": "dimension",
+    "rejected_total": "reason",
+    "rule_failures_total": "rule_name",
+    "spikes_total": "direction",
+}
 CONNECTIONS = ("producer", "consumer", "database")
 
 
@@ -56,13 +66,13 @@ def newest_samples(samples: DataFrame) -> DataFrame:
 def counter_steps(samples: DataFrame) -> DataFrame:
     """Counter samples with their ``step``, how much the series grew since its last sample.
 
-    A counter that fell has ``restarted`` from zero, so its whole value is new. A first sample steps by 0,
-    and so does a copy; copies are dropped from a large table only because no slicing could split them.
+    A counter that fell has ``restarted`` from zero, so its whole value is new. A first sample steps by 0.
+    Copies are dropped first, because no slicing could split them.
     """
     live = live_samples(samples)
     return (
         Sequences(live, SERIES, ["sampled_at"])
-        .previous(live if is_small(live) else live.distinct(), "metric_value", "previous_value")
+        .previous(live.distinct(), "metric_value", "previous_value")
         .select(
             "*",
             *named(
@@ -199,8 +209,7 @@ def gauge_bands(samples: DataFrame) -> DataFrame:
     newest = "max(last_sampled_at) OVER (PARTITION BY instance_name, metric_name)"
     gauges = live_samples(samples.where(one_of("metric_name", GAUGE_BANDS)))
     return (
-        spread_if_small(gauges, ["instance_name", "metric_name"])
-        .distinct()
+        gauges.distinct()
         .groupBy("instance_name", "metric_name", *named(band=band))
         .agg(*named(samples="count(*)", last_sampled_at="max(sampled_at)"))
         .select("*", *named(is_current=f"last_sampled_at = {newest}"))
@@ -256,10 +265,13 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
         escaped = rf"""replace(regexp_replace({value}, r'["\\]', r'\\$0'), '\n', r'\n')"""
         return f"""if({value} = '', NULL, concat({name}, '="', {escaped}, '"'))"""
 
+    dimensions = {rule.name: rule.dimension for rule in standard_suite().rules}
+    label_name = translated("metric_name", LABEL_NAMES, "label")
     labels = [
         label("'instance'", "instance_name"),
         label("'customer_id'", "customer_id"),
-        label("if(endswith(metric_name, '_bucket'), 'le', 'label')", "label_value"),
+        label(f"if(endswith(metric_name, '_bucket'), 'le', {label_name})", "label_value"),
+        label("'dimension'", f"if(metric_name = 'rule_failures_total', {translated('label_value', dimensions)}, NULL)"),
     ]
     value = "CASE newest WHEN double('inf') THEN '+Inf' WHEN double('-inf') THEN '-Inf' ELSE string(newest) END"
     series = f"concat(metric_name, '{{', concat_ws(',', {', '.join(labels)}), '}}')"
@@ -269,3 +281,20 @@ def exposition_lines(samples: DataFrame) -> DataFrame:
         .select("*", *named(series=series, metric_value="newest", line=f"concat(series, ' ', {value})"))
         .drop("newest")
     )
+
+
+def exposition_files(lines: DataFrame) -> DataFrame:
+    """:func:`exposition_lines` as the column ``line``, each partition a file with a type line before every family."""
+    kinds = {"histogram": "metric_name RLIKE '_(bucket|sum|count)$'", "counter": IS_COUNTER}
+    files = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = lines.select(
+        "line",
+        *named(
+            file=f"pmod(hash(instance_name, customer_id), {files})",
+            family="regexp_replace(metric_name, '_(bucket|sum|count)$', '')",
+            kind=first_label(kinds, "gauge"),
+        ),
+    )
+    headings = samples.groupBy("file", "family").agg(*named(line="concat_ws(' ', '# TYPE', family, max(kind))"))
+    in_files = samples.unionByName(headings, allowMissingColumns=True).repartitionById(files, "file")
+    return in_files.sortWithinPartitions("family", "kind", "line").select("line")

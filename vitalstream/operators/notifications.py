@@ -2,11 +2,13 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import HOUR, MICROS, MINUTE
 from vitalstream.functions.sql import named
-from vitalstream.operators.cooldown import fold_in_order
+from vitalstream.operators.cooldown import reached_from, walk_in_order
 from vitalstream.operators.sequences import with_span_start
 from vitalstream.sources.folders import materialize
 
@@ -66,21 +68,38 @@ def _first_checks(spans: DataFrame) -> DataFrame:
     """The first check of a group at or after the start of each of its busy spans.
 
     A group keeps its rhythm for as long as every check finds something active, and starts a new one when
-    it wakes. That is the only sequential part of routing, and it needs one row per merged span.
+    it wakes. That is the only sequential part of routing. It needs one row per merged span, and a group is cut
+    into episodes wherever it has surely fallen idle.
     """
 
-    def pass_span(next_check: int | None, start: int, end: int, wait: int) -> tuple[int, int]:
-        if next_check is None or next_check < start:
-            next_check = start + wait
-        checks_within = len(range(next_check, end, _CHECK))
-        return next_check, next_check + checks_within * _CHECK
-
-    busy = (
-        spans.groupBy(*GROUP, "span_start")
-        .agg(*named(span_end="max(ends)"))
-        .select("*", *named(wait=_route_micros("wait_sec")))
+    def follow_rhythms(batch: pa.RecordBatch, next_check: int | None) -> tuple[np.ndarray, int]:
+        """Follow the rhythm that each span would start, all of them side by side, and then chain the real ones."""
+        starts, ends, waits, opens = (np.asarray(batch[name]) for name in ("starts", "ends", "wait", "_opens_key"))
+        origins, rows = starts + waits, np.arange(len(batch))
+        if not opens[0] and next_check >= starts[0]:
+            origins[0] = next_check
+
+        def first_from(check: np.ndarray, instant: np.ndarray) -> np.ndarray:
+            return np.maximum(check, instant + (check - instant) % _CHECK)
+
+        next_starts = np.append(np.where(opens, np.iinfo(np.int64).max, starts)[1:], np.iinfo(np.int64).max)
+        checks, last_spans, live = origins.copy(), rows.copy(), rows
+        while len(live):
+            checks[live] = first_from(checks[live], ends[last_spans[live]])
+            live = live[next_starts[last_spans[live]] <= checks[live]]
+            last_spans[live] += 1
+        wakes = reached_from(0, np.append(last_spans + 1, len(batch)))[:-1]
+        rhythms = np.maximum.accumulate(rows * wakes)
+        return first_from(origins[rhythms], starts), checks[rhythms[-1]]
+
+    busy = materialize(
+        spans.groupBy(*GROUP, *named(starts="span_start"))
+        .agg(*named(ends="max(ends)"))
+        .select("*", *named(wait=_route_micros("wait_sec"), idle_by=f"ends + wait + {_CHECK}"))
     )
-    return fold_in_order(busy, GROUP, ["span_start"], ["span_start", "span_end", "wait"], pass_span, "first_check")
+    episodes = with_span_start(busy, GROUP, "starts", "idle_by")
+    walked = walk_in_order(episodes, [*GROUP, "span_start"], "starts", follow_rhythms, "first_check")
+    return walked.selectExpr(*GROUP, "starts AS span_start", "first_check")
 
 
 def _instance_changes(firings: DataFrame) -> DataFrame:

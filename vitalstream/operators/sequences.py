@@ -8,12 +8,12 @@ sample decides only the balance, never the result.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import shifted
-from vitalstream.functions.planning import is_small, spread_if_small
 from vitalstream.functions.sql import as_rows, named, record
 from vitalstream.sources.folders import materialize
 
@@ -64,16 +64,15 @@ def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str])
     Windows would not accept that shuffle for a floating-point key, which they normalise first.
     """
     if keys and all(kind != "double" for name, kind in rows.dtypes if name in keys):
-        rows = spread_if_small(rows, keys, otherwise=rows.repartition(*keys))
+        rows = rows.repartition(*keys)
     return rows.select("*", *named(**windows))
 
 
 class Sequences:
     """The rows of each key in a fixed order.
 
-    ``order`` names timestamp or integer columns without nulls. Unless ``like`` is small, creating the
-    object scans its key and order columns once. The methods take ``like`` or any rows that hold the
-    same values in those columns.
+    ``order`` names timestamp or integer columns without nulls. Creating the object scans the key and order
+    columns of ``like`` once. The methods take ``like`` or any rows that hold the same values in those columns.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -86,7 +85,7 @@ class Sequences:
             f"part{index}": f"unix_micros({column})" if types[column] == "timestamp" else f"bigint({column})"
             for index, column in enumerate(order)
         }
-        self._hot = None if is_small(like) else self._draw_hot_keys(like)
+        self._hot = self._draw_hot_keys(like)
         self._groups = self._keys if self._hot is None else [*keys, "_slice"]
 
     def previous(self, rows: DataFrame, value: str, *names: str) -> DataFrame:
@@ -200,3 +199,16 @@ def with_span_start(intervals: DataFrame, keys: Sequence[str], start: str, end:
     reached = sequences.running(rows, _reach=Running("max", end, exclusive=True))
     opening = f"if(_reach IS NULL OR {start} > _reach, {start}, NULL)"
     return sequences.running(reached, span_start=Running("max", opening)).drop("_reach", "_tiebreak")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int) -> tuple[DataFrame, int]:
+    """``rows`` with consecutive numbers from ``first`` on as the column ``name``, and the number after their last.
+
+    Each task counts through its own range of ``order``, and only one count per task is brought together.
+    """
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = materialize(in_ranges.selectExpr("*", "spark_partition_id() _task", "monotonically_increasing_id() _id"))
+    counts = dict(ranked.groupBy("_task").count().collect())
+    starts = list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=first))
+    number = f"array({', '.join(f'{start}L' for start in starts)})[_task] + _id - shiftleft(bigint(_task), 33)"
+    return ranked.withColumn(name, F.expr(number)).drop("_task", "_id"), starts[-1]

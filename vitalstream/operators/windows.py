@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MICROS, MINUTE, ceil_to, instant_of, shifted, utc_date
-from vitalstream.functions.sql import any_of, named
+from vitalstream.functions.instants import MICROS, MINUTE, ceil_to, instant_at, instant_of, shifted, utc_date
+from vitalstream.functions.sql import any_of, as_rows, named, record
 
 RATE_WINDOW_SEC = 5 * MINUTE
 WINDOWS_PER_BLOCK = 10
@@ -29,6 +29,11 @@ def moment(rows: DataFrame, at: str, as_of: datetime | None, seconds_ago: int =
     return F.expr(shifted(instant_of(as_of), -seconds_ago))
 
 
+def latest(rows: DataFrame, at: str) -> str:
+    """A table's latest ``at`` as a SQL literal, which unlike a subquery is computed once for any number of uses."""
+    return instant_at(rows.selectExpr(f"unix_micros(max({at}))").first()[0])
+
+
 def trailing(rows: DataFrame, at: str, seconds: int, as_of: datetime | None = None) -> DataFrame:
     """The rows at most ``seconds`` old, that bound included."""
     recent = known_at(rows, at, as_of).withColumn("_since", moment(rows, at, as_of, seconds)).where(f"{at} >= _since")
@@ -81,3 +86,43 @@ def sliding_windows(
         .where(any_of(f"{name} IS NOT NULL" for name in aggregates))
         .selectExpr(*keys, f"timestamp_micros((_block + _slot) * {step}) AS window_end", *aggregates)
     )
+
+
+def long_sliding_windows(
+    rows: DataFrame, keys: Sequence[str], at: str, window_sec: str, step_sec: int, **aggregates: str
+) -> DataFrame:
+    """:func:`sliding_windows` at a cost that does not grow with the windows, whose length is one of the ``keys``.
+
+    Each aggregate must also merge its own results, as ``total="sum(total)"`` does. Time is cut into blocks as long as
+    a window, so that every window is the end of one block plus the beginning of the next. Both are running
+    aggregates over a row or two per step, and nothing is ever subtracted.
+    """
+    step, length = f"{step_sec * MICROS}L", f"({window_sec} * {MICROS}L)"
+    placed = rows.where(f"{window_sec} > 0").groupBy(
+        *keys,
+        *named(
+            _block_end=f"unix_micros({at}) + pmod(-unix_micros({at}), {length})",
+            _first=f"unix_micros({ceil_to(at, step_sec)})",
+            _last=f"unix_micros({ceil_to(shifted(at, window_sec), step_sec)}) - {step}",
+        ),
+    )
+    block = f"PARTITION BY {', '.join(keys)}, _block_end ORDER BY _first + _last"
+    last_in_block = f"_block_end - pmod(_block_end, {step})"
+    beginning = record(
+        _from="_first",
+        _to=f"least(lead(_first) OVER ({block}) - {step}, {last_in_block})",
+        **{name: f"{aggregate} OVER ({block})" for name, aggregate in aggregates.items()},
+    )
+    ending = record(
+        _from=f"greatest(lag(_last) OVER ({block}), {last_in_block}) + {step}",
+        _to="_last",
+        **{name: f"{aggregate} OVER ({block} DESC)" for name, aggregate in aggregates.items()},
+    )
+    return (
+        placed.agg(*named(**aggregates))
+        .select(*keys, *named(_beginning=beginning, _ending=ending))
+        .select(*keys, as_rows(["_beginning", "_ending"]))
+        .select("*", *named(_end=f"explode(if(_from <= _to, sequence(_from, _to, {step}), NULL))"))
+        .groupBy(*keys, *named(window_end="timestamp_micros(_end)"))
+        .agg(*named(**aggregates))
+    )

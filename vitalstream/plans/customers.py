@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.sql import named
 from vitalstream.operators.customers import check_signups, new_customers
-from vitalstream.sources.inputs import read_table
-from vitalstream.sources.outputs import start_from
+from vitalstream.sources.inputs import read_table, start_from
 from vitalstream.sources.workspace import Workspace
 
 

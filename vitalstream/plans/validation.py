@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstream.functions.sql import named
 from vitalstream.operators import validation
 from vitalstream.settings import DEFAULTS, Settings
-from vitalstream.sources.inputs import read_table
+from vitalstream.sources.inputs import read_table, start_from
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.outputs import Split, start_from
+from vitalstream.sources.outputs import Split
 from vitalstream.sources.reading_store import STORED_COLUMNS, ReadingStore
 from vitalstream.sources.workspace import Workspace
 
@@ -58,7 +58,7 @@ def load_readings(
 ) -> DataFrame:
     """Append the arrivals not loaded before to the workspace's readings table, or to its quarantine.
 
-    Returns all the readings that the table has been given this way.
+    Returns all the readings that the table has been given this way, each with its number of ``log_entries``.
     """
     store = ReadingStore(workspace)
     quarantine = workspace.appended("refused_readings")
@@ -80,7 +80,9 @@ def load_readings(
         workspace.together(*store.appends(accepted, load.name), lambda: quarantine.append(refused, load.name))
 
     journal.process(arrivals, judge, distribute)
-    return store.readings.read(*(load.name for load in journal.loads))
+    loads = [load.name for load in journal.loads]
+    logged = store.anomalies.read(*loads).groupBy("reading_id").agg(*named(log_entries="count(*)"))
+    return store.readings.read(*loads).join(logged, "reading_id", "left").fillna({"log_entries": 0})
 
 
 def store_readings(
@@ -95,7 +97,4 @@ def store_readings(
     start_from(store.readings, data_dir, "stored_readings")
     customers = read_table(spark, data_dir, "customer_profiles")
     appended = load_readings(workspace, _arrivals(spark, data_dir), customers, settings)
-    logged = store.anomalies.read().groupBy("reading_id").agg(*named(log_entries="count(*)"))
-    return appended.join(logged, "reading_id", "left").selectExpr(
-        "arrival_id", *STORED_COLUMNS, "coalesce(log_entries, 0) AS log_entries"
-    )
+    return appended.select("arrival_id", *STORED_COLUMNS, "log_entries")

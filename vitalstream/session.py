@@ -11,6 +11,8 @@ SESSION_CONFIG = {
     # costs the next operator a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow and compress well, so even a shuffle of a megabyte is work for several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of a stream generates more classes than the default cache of 100 holds.

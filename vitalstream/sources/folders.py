@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,10 @@ class Folder:
         listing = self._fs.listStatus(self._hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, which is much cheaper than :meth:`entries` among thousands."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._hadoop_path) or []]
+
     def values_of(self, key: str) -> list[str]:
         """The sorted values of the subfolders named ``key=value``."""
         return [name.partition("=")[2] for name in self.entries() if name.startswith(f"{key}=")]
@@ -49,6 +56,19 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file at this path."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Make this path a small text file, which appears whole or not at all."""
+        parent, _, name = self.path.rpartition("/")
+        staging = Folder(self.spark, f"{parent}/_staging-{name}-{uuid.uuid4().hex}")
+        with closing(self._fs.create(staging._hadoop_path)) as stream:
+            stream.write("\n".join(lines).encode())
+        staging.rename_to(self)
+
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing the same table?")

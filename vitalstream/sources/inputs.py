@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.schemas import TABLES
 from vitalstream.sources.folders import Folder
+from vitalstream.sources.outputs import AppendTable
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
@@ -33,9 +34,18 @@ def _format_of(table: Folder) -> dict[str, str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a bounded batch, with its declared schema."""
     table = table_folder(spark, data_dir, name)
+    if (appended := AppendTable(table, TABLES[name])).parts.versions():
+        return appended.read()
     return spark.read.load(table.path, schema=TABLES[name], **_format_of(table))
 
 
+def start_from(table: AppendTable, data_dir: str, name: str) -> None:
+    """Make an input table the first load of ``table``, unless it is that table or was copied before."""
+    spark = table.folder.spark
+    if table_folder(spark, data_dir, name).uri != table.folder.uri:
+        table.append(read_table(spark, data_dir, name).drop("load", "day"), "initial")
+
+
 def written_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that a table's files really have; its declared schema fills absent ones with nulls."""
     table = table_folder(spark, data_dir, name)

@@ -10,14 +10,18 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalstream.functions.instants import utc_date
-from vitalstream.functions.planning import spread_if_small
 from vitalstream.sources.folders import Folder, materialize
-from vitalstream.sources.inputs import read_table, table_folder
 
 KEPT_VERSIONS = 10
 
+_PROVISIONAL = "_provisional"
+
+# The name of the load that a row was read from.
+_LOAD_OF_ROW = "regexp_extract(_metadata.file_path, '.*/load=([^/]*)/')"
+
 # The only partition of a table that is not split.
 _WHOLE_TABLE = ""
 
@@ -63,7 +67,7 @@ class _Table:
         rows = rows.selectExpr("*", f"{expression} AS {name}")
         if many_values:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = spread_if_small(rows, [name], otherwise=rows.hint("rebalance", name))
+            rows = rows.hint("rebalance", name)
         rows.write.partitionBy(name).parquet(folder.path)
         for value in even_if_empty:
             (folder / f"{name}={value}").create()
@@ -79,14 +83,28 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows: ``<table>/load=<name>/``. Any Parquet reader can open the folder."""
+    """A table that only grows: ``<table>/load=<name>/``. Any Parquet reader can open the folder.
+
+    Loads that have been compacted (:mod:`vitalstream.sources.compaction`) are read from the daily parts instead.
+    """
+
+    def __init__(self, folder: Folder, schema: str | None = None, split: Split | None = None):
+        super().__init__(folder, schema, split)
+        self.parts = VersionedTable(folder / "_compacted", schema and f"{schema}, source_load string", split)
+        self._replaced: dict[int, set[str]] = {}
 
     def loads(self) -> list[str]:
-        """The names of the finished loads, sorted."""
-        return self.folder.values_of("load")
+        """The names of the finished loads that have not been compacted, sorted."""
+        return self._not_compacted(self.folder.values_of("load"))
+
+    def loads_ever(self) -> list[str]:
+        """The names of all loads whose rows the table holds, compacted or not."""
+        return sorted({*self.loads()}.union(*self._replaced.values()))
 
     def has(self, load: str) -> bool:
-        return (self.folder / f"load={load}").exists()
+        """Whether a load has ever been written, whatever has become of it since."""
+        written = any((self.folder / f"{state}={load}").exists() for state in ("load", "_superseded/load"))
+        return written or not self._not_compacted([load])
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` under the name ``load``, unless that load is there already."""
@@ -95,6 +113,34 @@ class AppendTable(_Table):
         if not self.has(load):
             self._publish(rows, self.folder / f"load={load}")
 
+    def create_in_loads(self, rows: DataFrame, load: str) -> list[str]:
+        """Create a partitioned table at one stroke, each row in the load that an expression names, and list those."""
+        parent, _, name = self.folder.path.rpartition("/")
+        staging = Folder(self.folder.spark, f"{parent}/_staging-{name}-{uuid.uuid4().hex}")
+        placed = rows.selectExpr("*", f"{load} AS load", f"{self.split.expression} AS {self.split.name}")
+        placed.hint("rebalance", "load").write.partitionBy("load", self.split.name).parquet(staging.path)
+        staging.rename_to(self.folder)
+        return self.loads()
+
+    def supersede(self, load: str) -> None:
+        """Hide from readers a load whose rows a later one states anew. Its files are kept, under ``_superseded``."""
+        (self.folder / "_superseded").create()
+        (self.folder / f"load={load}").rename_to(self.folder / f"_superseded/load={load}")
+
+    def append_provisional(self, rows: DataFrame, load: str) -> None:
+        """Add the rows of ``load`` that later input may still change."""
+        self.append(rows, load + _PROVISIONAL)
+
+    def supersede_provisional(self, before: str) -> None:
+        """Supersede the provisional rows of all loads whose names come ``before`` this one."""
+        for name in self.folder.matching(f"load=*{_PROVISIONAL}"):
+            if (load := name.removeprefix("load=")) < before:
+                self.supersede(load)
+
+    def replaced_list(self, version: int) -> Folder:
+        """The file that names the loads which a version of the daily parts replaces."""
+        return self.parts.folder / f"replaces={version}"
+
     def read_partition(self, load: str, value: str) -> DataFrame:
         """One partition of a load."""
         folder = self.folder / f"load={load}/{self.split.name}={value}"
@@ -102,9 +148,22 @@ class AppendTable(_Table):
 
     def read(self, *loads: str) -> DataFrame:
         """The named loads, or the whole table."""
-        if loads:
-            return self._scan([self.folder / f"load={load}" for load in loads])
-        return self._scan([self.folder] if self.folder.exists() else [])
+        if not self.parts.versions():
+            whole = [self.folder] if self.folder.exists() else []
+            return self._scan([self.folder / f"load={load}" for load in loads] or whole)
+        compacted = self.parts.read().where(F.col("source_load").isin(*loads) if loads else "true").drop("source_load")
+        recent = [self.folder / f"load={load}" for load in (self._not_compacted(loads) if loads else self.loads())]
+        return compacted.unionByName(self._scan(recent), allowMissingColumns=True) if recent else compacted
+
+    def read_with_source(self, loads: Sequence[str]) -> DataFrame:
+        """Some of :meth:`loads`, each row with the name of its own as ``source_load``."""
+        rows = self._scan([self.folder / f"load={load}" for load in loads])
+        return rows.selectExpr("*", f"{_LOAD_OF_ROW if loads else 'string(NULL)'} AS source_load")
+
+    def _not_compacted(self, loads: Sequence[str]) -> list[str]:
+        for version in set(self.parts.versions()) - self._replaced.keys():
+            self._replaced[version] = set(self.replaced_list(version).read_lines())
+        return [load for load in loads if not any(load in names for names in self._replaced.values())]
 
     @cached_property
     def _holds_only_loads(self) -> bool:
@@ -112,13 +171,6 @@ class AppendTable(_Table):
         return all(name.startswith(("load=", "_", ".")) for name in self.folder.entries())
 
 
-def start_from(table: AppendTable, data_dir: str, name: str) -> None:
-    """Make an input table the first load of ``table``, unless it is that table or was copied before."""
-    spark = table.folder.spark
-    if table_folder(spark, data_dir, name).uri != table.folder.uri:
-        table.append(read_table(spark, data_dir, name).drop("load", "day"), "initial")
-
-
 class VersionedTable(_Table):
     """A table whose rows change: ``<table>/version=<n>/``, of which the highest counts.
 
