@@ -24,6 +24,8 @@ from vitalstream.plans.dead_letters import dlq_retry
 from vitalstream.plans.ingestion import publish_readings
 from vitalstream.sources.connectors import Database, Kafka
 from vitalstream.streaming.consumer import ingest_readings_stream
+from vitalstream.streaming.relay import relay_table
+from vitalstream.streaming.runner import Pace
 
 KAFKA_COLUMNS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 BROKER = Kafka("broker.invalid:9092", connector="StandIn")
@@ -115,6 +117,29 @@ def test_the_producer_sends_each_message_once_under_its_key(spark, stand_in, dat
     assert sent == [("readings", "CUST-001", "CUST-001"), ("readings", "CUST-002", "CUST-002")]
 
 
+def test_each_customers_messages_are_sent_in_order(spark, stand_in, data_dir, out_dir):
+    log = stand_in(KAFKA_COLUMNS, [])
+    for first in (2, 0, 1):
+        offsets = reversed(range(first, 300, 3))
+        add_file(data_dir, "reading_messages", [(n, 0, b"%d" % (n % 7), b"%d" % n, at(0)) for n in offsets])
+    relay_table(spark, data_dir, "reading_messages", BROKER, "readings", out_dir, Pace(1, rows_per_step=200))
+    sent = [int(row["value"]) for call in calls_in(log) for row in call["rows"]]
+    assert sorted(sent, key=lambda n: n % 7) == sorted(range(300), key=lambda n: n % 7)
+
+
+@pytest.mark.parametrize(
+    ("job", "value", "retry_count"),
+    [(ingest_readings_stream, b"{", 0), (dlq_retry, b'{"original_value": "{"}', 1)],
+    ids=["diverted", "requeued"],
+)
+def test_letters_reach_the_dead_letter_topic_once(spark, stand_in, awkward_tables, out_dir, job, value, retry_count):
+    log = stand_in(KAFKA_COLUMNS, [(None, value, "any", 0, 7, at(1).replace(tzinfo=UTC))])
+    for _ in range(2):
+        job(spark, awkward_tables, out_dir, kafka=BROKER)
+    ((topic, letter),) = [(call["topic"], json.loads(row["value"])) for call in calls_in(log) for row in call["rows"]]
+    assert (topic, letter["original_value"], letter["retry_count"]) == ("readings-dead-letters", "{", retry_count)
+
+
 def test_a_database_table_is_read_in_ranges_and_given_its_declared_schema(spark, stand_in):
     log = stand_in("id int, age smallint, customer_name string, customer_id string", [(3, 36, "Ada", "CUST-001")])
     database = Database(DATABASE_URL, connections=4, connector="StandIn")

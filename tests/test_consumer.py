@@ -7,15 +7,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import add_file, assert_same_rows, at, plan_of, read_output, rows_of, run_sql, values_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    forget_last_commit,
+    plan_of,
+    read_output,
+    rows_of,
+    run_sql,
+    values_of,
+)
 from vitalstream import Settings
+from vitalstream.operators.quality import snapshot_scores
 from vitalstream.operators.quality_rules import BatchRule, standard_suite
-from vitalstream.plans import dead_letters, drills, readings
+from vitalstream.plans import dead_letters, drills, metrics, readings
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.outputs import AppendTable
 from vitalstream.sources.workspace import Workspace
-from vitalstream.streaming.consumer import Consumer, ingest_readings_stream
+from vitalstream.streaming.consumer import Consumer, ingest_readings_stream, record_stage_timings
 from vitalstream.streaming.consumer_sql import INGEST_READINGS_STREAM
+from vitalstream.streaming.live_quality import live_quality_history_stream
+from vitalstream.streaming.live_quality_sql import LIVE_QUALITY_HISTORY_STREAM
 from vitalstream.streaming.runner import Pace
 
 MESSAGES = awkward.TABLES["reading_messages"]
@@ -60,7 +73,45 @@ def assert_tables_hold(spark, out_dir: str, expected: list[dict]) -> None:
 def test_the_cuts_and_order_of_the_stream_do_not_matter(spark, topic_in_two_files, out_dir, expected):
     assert_same_rows(ingest_readings_stream(spark, topic_in_two_files, out_dir, pace=Pace(files_per_batch=1)), expected)
     assert_tables_hold(spark, out_dir, expected)
-    assert read_output(spark, out_dir, "quality_history").count() == 2
+    whole, rest = divmod(sum(row["route"] != "deserialization_error" for row in expected), 50)
+    sizes = values_of(read_output(spark, out_dir, "quality_history"), "snapshot_id", "batch_size")
+    assert sizes == list(enumerate([50] * whole + [rest], 1))
+
+
+def message(offset: int, rate: int, second: float) -> tuple:
+    payload = {"customer_id": awkward.HOT, "heart_rate": rate, "timestamp": at(second).isoformat()}
+    return offset, 0, None, json.dumps(payload).encode(), at(second)
+
+
+@pytest.mark.parametrize("job", [ingest_readings_stream, live_quality_history_stream], ids=lambda job: job.__name__)
+def test_a_bad_burst_trips_the_breaker_however_the_topic_is_cut(spark, data_dir, out_dir, job):
+    topic = [message(n, 999 if 100 <= n < 130 else 70, n) for n in range(215)]
+    add_file(data_dir, "customer_profiles", awkward.TABLES["customer_profiles"])
+    for piece in (topic[:110], topic[105:]):
+        forget_last_commit(out_dir)
+        add_file(data_dir, "reading_messages", piece[40:])
+        add_file(data_dir, "reading_messages", piece[:40])
+        job(spark, data_dir, out_dir, pace=Pace(rows_per_step=60))
+    history = read_output(spark, out_dir, "quality_history")
+    snapshots = snapshot_scores(history, "batch_no", "rule_failures", "customer_failures")
+    assert_same_rows(snapshots, run_sql(LIVE_QUALITY_HISTORY_STREAM, data_dir))
+    tripped = values_of(snapshots.where("breaker_tripped"), "batch_no", "customer_failures")
+    assert tripped == [(3, [{"customer_id": awkward.HOT, "failures": 30}])]
+
+
+def test_offsets_too_large_for_an_id_do_not_share_one(spark, data_dir, out_dir):
+    add_file(data_dir, "customer_profiles", awkward.TABLES["customer_profiles"])
+    add_file(data_dir, "reading_messages", [message(offset, 170, 0) for offset in (5, 5 + 2**48, 5 - 2**48)])
+    counts = drills.ingest_resume_after_stop(spark, data_dir, out_dir)
+    assert values_of(counts, "stored", "anomalies_logged") == [(3, 3)]
+    assert read_output(spark, out_dir, "stored_readings").select("reading_id").distinct().count() == 3
+
+
+def test_the_latency_jobs_read_the_consumers_own_timings(spark, topic_in_two_files, out_dir):
+    record_stage_timings(spark, topic_in_two_files, out_dir, pace=Pace(files_per_batch=1))
+    means = metrics.mean_latency(spark, out_dir).where("observations = 2 AND mean_sec > 0")
+    assert set(values_of(means, "timer_name")) == {("insert_seconds",), ("validation_seconds",)}
+    assert not metrics.latency_quantiles(spark, out_dir).isEmpty()
 
 
 @pytest.mark.parametrize("table", ["consumer_journal", "stored_readings", "dead_letters", "quality_history"])

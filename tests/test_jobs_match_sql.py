@@ -1,5 +1,6 @@
 """Every job runs on three sets of tables, and returns exactly what its SQL states where it has any."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,21 +8,41 @@ import pytest
 from tests.support import assert_same_rows, expected_sql, run_sql
 from vitalstream.catalog import JOBS
 
-# With the awkward tables nothing counts as small, so the jobs take the paths they take on a cluster.
+# The awkward tables are joined the way large ones are.
 BROADCAST_LIMITS = {"sample_tables": "10MB", "awkward_tables": "-1", "empty_tables": "10MB"}
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "MapInArrow")
+
+# These jobs decide by what they decided before, for which they run NumPy over Arrow batches.
+SEQUENTIAL_JOBS = {
+    "alert_messages",
+    "alert_rule_noise",
+    "device_monitor_stream",
+    "monitored_ingest_stream",
+    "route_alert_notifications",
+}
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """The selected jobs, started side by side: on such small tables each of them mostly waits."""
+    plans = defaultdict(str)
+
+    def note_plan(rows) -> None:
+        plans[rows.sparkSession.conf.get("test.run", None)] += rows._jdf.queryExecution().executedPlan().toString()
 
     def run(name: str, folder: str, broadcast_limit: str):
+        """The rows of a job, and the plans of those and of all that it writes or checkpoints."""
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        session.conf.set("test.run", name + folder)
         result = JOBS[name](session, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        note_plan(result)
+        return result.toArrow(), plans.pop(name + folder)
 
+    patch, frames = pytest.MonkeyPatch(), type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    patch.setattr(frames, "write", property(lambda rows: note_plan(rows) or write(rows)))
+    patch.setattr(frames, "checkpoint", lambda rows: note_plan(rows) or checkpoint(rows))
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
@@ -31,12 +52,14 @@ def runs(request, spark):
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", BROADCAST_LIMITS)
 def test_job(request, runs, tables, name):
     rows, plan = runs[tables, name].result()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    allowed = {"MapInArrow"} if name in SEQUENTIAL_JOBS else set()
+    assert {operator for operator in UNSCALABLE_OPERATORS if operator in plan} <= allowed
     if sql := expected_sql(JOBS[name]):
         assert_same_rows(rows, run_sql(sql, request.getfixturevalue(tables)))

@@ -11,7 +11,6 @@ import pytest
 
 from tests import awkward
 from tests.support import add_file, assert_same_rows, at, expected_sql, frame, rows_of, run_sql
-from vitalstream import Settings
 from vitalstream.catalog import JOBS
 from vitalstream.operators.messages import alert_drafts, render
 from vitalstream.plans import reports
@@ -91,7 +90,7 @@ def test_a_report_is_issued_at_its_cut_and_quotes_its_figures(outbox, stated):
         assert fields["Dead letters"] == f"{day['dead_letter_count']:,}"
 
 
-def test_a_series_has_one_sample_an_hour_and_counters_never_fall(series):
+def test_a_series_has_one_sample_a_step_and_counters_never_fall(series):
     for (name, _, _), samples in series.items():
         assert len({sample["sampled_at"] for sample in samples}) == len(samples)
         values = [sample["metric_value"] for sample in samples]
@@ -132,10 +131,14 @@ def test_spikes_are_counted_per_customer_and_direction(series, stated):
 
 
 def test_alert_rules_can_run_on_the_exported_metrics(spark, awkward_tables, out_dir):
-    reports.export_all_metrics(spark, awkward_tables, out_dir, Settings(metrics_step_sec=15))
-    add_file(out_dir, "alert_rules", awkward.TABLES["alert_rules"])
+    reports.export_all_metrics(spark, awkward_tables, out_dir)
+    held = [
+        ("silent", "gauge", "device_status", None, 300, "==", 0, 120, "critical"),
+        ("lasting", "gauge", "valid_percent", None, 300, "<", 99, 300, "warning"),
+    ]
+    add_file(out_dir, "alert_rules", awkward.TABLES["alert_rules"] + held)
     fired = {row["alert_name"] for row in rows_of(JOBS["evaluate_alert_rules"](spark, out_dir))}
-    assert fired >= {"score_low", "spike_storm", "rejections", "rules_surge"}
+    assert fired >= {"score_low", "spike_storm", "rejections", "rules_surge", "silent", "lasting"}
 
 
 def test_exposed_metrics_are_escaped_and_leave_out_stale_series(spark, data_dir, out_dir):
@@ -143,6 +146,7 @@ def test_exposed_metrics_are_escaped_and_leave_out_stale_series(spark, data_dir,
         ("east", "rejected_total", "", 'a"b\\c\nd', at(0), 1),
         ("east", "rejected_total", "", 'a"b\\c\nd', at(10), 2.5),
         ("east", "wait_bucket", "CUST-001", "+Inf", at(0), inf),
+        ("east", "rule_failures_total", "", "timestamp_not_stale", at(0), 4),
         ("west", "consumer_lag", "", "", at(0), 7),
         ("west", "consumer_lag", "", "", at(10), nan),
     ]
@@ -151,6 +155,10 @@ def test_exposed_metrics_are_escaped_and_leave_out_stale_series(spark, data_dir,
     assert_same_rows(exposed, run_sql(expected_sql(JOBS["expose_metrics"]), data_dir))
     written = "".join(file.read_text() for file in Path(out_dir).glob("exposed_metrics/*/part-*"))
     assert sorted(written.splitlines()) == [
-        r'rejected_total{instance="east",label="a\"b\\c\nd"} 2.5',
+        "# TYPE rejected_total counter",
+        "# TYPE rule_failures_total counter",
+        "# TYPE wait histogram",
+        r'rejected_total{instance="east",reason="a\"b\\c\nd"} 2.5',
+        'rule_failures_total{instance="east",rule_name="timestamp_not_stale",dimension="timeliness"} 4.0',
         'wait_bucket{instance="east",customer_id="CUST-001",le="+Inf"} +Inf',
     ]

@@ -117,10 +117,11 @@ def test_an_absent_column_fails_a_rule_and_not_the_job(spark, data_dir):
     assert values_of(jobs.quality_gate(spark, data_dir), "rows_passed", "completeness") == [(1, 75.0)]
 
 
-def test_the_gate_writes_each_row_once_however_often_it_runs(spark, awkward_tables, data_dir, out_dir):
+def test_the_gate_writes_each_row_once_however_often_it_runs(spark, awkward_tables, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_LISTED_FAILURES", 3)
     arrivals = awkward.TABLES["incoming_readings"]
-    for odd in (0, 1):
-        add_file(data_dir, "incoming_readings", [row for row in arrivals if row["batch_id"] % 2 == odd])
+    for splitting_batches in (arrivals[:300:2], arrivals[300:], arrivals[1:300:2]):
+        add_file(data_dir, "incoming_readings", splitting_batches)
         jobs.quality_gate(spark, data_dir, out_dir)
     scores = rows_of(jobs.quality_gate(spark, data_dir, out_dir))
     assert_same_rows(scores, jobs.quality_gate(spark, awkward_tables))
@@ -128,7 +129,10 @@ def test_the_gate_writes_each_row_once_however_often_it_runs(spark, awkward_tabl
     failed = sum(row["rows_failed"] for row in scores)
     assert read_output(spark, out_dir, "checked_readings").where("verdict = 'passed'").count() == len(arrivals) - failed
     assert read_output(spark, out_dir, "dead_letters").count() == failed
-    assert read_output(spark, out_dir, "quality_customer_failures").groupBy().sum("failures").first()[0] == failed
+    listed = read_output(spark, out_dir, "quality_history").selectExpr("inline(customer_failures)")
+    unlisted = read_output(spark, out_dir, "quality_customer_failures")
+    counts = [rows.groupBy().sum("failures").first()[0] for rows in (listed, unlisted)]
+    assert all(counts) and sum(counts) == failed
     (report,) = rows_of(quality_status_report(spark, out_dir))
     assert (report["rows_failed"], report["top_customers"][0]["name"]) == (failed, awkward.HOT)
 

@@ -18,6 +18,17 @@ def test_a_second_run_adds_no_rows(spark, awkward_tables, out_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_tables, out_dir), first)
 
 
+def test_the_dead_letter_loop_recovers_what_only_quality_rules_refused_and_then_rests(spark, awkward_tables, out_dir):
+    first = rows_of(JOBS["dead_letter_round_trip"](spark, awkward_tables, out_dir))
+    written = set(Path(out_dir).rglob("*.parquet"))
+    assert_same_rows(JOBS["dead_letter_round_trip"](spark, awkward_tables, out_dir), first)
+    assert set(Path(out_dir).rglob("*.parquet")) == written
+    routes = rows_of(run_sql(expected_sql(JOBS["ingest_fail_open"]), awkward_tables))
+    unchecked = [row for row in routes if row["route"] == "stored"]
+    stored = read_output(spark, out_dir, "stored_readings")
+    assert values_of(stored, "reading_ts", "anomaly_type") == values_of(unchecked, "reading_ts", "anomaly_type")
+
+
 def test_a_report_day_is_replaced_when_more_of_it_is_known(spark, data_dir, out_dir):
     cut = 11 * 3600
     add_file(data_dir, "dead_letters", [])
@@ -72,11 +83,13 @@ def test_registering_the_same_signups_again_inserts_nobody(spark, awkward_tables
 @pytest.mark.parametrize("in_place", [False, True])
 def test_retention_keeps_the_lifetime_figures(spark, awkward_tables, data_dir, out_dir, in_place):
     snapshots = awkward.TABLES["quality_history"]
+    backfilled = snapshots[:50]
     retained = data_dir if in_place else out_dir
-    for piece in (snapshots[:200], snapshots[200:], []):
+    for piece in (snapshots[50:200], snapshots[200:] + backfilled, []):
         add_file(data_dir, "quality_history", piece)
         summary = rows_of(quality_history.quality_history_retention(spark, data_dir, retained))
     assert any(day["expired"] for day in summary)
+    assert Workspace(spark, retained).versioned("quality_history").versions() == [0, 1]
     assert_same_rows(summary, run_sql(quality_history_sql.QUALITY_HISTORY_RETENTION, awkward_tables))
     report = quality_history.quality_status_report(spark, retained, out_dir)
     assert_same_rows(report, run_sql(quality_history_sql.QUALITY_STATUS_REPORT, awkward_tables))

@@ -20,10 +20,10 @@ from tests.support import (
     values_of,
 )
 from vitalstream import Settings
-from vitalstream.sources import inputs
+from vitalstream.sources import inputs, live_table
 from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming import dedupe, monitor, status, views
-from vitalstream.streaming.runner import Pace
+from vitalstream.streaming.runner import STEPS_PER_BATCH, Pace
 
 INPUTS = {
     monitor.device_monitor_stream: "incoming_readings",
@@ -63,7 +63,8 @@ def piecewise_runs(spark, tmp_path_factory):
             result = job(spark.newSession(), data_dir, out_dir)
         return result.toArrow()
 
-    with ThreadPoolExecutor(len(INPUTS)) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(INPUTS)) as pool:
+        patch.setattr(live_table, "MAX_UNFOLDED_BATCHES", 2)
         return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in INPUTS}
 
 
@@ -76,8 +77,8 @@ def arrival(arrival_id: int, customer_id: str | None, second: float) -> dict:
     return {"arrival_id": arrival_id, "customer_id": customer_id, "heart_rate": 70, "received_at": at(second)}
 
 
-def reading(reading_id: int, second: float) -> tuple:
-    return reading_id, "CUST-001", 70, at(second), False, None, at(second)
+def reading(reading_id: int, second: float, stored_at: float | None = None, customer_id: str = "CUST-001") -> tuple:
+    return reading_id, customer_id, 70, at(second), False, None, at(stored_at or second)
 
 
 def test_a_silent_device_is_reported_without_its_next_reading(spark, data_dir, out_dir):
@@ -91,14 +92,43 @@ def test_a_silent_device_is_reported_without_its_next_reading(spark, data_dir, o
     assert values_of(devices, "status", "failures") == [("FAILED", 1)]
 
 
-def test_a_check_on_the_streams_clock_waits_for_readings_of_the_same_instant(spark, data_dir, out_dir):
-    add_file(data_dir, "incoming_readings", [arrival(1, "CUST-001", 0), arrival(2, None, 30)])
-    assert values_of(monitor.device_monitor_stream(spark, data_dir, out_dir), "event_type") == [("delay",)]
-    add_file(data_dir, "incoming_readings", [arrival(3, "CUST-001", 30)])
-    assert monitor.device_monitor_stream(spark, data_dir, out_dir).count() == 0
+def test_a_check_on_the_streams_clock_is_written_out_until_a_reading_of_that_instant_comes(spark, data_dir, out_dir):
+    def alerts_after(*rows: dict) -> list[tuple]:
+        add_file(data_dir, "incoming_readings", rows)
+        returned = values_of(monitor.alert_messages(spark, data_dir, out_dir), "customer_id", "event_type")
+        for outbox in ("alert_outbox", "alert_messages"):
+            assert values_of(read_output(spark, out_dir, outbox), "customer_id", "event_type") == returned
+        return returned
 
+    both = [("CUST-001", "delay"), ("CUST-002", "delay")]
+    assert alerts_after(arrival(0, "CUST-002", 0), arrival(1, "CUST-001", 0), arrival(2, None, 30)) == both
+    assert alerts_after(arrival(3, "CUST-001", 30)) == both[1:]
 
-def test_arrivals_out_of_order_are_handled_with_a_warning(spark, data_dir, out_dir, caplog):
+
+def test_a_backlog_is_worked_off_in_time_order_whatever_the_order_of_its_files(spark, data_dir, out_dir, caplog):
+    for second in (500, 200, 0):
+        add_file(data_dir, "incoming_readings", [arrival(second, "CUST-001", second)])
+    devices = status.device_status_stream(spark, data_dir, out_dir, pace=Pace(files_per_batch=1, rows_per_step=1))
+    assert values_of(devices, "status", "failures") == [("ACTIVE", 2)]
+    assert len(status.status_table(Workspace(spark, out_dir)).changes.loads()) == 2
+    assert "out of order" not in caplog.text
+
+
+def test_a_small_batch_writes_only_the_devices_that_it_changes(spark, data_dir, out_dir):
+    fleet = [f"CUST-{number:03d}" for number in range(300)]
+    for customers, second in ((fleet, 0), (fleet[:1], 1000)):
+        add_file(data_dir, "incoming_readings", [arrival(second + n, name, second) for n, name in enumerate(customers)])
+        add_file(data_dir, "incoming_readings", [arrival(second + 500, None, second + 500)])
+        add_file(data_dir, "stored_readings", [reading(second, second, customer_id=name) for name in customers])
+        for job in (status.device_status_stream, monitor.device_monitor_stream, views.hourly_heart_rate_stream):
+            job(spark, data_dir, out_dir)
+    for table in ("device_status", "monitor_tail", "hourly_heart_rate"):
+        assert len(Workspace(spark, out_dir).versioned(table).versions()) == 1
+        changes = spark.read.parquet(f"{out_dir}/{table}/_changes/load=*").where("customer_id IS NOT NULL")
+        assert values_of(changes, "customer_id") == [("CUST-000",)]
+
+
+def test_an_arrival_older_than_a_finished_run_is_counted_with_a_warning(spark, data_dir, out_dir, caplog):
     for row in (arrival(1, "CUST-001", 50), arrival(2, "CUST-002", 10)):
         assert "out of order" not in caplog.text
         add_file(data_dir, "incoming_readings", [row])
@@ -112,7 +142,8 @@ def test_a_large_backlog_is_worked_off_in_several_batches(spark, data_dir, out_d
     for second in (0, 10):
         add_file(data_dir, "stored_readings", [reading(second, second)])
     assert values_of(views.hourly_heart_rate_stream(spark, data_dir, out_dir), "reading_count") == [(2,)]
-    assert Workspace(spark, out_dir).versioned("hourly_heart_rate").versions() == [0, 1]
+    table = views.hourly_table(Workspace(spark, out_dir))
+    assert (table.base.versions(), table.changes.loads()) == ([0], ["1"])
 
 
 def test_a_late_reading_merges_two_sessions_across_midnight(spark, data_dir, out_dir):
@@ -125,15 +156,21 @@ def test_a_late_reading_merges_two_sessions_across_midnight(spark, data_dir, out
     assert sessions == [(at(midnight - 100), at(midnight + 100), 3)]
 
 
-def test_an_hour_is_appended_once_it_is_closed_and_never_again(spark, data_dir, out_dir):
-    def closed_after(*seconds: int) -> list[tuple]:
-        add_file(data_dir, "stored_readings", [reading(second, second) for second in seconds])
+def test_hours_close_by_the_services_clock_and_no_reading_is_lost(spark, data_dir, out_dir):
+    def closed_after(*rows: tuple) -> list[tuple]:
+        forget_last_commit(out_dir)
+        add_file(data_dir, "stored_readings", rows)
         closed = views.closed_hours_stream(spark, data_dir, out_dir, Settings(max_upload_sec=600))
         return values_of(closed, "hour_start", "reading_count")
 
-    assert closed_after(10, 4199) == []
-    assert closed_after(20, 4200) == [(at(0), 2)]
-    assert closed_after(30, 7800) == [(at(0), 2), (at(3600), 2)]
+    ten_years = 3650 * 86400
+    assert closed_after(reading(1, 10), reading(2, ten_years, stored_at=20), reading(3, 4199)) == []
+    assert closed_after(reading(4, 15, stored_at=4199)) == []
+    assert closed_after(reading(5, 20, stored_at=4199), reading(6, 4200)) == [(at(0), 3)]
+    assert closed_after(reading(7, 30, stored_at=7000), reading(8, 7800)) == [(at(0), 3), (at(3600), 2)]
+    still_open = views.open_hours_table(Workspace(spark, out_dir)).read()
+    assert values_of(still_open, "hour_start", "reading_count") == [(at(7200), 1), (at(ten_years), 1)]
+    assert values_of(read_output(spark, out_dir, "late_readings"), "reading_id") == [(7,)]
 
 
 def test_the_watchdog_notices_when_the_whole_fleet_falls_silent(spark, data_dir, out_dir, monkeypatch):
@@ -141,7 +178,7 @@ def test_the_watchdog_notices_when_the_whole_fleet_falls_silent(spark, data_dir,
 
     def handle_until_alarm(self, batch, batch_id):
         handle(self, batch, batch_id)
-        if batch_id == 3 or not self.alerts().isEmpty():
+        if batch_id == 3 * STEPS_PER_BATCH or not self.alerts().isEmpty():
             stop.set()
 
     monkeypatch.setattr(monitor.DeviceMonitor, "handle", handle_until_alarm)

@@ -12,13 +12,16 @@ from vitalstream.plans import (
     quality_history,
     readings,
     reports,
+    upkeep,
     validation,
 )
-from vitalstream.streaming import consumer, dedupe, monitor, status, views
+from vitalstream.streaming import consumer, dedupe, live_quality, monitor, status, views
 
 _JOBS = (
     consumer.ingest_readings_stream,
     consumer.monitored_ingest_stream,
+    consumer.record_stage_timings,
+    live_quality.live_quality_history_stream,
     ingestion.decode_messages,
     ingestion.dead_letter_envelopes,
     ingestion.rejections_by_reason,
@@ -34,6 +37,8 @@ _JOBS = (
     validation.record_run_metrics,
     validation.store_readings,
     customers.register_customers,
+    upkeep.compact_readings_table,
+    upkeep.repair_stored_readings,
     quality.quality_critical_rows,
     quality.quality_warning_rows,
     quality.quality_batch_checks,
@@ -43,6 +48,7 @@ _JOBS = (
     quality.quality_quarantine_totals,
     quality.quality_dead_letters,
     quality.quality_gate,
+    quality.quality_metric_series,
     quality.custom_rule_results,
     quality_history.quality_trend,
     quality_history.top_quality_failures,
@@ -60,6 +66,7 @@ _JOBS = (
     dead_letters.dlq_retry_success_rates,
     dead_letters.dlq_retry,
     dead_letters.dlq_drain,
+    dead_letters.dead_letter_round_trip,
     dead_letters.register_then_recover,
     readings.latest_reading_per_customer,
     readings.hourly_heart_rate,
@@ -112,8 +119,10 @@ _JOBS = (
     metrics.gauge_bands,
     metrics.system_health_report,
     metrics.expose_metrics,
+    metrics.device_gauge_series,
     alerts.alert_rule_values,
     alerts.evaluate_alert_rules,
+    alerts.alerts_from_readings,
     alerts.alert_incidents,
     alerts.route_alert_notifications,
     alerts.alert_rule_noise,

@@ -79,6 +79,7 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 def _add_pace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--follow", type=float, metavar="SECONDS", help="keep looking for input at this interval")
     parser.add_argument("--files-per-batch", type=int, metavar="FILES", help="work off a backlog in steps")
+    parser.add_argument("--rows-per-step", type=int, metavar="ROWS", help="the same, for streams that need time order")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -141,7 +142,7 @@ def _paced(options: argparse.Namespace) -> Iterator[Pace]:
     stop = threading.Event()
     before = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        yield Pace(options.files_per_batch, options.follow, stop)
+        yield Pace(options.files_per_batch, options.follow, stop, options.rows_per_step)
     finally:
         for number, handler in before.items():
             signal.signal(number, handler)

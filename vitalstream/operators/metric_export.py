@@ -1,7 +1,7 @@
 """The service's operating metrics, derived from its tables as one long table of labelled series.
 
 A series is a ``metric_name`` with an optional ``customer_id`` and at most one further label; what is
-absent is empty text. It has a sample at the end of every step, by default an hour, in which something
+absent is empty text. It has a sample at the end of every step, by default a minute, in which something
 happened to it. The table has the columns of ``metric_samples``, so rates and alert rules can run on it.
 """
 
@@ -14,7 +14,7 @@ from vitalstream.functions.instants import end_of, seconds_between, shifted
 from vitalstream.functions.json_text import utf8_text
 from vitalstream.functions.numbers import percent
 from vitalstream.functions.sql import as_rows, named, quoted, record
-from vitalstream.operators import dead_letters, devices, events, periods, quality, validation
+from vitalstream.operators import dead_letters, devices, events, periods, quality, scraped, validation
 from vitalstream.operators.distributions import RATE_EDGES
 from vitalstream.operators.quality_history import History
 from vitalstream.operators.quality_rules import standard_suite
@@ -26,6 +26,10 @@ from vitalstream.sources.folders import materialize
 # Upper bucket edges of the processing-latency histogram, in seconds.
 LATENCY_EDGES = (0.01, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10)
 
+# Upper bucket edges of the histograms of a batch's validation and insert, in seconds.
+STAGE_EDGES = (0.01, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5)
+TIMED_STAGES = ("validation_seconds", "insert_seconds")
+
 INSTANCE_NAME = "vitalstream"
 SERIES = ["metric_name", "metric_type", "customer_id", "label_name", "label_value"]
 
@@ -163,11 +167,19 @@ class MetricFamilies:
         ]
 
     def device_health(self, readings: DataFrame) -> list[DataFrame]:
-        """The delays and failures that the health check found, and each device's present status."""
+        """The delays and failures that the health check found, and each device's delay and status over time."""
         now = readings.selectExpr("max(reading_ts)").scalar()
-        heard = readings.selectExpr("customer_id", "reading_ts AS received_at", "reading_id AS arrival_id")
+        heard = readings.withColumnsRenamed({"reading_ts": "received_at", "reading_id": "arrival_id"})
         silences = events.silence_events(heard, now, self.settings)
-        status = materialize(devices.current_status(readings, self.settings).withColumn("now", now))
+        present = devices.current_status(readings, self.settings).withColumn("now", now).select(
+            "customer_id",
+            *named(
+                sampled_at=self._step_end("now"),
+                device_delay_seconds="silent_sec",
+                device_status="int(status <> 'FAILED')",
+            ),
+        )
+        past = scraped.device_gauges(heard, self.settings, self.settings.metrics_step_sec).select(present.columns)
         return [
             _samples(
                 self._per_step(silences, "event_at", "customer_id", "event_type"),
@@ -175,9 +187,9 @@ class MetricFamilies:
                 _counter("device_failures_total", "if(event_type = 'failure', rows, NULL)", "customer_id"),
             ),
             _samples(
-                status.select("*", *named(sampled_at=self._step_end("now"))),
-                _gauge("device_delay_seconds", "silent_sec", "customer_id"),
-                _gauge("device_status", "int(status <> 'FAILED')", "customer_id"),
+                materialize(past.union(present)),
+                _gauge("device_delay_seconds", "device_delay_seconds", "customer_id"),
+                _gauge("device_status", "device_status", "customer_id"),
             ),
         ]
 
@@ -256,6 +268,22 @@ class MetricFamilies:
         return materialize(steps.agg(*named(rows="count(*)", **aggregates)))
 
 
+def stage_histograms(timings: DataFrame) -> list[DataFrame]:
+    """The consumer's timings of its batches as samples for :func:`long_table`.
+
+    Each batch also has a sample a second before its own, so that even the very first shows as an increase.
+    """
+    just_before = record(sampled_at=shifted("finished_at", -1), done="false")
+    moments = [just_before, record(sampled_at="finished_at", done="true")]
+    histograms = []
+    for stage in TIMED_STAGES:
+        seconds = f"if(done, {stage}, NULL)"
+        counts = named(total=f"coalesce(sum({seconds}), 0)", buckets=_bucket_counts(seconds, STAGE_EDGES))
+        wide = timings.select(stage, as_rows(moments)).groupBy("sampled_at").agg(*counts)
+        histograms.append(_samples(wide, *_histogram(stage, STAGE_EDGES, "total")))
+    return histograms
+
+
 def long_table(samples: Iterable[DataFrame]) -> DataFrame:
     """The samples of :class:`MetricFamilies` as one table, with each counter's increases accumulated."""
     accumulated = f"sum(metric_value) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY sampled_at)"

@@ -10,7 +10,7 @@ from vitalstream.operators.quality_rules import DIMENSION_WEIGHTS, SEVERITIES, R
 from vitalstream.operators.sequences import Sequences, with_trailing_count
 from vitalstream.operators.validation import with_parsed_time
 from vitalstream.schemas import DIMENSIONS, READING_FIELDS
-from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.settings import DEFAULTS, MAX_LISTED_FAILURES, Settings
 from vitalstream.sources.folders import materialize
 
 # Readings are copies of each other if they agree in these columns, nulls included.
@@ -137,10 +137,10 @@ def batch_checks(arrivals: DataFrame, suite: Suite) -> DataFrame:
     return observed.select("batch_id", as_rows(verdicts))
 
 
-def batch_failures(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
+def batch_failures(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS, **more: str) -> DataFrame:
     """One row per batch: its size, its critical rows, the breaker, and per rule the rows that fail it.
 
-    A failed batch rule counts all the batch's rows. All rules share one aggregation.
+    A failed batch rule counts all the batch's rows. All rules share one aggregation, as do any ``more`` aggregates.
     """
     failures = {rule.name: f"count_if({rule.name})" for rule in suite.row_rules} | {
         rule.name: f"if({outside(denoised(rule.observed), rule.lowest, rule.highest)}, count(*), 0)"
@@ -155,6 +155,7 @@ def batch_failures(flagged: DataFrame, suite: Suite, settings: Settings = DEFAUL
             rows_failed=failed,
             breaker_tripped=f"{failed} / count(*) >= {settings.breaker_share}D",
             **failures,
+            **more,
         )
     )
 
@@ -228,11 +229,18 @@ def breaker_trips(batches: DataFrame) -> DataFrame:
 def snapshots(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
     """One row of the quality history per batch.
 
-    A batch can hold any number of failing customers, so they are not packed into the snapshot's list
-    but kept as the rows of :func:`customer_failures`.
+    Both lists are sorted. A batch with too many critical rows to list has an empty customer list, and its
+    customers are the rows of :func:`unlisted_customer_failures`.
     """
-    per_rule = ", ".join(record(rule_name=quoted(rule.name), failures=rule.name) for rule in suite.rules)
-    return with_scores(batch_failures(flagged, suite, settings), suite).select(
+    rules = sorted(rule.name for rule in suite.rules)
+    per_rule = ", ".join(record(rule_name=quoted(name), failures=name) for name in rules)
+    batches = with_scores(batch_failures(flagged, suite, settings), suite)
+    listed = (
+        _customer_failures(flagged, suite, f"rows_failed <= {MAX_LISTED_FAILURES}")
+        .groupBy("batch_id")
+        .agg(*named(customer_failures="sort_array(collect_list(struct(customer_id, failures)))"))
+    )
+    return batches.join(listed, "batch_id", "left").select(
         *named(
             snapshot_id="bigint(batch_id)",
             taken_at="taken_at",
@@ -242,20 +250,30 @@ def snapshots(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -
             overall_score="overall_score",
             dimension_scores=f"struct({', '.join(DIMENSIONS)})",
             rule_failures=f"filter(array({per_rule}), rule -> rule.failures > 0)",
-            customer_failures="CAST(array() AS array<struct<customer_id: string, failures: bigint>>)",
+            customer_failures="coalesce(customer_failures, array())",
             engine_used="'spark'",
             breaker_tripped="breaker_tripped",
         )
     )
 
 
-def customer_failures(flagged: DataFrame, suite: Suite) -> DataFrame:
-    """The critical rows per batch and customer, dated like the batch's snapshot."""
-    taken = flagged.groupBy("batch_id").agg(*named(taken_at="max(received_at)"))
+def snapshot_scores(snapshots: DataFrame, id_name: str, *lists: str) -> DataFrame:
+    """Snapshots with a column per dimension, their id as ``id_name``, and the ``lists`` wanted."""
+    figures = ("taken_at", "batch_size", "rows_passed", "rows_failed", "breaker_tripped", "dimension_scores.*")
+    return snapshots.selectExpr(f"snapshot_id AS {id_name}", *figures, "overall_score", *lists)
+
+
+def unlisted_customer_failures(flagged: DataFrame, suite: Suite) -> DataFrame:
+    """The critical rows per customer of the batches whose snapshots cannot list them, dated like those."""
+    counts = _customer_failures(flagged, suite, f"rows_failed > {MAX_LISTED_FAILURES}")
+    return counts.selectExpr("bigint(batch_id) AS snapshot_id", "taken_at", "customer_id", "failures")
+
+
+def _customer_failures(flagged: DataFrame, suite: Suite, of_batches: str) -> DataFrame:
+    totals = named(taken_at="max(received_at)", rows_failed=f"count_if({is_critical(suite)})")
     return (
         flagged.where(is_critical(suite))
         .groupBy("batch_id", "customer_id")
         .agg(*named(failures="count(*)"))
-        .join(taken, "batch_id")
-        .selectExpr("bigint(batch_id) AS snapshot_id", "taken_at", "customer_id", "failures")
+        .join(flagged.groupBy("batch_id").agg(*totals).where(of_batches), "batch_id")
     )

@@ -17,6 +17,7 @@ from vitalstream.operators.windows import RATE_WINDOW_SEC, moment, sliding_windo
 from vitalstream.schemas import DIMENSIONS
 from vitalstream.settings import DEFAULTS, Settings
 
+SNAPSHOT_KEY = ["snapshot_id", "taken_at"]
 TREND_WINDOWS_MIN = (60, 1440, 10080)
 TREND = first_label({"improving": "trend_delta > 1", "degrading": "trend_delta < -1"}, "stable")
 
@@ -45,6 +46,11 @@ class History(NamedTuple):
         as_rows = None if self.customer_failures is None else self.customer_failures.where(condition)
         return self._replace(snapshots=self.snapshots.where(condition), customer_failures=as_rows)
 
+    def joined(self, keys: DataFrame, how: str) -> History:
+        """The history with only the snapshots among ``keys`` (``left_semi``), or only the others (``left_anti``)."""
+        as_rows = None if self.customer_failures is None else self.customer_failures.join(keys, SNAPSHOT_KEY, how)
+        return self._replace(snapshots=self.snapshots.join(keys, SNAPSHOT_KEY, how), customer_failures=as_rows)
+
     def failures(self) -> DataFrame:
         """The snapshots' failures as rows of ``taken_at``, ``kind``, ``name`` and ``failures``."""
 

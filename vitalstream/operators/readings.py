@@ -8,7 +8,9 @@ from vitalstream.functions.instants import HOUR, MICROS, MINUTE, floor_to, micro
 from vitalstream.functions.numbers import percent, rounded_ratio, sample_stddev
 from vitalstream.functions.sql import named
 from vitalstream.operators.sequences import Running, Sequences
+from vitalstream.operators.validation import anomaly_type_of
 from vitalstream.operators.windows import RATE_WINDOW_SEC, sliding_windows, trailing
+from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 
 READING = ["reading_id", "customer_id", "heart_rate", "reading_ts", "is_anomaly", "anomaly_type"]
@@ -250,19 +252,43 @@ def newest_anomalies(readings: DataFrame, customers: DataFrame, count: int) -> D
     )
 
 
-def anomaly_log(readings: DataFrame) -> DataFrame:
-    """One log entry per anomaly, referring to its reading."""
+def anomaly_log(readings: DataFrame, *kept: str) -> DataFrame:
+    """One log entry per anomaly, referring to its reading, of which further columns can be ``kept``."""
     return readings.where("is_anomaly").select(
         "reading_id",
         "customer_id",
         "heart_rate",
         *named(anomaly_type=ANOMALY_LABEL, reading_ts="reading_ts", detected_at="ingested_at"),
+        *kept,
+    )
+
+
+def repaired(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of the rows with one customer, time and rate, that with the lowest id, flagged anew by the limits.
+
+    ``copies_removed`` counts the other rows, and ``reflagged`` says whether either flag has changed.
+    """
+    return (
+        readings.groupBy("customer_id", "reading_ts", "heart_rate")
+        .agg(*named(old="min(struct(reading_id, is_anomaly, anomaly_type, ingested_at))", copies="count(*)"))
+        .select("*", *named(anomaly_type=anomaly_type_of("heart_rate", settings), is_anomaly="isnotnull(anomaly_type)"))
+        .selectExpr(
+            "old.reading_id",
+            "customer_id",
+            "heart_rate",
+            "reading_ts",
+            "is_anomaly",
+            "anomaly_type",
+            "old.ingested_at",
+            "copies - 1 AS copies_removed",
+            "NOT (is_anomaly <=> old.is_anomaly AND anomaly_type <=> old.anomaly_type) AS reflagged",
+        )
     )
 
 
 def anomalies_by_type(readings: DataFrame) -> DataFrame:
     """Anomalies per customer and type, as a share of the customer's readings and beside the fleet's."""
-    counts = materialize(
+    counts = (
         readings.select("customer_id", *named(anomaly_type=f"if(is_anomaly, {ANOMALY_LABEL}, NULL)"))
         .groupBy("customer_id", "anomaly_type")
         .agg(*named(rows="count(*)"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.operators import alert_rules, messages, notifications
+from vitalstream.operators import alert_rules, messages, notifications, scraped
+from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.outputs import Split
 from vitalstream.sources.workspace import Workspace
@@ -23,6 +24,14 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str, out_dir: str | None
     return Workspace(spark, out_dir).save("fired_alerts", fired)
 
 
+def alerts_from_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the alerts that the rules fire on the device gauges and quality metrics of the incoming readings."""
+    arrivals, rules = (read_table(spark, data_dir, name) for name in ("incoming_readings", "alert_rules"))
+    return Workspace(spark, out_dir).save("alerts_from_readings", scraped.fired_on_arrivals(arrivals, rules, settings))
+
+
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping firings of one alert and customer merged into incidents, each routed by severity."""
     return notifications.incidents(read_table(spark, data_dir, "alert_firings"))

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstream.functions.sql import named, one_of
 from vitalstream.operators import dead_letters
-from vitalstream.operators.codec import MESSAGE_KEY
+from vitalstream.operators.codec import MESSAGE_KEY, decode_payloads
+from vitalstream.operators.sequences import numbered
 from vitalstream.plans.customers import register
 from vitalstream.schemas import TABLES
 from vitalstream.settings import DEFAULTS, Settings
@@ -16,8 +18,9 @@ from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.reading_store import DEAD_LETTER_TOPIC, ReadingStore, id_from_position
+from vitalstream.sources.reading_store import DEAD_LETTER_TOPIC, LAST_PARTITION, ReadingStore, id_from_position
 from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming.consumer import ingest_readings_stream
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,7 @@ class Retrier:
 
     ``repair`` may rewrite the letters before they are tried, say to mend a known fault in ``original_value``.
     With ``due_by``, letters whose backoff has not run out by then wait for a later pass.
+    ``requeue(records, load)`` puts letters back on the topic itself, where a later run finds them as new records.
     """
 
     def __init__(
@@ -36,12 +40,14 @@ class Retrier:
         settings: Settings = DEFAULTS,
         repair: Callable[[DataFrame], DataFrame] | None = None,
         due_by: datetime | None = None,
+        requeue: Callable[[DataFrame, str], None] | None = None,
     ):
         self.workspace = workspace
         self.customers = customers
         self.settings = settings
         self.repair = repair
         self.due_by = due_by
+        self.requeue = requeue
         self.journal = Journal(workspace.appended("retry_journal"), "retry", MESSAGE_KEY, "logged_at")
         self.store = ReadingStore(workspace)
         self.requeued = workspace.appended("requeued_letters", TABLES["dead_letters"])
@@ -52,7 +58,7 @@ class Retrier:
         self.journal.settle(self._distribute)
         fresh, load = self.journal.unseen(records) or (records.limit(0), self.journal.next_load())
         waiting = fresh.select(*MESSAGE_KEY, "msg_key", "msg_value", "logged_at")
-        if self.journal.loads:
+        if self.journal.loads and not self.requeue:
             waiting = self._last_requeued().unionByName(waiting)
 
         passes = [load]
@@ -62,6 +68,12 @@ class Retrier:
             failed = self._make_pass(self._last_requeued(), passes[-1])
         return self.journal.read(*passes).where(one_of("outcome", dead_letters.OUTCOMES))
 
+    def work_off(self, topic: Callable[[], DataFrame]) -> None:
+        """Make passes over a topic that gets the requeued letters back, until it has none that is untried."""
+        self.journal.settle(self._distribute)
+        while unseen := self.journal.unseen(topic()):
+            self._make_pass(*unseen)
+
     def _last_requeued(self) -> DataFrame:
         return self.requeued.read(self.journal.loads[-1].name)
 
@@ -94,6 +106,8 @@ class Retrier:
             lambda: self.requeued.append(again, load.name),
             lambda: self.exhausted.append(given_up, load.name),
         )
+        if self.requeue:
+            self.requeue(self.requeued.read(load.name), load.name)
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +167,12 @@ def dlq_retry(
 ) -> DataFrame:
     """Retry each waiting dead letter once: store those that now pass, and requeue or give up on the rest.
 
-    The queue is the data folder's ``dead_letters``, or else on ``kafka``. With ``as_of``, only the letters
-    that are due by then are tried.
+    The queue is the data folder's ``dead_letters``, or else on ``kafka``, which then gets the requeued letters.
+    With ``as_of``, only the letters that are due by then are tried.
     """
     records = kafka.read(spark, settings.dead_letter_topic, "logged_at") if kafka else _topic(spark, data_dir)
-    retrier = Retrier(Workspace(spark, out_dir), _customers(spark, data_dir), settings, due_by=as_of)
+    requeue = (lambda letters, load: kafka.write(letters, settings.dead_letter_topic)) if kafka else None
+    retrier = Retrier(Workspace(spark, out_dir), _customers(spark, data_dir), settings, due_by=as_of, requeue=requeue)
     return retrier.run(records).select(
         *MESSAGE_KEY, "outcome", "next_retry_count", "customer_id", "heart_rate", "reading_ts", "anomaly_type"
     )
@@ -175,6 +190,34 @@ def dlq_drain(
     )
 
 
+def dead_letter_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Consume the readings topic, then retry its dead letters on their own topic until none is untried.
+
+    Returns the topic's letters per class, customer and retry count, with their outcomes.
+    """
+    workspace = Workspace(spark, out_dir)
+    ingest_readings_stream(spark, data_dir, workspace.folder.path, settings)
+    topic = workspace.appended("dead_letters")
+
+    def requeue(letters: DataFrame, load: str) -> None:
+        """The consumer's letters keep the positions of their messages, so these take a partition of their own."""
+        (last,) = topic.read().where(f"partition_no = {LAST_PARTITION}").selectExpr("max(msg_offset)").first()
+        records, _ = numbered(letters, MESSAGE_KEY, "msg_offset", 0 if last is None else last + 1)
+        topic.append(records.withColumn("partition_no", F.lit(LAST_PARTITION)), load)
+
+    retrier = Retrier(workspace, _customers(spark, data_dir), settings, requeue=requeue)
+    retrier.work_off(topic.read)
+    letters = decode_payloads(dead_letters.readable_letters(topic.read()), "original_value")
+    return (
+        letters.join(retrier.journal.read().select(*MESSAGE_KEY, "outcome"), MESSAGE_KEY, "left")
+        .groupBy(*named(reason_class=dead_letters.REASON_CLASS, customer_id="coalesce(customer_id, '')"), "retry_count")
+        .agg(*named(**dead_letters.outcome_counts()))
+        .withColumnRenamed("attempted", "letters")
+    )
+
+
 def register_then_recover(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

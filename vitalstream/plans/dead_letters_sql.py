@@ -1,6 +1,16 @@
 """Inspecting and retrying dead letters, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import LETTER_RECORDS, VALUE_TEXT, decoded, instant, json_document, tally, validated
+from vitalstream.plans.common_sql import (
+    IS_REGISTERED,
+    LETTER_RECORDS,
+    ROUTED,
+    VALUE_TEXT,
+    decoded,
+    instant,
+    json_document,
+    tally,
+    validated,
+)
 from vitalstream.plans.customers_sql import REGISTER_CUSTOMERS
 
 
@@ -93,3 +103,13 @@ REGISTER_THEN_RECOVER = f"""WITH merged AS ({REGISTER_CUSTOMERS}), {_tried("merg
 SELECT customer_id, customer_name, inserted AS newly_registered, count(*) AS recovered,
     count(DISTINCT (reading_ts, heart_rate)) AS distinct_readings, {tally("is_anomaly")} AS anomalies
 FROM tried JOIN merged USING (customer_id) WHERE outcome = 'success' GROUP BY ALL"""
+
+# Nothing changes between tries, so a letter succeeds at once or is tried three times.
+DEAD_LETTER_ROUND_TRIP = f"""WITH {ROUTED},
+diverted AS (
+    SELECT route, customer_id, (decoded AND error IS NULL AND heart_rate < 300 AND {IS_REGISTERED}) IS true AS recovers
+    FROM routed WHERE route <> 'stored')
+SELECT route AS reason_class, coalesce(customer_id, '') AS customer_id, retry_count, count(*) AS letters,
+    {tally("recovers")} AS success, {tally("NOT recovers AND retry_count < 2")} AS failed,
+    {tally("retry_count = 2")} AS exhausted
+FROM diverted, range(3) AS tries(retry_count) WHERE retry_count = 0 OR NOT recovers GROUP BY 1, 2, 3"""

@@ -13,7 +13,7 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.workspace import Workspace
 from vitalstream.streaming.consumer import Consumer
-from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream
+from vitalstream.streaming.runner import CATCH_UP, STEPS_PER_BATCH, Pace, StopStream
 
 BROKEN_RULE = RowRule(
     "drill_outage", "validity", "critical", "boolean(raise_error('the quality check is down'))", "never reported"
@@ -29,7 +29,7 @@ class CrashingConsumer(Consumer):
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
         super().handle(messages, batch_id)
-        if batch_id == self.crash_after:
+        if batch_id == self.crash_after * STEPS_PER_BATCH:
             raise StopStream("the drill's planned crash")
 
 
@@ -57,10 +57,9 @@ def ingest_fail_open(
 
 def written_counts(consumer: Consumer) -> DataFrame:
     """What a consumer's tables really hold, per topic partition and day of receipt."""
-    readings = consumer.store.readings.read().withColumnRenamed("ingested_at", "received_at")
     tables = {
-        "stored": readings,
-        "anomalies_logged": consumer.store.anomalies.read().select("reading_id").join(readings, "reading_id"),
+        "stored": consumer.store.readings.read().withColumnRenamed("ingested_at", "received_at"),
+        "anomalies_logged": consumer.store.anomalies.read().withColumnRenamed("detected_at", "received_at"),
         "dead_lettered": consumer.dead_letters.read().withColumnRenamed("logged_at", "received_at"),
     }
     stored, logged, diverted = (

@@ -110,7 +110,8 @@ def publish_and_ingest_run(
     arrivals = read_table(spark, data_dir, "incoming_readings")
     topic = publish(workspace, arrivals, settings)
     consumer = Consumer(workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings)
-    consumer.run(stream_table(spark, workspace.folder.path, "reading_messages", pace.files_per_batch), pace)
+    messages = stream_table(spark, workspace.folder.path, "reading_messages", pace.files_per_batch, whole_backlog=True)
+    consumer.run(messages, pace)
     routes = consumer.outcomes().agg(
         *named(
             consumed="count_if(route <> 'deserialization_error')",

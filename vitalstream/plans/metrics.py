@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.operators import metrics
+from vitalstream.operators import metrics, scraped
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table
@@ -53,8 +53,16 @@ def system_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.system_health(_samples(spark, data_dir))
 
 
+def device_gauge_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each device's last arrival, delay, status and heart rate as every health check finds them."""
+    gauges = scraped.device_gauges(read_table(spark, data_dir, "incoming_readings"), settings)
+    return Workspace(spark, out_dir).save("device_gauges", gauges)
+
+
 def expose_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current value of every series as text files for a metrics collector to pick up."""
     lines = materialize(metrics.exposition_lines(_samples(spark, data_dir)))
-    Workspace(spark, out_dir).issue_text("exposed_metrics", lines.select("line").sortWithinPartitions("line"))
+    Workspace(spark, out_dir).issue_text("exposed_metrics", metrics.exposition_files(lines))
     return lines.drop("line")

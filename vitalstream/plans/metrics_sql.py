@@ -1,6 +1,6 @@
 """The questions about scraped metrics, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import SAMPLES, tally, window_ends
+from vitalstream.plans.common_sql import ARRIVALS, SAMPLES, seconds, tally, ticks, window_ends
 from vitalstream.plans.quality_sql import RULE_CATALOGUE
 
 # DuckDB drops a filter on isnan() when the Parquet statistics, which ignore NaN, show only numbers.
@@ -124,12 +124,31 @@ def _label(name: str, value: str) -> str:
     return f"""{name} || '="' || {escaped} || '"'"""
 
 
-EXPOSE_METRICS = f"""WITH {SAMPLES},
+_LABEL_NAME = """CASE WHEN suffix(metric_name, '_bucket') THEN 'le' ELSE coalesce(MAP {
+    'anomalies_total': 'anomaly_type', 'dead_letters_total': 'reason', 'invalid_total': 'error',
+    'quality_checks_total': 'result', 'quality_rows_failed_total': 'dimension', 'rejected_total': 'reason',
+    'rule_failures_total': 'rule_name', 'spikes_total': 'direction'}[metric_name], 'label') END"""
+
+EXPOSE_METRICS = f"""WITH {SAMPLES}, {RULE_CATALOGUE},
 newest AS MATERIALIZED (
     SELECT DISTINCT ON (instance_name, metric_name, customer_id, label_value) * FROM samples ORDER BY sampled_at DESC)
 SELECT instance_name, metric_name, customer_id, label_value, sampled_at AS last_sampled_at,
     metric_name || '{{' || concat_ws(',', {_label("'instance'", "instance_name")},
         {_label("'customer_id'", "customer_id")},
-        {_label("if(suffix(metric_name, '_bucket'), 'le', 'label')", "label_value")}) || '}}' AS series,
+        {_label(_LABEL_NAME, "label_value")}, {_label("'dimension'", "dimension")}) || '}}' AS series,
     metric_value
-FROM newest WHERE {_LIVE}"""
+FROM newest LEFT JOIN catalogue ON metric_name = 'rule_failures_total' AND label_value = rule_name WHERE {_LIVE}"""
+
+# Only a check at most 135 seconds after an arrival can find a device that is not failed, or failed for the first time.
+DEVICE_GAUGE_SERIES = f"""WITH {ARRIVALS},
+heard AS (FROM arrivals WHERE customer_id <> ''),
+checks AS (
+    SELECT customer_id, sampled_at, max(received_at) AS last_seen
+    FROM (SELECT *, {ticks("received_at", "received_at + to_microseconds(134999999)", 15)} AS sampled_at FROM heard)
+    WHERE sampled_at <= (SELECT max(received_at) FROM arrivals) GROUP BY ALL),
+rates AS (
+    SELECT customer_id, received_at, arg_max(heart_rate, arrival_id) AS rate
+    FROM heard WHERE heart_rate IS NOT NULL GROUP BY ALL)
+SELECT checks.customer_id, sampled_at, last_seen, {seconds("last_seen", "sampled_at")} AS device_delay_seconds,
+    (device_delay_seconds < 120)::INT AS device_status, rate AS last_heart_rate
+FROM checks ASOF LEFT JOIN rates ON checks.customer_id = rates.customer_id AND sampled_at >= received_at"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.functions.planning import where_computed
-from vitalstream.operators import custom_rules, dead_letters, quality
+from vitalstream.operators import custom_rules, dead_letters, quality, scraped
 from vitalstream.operators.quality_rules import Suite, standard_suite
 from vitalstream.schemas import READING_FIELDS
 from vitalstream.settings import DEFAULTS, Settings
@@ -15,6 +15,7 @@ from vitalstream.sources.workspace import Workspace
 
 # These letters come from no topic, so they take a partition that no topic has and their arrival id.
 _LETTER_POSITION = {"partition_no": "-1", "msg_offset": "arrival_id", "msg_key": "binary(NULL)"}
+_ARRIVAL_COLUMNS = ["arrival_id", "batch_id", "received_at", "missing_columns", *READING_FIELDS]
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def quality_gate(
     """Check every new batch, pass or dead-letter its rows, and record its scores, which are returned.
 
     The checked rows are written once, partitioned into ``verdict=passed`` and ``verdict=failed``; the dead
-    letters and the snapshots are derived from them. A run should be given whole batches.
+    letters and the snapshots are derived from them. A batch that gains rows in a later run is scored again
+    as a whole, and its snapshot is superseded.
     """
     suite = suite or standard_suite(settings)
     workspace = Workspace(spark, out_dir)
@@ -110,26 +112,34 @@ def quality_gate(
     checked = Journal(workspace.appended("checked_readings", split=verdict), "gate", ["arrival_id"], "received_at")
     history = QualityStore(workspace)
 
+    def earlier_rows(rows: DataFrame, loads: list[Load]) -> DataFrame:
+        return checked.read(*loads).join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
+
     def distribute(load: Load) -> None:
         letters = dead_letters.quality_letters(checked.table.read_partition(load.name, "failed"), suite, settings)
         records = letters.select(dead_letters.topic_columns(**_LETTER_POSITION))
+        flagged, earlier = checked.read(load), checked.loads[:-1]
+        superseded = history.loads_with(flagged.select("batch_id").distinct(), [old.name for old in earlier])
+        if superseded:
+            whole = flagged.unionByName(earlier_rows(flagged, earlier), allowMissingColumns=True)
+            flagged = quality.check_batches(whole.select(*_ARRIVAL_COLUMNS), suite)
         workspace.together(
-            *history.appends(checked.read(load), suite, settings, load.name),
+            lambda: history.record(flagged, suite, settings, load.name, superseded),
             lambda: workspace.appended("dead_letters").append(records, load.name),
         )
 
     arrivals = _arrivals_as_written(spark, data_dir)
     checked.process(arrivals, lambda fresh: quality.check_batches(fresh, suite), distribute)
-    return history.snapshots.read(*(load.name for load in checked.loads)).selectExpr(
-        "snapshot_id AS batch_id",
-        "taken_at",
-        "batch_size",
-        "rows_passed",
-        "rows_failed",
-        "breaker_tripped",
-        "dimension_scores.*",
-        "overall_score",
-    )
+    own_loads = {load.name for load in checked.loads} & set(history.snapshots.loads())
+    return quality.snapshot_scores(history.snapshots.read(*own_loads), "batch_id")
+
+
+def quality_metric_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the gate's latest scores and running counters at each scrape that follows a batch, with named labels."""
+    series = scraped.quality_series(_arrivals_as_written(spark, data_dir), settings)
+    return Workspace(spark, out_dir).save("quality_metrics", series)
 
 
 def custom_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data-quality check, stated in DuckDB SQL."""
 
-from vitalstream.plans.common_sql import ARRIVALS, critical, tally
+from vitalstream.plans.common_sql import ARRIVALS, critical, tally, ticks
 
 RULE_CATALOGUE = """catalogue(rule_name, dimension, severity, row_level) AS (VALUES
     ('customer_id_not_null', 'completeness', 'critical', true),
@@ -111,15 +111,43 @@ def _score(dimension: str, rules: int) -> str:
     return f"100 * (1 - {failed} / ({rules} * batch_size)) AS {dimension}"
 
 
-QUALITY_GATE = f"""WITH {_CHECKED}
-SELECT *, 0.25 * (completeness + validity) + 0.15 * (consistency + timeliness) + 0.1 * (uniqueness + statistical)
-    AS overall_score
-FROM (
-    SELECT batch_id, taken_at, batch_size, batch_size - rows_failed AS rows_passed, rows_failed,
-        2 * rows_failed >= batch_size AS breaker_tripped, {_score("completeness", 4)}, {_score("validity", 6)},
-        {_score("consistency", 3)}, {_score("timeliness", 2)}, {_score("uniqueness", 1)}, {_score("statistical", 4)}
-    FROM batches LEFT JOIN (FROM failures JOIN catalogue USING (rule_name)) USING (batch_id)
-    GROUP BY batch_id, taken_at, batch_size, rows_failed)"""
+SCORED = f"""{_CHECKED},
+scored AS (
+    SELECT *, 0.25 * (completeness + validity) + 0.15 * (consistency + timeliness) + 0.1 * (uniqueness + statistical)
+        AS overall_score
+    FROM (
+        SELECT batch_id, taken_at, batch_size, batch_size - rows_failed AS rows_passed, rows_failed,
+            2 * rows_failed >= batch_size AS breaker_tripped, {_score("completeness", 4)}, {_score("validity", 6)},
+            {_score("consistency", 3)}, {_score("timeliness", 2)}, {_score("uniqueness", 1)}, {_score("statistical", 4)}
+        FROM batches LEFT JOIN (FROM failures JOIN catalogue USING (rule_name)) USING (batch_id)
+        GROUP BY batch_id, taken_at, batch_size, rows_failed))"""
+
+QUALITY_GATE = f"WITH {SCORED} SELECT * FROM scored"
+
+QUALITY_METRIC_SERIES = f"""WITH {SCORED},
+scrapes AS (SELECT *, {ticks("taken_at", "taken_at + to_microseconds(14999999)", 15)} AS sampled_at FROM scored),
+gains(batch_id, metric_name, rule_name, dimension, gain) AS (
+    SELECT batch_id, 'rows_passed_total', '', '', rows_passed FROM scored
+    UNION ALL SELECT batch_id, 'breaker_trips_total', '', '', breaker_tripped::INT FROM scored
+    UNION ALL SELECT batch_id, 'quarantined_total', '', '', (retryable IS false)::INT
+        FROM arrivals LEFT JOIN row_failures USING (arrival_id)
+    UNION ALL SELECT batch_id, 'rows_failed_total', '', unnest(failed_dimensions), 1
+        FROM arrivals JOIN row_failures USING (arrival_id) WHERE severity = 'critical'
+    UNION ALL SELECT batch_id, 'rule_failures_total', rule_name, dimension, failed
+        FROM failures JOIN catalogue USING (rule_name)),
+gained AS (
+    SELECT metric_name, rule_name, dimension, sampled_at, sum(gain) AS gain
+    FROM gains JOIN scrapes USING (batch_id) GROUP BY ALL)
+SELECT metric_name, rule_name, dimension, sampled_at,
+    (sum(gain) OVER (PARTITION BY metric_name, rule_name, dimension ORDER BY sampled_at))::DOUBLE AS metric_value
+FROM (SELECT DISTINCT metric_name, rule_name, dimension FROM gained)
+    CROSS JOIN (SELECT DISTINCT sampled_at FROM scrapes)
+    LEFT JOIN gained USING (metric_name, rule_name, dimension, sampled_at)
+QUALIFY metric_value IS NOT NULL
+UNION ALL
+SELECT unnest(['overall', 'completeness', 'validity', 'consistency', 'timeliness']) || '_score', '', '', sampled_at,
+    unnest([overall_score, completeness, validity, consistency, timeliness])
+FROM (SELECT DISTINCT ON (sampled_at) * FROM scrapes ORDER BY taken_at DESC, batch_id DESC)"""
 
 CUSTOM_RULE_RESULTS = f"""WITH {ARRIVALS},
 usable AS MATERIALIZED (

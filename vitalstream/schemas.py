@@ -27,6 +27,8 @@ TABLES = {
         reading_ts timestamp, detected_at timestamp""",
     "dead_letters": """
         msg_offset bigint, partition_no int, msg_key binary, msg_value binary, logged_at timestamp""",
+    "requeued_letters": """
+        msg_offset bigint, partition_no int, msg_key binary, msg_value binary, logged_at timestamp""",
     "quality_history": """
         snapshot_id bigint, taken_at timestamp, batch_size bigint, rows_passed bigint, rows_failed bigint,
         overall_score double,

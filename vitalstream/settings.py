@@ -6,8 +6,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 
 ENV_PREFIX = "VITALSTREAM_"
+
+# A snapshot lists its failing customers if it has no more critical rows than this.
+MAX_LISTED_FAILURES = 10_000
+
 _SWITCHES = {"true": True, "false": False}
-_RANGES = {"report_cut_hour": (1, 24), "report_weekday": (0, 6), "report_month_day": (1, 28)}
+_RANGES = {
+    "quality_batch_size": (1, MAX_LISTED_FAILURES),
+    "report_cut_hour": (1, 24),
+    "report_weekday": (0, 6),
+    "report_month_day": (1, 28),
+}
 _POSITIVE = ("check_interval_sec", "sustained_window_sec", "cooldown_sec", "topic_partitions", "metrics_step_sec")
 
 
@@ -36,6 +45,7 @@ class Settings:
 
     # Data quality.
     quality_enabled: bool = True
+    quality_batch_size: int = 50
     breaker_share: float = 0.5
     max_age_sec: int = 300
     future_tolerance_sec: int = 30
@@ -59,7 +69,7 @@ class Settings:
 
     # Operating metrics.
     latency_limit_sec: int = 5
-    metrics_step_sec: int = 3600
+    metrics_step_sec: int = 60
 
     def __post_init__(self) -> None:
         if self.low_rate > self.high_rate or self.min_rate > self.max_rate:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalstream.schemas import TABLES
@@ -26,9 +27,13 @@ class Kafka:
         return self._records(spark.readStream, topic, at)
 
     def write(self, records: DataFrame, topic: str) -> None:
-        """Send records under their keys, so that the broker keeps a customer's records in one partition."""
+        """Send records under their keys, so that the broker keeps a customer's records in one partition.
+
+        Only a single sender can keep their order, so each key's records leave from one task, sorted by offset.
+        """
         options = {"topic": topic, "kafka.acks": "all", "kafka.compression.type": "gzip", **self._connection()}
-        keyed = records.selectExpr("msg_key AS key", "msg_value AS value")
+        by_sender = records.repartition(F.expr("coalesce(msg_key, binary(string(msg_offset)))"))
+        keyed = by_sender.sortWithinPartitions("msg_offset").selectExpr("msg_key AS key", "msg_value AS value")
         keyed.write.format(self.connector).mode("append").options(**options).save()
 
     def _connection(self) -> dict[str, str]:

@@ -1,44 +1,58 @@
-"""The quality history: a snapshot per checked batch, its failures per customer, and totals of what expired.
-
-Loads of the totals are named by the time, in epoch microseconds, up to which they count the snapshots.
-"""
-
-from collections.abc import Callable
+"""The quality history: a snapshot per checked batch, and totals of the snapshots that have expired."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalstream.functions.instants import instant_at
 from vitalstream.operators import quality
-from vitalstream.operators.quality_history import History, daily_totals, failure_totals
+from vitalstream.operators.quality_history import SNAPSHOT_KEY, History, daily_totals, failure_totals
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.settings import Settings
 from vitalstream.sources.inputs import read_table, table_folder
+from vitalstream.sources.journal import Journal, Load
 from vitalstream.sources.outputs import AppendTable
 from vitalstream.sources.workspace import Workspace
 
 _SNAPSHOTS = "quality_history"
 _CUSTOMER_FAILURES = "quality_customer_failures"
+_EXPIRED_KEYS = "quality_expired_snapshots"
 _EXPIRED_TOTALS = "quality_expired_totals"
 _EXPIRED_FAILURES = "quality_expired_failures"
+_KEY_SCHEMA = "snapshot_id bigint, taken_at timestamp"
 
 
 class QualityStore:
     """The history tables of a workspace."""
 
     def __init__(self, workspace: Workspace):
+        self.workspace = workspace
         self.snapshots = workspace.appended(_SNAPSHOTS)
         self.customer_failures = workspace.appended(_CUSTOMER_FAILURES)
 
-    def appends(self, flagged: DataFrame, suite: Suite, settings: Settings, load: str) -> list[Callable[[], None]]:
-        """The two writes that record the batches among the flagged rows. Both can be repeated safely."""
-        return [
-            lambda: self.snapshots.append(quality.snapshots(flagged, suite, settings), load),
-            lambda: self.customer_failures.append(quality.customer_failures(flagged, suite), load),
-        ]
+    def loads_with(self, batches: DataFrame, among: list[str]) -> list[str]:
+        """Those of some loads that hold a snapshot of any ``batch_id`` in ``batches``."""
+        written = self.snapshots.read_with_source(sorted(set(among) & set(self.snapshots.loads())))
+        held = written.join(batches.selectExpr("batch_id AS snapshot_id"), "snapshot_id", "left_semi")
+        return [load for (load,) in held.select("source_load").distinct().collect()]
+
+    def record(self, flagged: DataFrame, suite: Suite, settings: Settings, load: str, superseded: list[str]) -> None:
+        """Write a snapshot of each batch among the flagged rows. This can be repeated safely.
+
+        The load takes the place of the ``superseded`` ones, whose snapshots of other batches it carries on.
+        """
+        scored = flagged.selectExpr("batch_id AS snapshot_id").distinct()
 
+        def write(table: AppendTable, rows: DataFrame) -> None:
+            if superseded and not table.has(load):
+                rows = rows.unionByName(table.read(*superseded).join(scored, "snapshot_id", "left_anti"))
+            table.append(rows, load)
 
-def _not_counted_in(totals: AppendTable) -> str:
-    cutoffs = [int(load) for load in totals.loads()]
-    return f"taken_at > timestamp_micros({max(cutoffs)}L)" if cutoffs else "true"
+        self.workspace.together(
+            lambda: write(self.snapshots, quality.snapshots(flagged, suite, settings)),
+            lambda: write(self.customer_failures, quality.unlisted_customer_failures(flagged, suite)),
+        )
+        for table in (self.customer_failures, self.snapshots):
+            for old in set(superseded) & set(table.loads()):
+                table.supersede(old)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> History:
@@ -49,38 +63,49 @@ def read_history(spark: SparkSession, data_dir: str) -> History:
         read_table(spark, data_dir, _SNAPSHOTS).drop("load"),
         read_table(spark, data_dir, _CUSTOMER_FAILURES).drop("load") if as_rows else None,
     )
+    # The totals are written last, so their loads are complete in the other two tables.
     totals = folder.appended(_EXPIRED_TOTALS)
-    if not totals.loads():
+    if not (loads := totals.loads()):
         return history
-    return history.where(_not_counted_in(totals))._replace(
-        expired_totals=totals.read(), expired_failures=folder.appended(_EXPIRED_FAILURES).read()
+    return history.joined(folder.appended(_EXPIRED_KEYS, _KEY_SCHEMA).read(*loads), "left_anti")._replace(
+        expired_totals=totals.read(*loads), expired_failures=folder.appended(_EXPIRED_FAILURES).read(*loads)
     )
 
 
 def retain(workspace: Workspace, data_dir: str, cutoff: int) -> History:
     """Write a data folder's history with the snapshots up to ``cutoff`` folded into totals, and return it.
 
-    The totals grow only by what has expired since the last run, so repeating a run changes nothing.
+    A journal names the snapshots that have been folded in. So one that is backfilled long after its time is still
+    counted, none is counted twice, and a run that finds nothing new writes nothing.
     """
-    history = read_history(workspace.spark, data_dir)
-    kept = history.where(f"taken_at > timestamp_micros({cutoff}L)")
-    expired = history.where(f"taken_at <= timestamp_micros({cutoff}L)")
+    history, source = read_history(workspace.spark, data_dir), Workspace(workspace.spark, data_dir)
+    failures, totals = workspace.appended(_EXPIRED_FAILURES), workspace.appended(_EXPIRED_TOTALS)
+    for load in source.appended(_EXPIRED_TOTALS).loads():
+        for name in (_EXPIRED_FAILURES, _EXPIRED_KEYS, _EXPIRED_TOTALS):
+            workspace.appended(name).append(source.appended(name).read(load), load)
+    folded = Journal(workspace.appended(_EXPIRED_KEYS, _KEY_SCHEMA), "retention", SNAPSHOT_KEY, "taken_at")
+
+    def fold(load: Load) -> None:
+        expired = history.joined(folded.read(load), "left_semi")
+        failures.append(failure_totals(expired.failures()), load.name)
+        totals.append(daily_totals(expired.snapshots), load.name)
 
     def keep(name: str, rows: DataFrame | None) -> DataFrame | None:
-        return None if rows is None else workspace.save(name, rows)
-
-    def fold_into(name: str, summed: Callable[[History], DataFrame]) -> DataFrame:
-        inherited, totals = Workspace(workspace.spark, data_dir).appended(name), workspace.appended(name)
-        for load in inherited.loads():
-            totals.append(inherited.read(load), load)
-        totals.append(summed(expired.where(_not_counted_in(totals))), str(cutoff))
-        return totals.read()
-
-    return History(
-        *workspace.together(
-            lambda: keep(_SNAPSHOTS, kept.snapshots),
-            lambda: keep(_CUSTOMER_FAILURES, kept.customer_failures),
-            lambda: fold_into(_EXPIRED_TOTALS, lambda part: daily_totals(part.snapshots)),
-            lambda: fold_into(_EXPIRED_FAILURES, lambda part: failure_totals(part.failures())),
-        )
+        if rows is None:
+            return None
+        table = workspace.versioned(name)
+        if not table.versions() or _fingerprint(table.read()) != _fingerprint(rows):
+            table.replace(rows)
+        return table.read()
+
+    due = history.snapshots.where(f"taken_at <= {instant_at(cutoff)}")
+    folded.process(due, lambda fresh: fresh.select(SNAPSHOT_KEY), fold)
+    kept = history.joined(folded.read(), "left_anti")
+    tables = workspace.together(
+        lambda: keep(_SNAPSHOTS, kept.snapshots), lambda: keep(_CUSTOMER_FAILURES, kept.customer_failures)
     )
+    return History(*tables, totals.read(), failures.read())
+
+
+def _fingerprint(rows: DataFrame) -> tuple:
+    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(19, 0)))").first())

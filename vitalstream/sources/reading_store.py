@@ -15,16 +15,26 @@ _TOPIC_BIT = 61
 _OFFSET_BITS = 48
 READINGS_TOPIC = 1
 DEAD_LETTER_TOPIC = 2
+_HASHED_RANGE = 3
+LAST_PARTITION = (1 << _TOPIC_BIT - _OFFSET_BITS) - 1
+
+# The loads whose ids all come from topics.
+_TOPIC_LOADS = ("consumer_", "retry_")
 
 STORED_COLUMNS = ["reading_id", "customer_id", "heart_rate", "reading_ts", "is_anomaly", "anomaly_type", "ingested_at"]
 _ORIGIN = {"partition_no": "int", "msg_offset": "bigint", "arrival_id": "bigint"}
 
 
 def id_from_position(topic: int) -> str:
-    """The reading id of a topic record; unique for up to 8,192 partitions of 2^48 records each."""
-    partition = f"bigint(partition_no) & {(1 << _TOPIC_BIT - _OFFSET_BITS) - 1}"
-    offset = f"msg_offset & {(1 << _OFFSET_BITS) - 1}"
-    return f"({topic << _TOPIC_BIT} | shiftleft({partition}, {_OFFSET_BITS}) | ({offset}))"
+    """The reading id of a topic record.
+
+    It is the position itself for up to 8,192 partitions of 2^48 records each. Any other position does not fit in
+    an id and is hashed to 61 bits, in a range of its own.
+    """
+    fits = f"partition_no BETWEEN 0 AND {LAST_PARTITION} AND msg_offset BETWEEN 0 AND {(1 << _OFFSET_BITS) - 1}"
+    packed = f"{topic << _TOPIC_BIT} | shiftleft(bigint(partition_no), {_OFFSET_BITS}) | msg_offset"
+    hashed = f"shiftrightunsigned(xxhash64({topic}, partition_no, msg_offset), {64 - _TOPIC_BIT})"
+    return f"if({fits}, {packed}, {_HASHED_RANGE << _TOPIC_BIT} | {hashed})"
 
 
 class ReadingStore:
@@ -34,16 +44,24 @@ class ReadingStore:
         origin = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN.items())
         schema = f"{TABLES['stored_readings']}, {origin}"
         self.readings = workspace.appended("stored_readings", schema, by_day("reading_ts"))
-        self.anomalies = workspace.appended("anomaly_log")
+        self.anomalies = workspace.appended("anomaly_log", f"{TABLES['anomaly_log']}, {origin}")
 
     def last_serial_id(self) -> int:
-        """The highest id that a bulk load must stay above."""
-        serial = self.readings.read().where(f"reading_id < {1 << _TOPIC_BIT}")
-        return serial.selectExpr("coalesce(max(reading_id), 0)").first()[0]
+        """The highest id that a bulk load must stay above. A load is scanned for it once, and the answer noted."""
+        notes = self.readings.folder / "_highest_ids"
+        noted = notes.values_of("id")
+        scanned = {load for note in noted for load in (notes / f"id={note}").read_lines()}
+        highest = max((int(note.partition("_")[0]) for note in noted), default=0)
+        serial = [load for load in self.readings.loads_ever() if not load.startswith(_TOPIC_LOADS)]
+        if unscanned := sorted(set(serial) - scanned):
+            ids = self.readings.read(*unscanned).where(f"reading_id < {1 << _TOPIC_BIT}")
+            (highest,) = ids.selectExpr(f"greatest(max(reading_id), {highest}L)").first()
+            (notes / f"id={highest}_{len(noted)}").write_lines(unscanned)
+        return highest
 
     def appends(self, readings: DataFrame, load: str) -> list[Callable[[], None]]:
         """The two writes that store ``readings`` and log their anomalies. Both can be repeated safely."""
-        rows = readings.withColumn("heart_rate", readings.heart_rate.cast("int")).select(
-            *STORED_COLUMNS, *(name for name in _ORIGIN if name in readings.columns)
-        )
-        return [lambda: self.readings.append(rows, load), lambda: self.anomalies.append(anomaly_log(rows), load)]
+        origin = [name for name in _ORIGIN if name in readings.columns]
+        rows = readings.withColumn("heart_rate", readings.heart_rate.cast("int")).select(*STORED_COLUMNS, *origin)
+        logged = anomaly_log(rows, *origin)
+        return [lambda: self.readings.append(rows, load), lambda: self.anomalies.append(logged, load)]

@@ -7,6 +7,16 @@ from vitalstream.operators import readings
 from vitalstream.schemas import TABLES
 from vitalstream.sources.inputs import read_table
 from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming.status import status_table
+from vitalstream.streaming.views import hourly_table, latest_table, open_hours_table, sessions_table
+
+_LIVE_TABLES = {
+    "device_sessions": sessions_table,
+    "device_status": status_table,
+    "hourly_heart_rate": hourly_table,
+    "latest_readings": latest_table,
+    "open_hours": open_hours_table,
+}
 
 
 def _open(data: Workspace, entry: str) -> DataFrame | None:
@@ -14,6 +24,8 @@ def _open(data: Workspace, entry: str) -> DataFrame | None:
     name = entry.partition(".")[0]
     if name in TABLES:
         return read_table(data.spark, data.folder.path, name)
+    if entry in _LIVE_TABLES:
+        return _LIVE_TABLES[entry](data).read()
     try:
         return (data.appended(name) if entry.endswith(".parquet") else data.versioned(name)).read()
     except (FileNotFoundError, AnalysisException):

@@ -11,11 +11,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalstream.functions.instants import MICROS, shifted
+from vitalstream.functions.instants import MICROS, instant_at, shifted
 from vitalstream.functions.sql import named
 from vitalstream.settings import Settings
 from vitalstream.sources.inputs import stream_table
-from vitalstream.streaming.runner import Pace
+from vitalstream.streaming.runner import Handler, Pace, in_ordered_steps, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -27,17 +27,22 @@ BEFORE_ANY_ARRIVAL = f"{-(2**63)}L"
 
 def load_name(batch_id: int) -> str:
     """The name under which a batch appends its rows, so that a replay appends none."""
-    return f"batch_{batch_id:010d}"
+    return f"batch_{batch_id:015d}"
 
 
-def arrival_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """A backlog is cut only on request, because its files need not be in the order of their rows."""
-    return stream_table(spark, data_dir, "incoming_readings", pace.files_per_batch, whole_backlog=True)
+def arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All waiting files make one batch, which :func:`run_in_arrival_order` cuts by the times of its rows."""
+    return stream_table(spark, data_dir, "incoming_readings", whole_backlog=True)
+
+
+def run_in_arrival_order(rows: DataFrame, handle: Handler, progress_dir: str, pace: Pace) -> None:
+    """Run a stream, working off a backlog in bounded steps from its oldest rows to its newest."""
+    run_batches(rows, in_ordered_steps(handle, "unix_micros(received_at)", progress_dir, pace), progress_dir, pace)
 
 
 def device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:
     """The arrivals. With a watchdog, rows of no device are mixed in, which keep the clock running."""
-    arrivals = arrival_stream(spark, data_dir, pace).select("customer_id", *ARRIVAL)
+    arrivals = arrival_stream(spark, data_dir).select("customer_id", *ARRIVAL)
     if not settings.watchdog_sec or pace.interval_sec is None:
         return arrivals
     ticks = spark.readStream.load(format="rate").select(
@@ -57,4 +62,4 @@ def clock(times_so_far: DataFrame, batch: DataFrame) -> tuple[str, str]:
     if None not in (before, first) and first < before:
         log.warning("arrivals are out of order by up to %.0f seconds; results may be off", (before - first) / MICROS)
     after = max((micros for micros in (before, last) if micros is not None), default=None)
-    return tuple("timestamp(NULL)" if micros is None else f"timestamp_micros({micros}L)" for micros in (before, after))
+    return instant_at(before), instant_at(after)

@@ -1,6 +1,8 @@
 """The consumer: decode, check and flag the messages of the readings topic, and store or divert each."""
 
 import logging
+import time
+from collections import Counter
 from collections.abc import Callable
 
 from py4j.protocol import Py4JError
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.functions.sql import named
-from vitalstream.operators import quality
+from vitalstream.operators import metric_export
 from vitalstream.operators.codec import MESSAGE_KEY, distinct_records
 from vitalstream.operators.quality_rules import Suite
 from vitalstream.operators.routing import NO_RULES, active_suite, diverted_letters, route_messages
@@ -17,11 +19,12 @@ from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.connectors import Kafka
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
-from vitalstream.sources.quality_store import QualityStore
 from vitalstream.sources.reading_store import READINGS_TOPIC, ReadingStore, id_from_position
 from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming.arrivals import run_in_arrival_order
+from vitalstream.streaming.live_quality import LiveHistory
 from vitalstream.streaming.monitor import DeviceMonitor
-from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream, run_batches
+from vitalstream.streaming.runner import CATCH_UP, Pace, StopStream
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +46,7 @@ _VERDICT = {
     "anomaly_type": "string",
 }
 _IF_DIVERTED = {"msg_key": "binary", "msg_value": "binary"}
+_TIMING_SCHEMA = "batch_id bigint, finished_at timestamp, validation_seconds double, insert_seconds double"
 
 
 class Consumer:
@@ -50,7 +54,8 @@ class Consumer:
 
     ``customers`` is asked for the customer table anew for every batch, so registrations take effect
     without a restart. After ``max_messages`` new messages the run ends; the rest wait for the next run.
-    A ``monitor`` is shown every decoded reading as it was sent, before any check.
+    A ``monitor`` is shown every decoded reading as it was sent, before any check. With ``kafka``, dead letters are
+    also sent to its dead-letter topic, at least once.
     """
 
     def __init__(
@@ -61,6 +66,7 @@ class Consumer:
         suite: Suite | None = None,
         max_messages: int | None = None,
         monitor: DeviceMonitor | None = None,
+        kafka: Kafka | None = None,
     ):
         self.workspace = workspace
         self.customers = customers
@@ -68,17 +74,20 @@ class Consumer:
         self.suite = active_suite(settings, suite)
         self.allowance = max_messages
         self.monitor = monitor
+        self.kafka = kafka
         schema = ", ".join(f"{name} {kind}" for name, kind in (_VERDICT | _IF_DIVERTED).items())
         self.journal = Journal(workspace.appended("consumer_journal", schema), "consumer", MESSAGE_KEY, "received_at")
         self.store = ReadingStore(workspace)
         self.dead_letters = workspace.appended("dead_letters")
-        self.history = QualityStore(workspace)
+        self.history = LiveHistory(workspace, settings)
         self.quality_errors = workspace.appended("quality_errors", "batch_id bigint, failed_at timestamp, error string")
+        self.timings = workspace.appended("stage_timings", _TIMING_SCHEMA)
+        self._seconds = Counter()
 
     def run(self, messages: DataFrame, pace: Pace = CATCH_UP, progress_dir: str | None = None) -> None:
         """Consume a stream of topic records, first completing a batch that a crash left half written."""
         self.journal.settle(self._distribute)
-        run_batches(messages, self.handle, progress_dir or self.workspace.progress("consumer"), pace)
+        run_in_arrival_order(messages, self.handle, progress_dir or self.workspace.progress("consumer"), pace)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
         """Judge the messages not seen before, commit the verdicts and write the tables from them."""
@@ -88,7 +97,7 @@ class Consumer:
         messages, load = unseen
         if self.allowance is not None:
             oldest_first = distinct_records(messages, "received_at").orderBy("received_at", *MESSAGE_KEY)
-            messages = oldest_first.limit(self.allowance)
+            messages = oldest_first.limit(self.allowance).repartition(*MESSAGE_KEY)
         customers = self.customers()
 
         def judge(suite: Suite) -> None:
@@ -131,7 +140,7 @@ class Consumer:
         if not self.suite.rules or self.quality_errors.has(load.name):
             return False
         try:
-            step(self.suite)
+            self._timed("validation_seconds", lambda: step(self.suite))
         except (Py4JError, UnknownException, OSError):
             raise
         except Exception as error:
@@ -141,41 +150,47 @@ class Consumer:
             return False
         return True
 
+    def _timed(self, stage: str, step: Callable[[], object]) -> None:
+        started = time.perf_counter()
+        step()
+        self._seconds[stage] += time.perf_counter() - started
+
     def _distribute(self, load: Load) -> None:
         verdicts = self.journal.read(load).select("*", *named(reading_id=id_from_position(READINGS_TOPIC)))
         readings = verdicts.where("route = 'stored'").select(
             "*", *named(reading_ts="parsed_time", ingested_at="received_at")
         )
         as_sent = verdicts.where("route <> 'deserialization_error'").selectExpr(
-            f"{load.number}L AS batch_id",
+            *MESSAGE_KEY,
             "reading_id AS arrival_id",
             "customer_id",
             "heart_rate",
             "reading_time",
-            "parsed_time",
             "received_at",
             "claimed_anomaly AS is_anomaly",
             "claimed_type AS anomaly_type",
         )
 
-        def snapshot(suite: Suite) -> None:
-            flagged = quality.check_batches(as_sent, suite)
-            self.workspace.together(*self.history.appends(flagged, suite, self.settings, load.name))
-
+        inserts = self.store.appends(readings, load.name)
         writes = [
-            lambda: self._with_quality_check(load, snapshot),
-            *self.store.appends(readings, load.name),
+            lambda: self._with_quality_check(load, lambda suite: self.history.record(as_sent, suite, load)),
+            lambda: self._timed("insert_seconds", lambda: self.workspace.together(*inserts)),
             lambda: self.dead_letters.append(diverted_letters(verdicts, self.suite, self.settings), load.name),
         ]
         if self.monitor:
             writes.append(lambda: self.monitor.handle(as_sent, load.number))
         self.workspace.together(*writes)
+        if self.kafka:
+            self.kafka.write(self.dead_letters.read(load.name), self.settings.dead_letter_topic)
+        spent = {stage: f"double({self._seconds.pop(stage, 'NULL')})" for stage in metric_export.TIMED_STAGES}
+        timing = named(batch_id=f"{load.number}L", finished_at="now()", **spent)
+        self.timings.append(self.workspace.spark.range(1, numPartitions=1).select(timing), load.name)
 
 
 def _topic(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace, kafka: Kafka | None) -> DataFrame:
     if kafka:
         return kafka.stream(spark, settings.topic)
-    return stream_table(spark, data_dir, "reading_messages", pace.files_per_batch)
+    return stream_table(spark, data_dir, "reading_messages", pace.files_per_batch, whole_backlog=True)
 
 
 def ingest_readings_stream(
@@ -190,14 +205,15 @@ def ingest_readings_stream(
 ) -> DataFrame:
     """Consume the readings topic into the readings table, anomaly log, dead letters and quality history.
 
-    The topic is the data folder's ``reading_messages``, or else on ``kafka``. Returns what became of each
-    message.
+    The topic is the data folder's ``reading_messages``, or else on ``kafka``, which then also gets the dead letters.
+    Returns what became of each message.
     """
     consumer = Consumer(
         Workspace(spark, out_dir),
         lambda: read_table(spark, data_dir, "customer_profiles"),
         settings,
         max_messages=max_messages,
+        kafka=kafka,
     )
     consumer.run(_topic(spark, data_dir, settings, pace, kafka), pace, progress_dir)
     return consumer.outcomes().drop("error")
@@ -214,6 +230,27 @@ def monitored_ingest_stream(
     """The whole live service in one stream: consume the topic and watch its devices. Returns the alerts."""
     workspace = Workspace(spark, out_dir)
     monitor = DeviceMonitor(workspace, settings)
-    consumer = Consumer(workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings, monitor=monitor)
+    consumer = Consumer(
+        workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings, monitor=monitor, kafka=kafka
+    )
     consumer.run(_topic(spark, data_dir, settings, pace, kafka), pace)
+    monitor.close()
     return monitor.alerts()
+
+
+def record_stage_timings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Consume the topic, and write how long its batches took to validate and to insert as two histograms.
+
+    They become the output folder's ``metric_samples``, on which the latency jobs and alert rules can run.
+    """
+    workspace = Workspace(spark, out_dir)
+    consumer = Consumer(workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings)
+    consumer.run(_topic(spark, data_dir, settings, pace, None), pace)
+    samples = metric_export.long_table(metric_export.stage_histograms(consumer.timings.read()))
+    return workspace.save("metric_samples", samples, keys=["metric_name"])

@@ -9,8 +9,8 @@ from vitalstream.operators.quality import RATE, READING_IDENTITY
 from vitalstream.operators.sequences import Sequences
 from vitalstream.settings import DEFAULTS, Settings
 from vitalstream.sources.workspace import Workspace
-from vitalstream.streaming.arrivals import BEFORE_ANY_ARRIVAL, arrival_stream, clock, load_name
-from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
+from vitalstream.streaming.arrivals import BEFORE_ANY_ARRIVAL, arrival_stream, clock, load_name, run_in_arrival_order
+from vitalstream.streaming.runner import CATCH_UP, Pace
 
 _KEPT_SCHEMA = "arrival_id bigint, customer_id string, heart_rate double, reading_time string, received_at timestamp"
 
@@ -56,6 +56,6 @@ def dedupe_readings_stream(
             lambda: kept.append(fresh, load_name(batch_id)), lambda: recent.replace(remembered, batch_id)
         )
 
-    stream = arrival_stream(spark, data_dir, pace).drop("batch_id", "is_anomaly", "anomaly_type")
-    run_batches(stream, handle, workspace.progress("dedupe"), pace)
+    stream = arrival_stream(spark, data_dir).drop("batch_id", "is_anomaly", "anomaly_type")
+    run_in_arrival_order(stream, handle, workspace.progress("dedupe"), pace)
     return kept.read()

@@ -9,10 +9,13 @@ from vitalstream.operators import events
 from vitalstream.operators.cooldown import outside_cooldown
 from vitalstream.operators.events import EVENT_SEVERITY, HAS_DEVICE, HAS_RATE
 from vitalstream.operators.messages import alert_drafts, render
+from vitalstream.operators.windows import latest
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.folders import materialize
+from vitalstream.sources.live_table import LiveTable
 from vitalstream.sources.workspace import Workspace
-from vitalstream.streaming.arrivals import ARRIVAL, clock, device_stream, load_name
-from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
+from vitalstream.streaming.arrivals import ARRIVAL, clock, device_stream, load_name, run_in_arrival_order
+from vitalstream.streaming.runner import CATCH_UP, Pace
 
 _TAIL_SCHEMA = "customer_id string, received_at timestamp, arrival_id bigint, heart_rate double, is_anomaly boolean"
 _ALERT = ["customer_id", "event_type", "event_at", "arrival_id", "amount", "previous_rate", "heart_rate"]
@@ -25,36 +28,49 @@ _MESSAGE_SCHEMA = """customer_id string, event_type string, event_at timestamp,
 class DeviceMonitor:
     """Raises alerts on spikes, sustained anomalies, delays and failures, with a cooldown per kind.
 
-    Its state is two tables, each with a version per batch: the ``tail`` of arrivals that later batches
-    still need, and the ``recent`` alerts whose cooldown is running.
+    Its state is two tables: the ``tail`` of arrivals that later batches still need, to which a batch adds its own,
+    and the ``recent`` alerts whose cooldown is running.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings = DEFAULTS):
         self.workspace = workspace
         self.settings = settings
-        self.tail = workspace.versioned("monitor_tail", _TAIL_SCHEMA)
+        self.tail = LiveTable(workspace.versioned("monitor_tail", _TAIL_SCHEMA), self._next_tail)
         self.recent = workspace.versioned("monitor_recent_alerts", f"{_ALERT_SCHEMA}, stage string")
         self.outbox = workspace.appended("alert_outbox", f"{_ALERT_SCHEMA}, severity string, by_email boolean")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Raise the alerts of the next batch of arrivals. Handling the last batch again changes nothing."""
-        tail = self.tail.read(before=batch_id)
-        arrivals = batch.select(tail.columns).unionByName(tail)
-        before, now = clock(tail.select("received_at"), batch)
+        written = self.tail.read_uncombined(batch_id)
+        before, now = clock(written.select("received_at"), batch)
+        tail = self._tail_in_play(written, batch, before)
+        batch = batch.select(tail.columns).to(tail.schema)
 
         def raise_alerts() -> None:
-            self.recent.replace(self._recent_alerts(arrivals, tail, before, now, batch_id), batch_id)
+            self.recent.replace(self._recent_alerts(batch.unionByName(tail), tail, before, now, batch_id), batch_id)
+            self.outbox.supersede_provisional(before=load_name(batch_id))
             self.outbox.append(self._addressed(self.recent.read().where("stage = 'due'")), load_name(batch_id))
 
-        self.workspace.together(raise_alerts, lambda: self.tail.replace(self._next_tail(arrivals, now), batch_id))
+        self.workspace.together(raise_alerts, lambda: self.tail.add(batch, batch_id))
+
+    def close(self) -> None:
+        """End a run by also writing out the alerts of a check that falls exactly on the stream's clock.
+
+        They are a provisional load, which the next batch supersedes when it makes that check again.
+        """
+        for batch_id in self.recent.versions()[-1:]:
+            open_alerts = self._addressed(self.recent.read().where("stage = 'open'"))
+            self.outbox.append_provisional(open_alerts, load_name(batch_id))
 
     def alerts(self) -> DataFrame:
-        """All alerts so far: those in the outbox and the open ones."""
-        return self.outbox.read().unionByName(self.open_alerts()).drop("previous_rate", "heart_rate")
+        """All alerts in the outbox."""
+        return self.outbox.read().drop("previous_rate", "heart_rate")
 
-    def open_alerts(self) -> DataFrame:
-        """The alerts of a check that falls exactly on the stream's clock, which the next batch makes final."""
-        return self._addressed(self.recent.read().where("stage = 'open'"))
+    def _tail_in_play(self, tail: DataFrame, batch: DataFrame, before: str) -> DataFrame:
+        """The tails of the batch's devices, and of those whose failure has not been reported yet."""
+        unreported = shifted(before, -self.settings.failure_sec - self.settings.check_interval_sec)
+        devices = batch.select("customer_id").union(tail.where(f"received_at >= {unreported}").select("customer_id"))
+        return materialize(tail.join(devices.distinct(), "customer_id", "left_semi"))
 
     def _recent_alerts(self, arrivals: DataFrame, tail: DataFrame, before: str, now: str, batch_id: int) -> DataFrame:
         """This batch's alerts, ``due`` for the outbox, and those ``sent`` before that still cool down.
@@ -78,8 +94,9 @@ class DeviceMonitor:
             f"stage <> 'sent' OR event_at > {shifted(now, -cooldown)}"
         )
 
-    def _next_tail(self, arrivals: DataFrame, now: str) -> DataFrame:
+    def _next_tail(self, arrivals: DataFrame) -> DataFrame:
         """What later batches need: each device's last row and last rate, and anomalies still in the window."""
+        now = latest(arrivals, "received_at")
         in_window = f"(is_anomaly AND received_at > {shifted(now, -self.settings.sustained_window_sec)}) IS TRUE"
         last = f"max(struct({', '.join(ARRIVAL)}))"
         return (
@@ -105,7 +122,8 @@ def device_monitor_stream(
     """Watch arriving readings and append the alerts that survive their cooldown to an outbox."""
     monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
     arrivals = device_stream(spark, data_dir, settings, pace)
-    run_batches(arrivals, monitor.handle, monitor.workspace.progress("device_monitor"), pace)
+    run_in_arrival_order(arrivals, monitor.handle, monitor.workspace.progress("device_monitor"), pace)
+    monitor.close()
     return monitor.alerts()
 
 
@@ -120,18 +138,22 @@ def alert_messages(
     monitor = DeviceMonitor(Workspace(spark, out_dir), settings)
     outbox = monitor.workspace.appended("alert_messages", _MESSAGE_SCHEMA)
 
-    def as_messages(alerts: DataFrame) -> DataFrame:
-        return render(alert_drafts(alerts, settings)).drop("kind", "about", "issued_at")
-
     def write_messages(load: str) -> None:
-        outbox.append(as_messages(monitor.outbox.read(load)), load)
+        messages = render(alert_drafts(monitor.outbox.read(load), settings)).drop("kind", "about", "issued_at")
+        outbox.supersede_provisional(before=load)
+        outbox.append(messages, load)
+
+    def catch_up() -> None:
+        for unwritten in sorted(set(monitor.outbox.loads()) - set(outbox.loads())):
+            write_messages(unwritten)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         monitor.handle(batch, batch_id)
         write_messages(load_name(batch_id))
 
-    for unwritten in sorted(set(monitor.outbox.loads()) - set(outbox.loads())):
-        write_messages(unwritten)
+    catch_up()
     arrivals = device_stream(spark, data_dir, settings, pace)
-    run_batches(arrivals, handle, monitor.workspace.progress("device_monitor"), pace)
-    return outbox.read().unionByName(as_messages(monitor.open_alerts())).drop("by_email", "mail_body")
+    run_in_arrival_order(arrivals, handle, monitor.workspace.progress("device_monitor"), pace)
+    monitor.close()
+    catch_up()
+    return outbox.read().drop("by_email", "mail_body")

@@ -1,10 +1,10 @@
 """Passing a growing table on to Kafka or a database, for readers that live there."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.sources.connectors import Database, Kafka
 from vitalstream.sources.inputs import stream_table
-from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
+from vitalstream.streaming.runner import CATCH_UP, Pace, in_ordered_steps, run_batches
 
 
 def relay_table(
@@ -18,7 +18,15 @@ def relay_table(
 ) -> None:
     """Send the rows of the table ``name`` that were not sent before to the topic or table ``target``.
 
-    Delivery is at least once: a batch that a crash interrupts is sent again.
+    Delivery is at least once: a batch that a crash interrupts is sent again. Topic records are sent in the order of
+    their offsets, however they lie in the files.
     """
-    rows = stream_table(spark, data_dir, name, pace.files_per_batch)
-    run_batches(rows, lambda batch, batch_id: receiver.write(batch, target), progress_dir, pace)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        receiver.write(batch, target)
+
+    if isinstance(receiver, Kafka):
+        rows = stream_table(spark, data_dir, name, whole_backlog=True)
+        run_batches(rows, in_ordered_steps(send, "msg_offset", progress_dir, pace), progress_dir, pace)
+    else:
+        run_batches(stream_table(spark, data_dir, name, pace.files_per_batch), send, progress_dir, pace)

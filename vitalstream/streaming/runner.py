@@ -1,6 +1,7 @@
 """Running a stream batch by batch, until it has caught up or until it is told to stop."""
 
 import logging
+import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,12 +10,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vitalstream.sources.folders import Folder
+from vitalstream.sources.outputs import AppendTable, Split
 from vitalstream.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 2_000_000
+STEPS_PER_BATCH = 10_000
+
 _POLL_SEC = 1
 
+Handler = Callable[[DataFrame, int], None]
+
 
 class StopStream(Exception):
     """Raised by a batch handler to end the run without recording the batch, which is then replayed."""
@@ -24,12 +32,14 @@ class StopStream(Exception):
 class Pace:
     """How a stream runs. By default it works off the waiting files and then ends.
 
-    With ``interval_sec`` it keeps looking for new files until ``stop`` is set.
+    With ``interval_sec`` it keeps looking for new files until ``stop`` is set. Streams that need their rows in
+    order work off a backlog in steps of ``rows_per_step``, by default as many as the shuffle partitions can hold.
     """
 
     files_per_batch: int | None = None
     interval_sec: float | None = None
     stop: threading.Event | None = None
+    rows_per_step: int | None = None
 
     @property
     def stopping(self) -> bool:
@@ -62,9 +72,47 @@ def append_stream(rows: DataFrame, workspace: Workspace, name: str, pace: Pace =
     return workspace.spark.read.schema(rows.schema).parquet(table.path)
 
 
-def run_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str, pace: Pace = CATCH_UP
-) -> None:
+def in_ordered_steps(handle: Handler, order: str, progress_dir: str, pace: Pace = CATCH_UP) -> Handler:
+    """A handler that gives ``handle`` a large batch in steps of rising ``order``, an integer expression.
+
+    Files need not be in the order of their rows, so the steps are cut from the rows, and ties stay together.
+    Steps have rising numbers, and a restart goes on after the last one that was finished.
+    """
+
+    def handle_in_steps(batch: DataFrame, batch_id: int) -> None:
+        spark, first = batch.sparkSession, batch_id * STEPS_PER_BATCH
+        notes = Folder(spark, progress_dir) / f"steps/batch={batch_id}"
+        backlog = AppendTable(notes, batch.schema)
+        if (notes / "done=all").exists():
+            return
+        if is_own := not backlog.has("rows"):
+            limit = pace.rows_per_step or ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+            count = min(math.ceil(batch.count() / limit), STEPS_PER_BATCH)
+            if count <= 1:
+                handle(batch, first)
+                return
+            backlog.split = Split("step", _step_of(batch, order, count), many_values=True)
+            backlog.append(batch, "rows")
+        for step in sorted(map(int, (notes / "load=rows").values_of("step"))):
+            if not (notes / f"done={step}").exists():
+                if pace.stopping:
+                    raise StopStream("asked to stop")
+                handle(spark.read.schema(batch.schema).parquet(f"{notes.path}/load=rows/step={step}"), first + step)
+                (notes / f"done={step}").create()
+        (notes / "done=all").create()
+        if is_own:
+            (notes / "load=rows").delete()
+
+    return handle_in_steps
+
+
+def _step_of(rows: DataFrame, order: str, count: int) -> str:
+    shares = ", ".join(f"{step / count}D" for step in range(1, count))
+    (cuts,) = rows.selectExpr(f"percentile_approx({order}, array({shares}), {100 * count})").first()
+    return f"size(filter(array({', '.join(f'{cut}L' for cut in cuts)}), cut -> cut < {order}))"
+
+
+def run_batches(rows: DataFrame, handle: Handler, progress_dir: str, pace: Pace = CATCH_UP) -> None:
     """Call ``handle(batch, batch_id)`` for each batch; its progress is recorded only after it returns.
 
     A request to stop lets the open batch finish its writes first.

@@ -10,17 +10,28 @@ from vitalstream.operators import events
 from vitalstream.operators.devices import pauses, status_after
 from vitalstream.operators.events import AS_RECEIVED, HAS_DEVICE, HAS_RATE
 from vitalstream.settings import DEFAULTS, Settings
+from vitalstream.sources.folders import materialize
+from vitalstream.sources.live_table import LiveTable
 from vitalstream.sources.workspace import Workspace
-from vitalstream.streaming.arrivals import BEFORE_ANY_ARRIVAL, clock, device_stream
-from vitalstream.streaming.runner import CATCH_UP, Pace, run_batches
+from vitalstream.streaming.arrivals import BEFORE_ANY_ARRIVAL, clock, device_stream, run_in_arrival_order
+from vitalstream.streaming.runner import CATCH_UP, Pace
 
 _STATUS_SCHEMA = """customer_id string, last_seen timestamp, status string, failures bigint,
-    last_heart_rate double, spikes_up bigint, spikes_down bigint, as_of timestamp"""
+    last_heart_rate double, spikes_up bigint, spikes_down bigint, as_of timestamp, batch_id bigint"""
 
 
-def advance_status(status: DataFrame, batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The status table after one more batch. A device's old row stands in for all its earlier readings."""
-    _, now = clock(status.select("as_of"), batch)
+def status_table(workspace: Workspace) -> LiveTable:
+    """A row per device. That of a failed device is not written again until the device returns."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        row = f"max_by(struct({', '.join(rows.columns)}), batch_id)"
+        return rows.groupBy("customer_id").agg(*named(row=row)).select("row.*")
+
+    return LiveTable(workspace.versioned("device_status", _STATUS_SCHEMA), newest)
+
+
+def advance_status(status: DataFrame, batch: DataFrame, now: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rows of the status table after one more batch. A device's old row stands in for all its earlier readings."""
     restored = status.select(
         "customer_id", *named(received_at="last_seen", arrival_id=BEFORE_ANY_ARRIVAL, heart_rate="last_heart_rate")
     )
@@ -63,10 +74,16 @@ def device_status_stream(
 ) -> DataFrame:
     """Keep a table of each device's last rate and status, with running counts of failures and spikes."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.versioned("device_status", _STATUS_SCHEMA)
+    table = status_table(workspace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.replace(advance_status(table.read(before=batch_id), batch, settings), batch_id)
+        written = table.read_uncombined(batch_id)
+        before, now = clock(written.select("as_of"), batch)
+        alive = written.where(f"status <> 'FAILED' AND as_of = {before}")
+        changing = batch.select("customer_id").union(alive.select("customer_id")).distinct()
+        status = materialize(table.combine(written.join(changing, "customer_id", "left_semi")))
+        table.add(advance_status(status, batch, now, settings).select("*", *named(batch_id=f"{batch_id}L")), batch_id)
 
-    run_batches(device_stream(spark, data_dir, settings, pace), handle, workspace.progress("device_status"), pace)
-    return table.read().drop("as_of")
+    arrivals = device_stream(spark, data_dir, settings, pace)
+    run_in_arrival_order(arrivals, handle, workspace.progress("device_status"), pace)
+    return table.read().drop("as_of", "batch_id")

@@ -1,29 +1,31 @@
 """Tables kept current from streams that come in any order.
 
-Devices upload days late, and no reading may be dropped for it. A watermark holds results back for that
-long and drops what is later still, so only the feed of closed hours uses one. For the other tables each
-batch is reduced to partial results and merged into the partitions that it touches.
+Devices upload days late, and no reading may be dropped for it, so no watermark is used. Each batch is reduced
+to partial results, which are all that it writes (:mod:`vitalstream.sources.live_table`).
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import DAY, HOUR, floor_to, shifted, utc_date
+from vitalstream.functions.instants import DAY, HOUR, floor_to, instant_at, shifted, utc_date
 from vitalstream.functions.sql import named
 from vitalstream.operators import dead_letters, devices, readings
 from vitalstream.operators.codec import MESSAGE_KEY
+from vitalstream.schemas import TABLES
 from vitalstream.settings import DEFAULTS, Settings
-from vitalstream.sources.folders import materialize
 from vitalstream.sources.inputs import read_table, stream_table
 from vitalstream.sources.journal import Journal, Load
+from vitalstream.sources.live_table import LiveTable
 from vitalstream.sources.outputs import VersionedTable, by_day
 from vitalstream.sources.workspace import Workspace
+from vitalstream.streaming.arrivals import load_name
 from vitalstream.streaming.runner import CATCH_UP, Pace, append_stream, run_batches
 
 _HOURLY_SCHEMA = """customer_id string, hour_start timestamp, rate_sum bigint, min_heart_rate int,
     max_heart_rate int, reading_count bigint, anomaly_count bigint"""
+_CLOSED_SCHEMA = _HOURLY_SCHEMA.replace("rate_sum bigint", "avg_heart_rate double")
 _LATEST_SCHEMA = """customer_id string, reading_id bigint, heart_rate int, reading_ts timestamp,
     is_anomaly boolean, anomaly_type string"""
 _SESSION_SCHEMA = """customer_id string, session_start timestamp, session_end timestamp, readings bigint,
@@ -38,15 +40,38 @@ def _readings(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) ->
     return stream.select("customer_id", "reading_ts", "heart_rate", "is_anomaly", *columns)
 
 
+def hourly_table(workspace: Workspace) -> LiveTable:
+    """The totals of every customer and hour."""
+    base = workspace.versioned("hourly_heart_rate", _HOURLY_SCHEMA, by_day("hour_start"))
+    return LiveTable(base, readings.merge_hourly_totals)
+
+
+def open_hours_table(workspace: Workspace) -> LiveTable:
+    """The totals of the hours that the feed of closed hours still holds back."""
+    return LiveTable(workspace.versioned("open_hours", _HOURLY_SCHEMA), readings.merge_hourly_totals)
+
+
+def latest_table(workspace: Workspace) -> LiveTable:
+    """The current reading of every customer."""
+    return LiveTable(workspace.versioned("latest_readings", _LATEST_SCHEMA), readings.latest_per_customer)
+
+
+def sessions_table(workspace: Workspace, settings: Settings = DEFAULTS) -> LiveTable:
+    """The sessions of every device."""
+    base = workspace.versioned("device_sessions", _SESSION_SCHEMA, by_day("session_end"))
+    merge = partial(devices.merge_sessions, settings=settings)
+    return LiveTable(base, merge, partial(_days_to_rewrite, gap_sec=settings.failure_sec))
+
+
 def hourly_heart_rate_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the hourly statistics of every customer current, however late a reading comes."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.versioned("hourly_heart_rate", _HOURLY_SCHEMA, by_day("hour_start"))
+    table = hourly_table(workspace)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(readings.hourly_totals(batch), readings.merge_hourly_totals, batch_id)
+        table.add(readings.hourly_totals(batch), batch_id)
 
     run_batches(_readings(spark, data_dir, pace), handle, workspace.progress("hourly_heart_rate"), pace)
     return readings.hourly_statistics(table.read())
@@ -61,19 +86,34 @@ def closed_hours_stream(
 ) -> DataFrame:
     """Append each customer's hourly statistics once, when the hour is too old for late uploads to change it.
 
-    This is the feed for readers that cannot take updates. An hour closes when a reading ``max_upload_sec``
-    past its end has come; a reading that comes later still is counted only by the table of all hours.
+    This is the feed for readers that cannot take updates. An hour closes when a reading is stored ``max_upload_sec``
+    past its end. That goes by ``ingested_at``, the service's own clock, so no device can close an hour early.
+    Every reading is in a closed hour, in the table ``open_hours``, or, if it came too late, in ``late_readings``.
     """
-    # Spark's watermark starts at the epoch, so a reading from a clock set before 1970 would be late at once.
-    clock = "greatest(reading_ts, timestamp_seconds(0))"
-    totals = (
-        _readings(spark, data_dir, pace)
-        .select("*", *named(clock=clock, hour_start=floor_to("reading_ts", HOUR)))
-        .withWatermark("clock", f"{settings.max_upload_sec} seconds")
-        .groupBy("customer_id", "hour_start", F.window("clock", "1 hour"))
-        .agg(*named(**readings.HOURLY_TOTALS))
-    )
-    return append_stream(readings.hourly_statistics(totals), Workspace(spark, out_dir), "closed_hours", pace)
+    workspace = Workspace(spark, out_dir)
+    open_hours = open_hours_table(workspace)
+    clock = workspace.versioned("closed_hours_clock", "closed_before timestamp")
+    closed = workspace.appended("closed_hours", _CLOSED_SCHEMA)
+    late = workspace.appended("late_readings", TABLES["stored_readings"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closes_now = floor_to(shifted("max(ingested_at)", -settings.max_upload_sec), HOUR)
+        times = clock.read(batch_id).unionByName(batch.select("ingested_at"), allowMissingColumns=True)
+        bounds = ("max(closed_before)", f"greatest(max(closed_before), {closes_now})")
+        before, after = map(instant_at, times.selectExpr(*(f"unix_micros({bound})" for bound in bounds)).first())
+        late.append(batch.where(f"reading_ts < {before}"), load_name(batch_id))
+        totals = readings.hourly_totals(batch.where(f"(reading_ts < {before}) IS NOT TRUE"))
+        if after == before:
+            open_hours.add(totals, batch_id)
+            return
+        due = open_hours.read_uncombined(batch_id).unionByName(totals).where(f"hour_start < {after}")
+        closed.append(readings.hourly_statistics(open_hours.combine(due)), load_name(batch_id))
+        open_hours.fold(totals, batch_id, keep=f"hour_start >= {after}")
+        clock.replace(spark.range(1, numPartitions=1).select(*named(closed_before=after)), batch_id)
+
+    stream = stream_table(spark, data_dir, "stored_readings", pace.files_per_batch)
+    run_batches(stream, handle, workspace.progress("closed_hours"), pace)
+    return closed.read()
 
 
 def latest_reading_upsert_stream(
@@ -81,13 +121,9 @@ def latest_reading_upsert_stream(
 ) -> DataFrame:
     """Keep a table of each customer's current reading, which a late older reading never replaces."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.versioned("latest_readings", _LATEST_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, readings.latest_per_customer, batch_id)
-
+    table = latest_table(workspace)
     stream = _readings(spark, data_dir, pace, "reading_id", "anomaly_type")
-    run_batches(stream, handle, workspace.progress("latest_readings"), pace)
+    run_batches(stream, table.add, workspace.progress("latest_readings"), pace)
     return table.read()
 
 
@@ -131,15 +167,10 @@ def device_sessions_stream(
 ) -> DataFrame:
     """Keep a table of uninterrupted stretches of device activity; a late reading can merge two of them."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.versioned("device_sessions", _SESSION_SCHEMA, by_day("session_end"))
+    table = sessions_table(workspace, settings)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pieces, days = devices.session_pieces(batch, settings), set()
-        if table.versions():
-            pieces = materialize(pieces)
-            days = _days_to_rewrite(table, pieces, batch_id, settings.failure_sec)
-        nearby = table.read(batch_id, days.__contains__)
-        table.replace(devices.merge_sessions(nearby.unionByName(pieces), settings), batch_id, days)
+        table.add(devices.session_pieces(batch, settings), batch_id)
 
     run_batches(_readings(spark, data_dir, pace), handle, workspace.progress("device_sessions"), pace)
     return table.read().select("*", *named(avg_heart_rate="rate_sum / readings")).drop("rate_sum")

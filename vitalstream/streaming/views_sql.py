@@ -29,4 +29,4 @@ FROM (SELECT *, {window_ends("logged_at", 3600, 300)} AS window_end FROM envelop
 
 # For a table that comes as one batch, in which no reading is late.
 CLOSED_HOURS_STREAM = f"""FROM ({HOURLY_HEART_RATE})
-WHERE hour_start + INTERVAL 73 HOUR <= (SELECT max(reading_ts) AT TIME ZONE 'UTC' FROM stored_readings)"""
+WHERE hour_start + INTERVAL 73 HOUR <= (SELECT max(ingested_at) AT TIME ZONE 'UTC' FROM stored_readings)"""
