@@ -9,7 +9,7 @@ import sentencepiece
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, table_rows
 from tests.support import frame
 from vitalstream.llm.jobs import ENCODING_TOKENIZER, encoded_documents
-from vitalstream.llm.piece_encoding import decode_documents, encode_and_verify, encode_documents
+from vitalstream.llm.piece_encoding import decode_documents, encode_documents
 from vitalstream.llm.piece_model import PieceModel
 from vitalstream.llm.tokenizer_files import tokenizer_path
 
@@ -43,7 +43,8 @@ def unigram_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
 
 def test_the_sample_documents(spark, tiny_tables, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in table_rows(tiny_tables, "documents", "doc_id", "text")]
+    rows = table_rows(tiny_tables, "documents", "doc_id", "text")
+    encoded = [(doc_id, library.encode(text)) for doc_id, text in rows]
     expected = [(doc_id, ids, len(ids), True) for doc_id, ids in encoded]
     assert in_order(encoded_documents(spark, tiny_tables)) == in_order(expected)
 
@@ -51,7 +52,7 @@ def test_the_sample_documents(spark, tiny_tables, model):
 def test_odd_rows_and_words_made_to_force_hard_merges(spark, model):
     chance, pieces = random.Random(1), list(model.ids)
     jumbles = ["".join(chance.choices(pieces[: chance.choice([300, 3000, 31000])], k=60)) for _ in range(400)]
-    runs = [f"x{unit * length}y" for unit in (" ", "a", "-", "=", ".", "ab", "*", "\r", " \n") for length in range(1, 70)]
+    runs = [f"x{unit * length}y" for unit in (*" a-=.*\r", "ab", " \n") for length in range(1, 70)]
     texts = [*jumbles, *runs, "a▁b", "s" * 100_000, " " * 5000, "梦" * 300]
     assert_encodes_like_the_library(spark, model, [*ODD_ROWS, *enumerate(texts, 10)], max_head_words=100)
 
@@ -75,8 +76,8 @@ def test_ids_that_no_encoder_gives_are_decoded_too(spark, model):
     word = model.ids[" the"]
     rows = [(1, None), (2, []), (3, [1, word, None, 2, -1, 10**6, word]), (4, [model.first_byte_id + 0xFF])]
     decoded = decode_documents(frame(spark, "row int, token_ids array<int>", rows), model)
-    assert dict(decoded.select("row", "text").collect()) == {1: None, 2: "", 3: "the the", 4: "�"}
+    assert dict(decoded.select("row", "text").collect()) == {1: None, 2: "", 3: "the the", 4: "\ufffd"}
 
 
 def test_an_empty_table(spark, model):
-    assert encode_and_verify(documents(spark, []), model).collect() == []
+    assert encode_documents(documents(spark, []), model).collect() == []

@@ -66,8 +66,3 @@ def lookup_side(keys: DataFrame) -> DataFrame:
     """
     keys = settle(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.hint("shuffle_hash")
-
-
-def constant_array(values, element_type: str) -> str:
-    """A long list of numbers or of strings without commas as an expression that Spark folds into one constant."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{element_type}>)"

@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     model = PieceModel.load(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    return piece_encoding.encode_and_verify(read_corpus_table(spark, data_dir, "documents"), model)
+    return piece_encoding.encode_documents(read_corpus_table(spark, data_dir, "documents"), model)
 
 
 def document_token_counts(

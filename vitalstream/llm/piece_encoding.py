@@ -7,6 +7,7 @@ into its lattice, and the best path is found by a Viterbi fold. The ids equal th
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,19 +19,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstream.functions.planning import where_computed
 from vitalstream.functions.sql import named, record
-from vitalstream.llm.batches import bounded_runs, bytes_of, cut_texts, lists_of, offsets_of, slices
-from vitalstream.llm.corpus import DOC_TYPE, constant_array, id_of, keyed_texts, settle
-from vitalstream.llm.piece_model import MERGE_FIELD_BITS, SPACE_MARK, PieceModel
-from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, totals
+from vitalstream.llm.batches import (
+    SLICE_BYTES,
+    bounded_runs,
+    bytes_of,
+    cut_texts,
+    lists_of,
+    offsets_of,
+    owners_of,
+    slices,
+)
+from vitalstream.llm.corpus import DOC_TYPE, id_of, keyed_texts, settle
+from vitalstream.llm.piece_model import MERGE_FIELD_BITS, SPACE_MARK, PairRanks, PieceModel
+from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of
 
 # A fold copies its state at every step, so its time grows with the square of a word's length. The rare word that
 # is longer than this goes to the SentencePiece library, whole.
 MAX_LATTICE_CHARS = 64
 
-_WORDS_PER_TASK = 40_000
-_SLICE_BYTES = 2**23
-
 
 class _Cutter(NamedTuple):
     """Cuts texts into words."""
@@ -39,6 +47,8 @@ class _Cutter(NamedTuple):
     adds_space: bool
 
     def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        if SPACE_MARK.encode() in bytes_of(texts)[0].tobytes():
+            texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, offsets = bytes_of(texts)
@@ -47,28 +57,45 @@ class _Cutter(NamedTuple):
         return cut_texts(data, offsets, cut_before)
 
 
+class _Decoder(NamedTuple):
+    """Turns lists of token ids into texts."""
+
+    surfaces: pa.BinaryArray
+    adds_space: bool
+
+    def texts(self, token_ids: pa.ListArray) -> pa.Array:
+        ids = token_ids.flatten().fill_null(-1).to_numpy()
+        surfaces = self.surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.surfaces))))
+        data, starts = bytes_of(surfaces)
+        offsets = starts[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())].tolist()
+        texts = (data[start:stop].tobytes().decode(errors="replace") for start, stop in pairwise(offsets))
+        stripped = [text.removeprefix(" " * self.adds_space) for text in texts]
+        return pa.array(stripped, pa.string(), mask=np.asarray(token_ids.is_null()))
+
+
 def encode_documents(docs: DataFrame, model: PieceModel, max_head_words: int = MAX_HEAD_WORDS) -> DataFrame:
-    """Per document: ``doc_id``, its ``token_ids`` without begin or end tokens, and the ``text_hash`` of its text.
+    """Per document: ``doc_id``, ``token_ids``, ``n_tokens``, and in ``round_trips`` whether they decode to its text.
 
-    The hash is Spark's ``xxhash64``, by which a decoded text can be checked. An empty text has no tokens.
-    Up to ``max_head_words`` frequent words are sent to every task, and the others are joined; the result does not
-    depend on that number. See :mod:`vitalstream.llm` for nulls, repeated rows and other odd input.
+    No begin or end token is added, so an empty text has no tokens. Up to ``max_head_words`` frequent words are sent
+    to every task, and the others are joined; the result does not depend on that number.
+    See :mod:`vitalstream.llm` for nulls, repeated rows and other odd input.
     """
-    cutter = _Cutter(model.inner_byte_pairs(), model.adds_space)
-    texts = keyed_texts(docs).selectExpr("doc", f"replace(text, '{SPACE_MARK}', ' ') AS text")
+    cutter, texts = _Cutter(model.inner_byte_pairs(), model.adds_space), keyed_texts(docs)
     counts = texts.select("text").mapInArrow(partial(_count_words, cutter), "word string, n bigint")
-    encoded = settle(encode_words(totals(counts, "word"), model))
-    head = docs.sparkSession.sparkContext.broadcast(head_of(encoded, max_head_words).drop("n").toArrow().combine_chunks())
+    encoded = settle(encode_words(counts.groupBy("word").agg(*named(n="sum(n)")), model))
+    frequent = head_of(encoded, max_head_words).drop("n").toArrow().combine_chunks()
+    head = docs.sparkSession.sparkContext.broadcast(frequent)
 
     rare = texts.mapInArrow(partial(_rare_words, cutter, head), f"doc {DOC_TYPE}, words array<string>")
     found = rare.selectExpr("doc", "posexplode(words) AS (at, word)").join(encoded, "word")
     in_order = found.groupBy("doc").agg(*named(rare="sort_array(collect_set(struct(at, ids)))"))
-    answers = settle(in_order.selectExpr("doc", "flatten(rare.ids) AS ids", "transform(rare, w -> size(w.ids)) AS sizes"))
+    answers = in_order.select("doc", *named(ids="flatten(rare.ids)", sizes="transform(rare, word -> size(word.ids))"))
 
     # The texts must travel to their answers, and Spark's own codec is built for speed rather than for prose.
-    packed = texts.mapInArrow(_compress, f"doc {DOC_TYPE}, packed binary").join(answers, "doc", "left")
-    assembled = packed.mapInArrow(partial(_assemble, cutter, head), f"doc {DOC_TYPE}, token_ids array<int>")
-    return assembled.selectExpr(f"{id_of()} AS doc_id", "token_ids", "doc.text_hash")
+    packed = texts.mapInArrow(_compress, f"doc {DOC_TYPE}, packed binary").join(settle(answers), "doc", "left")
+    assemble = partial(_assemble, cutter, _Decoder(pa.array(model.surfaces), model.adds_space), head)
+    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trips boolean"
+    return packed.selectExpr(f"{id_of()} AS doc_id", "packed", "ids", "sizes").mapInArrow(assemble, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -78,19 +105,13 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives a null text. Control tokens, null ids and ids that the model lacks give nothing, and byte
     tokens that do not make up UTF-8 give U+FFFD.
     """
-    surfaces = constant_array((surface.hex() for surface in model.surfaces), "string")
-    digits = f"array_join(transform(token_ids, token -> get({surfaces}, token)), '')"
-    start = f"if({model.adds_space} AND startswith(hex, '20'), 2, 1)"
-    decoded = f"transform(array({digits}), hex -> substring(unhex(hex), {start}))[0]"
-    return encoded.withColumn("text", F.expr(f"make_valid_utf8(CAST({decoded} AS string))"))
-
-
-def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per document: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding gives the text back."""
-    decoded = decode_documents(encode_documents(docs, model), model)
-    return decoded.selectExpr(
-        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "xxhash64(text) = text_hash AS round_trips"
-    )
+    decoder = _Decoder(pa.array(model.surfaces), model.adds_space)
+
+    @F.arrow_udf("string")
+    def decoded(token_ids: pa.Array) -> pa.Array:
+        return decoder.texts(token_ids)
+
+    return encoded.withColumn("text", decoded("token_ids"))
 
 
 def encode_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
@@ -101,42 +122,67 @@ def encode_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(spark.createDataFrame(table, "piece string, id int, cost array<bigint>"))
 
     # Words are dealt out before they are exploded, so grouping their edges needs no shuffle.
-    words = vocabulary.selectExpr("word", "n", "length(word) AS chars")
-    tasks = max(vocabulary.count() // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     substrings = (
-        words.where(f"chars <= {MAX_LATTICE_CHARS}")
+        where_computed(vocabulary, f"length(word) <= {MAX_LATTICE_CHARS}")
+        .mapInArrow(partial(_with_nodes, model.pair_ranks()), "word string, n bigint, nodes array<int>")
         .repartition(tasks, "word")
-        .selectExpr("*", "explode(sequence(0, chars - 1)) AS start")
-        .selectExpr("*", f"explode(sequence(start + 1, least(start + {max(map(len, costs))}, chars))) AS stop")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
+        .selectExpr("*", "explode(sequence(1, size(nodes) - 1)) AS node")
+        .selectExpr("*", f"explode(sequence(1, least({max(map(len, costs))}, node))) AS span")
+        .selectExpr("*", "nodes[node - span] AS start", "substring(word, start + 1, nodes[node] - start) AS piece")
     )
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = 1")
-    edge = "if(id IS NULL, NULL, struct(start, stop, id, cost))"
-    lattices = edges.groupBy("word", "n").agg(*named(edges=f"collect_list({edge})"))
+    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR span = 1")
+    in_order = "sort_array(collect_list(struct(node, span, start, id, cost)))"
+    lattices = edges.groupBy("word", "n").agg(*named(edges=in_order))
     folded = lattices.selectExpr("word", "n", f"{_best_path(model)} AS ids")
 
     by_library = partial(_encode_by_library, spark.sparkContext.broadcast(model.for_single_words()))
-    overlong = words.where(f"chars > {MAX_LATTICE_CHARS}").drop("chars")
+    overlong = where_computed(vocabulary, f"length(word) > {MAX_LATTICE_CHARS}")
     return folded.union(overlong.mapInArrow(by_library, "word string, n bigint, ids array<int>"))
 
 
+def _with_nodes(pair_ranks: PairRanks, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``nodes`` of each word's lattice: the character offsets at which a token could start or stop.
+
+    Two characters that merge before either could join its other neighbour have no node between them.
+    """
+    for batch in slices(batches, "word"):
+        data, offsets = bytes_of(batch["word"])
+        pairs = np.pad(data[:-1].astype(np.uint16) << 8 | data[1:], 1)
+        rivals = np.minimum(np.roll(pair_ranks.as_end[pairs], 1), np.roll(pair_ranks.as_start[pairs], -1))
+        begins_character = data & 0xC0 != 0x80
+        is_node = np.append(begins_character, True) & (pair_ranks.alone[pairs] >= rivals)
+        is_node[offsets] = True
+        stops, characters = np.flatnonzero(is_node)[1:], offsets_of(begins_character)
+        firsts = np.searchsorted(stops, offsets, "right")
+        nodes = np.insert(characters[stops] - characters[offsets][owners_of(firsts)], firsts[:-1], 0)
+        yield batch.append_column("nodes", lists_of(firsts + np.arange(len(firsts)), nodes.astype(np.int32)))
+
+
 def _best_path(model: PieceModel) -> str:
-    """Viterbi over ``edges``: ``best[stop]`` is the cheapest way to cut the first ``stop`` characters of ``word``."""
-    if model.is_bpe:
-        # The last element outranks every merge, so that one more merge always makes a list come earlier.
-        nothing = f"array({2**63 - 1}L)"
+    """Viterbi as one fold over ``edges``, which are sorted by the node that they reach, the shortest first.
+
+    The state holds the cheapest path to each node that is ``done``, and the ``best`` so far to the next.
+    A character that is no piece has an edge without an id, and is spelled in bytes.
+    """
+
+    def extended(path: str) -> str:
         merges = f"transform(edge.cost, merge -> merge + shiftleft(edge.start, {MERGE_FIELD_BITS}))"
-        extended = f"sort_array(concat(best[edge.start].cost, {merges}))"
-    else:
-        nothing, extended = "array(0L)", "array(best[edge.start].cost[0] + edge.cost[0])"
-    by_edge = record(cost=extended, start="edge.start", ids="array_append(best[edge.start].ids, edge.id)")
-    cheapest = f"array_min(transform(filter(edges, edge -> edge.stop = stop), edge -> {by_edge}))"
-    octets = "regexp_extract_all(hex(substring(word, stop, 1)), '..', 0)"
+        merged = f"if(size(edge.cost) = 0, {path}.cost, sort_array(concat({path}.cost, {merges})))"
+        cost = merged if model.is_bpe else f"{path}.cost + edge.cost[0]"
+        return record(cost=cost, start="edge.start", ids=f"array_append({path}.ids, edge.id)")
+
+    octets = "regexp_extract_all(hex(substring(word, edge.start + 1, 1)), '..', 0)"
     byte_ids = f"transform({octets}, octet -> {model.first_byte_id} + int(conv(octet, 16, 10)))"
-    by_bytes = record(cost="best[stop - 1].cost", start="stop - 1", ids=f"concat(best[stop - 1].ids, {byte_ids})")
-    empty = record(cost=nothing, start=0, ids="CAST(array() AS array<int>)")
-    step = f"(best, stop) -> array_append(best, coalesce({cheapest}, {by_bytes}))"
-    return f"aggregate(sequence(1, length(word)), array({empty}), {step}, best -> element_at(best, -1).ids)"
+    spelled = record(cost="state.best.cost", start="edge.start", ids=f"concat(state.best.ids, {byte_ids})")
+    shortest = f"if(edge.id IS NULL, {spelled}, {extended('state.best')})"
+    step = f"""if(edge.span = 1,
+        {record(done="array_append(state.done, state.best)", best=shortest)},
+        {record(done="state.done", best=f"least(state.best, {extended('state.done[edge.node - edge.span]')})")})"""
+    # A list of merges ends in a number that outranks them all, so that one more merge always makes it come earlier.
+    empty = record(cost=f"array({2**63 - 1}L)" if model.is_bpe else "0L", start=0, ids="CAST(array() AS array<int>)")
+    start = record(done=f"array_repeat({empty}, 0)", best=empty)
+    return f"aggregate(edges, {start}, (state, edge) -> {step}, state -> state.best.ids)"
 
 
 def _encode_by_library(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +192,7 @@ def _encode_by_library(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> I
 
 
 def _count_words(cutter: _Cutter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cut = (cutter.words(batch["text"])[0] for batch in slices(batches, size=_SLICE_BYTES))
+    cut = (cutter.words(batch["text"])[0] for batch in slices(batches))
     return added_up(pa.table({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())}) for words in cut)
 
 
@@ -156,7 +202,7 @@ def _head_rows(words: pa.DictionaryArray, head: pa.Table) -> np.ndarray:
 
 
 def _rare_words(cutter: _Cutter, head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=_SLICE_BYTES):
+    for batch in slices(batches):
         words, offsets = cutter.words(batch["text"])
         is_rare = _head_rows(words, head.value) < 0
         rare = lists_of(offsets_of(is_rare)[offsets], words.filter(is_rare).dictionary_decode())
@@ -174,12 +220,14 @@ def _decompress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         packed = batch["packed"].to_pylist()
-        for start, stop in bounded_runs(list(map(zstandard.frame_content_size, packed)), _SLICE_BYTES):
+        for start, stop in bounded_runs(list(map(zstandard.frame_content_size, packed)), SLICE_BYTES):
             texts = pa.array(map(decompress, packed[start:stop]), pa.binary()).view(pa.string())
             yield batch[start:stop].append_column("text", texts)
 
 
-def _assemble(cutter: _Cutter, head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    cutter: _Cutter, decoder: _Decoder, head: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """String together the ids of each text's words. Its rare words take the answers in turn."""
     frequent = head.value["ids"].combine_chunks().cast(pa.list_(pa.int32()))
     for batch in _decompress(batches):
@@ -188,4 +236,7 @@ def _assemble(cutter: _Cutter, head: Broadcast, batches: Iterable[pa.RecordBatch
         rows = _head_rows(words, head.value)
         rows[rows < 0] = len(frequent) + np.arange(len(answers))
         ids = pa.concat_arrays([frequent, answers]).take(rows)
-        yield pa.record_batch({"doc": batch["doc"], "token_ids": lists_of(ids.offsets.to_numpy()[offsets], ids.values)})
+        starts = ids.offsets.to_numpy()[offsets].astype(np.int64)
+        token_ids = lists_of(starts, ids.values)
+        checks = {"n_tokens": np.diff(starts), "round_trips": pc.equal(decoder.texts(token_ids), batch["text"])}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **checks})

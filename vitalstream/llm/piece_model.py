@@ -6,6 +6,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +26,14 @@ _UNIGRAM, _BPE = 1, 2
 _UNITS_PER_NAT = 2**24
 
 
+class PairRanks(NamedTuple):
+    """Per pair of bytes: its rank as a piece of two characters, and the best of the pieces that it starts or ends."""
+
+    alone: np.ndarray
+    as_start: np.ndarray
+    as_end: np.ndarray
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A unigram or BPE model that loses nothing: it leaves text unnormalised and spells unknown characters as bytes.
@@ -70,10 +79,20 @@ class PieceModel:
         """
         if not self.is_bpe:
             return {piece: [round(-score * _UNITS_PER_NAT)] for piece, score in self.scores.items()}
-        rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
-        ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
+        ranks = self._merge_ranks()
         return {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
 
+    def pair_ranks(self) -> PairRanks:
+        """When BPE could merge at each pair of bytes. In a unigram model that is never."""
+        alone, as_start, as_end = np.full((3, 2**16), len(self.ids), np.int32)
+        for piece, rank in sorted(self._merge_ranks().items(), key=lambda item: -item[1]):
+            if self.is_bpe and len(piece) > 1:
+                spelled = piece.encode()
+                as_start[int.from_bytes(spelled[:2])] = as_end[int.from_bytes(spelled[-2:])] = rank
+                if len(spelled) == 2:
+                    alone[int.from_bytes(spelled)] = rank
+        return PairRanks(alone, as_start, as_end)
+
     def for_single_words(self) -> bytes:
         """The model file, amended so that the library puts no space before a text. A later field overrides."""
         return self.serialized + bytes([_NORMALIZER << 3 | 2, 2, _ADDS_SPACE << 3, 0])
@@ -86,6 +105,10 @@ class PieceModel:
             inner[first, second] = True
         return inner.ravel()
 
+    def _merge_ranks(self) -> dict[str, int]:
+        rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        return {piece: rank_of_score[score] for piece, score in self.scores.items()}
+
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE builds a piece from its characters, or None if it never does."""

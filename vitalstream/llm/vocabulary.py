@@ -11,7 +11,7 @@ from vitalstream.llm.corpus import settle
 MAX_HEAD_WORDS = 2**19
 MAX_HEAD_WORD_BYTES = 48
 
-_MAX_PENDING_COUNTS = 1_500_000
+_MAX_PENDING_COUNTS = 1_000_000
 
 
 def added_up(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
