@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into ``doc_id``, ``token_ids`` and ``n_tokens``, and say in ``round_trips`` if it decodes back."""
-    return piece_encoding.encode_and_verify(docs, PieceModel.load(tokenizer_path(ENCODING_TOKENIZER)))
+    return piece_encoding.encode_documents(docs, PieceModel.load(tokenizer_path(ENCODING_TOKENIZER)))
 
 
 STAGES = [
