@@ -1,9 +1,12 @@
 """The base measures against SQL and by hand, and the verdicts against labels that the model has not seen."""
 
+import re
+
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, run_on_documents
 from tests.support import assert_same_rows, frame, plan_of
+from vitalstream.llm import corpus
 from vitalstream.llm.jobs import document_quality, read_corpus_table
 from vitalstream.llm.jobs_sql import BASE_QUALITY_MEASURES
 from vitalstream.llm.text_quality import judge_documents, keep_good_documents, trusted_ids
@@ -13,10 +16,13 @@ def ids(spark, *doc_ids):
     return frame(spark, "doc_id bigint", [(doc_id,) for doc_id in doc_ids])
 
 
-def test_base_measures_match_sql_and_need_no_python(spark, sample_tables):
+def test_base_measures_match_sql_and_need_no_python(spark, sample_tables, monkeypatch):
+    plans, materialize = [], corpus.materialize
+    monkeypatch.setattr(corpus, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
     result = document_quality(spark, sample_tables)
     assert_same_rows(result, run_on_documents(BASE_QUALITY_MEASURES, sample_tables))
-    assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Exchange"))
+    for plan in (*plans, plan_of(result)):
+        assert not re.search(r"Python|Arrow|\) Exchange\nInput .*\btext#", plan)
 
 
 def test_held_out_labels_are_predicted(spark, sample_tables):

@@ -1,19 +1,19 @@
 """A verdict on each document: does it read more like trusted text or like the raw corpus?
 
-Words and word pairs are hashed into a fixed number of buckets. Trusted documents and the whole corpus each give
-a multinomial over the buckets, and a document is judged by its mean log-likelihood ratio between the two
+Words, word pairs and word endings are hashed into a fixed number of buckets. Trusted documents and the whole corpus
+each give a multinomial over the buckets, and a document is judged by its mean log-likelihood ratio between the two
 (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A threshold takes the place of
 resampling, so a verdict involves no chance. Everything runs in Spark's own functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.planning import computed_once, where_computed
 from vitalstream.functions.sql import named, quoted
-from vitalstream.llm.corpus import DOC_ID, TEXT, WORD, carried_names, carrying, lookup_side, restored
+from vitalstream.llm.corpus import DOC, DOC_ID, WORD, carrying, id_of, lookup_side, restored, settle
 
 # Weights are whole millionths of a nat, so that their sums do not depend on the order of adding.
 _UNITS_PER_NAT = 10**6
@@ -22,9 +22,12 @@ _UNITS_PER_NAT = 10**6
 # trusted text the two models therefore stay close, and a document is not rejected for merely being new.
 PRIOR_FEATURES_PER_BUCKET = 5
 
-# Runs of letters and digits, and runs of anything else but white space.
-_TOKEN = quoted(r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++")
-_TOKEN_HASHES = f"transform(regexp_extract_all(text, {_TOKEN}, 0), token -> hash(token))"
+# The features of the word at a position. Its last two bytes carry any punctuation or debris that clings to it.
+_FEATURES = ("hash(word)", "hash(word, get(words, at + 1), 0)", "hash(substring(CAST(word AS binary), -2), 1)")
+
+# Splitting at one character is much faster than matching words by a pattern.
+_SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", "\t\n\v\f\r", "text")
+_TEXT = "coalesce(CAST(text AS string), '')"
 _SYMBOL = quoted("[#*$%&|<>]+")
 
 
@@ -56,20 +59,26 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Q
     do no harm. Without trusted text every ratio is 0 and only the base rules apply. The models count rows as they
     come, repeats included. See :mod:`vitalstream.llm` for other odd input.
     """
-    return _judged(docs, trusted, rules).drop(*carried_names(docs).values())
+    verdicts = docs.selectExpr(f"{DOC} AS doc").join(settle(_verdicts(docs, trusted, rules)), "doc")
+    return verdicts.selectExpr(f"{id_of()} AS doc_id", "* EXCEPT (doc)")
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
-    return restored(where_computed(_judged(docs, trusted, rules), "kept"), docs)
+    rejected = lookup_side(_verdicts(docs, trusted, rules).where("NOT kept").select("doc"))
+    return restored(carrying(docs, doc=DOC).join(rejected, "doc", "left_anti"), docs)
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[int]:
     """Per bucket, the log of its probability in trusted text over that in all text, in millionths of a nat."""
     ids = lookup_side(trusted.selectExpr(f"{DOC_ID} AS doc_id").distinct().withColumn("is_trusted", F.lit(1)))
-    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text").join(ids, "doc_id", "left")
-    tokens = texts.selectExpr("coalesce(is_trusted, 0) AS is_trusted", f"{computed_once(_TOKEN_HASHES)} AS tokens")
-    features = tokens.selectExpr("is_trusted", f"explode({_features('tokens')}) AS feature")
+    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{_TEXT} AS text").join(ids, "doc_id", "left")
+    features = (
+        texts.select(*named(is_trusted="coalesce(is_trusted, 0)", words=f"array_remove(split({_SPACED}, ' '), '')"))
+        .selectExpr("*", "posexplode_outer(words) AS (at, word)")
+        .where("word IS NOT NULL")
+        .selectExpr("is_trusted", f"explode(array({', '.join(_FEATURES)})) AS feature")
+    )
     counts = features.groupBy(*named(bucket=f"pmod(feature, {buckets})")).agg(
         *named(raw="count(*)", target="sum(is_trusted)")
     )
@@ -89,45 +98,60 @@ def _all_but_last(array: str, count: int) -> str:
     return f"slice({array}, 1, greatest(size({array}) - {count}, 0))"
 
 
-def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row per ``doc``. Its words are exploded and summed up again within a task, where Spark compiles the work."""
     # Spark folds this into one constant, and parses it much faster than a list of thousands of literals.
     weights = f"CAST(split('{' '.join(map(str, fit_log_ratios(docs, trusted, rules.buckets)))}', ' ') AS array<int>)"
-    rows = carrying(docs, doc_id=DOC_ID, text=computed_once(TEXT))
+    weight = " + ".join(f"{weights}[pmod({feature}, {rules.buckets})]" for feature in _FEATURES)
+    mean = f"sum(if(word IS NULL, 0, {weight})) / greatest(count(word), 1) / {len(_FEATURES) * _UNITS_PER_NAT}"
+    base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    measured = _measured(docs.selectExpr(f"{DOC} AS doc", f"{_TEXT} AS text"), rules.repeat_window_words)
+    measures = [name for name in measured.columns if name != "words"]
+    return (
+        measured.selectExpr("*", "posexplode_outer(words) AS (at, word)")
+        .groupBy(measures)
+        .agg(*named(log_ratio=mean))
+        .select(
+            *measures,
+            *named(base_failed=base_failed, kept=f"NOT base_failed AND log_ratio >= {rules.min_log_ratio}D"),
+            "log_ratio",
+        )
+    )
+
+
+def _measured(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``doc`` with its ``words`` and base measures.
+
+    Windows are first told apart by a hash of four of their words. Only where that recurs are they spelled out.
+    """
+    taps = ", ".join(f"words[at + {shift}]" for shift in (width // 3, 2 * width // 3, width - 1))
+    sketched = "transform(sketches, (key, at) -> struct(key AS key, at AS at))"
+    spelled = f"transform(suspects, at -> struct(array_join(slice(words, at + 1, {width}), ' ') AS key, at AS at))"
     steps = {
-        "words": f"regexp_extract_all(text, {WORD}, 0)",
+        "parts": f"split({_SPACED}, ' ')",
+        "words": "array_remove(parts, '')",
         "lines": f"filter(split(text, '\n'), line -> line RLIKE {WORD})",
-        "tokens": _TOKEN_HASHES,
-        "features": _features("tokens"),
-        "log_ratio": f"aggregate(features, 0L, (total, feature) -> total + {weights}[pmod(feature, {rules.buckets})])"
-        f" / {_UNITS_PER_NAT} / greatest(size(features), 1)",
-        **_repeat_steps(rules.repeat_window_words),
+        "sketches": f"transform(slice(words, 1, greatest(size(words) - {width - 1}, 0)), (w, at) -> hash(w, {taps}))",
+        "by_sketch": f"if(size(array_distinct(sketches)) < size(sketches), sort_array({sketched}), array())",
+        "suspects": _recurring("by_sketch"),
+        "by_text": f"sort_array({spelled})",
+        "starts": f"sort_array({_recurring('by_text')})",
     }
     for name, expression in steps.items():
-        rows = rows.selectExpr("*", f"{computed_once(expression)} AS {name}")
-    base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    return rows.selectExpr(
-        *carried_names(docs).values(),
-        "doc_id",
+        texts = texts.withColumn(name, F.expr(expression))
+    newly_covered = f"transform(starts, (start, rank) -> least({width}, start - get(starts, rank - 1)))"
+    return texts.selectExpr(
+        "doc",
+        "words",
         "bigint(size(words)) AS n_words",
-        "bigint(length(array_join(words, ''))) AS word_chars",
+        "bigint(length(text) - size(parts) + 1) AS word_chars",
         f"bigint(octet_length(array_join(regexp_extract_all(text, {_SYMBOL}, 0), ''))) AS n_symbols",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        "n_repeat_words",
-        f"{base_failed} AS base_failed",
-        f"NOT base_failed AND log_ratio >= {rules.min_log_ratio}D AS kept",
-        "log_ratio",
+        f"aggregate({newly_covered}, 0L, (total, covered) -> total + covered) AS n_repeat_words",
     )
 
 
-def _repeat_steps(width: int) -> dict[str, str]:
-    """The columns that lead from ``words`` to ``n_repeat_words``. Only a text that has a repeat is sorted."""
-    window = "concat_ws(' ', " + ", ".join(f"words[at + {shift}]" for shift in range(width)) + ")"
-    by_text = "sort_array(transform(windows, (text, at) -> struct(text AS text, at AS at)))"
-    has_twin = "each.text = get(sorted, rank - 1).text OR each.text = get(sorted, rank + 1).text"
-    newly_covered = f"transform(starts, (start, rank) -> least({width}, start - get(starts, rank - 1)))"
-    return {
-        "windows": f"transform({_all_but_last('words', width - 1)}, (word, at) -> {window})",
-        "sorted": f"if(size(array_distinct(windows)) < size(windows), {by_text}, array())",
-        "starts": f"sort_array(filter(sorted, (each, rank) -> {has_twin}).at)",
-        "n_repeat_words": f"aggregate({newly_covered}, 0L, (total, covered) -> total + covered)",
-    }
+def _recurring(windows: str) -> str:
+    """The positions of those windows, sorted by their ``key``, that share it with a neighbour."""
+    has_twin = f"each.key = get({windows}, rank - 1).key OR each.key = get({windows}, rank + 1).key"
+    return f"filter({windows}, (each, rank) -> {has_twin}).at"
