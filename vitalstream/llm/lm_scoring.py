@@ -64,7 +64,8 @@ def score_documents(docs: DataFrame, table_bits: int = TABLE_BITS, max_head_word
     training = texts.where("NOT held_out").select("text")
     broadcast = docs.sparkSession.sparkContext.broadcast
 
-    model = broadcast(fit_model(training, table_bits))
+    # A broadcast would name a class rather than carry it, so the model travels as plain arrays.
+    model = broadcast(tuple(fit_model(training, table_bits)))
     vocabulary = totals(training.mapInArrow(_count_tokens, "word string, n bigint"), "word")
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     head = broadcast(head_of(vocabulary, max_head_words).toArrow().combine_chunks())
@@ -211,7 +212,7 @@ def _score(model: Broadcast, head: Broadcast, batches: Iterable[pa.RecordBatch])
     for batch, words, offsets in _words_by_slice(batches):
         bits = np.zeros(len(batch))
         for grams, occurrences, texts in _distinct_grams(words, offsets):
-            np.add.at(bits, texts, np.repeat(model.value.costs(grams), occurrences))
+            np.add.at(bits, texts, np.repeat(Model(*model.value).costs(grams), occurrences))
         n_bytes = sums_by(offsets, pc.binary_length(words).to_numpy()) + np.maximum(np.diff(offsets), 1)
         columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_bytes": n_bytes, "bits": bits}
         yield pa.record_batch(columns | _head_sums(head.value, *_with_ends(words, offsets)))
