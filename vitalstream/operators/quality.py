@@ -54,6 +54,13 @@ def check_batches(arrivals: DataFrame, suite: Suite) -> DataFrame:
     return flag_rows(mark_repeats(arrivals), suite)
 
 
+def check_bounded_batches(arrivals: DataFrame, suite: Suite) -> DataFrame:
+    """:func:`check_batches` for batches of a fixed size. None can be hot, so one shuffle serves all later grouping."""
+    copies = f"PARTITION BY batch_id, customer_id, reading_time, {RATE} ORDER BY arrival_id"
+    marked = arrivals.repartition("batch_id").select("*", *named(is_repeat=f"row_number() OVER ({copies}) > 1"))
+    return flag_rows(marked, suite)
+
+
 def fails_any(suite: Suite) -> str:
     """Whether a flagged row fails any row rule of ``suite``."""
     return any_of(rule.name for rule in suite.row_rules)
