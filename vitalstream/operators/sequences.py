@@ -164,7 +164,11 @@ class Sequences:
         The marks are the draws whose ``draw_no`` meets ``is_mark``. An inner join keeps only hot rows.
         """
         marks = self._hot.select("_key", *named(_marks=f"filter(_draws, (draw, draw_no) -> {is_mark})"))
-        searching = rows.select("*", *named(_key=_hash_of(self._keys), _passed=0)).join(F.broadcast(marks), "_key", how)
+        searching = rows.select("*", *named(_key=_hash_of(self._keys), _passed=0))
+        if self._keys:
+            searching = searching.join(F.broadcast(marks), "_key", how)
+        else:
+            searching = searching.withColumn("_marks", marks.select("_marks").scalar())
         most_marks = 2 * self._urns // DRAWS_PER_SLICE
         for bit in reversed(range(most_marks.bit_length())):
             reached = f"get(_marks, _passed + {(1 << bit) - 1}) <= {record(**self._place)}"
