@@ -6,7 +6,7 @@ siblings that carry on its text.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -36,6 +36,7 @@ _QUALIFIERS = frozenset("and category free has layout no tag with without".split
 
 # Blocks that are part of a text rather than containers of one.
 _TEXT_TAGS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
+_LINE_BREAKING_TAGS = BLOCK_TAGS | {"br"}
 
 # The share of a paragraph's points that goes to its container and to each further ancestor.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
@@ -77,7 +78,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_text(elements: list[Element]) -> str:
     """The article of a parsed page."""
     page = _ScoredPage(elements)
-    return "\n".join(text for _, text in _blocks(page.article(), page.frame | page.link_lists))
+    return "\n".join(_folded(text) for _, text in _blocks(page.article(), page.frame | page.link_lists))
 
 
 def _blocks(parts: list[Element | str], skipped: set[Element]) -> Iterator[tuple[Element | None, str]]:
@@ -85,23 +86,28 @@ def _blocks(parts: list[Element | str], skipped: set[Element]) -> Iterator[tuple
     pieces, walks = [], [(iter(parts), None, True)]
     while walks:
         children, container, is_block = walks[-1]
-        child = next(children, None)
-        if isinstance(child, str):
-            pieces.append(child)
-            continue
-        if child is None:
-            walks.pop()
-        else:
-            is_block = child.tag in BLOCK_TAGS or child.tag == "br"
+        for child in children:
+            if type(child) is str:
+                pieces.append(child)
+                continue
+            is_block = child.tag in _LINE_BREAKING_TAGS
             if child not in skipped:
                 inner = child if is_block and child.tag not in _TEXT_TAGS else container
                 walks.append((iter(child.children), inner, is_block))
+            break
+        else:
+            walks.pop()
         if is_block and pieces:
-            if text := " ".join("".join(pieces).split()):
+            if text := "".join(pieces).strip():
                 yield container, text
             pieces = []
 
 
+def _folded(text: str) -> str:
+    """``text`` with single spaces for all white space. The space is the only kind that is printable."""
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _name_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop")).split()
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
@@ -133,21 +139,21 @@ class _ScoredPage:
         self.titled = _holders(elements, "h1")
         self._classify(elements)
 
-        self.chars, self.link_chars = Counter(), Counter()
+        self.chars, self.link_chars = defaultdict(int), defaultdict(int)
         self._measure(elements)
         self.link_lists = {element for element in self.link_chars if self._is_link_list(element)}
 
-        self.points, bonus = Counter(), Counter()
+        self.points, bonus = defaultdict(float), defaultdict(float)
         beside_title = {element.parent for element in elements if element.tag == "h1"}
         for container, text in _blocks(elements[:1], self.frame):
-            earned = len(text) / CHARS_PER_POINT + sum(map(text.count, ",،、，"))
+            earned = (len(text) - 2 * text.count("  ")) / CHARS_PER_POINT + sum(map(text.count, ",،、，"))
             if container in beside_title:
                 bonus[container] += (BESIDE_TITLE_FACTOR - 1) * earned
             for share in ANCESTOR_SHARES:
                 self.points[container] += share * earned
                 if not (container := container.parent):
                     break
-        self.scores = {element: earned * self._weight(element) for element, earned in (self.points + bonus).items()}
+        self.scores = {each: (earned + bonus[each]) * self._weight(each) for each, earned in self.points.items()}
 
     def article(self) -> list[Element | str]:
         """The best container and the siblings that belong with it, in page order."""
@@ -171,8 +177,12 @@ class _ScoredPage:
             if element.parent in self.frame or tag in UNREAD_TAGS:
                 self.frame.add(element)
                 continue
+            if element.parent in self.in_content:
+                self.in_content.add(element)
+            if not (attributes := element.attributes()) and tag not in FRAME_TAGS and tag not in ("article", "main"):
+                continue
             signs, words = {tag} & FRAME_TAGS, set()
-            if attributes := element.attributes():
+            if attributes:
                 words = _name_words(attributes)
                 signs |= {attributes.get("role")} & FRAME_ROLES | ({"hidden"} if _is_hidden(attributes) else set())
                 # The id of a heading repeats its words, and highlighted code has classes such as "comment".
@@ -185,21 +195,20 @@ class _ScoredPage:
                 self.frame.add(element)
             elif tag in ("article", "main") or attributes.get("role") == "main" or words & CONTENT_WORDS:
                 self.marked_content.add(element)
-            if element in self.marked_content or element.parent in self.in_content:
                 self.in_content.add(element)
 
     def _measure(self, elements: list[Element]) -> None:
         for element in reversed(elements):
             if element not in self.frame:
-                self.chars[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
-                self.chars[element.parent] += self.chars[element]
+                for child in element.children:
+                    self.chars[element] += len(child.strip()) if type(child) is str else self.chars[child]
                 if element.tag == "a" and "href" in element.attributes():
                     self.link_chars[element] = self.chars[element]
                 if element.parent and element in self.link_chars:
                     self.link_chars[element.parent] += self.link_chars[element]
 
     def _link_density(self, element: Element) -> float:
-        return self.link_chars[element] / max(self.chars[element], 1)
+        return self.link_chars.get(element, 0) / max(self.chars[element], 1)
 
     def _is_link_list(self, element: Element) -> bool:
         """Whether an element is a menu that its markup does not give away."""

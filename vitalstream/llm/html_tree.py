@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -27,8 +27,10 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# A tag, with its text and end tag if it holds nothing else; or a comment; or a declaration.
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) (?:>|\Z)
+             (?: ([^<]*+) </\2> )?
            | !(?=--).*?(?:--!?>|\Z)
            | [!?][^>]*+ (?:>|\Z) )""",
     re.DOTALL | re.VERBOSE,
@@ -64,28 +66,39 @@ class Element:
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, beginning with a root that stands for both ``html`` and ``body``."""
-    tree = _TreeBuilder()
-    position = 0
-    while markup := _MARKUP.search(html, position):
-        tree.add_text(html[position : markup.start()])
-        position = markup.end()
-        is_end, tag, attribute_text = markup.groups()
-        if tag is None or (tag := tag.lower()) in ("html", "head", "body"):
-            continue
-        if is_end:
+    tree, position, search = _TreeBuilder(), 0, _MARKUP.search
+    while markup := search(html, position):
+        start, stop = markup.span()
+        if position < start:
+            tree.add_text(html[position:start])
+        position = stop
+        is_end, tag, attribute_text, text = markup.groups()
+        if tag is None or (tag := tag.lower()) in {"html", "head", "body"} or is_end:
             tree.end(tag)
+            if text is not None:
+                tree.add_text(text)
+                tree.end(tag)
             continue
         tree.start(tag, attribute_text)
-        if tag in VOID_TAGS or attribute_text.endswith("/") and tag not in BLOCK_TAGS and tag != "a":
+        if text is not None:
+            tree.add_text(text)
+            tree.end(tag)
+        elif tag in VOID_TAGS or tag not in BLOCK_TAGS and tag != "a" and attribute_text.endswith("/"):
             tree.end(tag)
         elif tag in RAW_TEXT_TAGS:
-            end = _RAW_TEXT_ENDS[tag].search(html, position).start()
-            tree.add_text(html[position:end] if tag == "title" else "")
-            position = end
+            position = _RAW_TEXT_ENDS[tag].search(html, stop).start()
+            if tag == "title":
+                tree.add_text(html[stop:position])
     tree.add_text(html[position:])
     return tree.elements
 
 
+def release(elements: list[Element]) -> None:
+    """Take a tree apart, so that its memory is freed at once and not by the collector of cycles."""
+    for element in elements:
+        element.parent = None
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)
@@ -99,11 +112,10 @@ class _TreeBuilder:
         self.current = Element("body")
         self.elements = [self.current]
         self._open_blocks = ["body"]
-        self._open = Counter()
+        self._open = defaultdict(int)
 
     def add_text(self, text: str) -> None:
-        if text:
-            self.current.children.append(_decoded(text))
+        self.current.children.append(_decoded(text) if "&" in text else text)
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCK_TAGS:
@@ -122,9 +134,10 @@ class _TreeBuilder:
         """Close the nearest open element of that name and all inside it. A stray end tag is ignored."""
         if tag in HEADINGS and self._open_blocks[-1] in HEADINGS:
             tag = self._open_blocks[-1]
-        closed = None
-        while closed != tag and self._open[tag]:
+        while self._open[tag]:
             closed, self.current = self.current.tag, self.current.parent
             self._open[closed] -= 1
             if closed in BLOCK_TAGS:
                 self._open_blocks.pop()
+            if closed == tag:
+                return

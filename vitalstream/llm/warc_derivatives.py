@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalstream.llm.batches import slices
 from vitalstream.llm.html_extraction import main_text
-from vitalstream.llm.html_tree import Element, parse
+from vitalstream.llm.html_tree import Element, parse, release
 from vitalstream.llm.warc import format_header, parse_header
 
 DERIVED_SCHEMA = pa.schema(
@@ -39,6 +39,7 @@ MAX_UNPACKED_BYTES = 2**28
 # The attribute in which each kind of element names another resource.
 _LINK_ATTRIBUTES = dict(a="href", area="href", form="action", iframe="src", img="src", link="href", script="src")
 
+_JSON = json.JSONEncoder(ensure_ascii=False, check_circular=False)
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -64,9 +65,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     gets only metadata, with the ``problem`` named. Records of other types and null headers give nothing, and other
     columns are ignored. Nothing is shuffled.
     """
-    responses = records.selectExpr("make_valid_utf8(CAST(header AS string)) AS header", "CAST(block AS binary)")
-    responses = responses.where(r"header RLIKE '(?im)^WARC-Type:\\s*response\\s*$'")
-    return responses.mapInArrow(_derive_all, from_arrow_schema(DERIVED_SCHEMA))
+    sources = records.selectExpr("make_valid_utf8(ifnull(string(header), '')) AS header", "binary(block) AS block")
+    return sources.mapInArrow(_derive_all, from_arrow_schema(DERIVED_SCHEMA))
 
 
 def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +78,8 @@ def _derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _derive(header: str, block: bytes | None) -> Iterator[dict]:
     _, fields = parse_header(header)
     source = _by_name(fields)
+    if source.get("warc-type", "").lower() != "response":
+        return
     response = _split_response(block or b"")
     try:
         (text, elements), problem = _read_page(response), None
@@ -103,8 +105,9 @@ def _derive(header: str, block: bytes | None) -> Iterator[dict]:
         "problem": problem,
         **_page_metadata(elements),
     }
+    release(elements)
     conversion = {} if text is None else _record(shared, "conversion", "text/plain; charset=utf-8", text)
-    described = json.dumps(metadata, ensure_ascii=False)
+    described = _JSON.encode(metadata)
     yield _record(shared, "metadata", "application/json", described, concurrent_to=conversion.get("record_id"))
     if conversion:
         yield conversion
