@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, edited, in_order, prose, table_rows
@@ -78,5 +79,16 @@ def test_crowded_anchors_are_dealt_again_without_loss(spark, monkeypatch, size):
     assert_exact(spark, rows, size)
 
 
+def test_a_rerun_that_meets_the_rows_in_another_order_cuts_the_same_segments():
+    texts = [prose(n, 3000).encode() + b"ab" * 900 * n for n in range(8)]
+
+    def segments(order: list[int]) -> Counter:
+        rows = [{"doc": n, "bytes": texts[n], "start": 0, "copies": 1} for n in order]
+        (cut,) = substring_dedup._segments(200, 64, True, [pa.RecordBatch.from_pylist(rows)])
+        return Counter({(row["anchor"], row["bytes"]): row["copies"] for row in cut.to_pylist()})
+
+    assert segments([0, 1, 2, 3, 4, 5, 6, 7]) == segments([5, 2, 7, 0, 3, 6, 1, 4])
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 200)

@@ -55,7 +55,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> D
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     texts = keyed_texts(docs).selectExpr("doc", "CAST(text AS binary) AS bytes")
-    anchor_sizes = sorted({max(min_bytes // 3 // 8 * 8, 8), max(min_bytes * 4 // 5, 8), min_bytes})
+    anchor_sizes = _anchor_sizes(min_bytes)
 
     lone = settle(_merged(_windows_of_lone_anchors(texts, min_bytes, anchor_sizes[0])))
     suspects = _with_gaps(texts, lone, min_bytes).selectExpr("doc", f"inline({_stretches(min_bytes)})")
@@ -65,6 +65,15 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> D
     return _cut(_with_gaps(texts, settle(_merged(unique)), min_bytes), min_bytes)
 
 
+def _anchor_sizes(min_bytes: int) -> list[int]:
+    """From a third of a window up to the whole, such that each size cuts a segment of the last into about four."""
+    sizes = [max(min_bytes // 3 // 8 * 8, 8)]
+    while sizes[-1] < min_bytes:
+        slack = (min_bytes - sizes[-1]) // 4
+        sizes.append(min_bytes - slack if slack >= 4 else min_bytes)
+    return sizes
+
+
 def _windows_of_lone_anchors(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     whole = texts.selectExpr("*", "0 AS start", "1L AS copies")
     segments = whole.mapInArrow(partial(_segments, min_bytes, anchor_bytes, False), _SEGMENT_SCHEMA)
@@ -86,7 +95,8 @@ def _shards(stretches: DataFrame, min_bytes: int, anchor_sizes: list[int]) -> Da
     """Distinct segments with their number of ``copies``, such that equal windows are in the same ``shard``."""
     rounds, first_shard = [], 0
     for anchor_bytes in anchor_sizes:
-        cut = stretches.mapInArrow(partial(_segments, min_bytes, anchor_bytes, True), f"{_SEGMENT_SCHEMA}, bytes binary")
+        by_anchor = partial(_segments, min_bytes, anchor_bytes, True)
+        cut = stretches.mapInArrow(by_anchor, f"{_SEGMENT_SCHEMA}, bytes binary")
         segments = settle(_collapsed(cut, ["anchor", "bytes"], ["start"], copies="sum(copies)"))
         loads = settle(segments.groupBy("anchor").agg(*named(load="sum(octet_length(bytes))")))
         is_crowded = f"load > {MAX_ANCHOR_BYTES} AND {anchor_bytes < min_bytes}"
@@ -111,7 +121,8 @@ def _merged(ranges: DataFrame) -> DataFrame:
 
 def _between(starts: str, stops: str, end: str) -> str:
     """What sorted ranges leave uncovered of the range from 0 to ``end``."""
-    pairs = f"zip_with(concat(array(0), {stops}), concat({starts}, array({end})), (a, b) -> {record(start='a', stop='b')})"
+    gap = record(start="a", stop="b")
+    pairs = f"zip_with(concat(array(0), {stops}), concat({starts}, array({end})), (a, b) -> {gap})"
     return f"filter({pairs}, gap -> gap.start < gap.stop)"
 
 
@@ -145,42 +156,58 @@ def _cut(texts: DataFrame, min_bytes: int) -> DataFrame:
 def _segments(
     min_bytes: int, anchor_bytes: int, with_bytes: bool, stretches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut stretches of text into runs of windows, from ``start`` to ``stop``, that have the same anchor."""
+    """Cut stretches of text into runs of windows, from ``start`` to ``stop``, that have the same anchor.
+
+    The cuts depend on the stretch alone and not on its place in a batch, so a task that is run again repeats them.
+    """
     for batch in slices(stretches, "bytes"):
         data, offsets = bytes_of(batch["bytes"])
-        scans = range(0, len(data) - min_bytes + 1, _SCAN_WINDOWS)
-        if not scans:
+        if len(data) < min_bytes:
             continue
-        found = [_scan(data, offsets, first, min_bytes, anchor_bytes) for first in scans]
-        starts, stops, anchors, recurs = map(np.concatenate, zip(*found))
+        starts, stops, anchors, recurs = _runs(data, offsets, min_bytes, anchor_bytes)
         rows, columns = _placed(batch, offsets, starts, stops)
         columns |= {"copies": batch["copies"].take(rows), "anchor": anchors.view(np.int64), "anchor_recurs": recurs}
-        if with_bytes:
-            content, ends = data.tobytes(), stops + min_bytes - 1
-            columns["bytes"] = pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-        yield pa.record_batch(columns)
+        segments = pa.record_batch(columns)
+        yield _with_bytes(segments, data.tobytes(), starts, stops + min_bytes - 1) if with_bytes else segments
 
 
-def _scan(data: np.ndarray, offsets: np.ndarray, first: int, min_bytes: int, anchor_bytes: int) -> tuple:
-    """The segments among the next windows from ``first`` on, and whether each holds its anchor more than once."""
-    hashes = _substring_hashes(data[first : first + _SCAN_WINDOWS + min_bytes - 1], anchor_bytes)
-    chosen = _leftmost_minima(hashes, min_bytes - anchor_bytes + 1)
+def _with_bytes(segments: pa.RecordBatch, content: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Add the segments' bytes. Equal ones, as most pieces of a popular passage are, become one row at once."""
+    pieces = pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()).dictionary_encode()
+    _, firsts = np.unique(pieces.indices.to_numpy(), return_index=True)
+    copies = np.zeros(len(firsts), np.int64)
+    np.add.at(copies, pieces.indices.to_numpy(), segments["copies"].to_numpy())
+    distinct = segments.take(firsts).set_column(segments.schema.get_field_index("copies"), "copies", pa.array(copies))
+    return distinct.append_column("bytes", pieces.dictionary)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple:
+    """The starts, stops and anchors of the segments of some texts, and whether each has its anchor more than once."""
+    n_windows = len(data) - min_bytes + 1
+    found = [_moves(data, first, min_bytes, anchor_bytes) for first in range(0, n_windows, _SCAN_WINDOWS)]
+    moves, anchors = map(np.concatenate, zip(*found))
 
     # A segment also ends where a text does, and where the windows begin to run over its end.
-    nearby = offsets[slice(*np.searchsorted(offsets, [first, first + len(chosen) + min_bytes]))] - first
-    borders = np.concatenate([nearby, nearby - min_bytes + 1])
-    is_border = np.zeros(len(chosen), bool)
-    is_border[borders[(borders >= 0) & (borders < len(chosen))]] = True
+    borders = np.concatenate([offsets, offsets - min_bytes + 1])
+    cuts = np.sort(np.concatenate([moves, borders[(borders >= 0) & (borders < n_windows)]]))
+    cuts = cuts[run_starts(cuts)]
+    anchors, rows = anchors[np.searchsorted(moves, cuts, "right") - 1], np.searchsorted(offsets, cuts, "right") - 1
+    fits = cuts + min_bytes <= offsets[rows + 1]
 
     # In periodic text the same anchor is chosen at one position after another; such runs are joined up.
-    moves = np.flatnonzero(run_starts(chosen) | is_border)
-    anchors = hashes[chosen[moves]]
-    begins = np.flatnonzero(run_starts(anchors) | is_border[moves] | run_starts(moves // _MAX_SEGMENT_WINDOWS))
-    starts = moves[begins] + first
-    stops = np.append(starts[1:], first + len(chosen))
-    recurs = np.diff(begins, append=len(moves)) > 1
-    fits = starts + min_bytes <= offsets[np.searchsorted(offsets, starts, "right")]
-    return starts[fits], stops[fits], anchors[begins][fits], recurs[fits]
+    alike = (anchors, rows, fits, (cuts - offsets[rows]) // _MAX_SEGMENT_WINDOWS)
+    begins = np.flatnonzero(np.any([run_starts(values) for values in alike], axis=0))
+    runs = cuts[begins], np.append(cuts[begins[1:]], n_windows), anchors[begins], np.diff(begins, append=len(cuts)) > 1
+    return tuple(values[fits[begins]] for values in runs)
+
+
+def _moves(data: np.ndarray, first: int, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the next windows from ``first`` on, those whose anchor is not where that of the last was, with the anchors."""
+    start = max(first - 1, 0)
+    hashes = _substring_hashes(data[start : first + _SCAN_WINDOWS + min_bytes - 1], anchor_bytes)
+    chosen = _leftmost_minima(hashes, min_bytes - anchor_bytes + 1)
+    moves = np.flatnonzero(run_starts(chosen))[first - start :]
+    return moves + start, hashes[chosen[moves]]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
