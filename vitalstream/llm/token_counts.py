@@ -2,20 +2,23 @@
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.functions.sql import named
-from vitalstream.llm.batches import bytes_of, cut_texts, slices, sums_by
+from vitalstream.llm.batches import bytes_of, cut_texts, offsets_of, slices, sums_by
 from vitalstream.llm.corpus import DOC_ID, TEXT, lookup_side, settle
 from vitalstream.sources.workspace import Workspace
 
@@ -23,7 +26,7 @@ CACHE_TABLE = "token_count_cache"
 CACHE_SCHEMA = "tokenizer_digest string, content_digest binary, n_tokens bigint"
 TOKEN_LIMIT = 512
 
-_SLICE_BYTES = 2**24
+_SLICE_BYTES = 2**23
 _TEXTS_PER_CALL = 256
 
 
@@ -87,29 +90,53 @@ def _sentencepiece_counter(model: bytes) -> Callable[[pa.Array], np.ndarray]:
 
 
 def _tokenizers_counter(model: bytes) -> Callable[[pa.Array], np.ndarray]:
+    # Spark runs a task per core already, and each further thread would hold memory of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = tokenizers.Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    count = partial(_lengths, partial(tokenizer.encode_batch_fast, add_special_tokens=False))
-    return partial(_count_by_word, count) if _encodes_words_apart(json.loads(model)) else count
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    token_bytes = _token_bytes(json.loads(model))
+    return partial(_lengths, encode) if token_bytes is None else partial(_count_by_word, encode, token_bytes)
 
 
-def _encodes_words_apart(config: dict) -> bool:
-    """Whether a tokenizer always starts afresh at a space that follows a visible ASCII character."""
-    splitter = config.get("pre_tokenizer") or {}
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+def _token_bytes(config: dict) -> np.ndarray | None:
+    """How many bytes of text each token stands for, if the tokenizer is a plain byte-level BPE, or else None.
+
+    Such a tokenizer covers every byte, and starts afresh at a space that follows a visible ASCII character.
+    """
+    splitter, model, added = config.get("pre_tokenizer") or {}, config["model"], config.get("added_tokens", [])
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or model.get("type") != "BPE":
+        return None
     alters_text = config.get("normalizer") or splitter.get("add_prefix_space")
-    spans_spaces = any(" " in token["content"] or token["rstrip"] for token in config.get("added_tokens", []))
-    return splits_words and not alters_text and not spans_spaces
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spans_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    lacks_bytes = set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) - model["vocab"].keys()
+    if alters_text or has_affixes or spans_spaces or lacks_bytes:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
 
+def _count_by_word(encode: Callable[[list[str]], list], token_bytes: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """The lengths that ``encode`` would give, for the price of encoding each distinct word once.
 
-def _count_by_word(count: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
-    """The same counts as ``count`` gives, for the price of encoding each distinct word once."""
+    Words are strung together wherever that changes nothing, because a call costs more than a word.
+    """
     data, offsets = bytes_of(texts)
     cut_before = data == ord(" ")
     cut_before[1:] &= (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     words, word_offsets = cut_texts(data, offsets, cut_before)
-    return sums_by(word_offsets, count(words.dictionary)[words.indices.to_numpy()])
+
+    counts = np.empty(len(words.dictionary), np.int64)
+    joinable = np.asarray(pc.match_substring_regex(words.dictionary, r"(?s)\A .*[!-~]\z"))
+    counts[~joinable] = _lengths(encode, words.dictionary.filter(~joinable))
+    data, offsets = bytes_of(words.dictionary.filter(joinable))
+    strings = (data[a:b].tobytes().decode() for a, b in pairwise([*offsets[::_TEXTS_PER_CALL], len(data)]))
+    token_starts = offsets_of(np.concatenate([token_bytes[encode([string])[0].ids] for string in strings]))
+    counts[joinable] = np.diff(np.searchsorted(token_starts, offsets))
+    return sums_by(word_offsets, counts[words.indices.to_numpy()])
 
 
 _COUNTERS = {".json": (tokenizers, _tokenizers_counter), ".model": (sentencepiece, _sentencepiece_counter)}
