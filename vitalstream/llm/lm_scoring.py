@@ -28,7 +28,7 @@ from vitalstream.llm.context_mixing import (
     slots,
 )
 from vitalstream.llm.corpus import DOC_ID, TEXT, settle
-from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, totals
+from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, rows_in_head, totals
 
 # The table has two 16-bit counts in each of its 2 ** TABLE_BITS slots, and every task holds a copy.
 TABLE_BITS = 23
@@ -220,7 +220,7 @@ def _score(model: Broadcast, head: Broadcast, batches: Iterable[pa.RecordBatch])
 
 def _head_sums(head: pa.Table, tokens: pa.Array, numbers: np.ndarray, offsets: np.ndarray) -> dict:
     """Per text: how many of its tokens the head has, what they ``gain`` over unknown ones, and the ``rare`` rest."""
-    counts = head["n"].take(pc.index_in(tokens, head["word"])).fill_null(0).to_numpy()
+    counts = np.append(head["n"].to_numpy(), 0)[rows_in_head(tokens, head)]
     gains = np.rint(np.log10(1 + counts / BASE_PRIOR_COUNT) / _LOG_UNIT).astype(np.int64)[numbers]
     rare_offsets = offsets_of(gains == 0)[offsets]
     return {

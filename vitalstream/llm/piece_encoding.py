@@ -33,12 +33,16 @@ from vitalstream.llm.batches import (
 )
 from vitalstream.llm.corpus import DOC_TYPE, id_of, keyed_texts, settle
 from vitalstream.llm.piece_model import MERGE_FIELD_BITS, SPACE_MARK, PairRanks, PieceModel
-from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of
+from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, rows_in_head
 
 # A fold copies its state at every step, so its time grows with the square of a word's length. The rare word that
 # is longer than this goes to the SentencePiece library, whole.
 MAX_LATTICE_CHARS = 64
 
+# A token on a path is laid out like a merge: this mark, its position, its number among a character's bytes, its id.
+_TOKEN_MARK = 2**62
+_ID_BITS = MERGE_FIELD_BITS - 2
+
 
 class _Cutter(NamedTuple):
     """Cuts texts into words."""
@@ -118,7 +122,9 @@ def encode_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
     """A table of distinct words (``word`` and its count ``n``) with the token ``ids`` of each."""
     spark = vocabulary.sparkSession
     costs = model.costs()
-    table = pa.table({"piece": list(costs), "id": [model.ids[piece] for piece in costs], "cost": list(costs.values())})
+    if len(model.surfaces) > 2**_ID_BITS:
+        raise ValueError(f"a model can have {2**_ID_BITS} pieces at most")
+    table = pa.Table.from_pylist([dict(piece=text, id=model.ids[text], cost=costs[text] or None) for text in costs])
     pieces = F.broadcast(spark.createDataFrame(table, "piece string, id int, cost array<bigint>"))
 
     # Words are dealt out before they are exploded, so grouping their edges needs no shuffle.
@@ -132,8 +138,8 @@ def encode_words(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr("*", "nodes[node - span] AS start", "substring(word, start + 1, nodes[node] - start) AS piece")
     )
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR span = 1")
-    in_order = "sort_array(collect_list(struct(node, span, start, id, cost)))"
-    lattices = edges.groupBy("word", "n").agg(*named(edges=in_order))
+    edges = edges.selectExpr("word", "n", "struct(node, span, node - span AS origin, start, id, cost) AS edge")
+    lattices = edges.groupBy("word", "n").agg(*named(edges="sort_array(collect_list(edge))"))
     folded = lattices.selectExpr("word", "n", f"{_best_path(model)} AS ids")
 
     by_library = partial(_encode_by_library, spark.sparkContext.broadcast(model.for_single_words()))
@@ -163,26 +169,31 @@ def _best_path(model: PieceModel) -> str:
     """Viterbi as one fold over ``edges``, which are sorted by the node that they reach, the shortest first.
 
     The state holds the cheapest path to each node that is ``done``, and the ``best`` so far to the next.
-    A character that is no piece has an edge without an id, and is spelled in bytes.
+    A path is one list of numbers, and the cheaper of two comes first in dictionary order. It begins with its cost:
+    its sorted merges, or its total and where its last edge starts. Then come its tokens, each marked so that it
+    outranks every merge. A character that is no piece has an edge without an id, and is spelled in bytes.
     """
+    place = f"shiftleft(edge.start, {MERGE_FIELD_BITS})"
+    token = f"{_TOKEN_MARK}L | {place} | edge.id"
 
     def extended(path: str) -> str:
-        merges = f"transform(edge.cost, merge -> merge + shiftleft(edge.start, {MERGE_FIELD_BITS}))"
-        merged = f"if(size(edge.cost) = 0, {path}.cost, sort_array(concat({path}.cost, {merges})))"
-        cost = merged if model.is_bpe else f"{path}.cost + edge.cost[0]"
-        return record(cost=cost, start="edge.start", ids=f"array_append({path}.ids, edge.id)")
+        if not model.is_bpe:
+            cost = f"array({path}[0] + edge.cost[0], edge.start)"
+            return f"concat({cost}, slice({path}, 3, size({path})), array({token}))"
+        merged = f"sort_array(concat({path}, transform(edge.cost, merge -> merge + {place})))"
+        return f"array_append(if(edge.cost IS NULL, {path}, {merged}), {token})"
 
     octets = "regexp_extract_all(hex(substring(word, edge.start + 1, 1)), '..', 0)"
-    byte_ids = f"transform({octets}, octet -> {model.first_byte_id} + int(conv(octet, 16, 10)))"
-    spelled = record(cost="state.best.cost", start="edge.start", ids=f"concat(state.best.ids, {byte_ids})")
+    byte_id = f"shiftleft(number, {_ID_BITS}) | {model.first_byte_id} + int(conv(octet, 16, 10))"
+    spelled = f"concat(state.best, transform({octets}, (octet, number) -> {_TOKEN_MARK}L | {place} | {byte_id}))"
     shortest = f"if(edge.id IS NULL, {spelled}, {extended('state.best')})"
     step = f"""if(edge.span = 1,
         {record(done="array_append(state.done, state.best)", best=shortest)},
-        {record(done="state.done", best=f"least(state.best, {extended('state.done[edge.node - edge.span]')})")})"""
-    # A list of merges ends in a number that outranks them all, so that one more merge always makes it come earlier.
-    empty = record(cost=f"array({2**63 - 1}L)" if model.is_bpe else "0L", start=0, ids="CAST(array() AS array<int>)")
+        {record(done="state.done", best=f"least(state.best, {extended('state.done[edge.origin]')})")})"""
+    empty = "CAST(array() AS array<bigint>)" if model.is_bpe else "array(0L, 0L)"
     start = record(done=f"array_repeat({empty}, 0)", best=empty)
-    return f"aggregate(edges, {start}, (state, edge) -> {step}, state -> state.best.ids)"
+    ids = f"transform(filter(state.best, entry -> entry >= {_TOKEN_MARK}L), entry -> int(entry & {2**_ID_BITS - 1}))"
+    return f"aggregate(edges, {start}, (state, edge) -> {step}, state -> {ids})"
 
 
 def _encode_by_library(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +208,7 @@ def _count_words(cutter: _Cutter, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _head_rows(words: pa.DictionaryArray, head: pa.Table) -> np.ndarray:
-    """The row of each word in the head, or -1."""
-    return pc.index_in(words.dictionary, head["word"]).fill_null(-1).to_numpy()[words.indices.to_numpy()]
+    return rows_in_head(words.dictionary, head)[words.indices.to_numpy()]
 
 
 def _rare_words(cutter: _Cutter, head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

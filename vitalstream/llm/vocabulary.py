@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vitalstream.functions.sql import named
@@ -16,19 +18,21 @@ _MAX_PENDING_COUNTS = 1_000_000
 
 def added_up(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Tables of a key and its count ``n``, added up inside a task as far as a bounded buffer allows."""
-    total = None
+    pending = []
     for table in counts:
-        total = _summed(pa.concat_tables([total, table])) if total else table
-        if len(total) > _MAX_PENDING_COUNTS:
-            yield from total.to_batches()
-            total = None
-    if total:
-        yield from total.to_batches()
+        pending.append(table)
+        if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
+            pending = [_summed(pending)]
+            if len(pending[0]) > _MAX_PENDING_COUNTS * 3 // 4:
+                yield from pending.pop().to_batches()
+    if pending:
+        yield from _summed(pending).to_batches()
 
 
-def _summed(counts: pa.Table) -> pa.Table:
-    grouped = counts.group_by(counts.column_names[0], use_threads=False)
-    return grouped.aggregate([("n", "sum")]).rename_columns(counts.column_names)
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    names = counts[0].column_names
+    grouped = pa.concat_tables(counts).group_by(names[0], use_threads=False)
+    return grouped.aggregate([("n", "sum")]).rename_columns(names)
 
 
 def totals(counts: DataFrame, key: str) -> DataFrame:
@@ -48,3 +52,11 @@ def head_of(vocabulary: DataFrame, max_words: int) -> DataFrame:
         if (max_words := max_words - words) < 0:
             return short.where(f"n > {highest}")
     return short
+
+
+def rows_in_head(words: pa.Array, head: pa.Table) -> np.ndarray:
+    """The row of each of some distinct words in the head, or -1. The hash table is built on them, the smaller side."""
+    found = pc.index_in(head["word"], words).fill_null(len(words)).to_numpy()
+    rows = np.full(len(words) + 1, -1)
+    rows[found] = np.arange(len(found))
+    return rows[:-1]
