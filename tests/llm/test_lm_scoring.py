@@ -1,6 +1,7 @@
 """The word-frequency score against brute force, and the mixing model by its laws and on held-out text."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, table_rows
 from tests.support import frame
+from vitalstream.llm import lm_scoring
 from vitalstream.llm.context_mixing import CONTEXT_BYTES, initial_parameters
 from vitalstream.llm.jobs import language_model_scores
 from vitalstream.llm.lm_scoring import fit_model, score_documents
@@ -77,6 +79,34 @@ def test_the_model_is_a_distribution_and_gains_from_learning(spark):
     assert model.costs(grams_of("ba new york")).sum() < model.costs(grams_of("ba york new")).sum() - 10
 
 
+def test_no_context_reads_the_counts_of_another(spark):
+    # Made-up noise, in which nearly every long context is new.
+    chance = random.Random(0)
+    seen, unseen = ("".join(map(chr, chance.choices(range(33, 127), k=size))) for size in (40_000, 100))
+    model = fit_model(frame(spark, "text string", [(seen,)]), TABLE_BITS)._replace(parameters=initial_parameters())
+    training, grams = grams_of(seen), np.append(grams_of(seen)[:100], grams_of(unseen))
+    expected = []
+    for gram in grams:
+        differences, log_odds = training ^ gram, np.zeros(8)
+        for order in range(CONTEXT_BYTES + 1):
+            followers = differences[(differences & 2**40 - 1) >> 8 * (CONTEXT_BYTES - order) == 0] >> 40
+            same, other = ((followers[:, None] >> np.arange(8) == bit).sum(axis=0) for bit in (0, 1))
+            log_odds += 2**order / 63 * np.log((same + 0.05) / (other + 0.05))
+        expected.append(np.log2(1 + np.exp(-log_odds)).sum())
+    assert model.costs(grams) == pytest.approx(expected, rel=1e-4)
+
+
+def test_scores_are_those_of_one_whole_model_however_few_grams_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARE", 2000)
+    rows = [*((n, prose(n, 100)) for n in range(60)), (None, "quite unlike the rest")]
+    scores = {row.doc_id: row.score for row in score_documents(documents(spark, rows), 8).collect()}
+    assert scores == {row.doc_id: row.score for row in score_documents(documents(spark, rows)).collect()}
+    model = fit_model(frame(spark, "text string", [(text,) for doc_id, text in rows if not is_held_out(doc_id)]))
+    grams = [grams_of(text) for _, text in rows]
+    costs = np.split(model.costs(np.concatenate(grams)), np.cumsum([len(each) for each in grams]))
+    assert scores == pytest.approx({doc_id: -bits.sum() * math.log10(2) for (doc_id, _), bits in zip(rows, costs)})
+
+
 def test_with_nothing_to_learn_from(spark):
     (only,) = score_documents(documents(spark, [(None, "two words")]), TABLE_BITS).collect()
     assert (only.n_tokens, only.n_known, only.train_tokens, only.base_score) == (3, 0, 0, 0)

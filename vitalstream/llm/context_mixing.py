@@ -1,7 +1,7 @@
 """The arithmetic of a context-mixing model (Mahoney, "Adaptive Weighing of Context Models", 2005), in NumPy.
 
 A byte is predicted bit by bit. For each length of context, a predictor looks up how often a 0 and a 1 followed
-that context and the bits so far, in a hashed table. A mixer adds up the predictors' log-odds with weights that a gate
+exactly that context and the bits so far. A mixer adds up the predictors' log-odds with weights that a gate
 chooses by how much evidence the longest contexts have. An adaptive map then corrects the sum.
 
 All of it works on *grams*: a byte with its context as one integer, the oldest byte lowest.
@@ -9,17 +9,19 @@ All of it works on *grams*: a byte with its context as one integer, the oldest b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from vitalstream.llm.batches import chained
+from vitalstream.llm.batches import offsets_of, run_starts
 
 CONTEXT_BYTES = 5
 GRAM_BITS = 8 * (CONTEXT_BYTES + 1)
 PREDICTORS = CONTEXT_BYTES + 1
-MAX_COUNT = 2**16 - 1
+
+# For one length of context: each context and next byte as a key, sorted, and the occurrences before each key.
+Tally = tuple[np.ndarray, np.ndarray]
 
 _PRIOR_COUNT = np.float32(0.05)
 _EVIDENCE_LEVELS = 8
@@ -28,7 +30,9 @@ _GATES = _EVIDENCE_LEVELS**_GATING_PREDICTORS
 _MAX_LOG_ODDS = 12
 _MAP_COLUMNS = 2 * _MAX_LOG_ODDS + 1
 _MIXER_RATE, _MAP_RATE = 0.05, 0.02
+_GRAMS_PER_LOOKUP = 2**15
 _GRAMS_PER_STEP = 2**11
+_GRAMS_PER_LESSON = 128
 
 # The learnt parameters are one vector: a weight per predictor and gate, then the map's correction per cell.
 _N_WEIGHTS = PREDICTORS * _GATES
@@ -47,12 +51,32 @@ def decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return path >> 1, path & 1
 
 
-def slots(grams: np.ndarray, nodes: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-    """For each length of context, from none up, the table slot of every decision. A context's slots lie together."""
-    for order in range(PREDICTORS):
-        contexts = (grams >> 8 * (CONTEXT_BYTES - order) & 2 ** (8 * order) - 1).view(np.uint64)
-        first = chained(contexts, np.uint64(order << 56)) >> np.uint64(64 - table_bits)
-        yield first.view(np.int64)[:, None] ^ nodes
+def tallies(grams: np.ndarray, occurrences: np.ndarray, orders: Iterable[int]) -> Iterator[Tally]:
+    """The counts of some grams for each of some lengths of context."""
+    for order in orders:
+        keys = _keys(grams, order)
+        by_key = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[by_key]))
+        yield keys[by_key[firsts]], offsets_of(occurrences[by_key])[np.append(firsts, len(keys))]
+
+
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    contexts = grams >> 8 * (CONTEXT_BYTES - order) & 2 ** (8 * order) - 1
+    return contexts << 8 | grams >> 8 * CONTEXT_BYTES
+
+
+def _zeros_and_ones(tally: Tally, wanted: np.ndarray) -> np.ndarray:
+    """Both counts for each of the 8 decisions of some keys. Every bit halves the range of keys that agree so far."""
+    keys, before = tally
+    wanted, rows = np.unique(wanted, return_inverse=True)
+    low, high = (before[np.searchsorted(keys, (wanted >> 8) + step << 8)] for step in (0, 1))
+    counts = np.empty((2, len(wanted), 8), np.float32)
+    for place, shift in enumerate(range(7, -1, -1)):
+        middle = before[np.searchsorted(keys, (wanted >> shift | 1) << shift)]
+        counts[0, :, place], counts[1, :, place] = middle - low, high - middle
+        is_one = wanted >> shift & 1
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return counts.take(rows, axis=1)
 
 
 class _Prediction(NamedTuple):
@@ -65,25 +89,35 @@ class _Prediction(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The ``counts`` of zeros and ones per slot, of which there are a power of two, and the learnt ``parameters``."""
+    """The ``counts`` for each length of context, from none up, and the learnt ``parameters``."""
 
-    counts: np.ndarray
+    counts: list[Tally]
     parameters: np.ndarray
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each gram's byte."""
         nats = np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            prediction = self._predict(grams[start : start + _GRAMS_PER_STEP], counted=False)
+        for step, counts in self._steps(grams, _GRAMS_PER_STEP):
+            prediction = self._predict(grams[step], counts, counted=False)
             against = prediction.refined * (1 - 2 * prediction.bits)
             surprise = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            nats[start : start + _GRAMS_PER_STEP] = surprise.sum(axis=1)
+            nats[step] = surprise.sum(axis=1)
         return nats / np.log(2)
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray, squares: np.ndarray) -> None:
-        """One online step on some training grams, at a rate that adapts to the summed ``squares`` of past gradients."""
-        prediction = self._predict(grams, counted=True)
-
+        """Go online through training grams, at a rate that adapts to the summed ``squares`` of past gradients."""
+        for lesson, counts in self._steps(grams, _GRAMS_PER_LESSON):
+            self._correct(self._predict(grams[lesson], counts, counted=True), occurrences[lesson], squares)
+
+    def _steps(self, grams: np.ndarray, size: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Runs of ``size`` grams, each with the zeros and ones that every predictor has for it."""
+        for first in range(0, len(grams), _GRAMS_PER_LOOKUP):
+            block = grams[first : first + _GRAMS_PER_LOOKUP]
+            counts = [_zeros_and_ones(tally, _keys(block, order)) for order, tally in enumerate(self.counts)]
+            for start in range(0, len(block), size):
+                yield slice(first + start, first + start + size), [pairs[:, start : start + size] for pairs in counts]
+
+    def _correct(self, prediction: _Prediction, occurrences: np.ndarray, squares: np.ndarray) -> None:
         def errors(log_odds: np.ndarray) -> np.ndarray:
             return ((1 + np.tanh(log_odds / 2)) / 2 - prediction.bits) * occurrences[:, None]
 
@@ -96,15 +130,12 @@ class Model(NamedTuple):
         self.parameters[:_N_WEIGHTS] -= _MIXER_RATE * step[:_N_WEIGHTS]
         self.parameters[_N_WEIGHTS:] -= _MAP_RATE * step[_N_WEIGHTS:]
 
-    def _predict(self, grams: np.ndarray, counted: bool) -> _Prediction:
-        """If the grams are ``counted`` in the table, one occurrence is taken out, so that they look like new text."""
+    def _predict(self, grams: np.ndarray, counts: list[np.ndarray], counted: bool) -> _Prediction:
+        """If the grams are themselves ``counted``, one occurrence is taken out, so that they look like new text."""
         nodes, bits = decisions(grams)
         bits = bits.astype(np.float32)
-        pairs = self.counts.view("<u4").ravel()
         inputs, gates = [], 0
-        for order, slot in enumerate(slots(grams, nodes, len(pairs).bit_length() - 1)):
-            pair = pairs.take(slot)
-            zeros, ones = (pair & MAX_COUNT).astype(np.float32), (pair >> 16).astype(np.float32)
+        for order, (zeros, ones) in enumerate(counts):
             if counted:
                 zeros, ones = np.maximum(zeros + bits - 1, 0), np.maximum(ones - bits, 0)
             inputs.append(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)))

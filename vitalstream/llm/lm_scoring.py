@@ -2,52 +2,85 @@
 
 The model (:mod:`vitalstream.llm.context_mixing`) sees a text as its words, with A to Z in lower case, one space between
 them and a line feed as the end. A prediction depends only on a byte and its context. So training needs nothing but
-the count of each such gram, which tasks can add up, and scoring predicts each distinct gram of a batch once.
+the count of each such gram, which tasks can add up, and scoring predicts each distinct gram once.
+
+Every context has counts of its own, however large the corpus. They stay in a Spark table, which is dealt out in
+*shares* by a hash of the end of the context, so that a share holds all that is known about its longer contexts.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from vitalstream.functions.sql import named
 from vitalstream.llm.batches import bytes_of, lists_of, offsets_of, run_starts, slices, sums_by, words_of
 from vitalstream.llm.context_mixing import (
     CONTEXT_BYTES,
     GRAM_BITS,
-    MAX_COUNT,
     N_PARAMETERS,
+    PREDICTORS,
     Model,
-    decisions,
     initial_parameters,
-    slots,
+    tallies,
 )
 from vitalstream.llm.corpus import DOC_ID, TEXT, settle
-from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, rows_in_head, totals
+from vitalstream.llm.vocabulary import MAX_HEAD_WORDS, added_up, head_of, most_frequent, rows_in_head, totals
 
-# The table has two 16-bit counts in each of its 2 ** TABLE_BITS slots, and every task holds a copy.
-TABLE_BITS = 23
+# Every task holds the costs of up to 2 ** HEAD_BITS frequent grams. The rest are joined, so no score depends on this.
+HEAD_BITS = 22
 HELD_OUT_EVERY = 10
 BASE_PRIOR_COUNT = 0.1
 
 _END = "\n"
 _SLICE_BYTES = 6 * 2**20
 _TEXT_BITS = 63 - GRAM_BITS
-_PAGE_BITS = 16
-_GRAMS_PER_LEARNER = 2**18
-_GRAMS_PER_LESSON = 128
-_GRAMS_PER_TALLY = 2**16
+_GRAMS_PER_SHARE = 2**18
+
+# Contexts of at least this many bytes lie within one share. Only 65,793 shorter ones can exist, and all tasks get them.
+_SHARE_BYTES = 3
+_CONTEXT_END = f"shiftright(gram, {8 * (CONTEXT_BYTES - _SHARE_BYTES)}) & {2 ** (8 * _SHARE_BYTES) - 1}"
 
 # Logarithms of word counts are added as whole multiples of this, so that sums do not depend on the order of adding.
 _LOG_UNIT = 2.0**-30
+# The same for the costs of grams, in bits.
+_COST_UNIT = 2.0**-26
+
+
+class CorpusModel(NamedTuple):
+    """The count ``n`` of each training gram, the tallies of the ``short`` contexts, and the learnt ``parameters``."""
+
+    grams: DataFrame
+    short: Broadcast
+    parameters: np.ndarray
+    max_head_grams: int
 
+    def cost_table(self, others: DataFrame) -> DataFrame:
+        """Each ``gram`` of training or of ``others``, with its count ``n`` in both and its ``cost`` in bits."""
+        grams = self.grams.selectExpr("gram", "n", "0L AS other").union(others.selectExpr("gram", "0L", "n"))
+        short, parameters = self.short, self.parameters
+        schema = "gram bigint, n bigint, cost float"
+        return _in_shares(grams).applyInArrow(lambda share: _price(short, parameters, share), schema)
 
-def score_documents(docs: DataFrame, table_bits: int = TABLE_BITS, max_head_words: int = MAX_HEAD_WORDS) -> DataFrame:
+    def head(self, cost_table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent grams of a cost table, sorted and closed by a value above all grams, and their costs."""
+        head = most_frequent(cost_table, self.max_head_grams).select("gram", "cost").toArrow().sort_by("gram")
+        return np.append(head["gram"].to_numpy(), 2**GRAM_BITS), np.pad(head["cost"].to_numpy(), (0, 1))
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that it takes to code the bytes of a few grams. Only the counts that bear on them are fetched."""
+        ends = self.grams.sparkSession.createDataFrame(pa.table({"gram": grams})).select(*named(ending=_CONTEXT_END))
+        share = self.grams.select("*", *named(ending=_CONTEXT_END)).join(ends, "ending", "left_semi").toArrow()
+        return _model_of(self.short, self.parameters, share).costs(grams)
+
+
+def score_documents(docs: DataFrame, head_bits: int = HEAD_BITS, max_head_words: int = MAX_HEAD_WORDS) -> DataFrame:
     """Learn from nine tenths of the documents and score all of them.
 
     Returns ``doc_id``, ``held_out``, the model's log10 probability of the text as ``score``, and ``bits_per_byte``.
@@ -64,99 +97,82 @@ def score_documents(docs: DataFrame, table_bits: int = TABLE_BITS, max_head_word
     training = texts.where("NOT held_out").select("text")
     broadcast = docs.sparkSession.sparkContext.broadcast
 
-    # A broadcast would name a class rather than carry it, so the model travels as plain arrays.
-    model = broadcast(tuple(fit_model(training, table_bits)))
+    model = fit_model(training, head_bits)
+    costs = settle(model.cost_table(_gram_totals(texts.where("held_out").select("text"))))
+    head_costs = broadcast(model.head(costs))
     vocabulary = totals(training.mapInArrow(_count_tokens, "word string, n bigint"), "word")
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     head = broadcast(head_of(vocabulary, max_head_words).toArrow().combine_chunks())
 
-    sums = "n_bytes bigint, bits double, n_tokens bigint, known bigint, gain bigint, rare array<string>"
-    scored = texts.mapInArrow(partial(_score, model, head), f"doc_id bigint, held_out boolean, {sums}")
+    gram_sums = "n_bytes bigint, units bigint, rare_grams array<bigint>"
+    sums = f"{gram_sums}, n_tokens bigint, known bigint, gain bigint, rare array<string>"
+    scored = texts.mapInArrow(partial(_score, head_costs, head), f"doc_id bigint, held_out boolean, {sums}")
     scored = settle(scored.selectExpr("*", "monotonically_increasing_id() AS row"))
     rare = scored.selectExpr("row", "explode(rare) AS word").join(vocabulary, "word")
     gain = f"bigint(rint(log10(1 + n / {BASE_PRIOR_COUNT}D) / {_LOG_UNIT}))"
     rare_sums = rare.groupBy("row").agg(*named(rare_known="count(*)", rare_gain=f"sum({gain})"))
+    rare_grams = scored.selectExpr("row", "explode(rare_grams) AS gram").join(costs, "gram")
+    rare_costs = rare_grams.groupBy("row").agg(*named(rare_units=f"sum(bigint(rint(double(cost) / {_COST_UNIT})))"))
 
+    bits = f"(units + coalesce(rare_units, 0)) * {_COST_UNIT}"
     unknown = math.log10(BASE_PRIOR_COUNT / (train_tokens + BASE_PRIOR_COUNT * (distinct + 1)))
-    return scored.join(rare_sums, "row", "left").selectExpr(
+    return scored.join(rare_sums, "row", "left").join(rare_costs, "row", "left").selectExpr(
         "doc_id",
         "held_out",
         "n_tokens",
         "known + coalesce(rare_known, 0) AS n_known",
         f"{train_tokens}L AS train_tokens",
         f"n_tokens * {unknown}D + (gain + coalesce(rare_gain, 0)) * {_LOG_UNIT} AS base_score",
-        "-bits * log10(2) AS score",
-        "bits / n_bytes AS bits_per_byte",
+        f"-{bits} * log10(2) AS score",
+        f"{bits} / n_bytes AS bits_per_byte",
     )
 
 
-def fit_model(texts: DataFrame, table_bits: int = TABLE_BITS) -> Model:
+def fit_model(texts: DataFrame, head_bits: int = HEAD_BITS) -> CorpusModel:
     """Learn a model from every row of a column ``text`` without nulls."""
-    grams = totals(texts.mapInArrow(_count_grams, "gram bigint, n bigint"), "gram")
-    learners = grams.count() // _GRAMS_PER_LEARNER + 1
-    counts = _count_table(grams, learners, table_bits)
+    grams = _gram_totals(texts)
+    without_oldest = f"gram & {-(2 ** (GRAM_BITS - 8 * _SHARE_BYTES))}"
+    ends = grams.groupBy(*named(gram=without_oldest)).agg(*named(n="sum(n)")).toArrow()
+    # A broadcast would name a class rather than carry it, so the counts travel as plain arrays.
+    counts = list(tallies(ends["gram"].to_numpy(), ends["n"].to_numpy(), range(_SHARE_BYTES)))
+    short = texts.sparkSession.sparkContext.broadcast(counts)
 
     # Each learner goes online through its share of the grams, in an order as good as random. A parameter is then
     # averaged over the learners by how much each has seen of it.
-    shuffled = grams.selectExpr("*", "xxhash64(gram) AS turn").selectExpr("*", f"pmod(turn, {learners}) AS learner")
-    table = texts.sparkSession.sparkContext.broadcast(counts)
-    by_learner = shuffled.repartition(learners, "learner").groupBy("learner")
-    learnt = by_learner.applyInArrow(lambda share: _learn(table, share), "at bigint, value float, seen double")
+    shares = _in_shares(grams.selectExpr("*", "xxhash64(gram) AS turn"))
+    learnt = shares.applyInArrow(lambda share: _learn(short, share), "at bigint, value float, seen double")
     averaged = learnt.groupBy("at").agg(*named(value="sum(value * seen) / sum(seen)")).toArrow()
     parameters = initial_parameters()
     parameters[averaged["at"].to_numpy()] = averaged["value"].to_numpy()
-    table.destroy()
-    return Model(counts, parameters)
-
-
-def _count_table(grams: DataFrame, tasks: int, table_bits: int) -> np.ndarray:
-    """The zeros and ones of all grams by slot. Tasks tally neighbouring contexts, and others add up a page each."""
-    by_context = grams.selectExpr("*", f"gram & {2 ** (8 * CONTEXT_BYTES) - 1} AS context")
-    by_context = by_context.repartitionByRange(tasks, "context").sortWithinPartitions("context")
-    tallies = by_context.mapInArrow(partial(_tally, table_bits), "page bigint, cells binary, counts binary")
-    pages = tallies.groupBy("page").applyInArrow(_fill_page, "page bigint, counts binary").toArrow()
-    table = np.zeros((2 ** (table_bits - _PAGE_BITS), 2 << _PAGE_BITS), "<u2")
-    for page, counts in zip(pages["page"].to_pylist(), pages["counts"]):
-        table[page] = np.frombuffer(counts.as_buffer(), "<u2")
-    return table.reshape(-1, 2)
-
-
-def _tally(table_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, len(whole), _GRAMS_PER_TALLY):
-            batch = whole[start : start + _GRAMS_PER_TALLY]
-            grams = batch["gram"].to_numpy()
-            nodes, bits = decisions(grams)
-            cells = np.stack([slot << 1 | bits for slot in slots(grams, nodes, table_bits)])
-            cells, rows = np.divmod(np.sort(cells * len(batch) + np.arange(len(batch))[:, None], None), len(batch))
-            firsts = np.flatnonzero(run_starts(cells))
-            counts = np.add.reduceat(batch["n"].to_numpy()[rows], firsts)
-            pages, cells = np.divmod(cells[firsts], 2 << _PAGE_BITS)
-            cuts = np.flatnonzero(run_starts(pages))
-            columns = {"cells": cells.astype(np.int32), "counts": counts}
-            packed = {name: [part.tobytes() for part in np.split(values, cuts[1:])] for name, values in columns.items()}
-            yield pa.record_batch({"page": pages[cuts], **packed})
-
-
-def _fill_page(key: tuple[pa.Scalar], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a page as its tallies stream by, then scale each pair of counts to fit without losing a rare bit."""
-    page = np.zeros(2 << _PAGE_BITS, np.int64)
-    for batch in tallies:
-        for cells, counts in zip(batch["cells"], batch["counts"]):
-            page[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int64)
-    pairs = page.reshape(-1, 2)
-    excess = np.maximum(pairs.max(axis=1, keepdims=True) / MAX_COUNT, 1)
-    scaled = np.minimum(np.ceil(pairs / excess), MAX_COUNT).astype("<u2")
-    yield pa.record_batch({"page": [key[0].as_py()], "counts": [scaled.tobytes()]})
-
-
-def _learn(counts: Broadcast, share: pa.Table) -> pa.Table:
+    return CorpusModel(grams, short, parameters, 2**head_bits)
+
+
+def _gram_totals(texts: DataFrame) -> DataFrame:
+    return totals(texts.mapInArrow(_count_grams, "gram bigint, n bigint"), "gram")
+
+
+def _in_shares(grams: DataFrame) -> GroupedData:
+    shares = grams.count() // _GRAMS_PER_SHARE + 1
+    dealt = grams.selectExpr("*", f"pmod(xxhash64({_CONTEXT_END}), {shares}) AS share")
+    return dealt.repartition(shares, "share").groupBy("share")
+
+
+def _model_of(short: Broadcast, parameters: np.ndarray, share: pa.Table) -> Model:
+    """The part of the model that predicts the grams of a share."""
+    longer = tallies(share["gram"].to_numpy(), share["n"].to_numpy(), range(_SHARE_BYTES, PREDICTORS))
+    return Model([*short.value, *longer], parameters)
+
+
+def _price(short: Broadcast, parameters: np.ndarray, share: pa.Table) -> pa.Table:
+    summed = share.group_by("gram", use_threads=False).aggregate([("n", "sum"), ("other", "sum")]).sort_by("gram")
+    costs = _model_of(short, parameters, share).costs(summed["gram"].to_numpy()).astype(np.float32)
+    return pa.table({"gram": summed["gram"], "n": pc.add(summed["n_sum"], summed["other_sum"]), "cost": costs})
+
+
+def _learn(short: Broadcast, share: pa.Table) -> pa.Table:
     share = share.sort_by("turn")
-    grams, occurrences = share["gram"].to_numpy(), share["n"].to_numpy()
-    model, squares = Model(counts.value, initial_parameters()), np.zeros(N_PARAMETERS)
-    for start in range(0, len(grams), _GRAMS_PER_LESSON):
-        lesson = slice(start, start + _GRAMS_PER_LESSON)
-        model.learn(grams[lesson], occurrences[lesson], squares)
+    model, squares = _model_of(short, initial_parameters(), share), np.zeros(N_PARAMETERS)
+    model.learn(share["gram"].to_numpy(), share["n"].to_numpy(), squares)
     moved = np.flatnonzero(squares)
     return pa.table({"at": moved, "value": model.parameters[moved], "seen": np.sqrt(squares[moved])})
 
@@ -208,16 +224,29 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return added_up(pa.table({"word": tokens, "n": np.bincount(numbers)}) for tokens, numbers, _ in numbered)
 
 
-def _score(model: Broadcast, head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(head_costs: Broadcast, head: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, words, offsets in _words_by_slice(batches):
-        bits = np.zeros(len(batch))
-        for grams, occurrences, texts in _distinct_grams(words, offsets):
-            np.add.at(bits, texts, np.repeat(Model(*model.value).costs(grams), occurrences))
         n_bytes = sums_by(offsets, pc.binary_length(words).to_numpy()) + np.maximum(np.diff(offsets), 1)
-        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_bytes": n_bytes, "bits": bits}
+        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_bytes": n_bytes}
+        columns |= _cost_sums(*head_costs.value, words, offsets)
         yield pa.record_batch(columns | _head_sums(head.value, *_with_ends(words, offsets)))
 
 
+def _cost_sums(head: np.ndarray, costs: np.ndarray, words: pa.Array, offsets: np.ndarray) -> dict:
+    """Per text: the ``units`` that its grams in the head cost, and the ``rare_grams`` that are left."""
+    units, rare, owners = np.zeros(len(offsets) - 1, np.int64), [], []
+    for grams, occurrences, texts in _distinct_grams(words, offsets):
+        rows = np.searchsorted(head, grams)
+        is_rare = head[rows] != grams
+        known = np.where(is_rare, 0, np.rint(costs[rows] / _COST_UNIT).astype(np.int64))
+        np.add.at(units, texts, np.repeat(known, occurrences))
+        rare.append(np.repeat(grams[is_rare], occurrences[is_rare]))
+        owners.append(texts[np.repeat(is_rare, occurrences)])
+    rare, owners = np.concatenate(rare), np.concatenate(owners)
+    rare_offsets = offsets_of(np.bincount(owners, minlength=len(units)))
+    return {"units": units, "rare_grams": lists_of(rare_offsets, rare[np.argsort(owners, kind="stable")])}
+
+
 def _head_sums(head: pa.Table, tokens: pa.Array, numbers: np.ndarray, offsets: np.ndarray) -> dict:
     """Per text: how many of its tokens the head has, what they ``gain`` over unknown ones, and the ``rare`` rest."""
     counts = np.append(head["n"].to_numpy(), 0)[rows_in_head(tokens, head)]

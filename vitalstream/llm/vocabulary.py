@@ -44,14 +44,18 @@ def head_of(vocabulary: DataFrame, max_words: int) -> DataFrame:
     """The rows of the most frequent short words, no more than ``max_words`` of them.
 
     They make up most of any text and are the hot keys of a join by word. Operators look them up inside tasks and
-    join only the rest. The cut comes from a histogram of the counts' logarithms, so nothing is sorted.
+    join only the rest.
     """
-    short = vocabulary.where(f"octet_length(word) <= {MAX_HEAD_WORD_BYTES}")
-    levels = short.groupBy(*named(level="floor(8 * log2(n))")).agg(*named(words="count(*)", highest="max(n)"))
-    for _, words, highest in sorted(levels.collect(), reverse=True):
-        if (max_words := max_words - words) < 0:
-            return short.where(f"n > {highest}")
-    return short
+    return most_frequent(vocabulary.where(f"octet_length(word) <= {MAX_HEAD_WORD_BYTES}"), max_words)
+
+
+def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` rows of the highest ``n``, cut by a histogram of its logarithms, so nothing is sorted."""
+    levels = counts.groupBy(*named(level="floor(8 * log2(n))")).agg(*named(rows="count(*)", highest="max(n)"))
+    for _, rows, highest in sorted(levels.collect(), reverse=True):
+        if (max_rows := max_rows - rows) < 0:
+            return counts.where(f"n > {highest}")
+    return counts
 
 
 def rows_in_head(words: pa.Array, head: pa.Table) -> np.ndarray:
