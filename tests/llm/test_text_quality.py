@@ -60,6 +60,20 @@ def test_the_ratio_is_a_mean_and_rejects_what_only_the_raw_corpus_has(spark):
     assert judged[50].log_ratio == pytest.approx(judged[39].log_ratio, abs=0.05)
 
 
+@pytest.mark.parametrize(
+    ("original", "copy_ids"),
+    [(250, range(1000, 1150)), (0, range(-150, 0)), (250, [250] * 150), (0, [None] * 150)],
+    ids=["unlabelled", "trusted", "repeated row", "null ids"],
+)
+def test_a_clean_text_that_holds_a_third_of_the_rows_is_kept(spark, original, copy_ids):
+    rows, trusted = [(n, prose(n, 400)) for n in range(300)], ids(spark, *range(200))
+    copies = [(doc_id, rows[original][1]) for doc_id in copy_ids]
+    judged = judge_documents(documents(spark, rows + copies), trusted).collect()
+    assert [row.kept for row in judged] == [True] * 450
+    alone = dict(judge_documents(documents(spark, rows), trusted).select("doc_id", "log_ratio").collect())
+    assert all(row.log_ratio == alone.get(row.doc_id, alone[original]) for row in judged)
+
+
 def test_odd_rows(spark):
     docs, trusted = documents(spark, ODD_ROWS), ids(spark, None, 4, 4, 99, 2**62)
     good = [row for row in docs.collect() if len((row.text or "").split()) >= 20]

@@ -28,6 +28,7 @@ _FEATURES = ("hash(word)", "hash(word, get(words, at + 1), 0)", "hash(substring(
 # Splitting at one character is much faster than matching words by a pattern.
 _SPACED = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", "\t\n\v\f\r", "text")
 _TEXT = "coalesce(CAST(text AS string), '')"
+_DIGEST = f"unhex(sha2({_TEXT}, 256))"
 _SYMBOL = quoted("[#*$%&|<>]+")
 
 
@@ -56,8 +57,9 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Q
     fail a text that is too short, as a null one is, or too repetitive. Any other is kept if its ratio is high enough.
 
     ``trusted`` holds the ``doc_id`` of the documents to learn good text from; null, repeated and unknown ids in it
-    do no harm. Without trusted text every ratio is 0 and only the base rules apply. The models count rows as they
-    come, repeats included. See :mod:`vitalstream.llm` for other odd input.
+    do no harm. Without trusted text every ratio is 0 and only the base rules apply. Both models count each distinct
+    text once, as trusted if any of its copies is, so copying a text changes no verdict. Every row is still judged.
+    See :mod:`vitalstream.llm` for other odd input.
     """
     verdicts = docs.selectExpr(f"{DOC} AS doc").join(settle(_verdicts(docs, trusted, rules)), "doc")
     return verdicts.selectExpr(f"{id_of()} AS doc_id", "* EXCEPT (doc)")
@@ -71,16 +73,18 @@ def keep_good_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[int]:
     """Per bucket, the log of its probability in trusted text over that in all text, in millionths of a nat."""
-    ids = lookup_side(trusted.selectExpr(f"{DOC_ID} AS doc_id").distinct().withColumn("is_trusted", F.lit(1)))
-    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{_TEXT} AS text").join(ids, "doc_id", "left")
     features = (
-        texts.select(*named(is_trusted="coalesce(is_trusted, 0)", words=f"array_remove(split({_SPACED}, ' '), '')"))
+        _distinct_texts(docs, trusted)
+        .select("is_trusted", "repeats", *named(words=f"array_remove(split({_SPACED}, ' '), '')"))
         .selectExpr("*", "posexplode_outer(words) AS (at, word)")
         .where("word IS NOT NULL")
-        .selectExpr("is_trusted", f"explode(array({', '.join(_FEATURES)})) AS feature")
+        .selectExpr("is_trusted", "repeats", f"explode(array({', '.join(_FEATURES)})) AS feature")
     )
-    counts = features.groupBy(*named(bucket=f"pmod(feature, {buckets})")).agg(
-        *named(raw="count(*)", target="sum(is_trusted)")
+    counts = (
+        features.groupBy("repeats", *named(bucket=f"pmod(feature, {buckets})"))
+        .agg(*named(raw="count(*)", target="sum(is_trusted)"))
+        .groupBy("bucket")
+        .agg(*named(raw="sum(raw DIV repeats)", target="sum(target DIV repeats)"))
     )
     shares = counts.selectExpr("*", "raw / sum(raw) OVER () AS raw_share", "sum(target) OVER () AS all_target")
     prior = PRIOR_FEATURES_PER_BUCKET * buckets
@@ -89,6 +93,29 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[in
     return [ratios.get(bucket, 0) for bucket in range(buckets)]
 
 
+def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each ``text`` under its lowest id, whether any copy ``is_trusted``, and in how many ``repeats`` that row comes.
+
+    Copies are found by their digests, so that the texts stay where they are. Rows that agree in id and text cannot
+    be told apart there, and all of them remain.
+    """
+    ids = lookup_side(trusted.selectExpr(f"{DOC_ID} AS doc_id").distinct().withColumn("is_trusted", F.lit(1)))
+    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{_DIGEST} AS digest", f"{_TEXT} AS text")
+    copies = (
+        texts.groupBy("digest", "doc_id")
+        .agg(*named(n="count(*)"))
+        .join(ids, "doc_id", "left")
+        .groupBy("digest")
+        .agg(*named(lowest="min(struct(doc_id, n))", n_rows="sum(n)", is_trusted="max(is_trusted)"))
+    )
+    listed = lookup_side(copies.where("n_rows > 1 OR is_trusted = 1").drop("n_rows"))
+    return (
+        texts.join(listed, "digest", "left")
+        .where("lowest IS NULL OR doc_id <=> lowest.doc_id")
+        .select("text", *named(is_trusted="coalesce(is_trusted, 0)", repeats="coalesce(lowest.n, 1)"))
+    )
+
+
 def _features(tokens: str) -> str:
     """The hash of each token, and of each token with the one after it."""
     return f"concat({tokens}, transform({_all_but_last(tokens, 1)}, (token, at) -> hash(token, {tokens}[at + 1])))"
