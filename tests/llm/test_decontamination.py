@@ -40,6 +40,30 @@ def test_what_counts_as_a_leak(spark):
     assert dict(zip(cases, found.select("contaminated", "n_items", "item_id", "reparameterised").collect())) == cases
 
 
+def test_questions_that_are_mostly_slots_are_matched_whole(spark):
+    shopping = "{} buys {} kg at ${} and {} buys {} {} at ${}. What do they pay?"
+    # No window of this one has four plain words.
+    weights = "{} has {} kg, {} has {} kg, {} has {} kg, {} has {} kg."
+    items = [
+        shopping.format("Tom", 3, 4, "Mary", 5, "kg", 2),
+        weights.format("Tom", 1, "Mary", 2, "Ada", 3, "Boris", 4),
+        "Add 2 3 5 7 11 13 17 19 23 29 31 37 41 43",
+    ]
+    clean = (None, None, None)
+    cases = {
+        shopping.format("Wei", 7, 9, "Noor", 6, "kg", 1): (0, 1, True),
+        f"{prose(1, 20)} {shopping.format('Wei', 7, 9, 'Noor', 6, 'kg', 1)} {prose(2, 20)}": (0, 1, True),
+        shopping.format("", 7, 9, "Noor", 6, "kg", 1).removesuffix(" pay?"): (0, 17 / 19, True),
+        weights.format("Wei", 9, "Noor", 8, "Imani", 7, "Raj", 6): (1, 1, True),
+        shopping.format("Wei", 7, 9, "Wei", 6, "kg", 1): clean,
+        shopping.format("Wei", 7, 9, "Noor", 6, "litres", 1): clean,
+        f"{prose(3, 20)} Noor buys 6 kg at $1. What do they pay?": clean,
+        "Add 2 3 5 7 11 13 17 50 51 52 53 54 55 56": clean,
+    }
+    found = find_contamination(documents(spark, enumerate(cases)), frame(spark, BENCHMARK, enumerate(items)))
+    assert dict(zip(cases, found.orderBy("doc_id").select("item_id", "coverage", "reparameterised").collect())) == cases
+
+
 def test_the_sample_documents_match_a_plain_search(spark, sample_tables):
     items = [" ".join(text.split()) for (text,) in table_rows(sample_tables, "benchmark", "text")]
     rows = table_rows(sample_tables, "documents", "doc_id", "text")

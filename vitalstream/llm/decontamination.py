@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names and units have been changed.
 
-Items and documents become templates (:mod:`vitalstream.llm.templates`), and windows of them are hash-joined. The
-matches at one offset between a document and an item make an *alignment*. It is consistent if the document fills
-equal slots of the item equally, and different names differently, as a re-parameterised question must.
+Items and documents become templates (:mod:`vitalstream.llm.templates`), and their telling stretches, the *seeds*, are
+hash-joined. A shared seed gives an offset between a document and an item, at which the item's whole template is
+compared. The windows that match there make an *alignment*. It is consistent if the document fills equal slots of the
+item equally, and different names differently, as a re-parameterised question must.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,15 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from vitalstream.functions.sql import named, record
-from vitalstream.llm.batches import lists_of, slices
+from vitalstream.llm.batches import lists_of, offsets_of, slices
 from vitalstream.llm.corpus import DOC, DOC_TYPE, TEXT, carrying, id_of, keyed_texts, lookup_side, restored, settle
-from vitalstream.llm.templates import KIND_MASK, LITERAL, NAME, Templates, templates_of
+from vitalstream.llm.templates import KIND_MASK, LITERAL, MIN_LITERALS, NAME, Templates, templates_of
 
-# The size of the bitmap that spares the join the windows that no item has. It only ever lets too many through.
+# The size of the bitmap that spares the join the seeds that no item has. It only ever lets too many through.
 FILTER_BITS = 2**26
 
 _ITEM_TYPE = "struct<id: bigint, text_hash: bigint>"
-_WINDOW_COLUMNS = "key bigint, at int, tokens array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -68,18 +68,19 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataF
     # Capitals make names, so each item is also listed in lower case, for copies that have lost them.
     spellings = benchmark.selectExpr("CAST(item_id AS bigint)", f"explode(array({TEXT}, lower({TEXT}))) AS text")
     items = spellings.selectExpr(f"{record(id='item_id', text_hash='xxhash64(text)')} AS item", "text").distinct()
-    item_schema = f"item {_ITEM_TYPE}, {_WINDOW_COLUMNS}, item_size int"
-    item_windows = settle(items.mapInArrow(partial(_item_windows, rules), item_schema))
+    items = settle(items.mapInArrow(_with_templates, f"item {_ITEM_TYPE}, template array<bigint>"))
+    items = items.where(f"size(template) >= {rules.min_item_tokens}")
 
-    widths = [width for (width,) in item_windows.selectExpr("size(tokens)").distinct().collect()]
-    screened = partial(_document_windows, widths, docs.sparkSession.sparkContext.broadcast(_bitmap(item_windows)))
-    doc_windows = keyed_texts(docs).mapInArrow(screened, f"doc {DOC_TYPE}, {_WINDOW_COLUMNS}")
-    matches = doc_windows.toDF("doc", "key", "doc_at", "filled").join(item_windows.hint("shuffle_hash"), "key")
+    offsets = settle(_seeded_offsets(docs, items, rules))
+    suspects = keyed_texts(docs).join(lookup_side(offsets.select("doc").distinct()), "doc", "left_semi")
+    suspects = suspects.mapInArrow(_with_templates, f"doc {DOC_TYPE}, template array<bigint>").dropDuplicates(["doc"])
+    placed = offsets.join(items.hint("shuffle_hash"), "item").join(suspects.toDF("doc", "doc_tokens"), "doc")
+    matches = _matching_windows(placed, rules)
 
     pairs = _alignments(matches).groupBy("doc", "item", "item_size").agg(
         *named(
             verbatim="size(array_distinct(flatten(collect_set(verbatim))))",
-            covered="size(array_distinct(flatten(collect_set(if(consistent, covered, verbatim)))))",
+            covered="size(array_distinct(flatten(collect_set(if(consistent AND telling, covered, verbatim)))))",
         )
     )
     found = pairs.selectExpr("*", "covered / item_size AS coverage").where(
@@ -89,15 +90,50 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataF
     return found.groupBy("doc").agg(*named(n_items="count(DISTINCT array(item.id))", best=f"min({ranked})"))
 
 
+def _seeded_offsets(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each ``doc`` and ``item`` that share a seed, and the ``offset`` in the document at which the item would start."""
+    item_seeds = settle(items.mapInArrow(partial(_item_seeds, rules), f"item {_ITEM_TYPE}, key bigint, at int"))
+    widths = items.selectExpr(f"least(size(template), {rules.window_tokens})").distinct().collect()
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_seeds))
+    screened = partial(_document_seeds, rules, [width for (width,) in widths], bitmap)
+    doc_seeds = keyed_texts(docs).mapInArrow(screened, f"doc {DOC_TYPE}, key bigint, at int")
+    shared = doc_seeds.toDF("doc", "key", "doc_at").join(item_seeds.hint("shuffle_hash"), "key")
+    return shared.selectExpr("doc", "item", "doc_at - at AS offset").distinct()
+
+
+def _matching_windows(placed: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows of an item that the document has at the offset: their ``tokens``, and how it has ``filled`` them."""
+
+    def blanked(tokens: str) -> str:
+        return f"transform({tokens}, token -> if(token & {KIND_MASK} = {LITERAL}, token, token & {KIND_MASK}))"
+
+    overlaps = placed.selectExpr(
+        "* EXCEPT (doc_tokens)",
+        "size(template) AS item_size",
+        f"least(item_size, {rules.window_tokens}) AS width",
+        "greatest(-offset, 0) AS skipped",
+        "slice(doc_tokens, offset + skipped + 1, item_size - skipped) AS passage",
+    )
+    starts = overlaps.selectExpr("*", "explode(sequence(skipped, skipped + greatest(size(passage) - width, 0))) AS at")
+    columns = named(tokens="slice(template, at + 1, width)", filled="slice(passage, at - skipped + 1, width)")
+    windows = starts.select("doc", "item", "item_size", "offset", "at", *columns)
+    return windows.where(f"tokens = filled OR {blanked('tokens')} = {blanked('filled')}")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per alignment: the item's positions ``covered``, those found ``verbatim``, and whether it is ``consistent``."""
+    """Per alignment: the item's positions ``covered``, those found ``verbatim``, and whether it is ``consistent``.
+
+    It is ``telling`` if it covers enough plain words to count as a template.
+    """
     positions = "sequence(at, at + size(tokens) - 1)"
     slots = f"filter(arrays_zip(tokens, filled), slot -> slot.tokens & {KIND_MASK} <> {LITERAL})"
-    aligned = matches.groupBy("doc", "item", "item_size", *named(offset="doc_at - at")).agg(
+    plain = f"filter({positions}, (position, rank) -> tokens[rank] & {KIND_MASK} = {LITERAL})"
+    aligned = matches.groupBy("doc", "item", "item_size", "offset").agg(
         *named(
             covered=f"array_distinct(flatten(collect_set({positions})))",
             verbatim=f"array_distinct(flatten(collect_set(if(tokens = filled, {positions}, NULL))))",
             slots=f"array_distinct(flatten(collect_set({slots})))",
+            telling=f"size(array_distinct(flatten(collect_set({plain})))) >= {MIN_LITERALS}",
         )
     )
     names = f"filter(slots.filled, token -> token & {KIND_MASK} = {NAME})"
@@ -113,33 +149,46 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _item_windows(rules: MatchRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        templates = templates_of(batch["text"])
-        sizes = np.diff(templates.offsets).astype(np.int32)
+        tokens, offsets = templates_of(batch["text"])
+        yield batch.drop_columns("text").append_column("template", lists_of(offsets, tokens.view(np.int64)))
+
+
+def _item_seeds(rules: MatchRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["template"].value_lengths().to_numpy()
+        templates = Templates(batch["template"].flatten().to_numpy().view(np.uint64), offsets_of(sizes))
         widths = np.minimum(sizes, rules.window_tokens)
-        for width in np.unique(widths[sizes >= rules.min_item_tokens]).tolist():
-            starts = np.flatnonzero(np.repeat(widths == width, sizes))
-            rows, columns = _windows_at(templates, templates.window_keys(width), starts, width)
-            yield pa.record_batch({"item": batch["item"].take(rows), **columns, "item_size": sizes[rows]})
+        for width in np.unique(widths).tolist():
+            keys = templates.window_keys(width)
+            starts = np.flatnonzero(np.repeat(widths == width, sizes)[: len(keys)])
+            yield _seeds(batch.select(["item"]), templates, keys[starts], starts, starts + width)
+        yield _seeds(batch.select(["item"]), templates, *templates.sparse_keys(rules.window_tokens))
 
 
-def _document_windows(
-    widths: list[int], bitmap: Broadcast, batches: Iterable[pa.RecordBatch]
+def _document_seeds(
+    rules: MatchRules, widths: list[int], bitmap: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def listed(keys: np.ndarray) -> np.ndarray:
+        return np.flatnonzero((bitmap.value[(keys & FILTER_BITS - 1) >> 6] >> (keys & 63)) & 1)
+
     for batch in slices(batches):
         templates = templates_of(batch["text"])
         for width in widths:
             keys = templates.window_keys(width)
-            is_listed = (bitmap.value[(keys & FILTER_BITS - 1) >> 6] >> (keys & 63)) & 1
-            rows, columns = _windows_at(templates, keys, np.flatnonzero(is_listed), width)
-            yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
+            starts = listed(keys)
+            yield _seeds(batch.select(["doc"]), templates, keys[starts], starts, starts + width)
+        keys, starts, ends = templates.sparse_keys(rules.window_tokens)
+        found = listed(keys)
+        yield _seeds(batch.select(["doc"]), templates, keys[found], starts[found], ends[found])
 
 
-def _windows_at(templates: Templates, keys: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, dict]:
-    """Of the windows at ``starts``, those that lie within one text: the rows of their texts, and their columns."""
+def _seeds(
+    owners: pa.RecordBatch, templates: Templates, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Of some stretches, those that lie within one text: its row of ``owners``, their ``key``, and where they are."""
     rows = np.searchsorted(templates.offsets, starts, "right") - 1
-    fits = starts + width <= templates.offsets[rows + 1]
-    rows, starts = rows[fits], starts[fits]
-    tokens = lists_of(np.arange(len(starts) + 1) * width, templates.windows(starts, width).view(np.int64))
-    return rows, {"key": keys[starts], "at": (starts - templates.offsets[rows]).astype(np.int32), "tokens": tokens}
+    fits = ends <= templates.offsets[rows + 1]
+    at = (starts - templates.offsets[rows]).astype(np.int32)
+    return owners.take(rows[fits]).append_column("key", pa.array(keys[fits])).append_column("at", pa.array(at[fits]))

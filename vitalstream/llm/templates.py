@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vitalstream.llm.batches import hashes_of, offsets_of, window_hashes, words_of
+from vitalstream.llm.batches import chained, hashes_of, offsets_of, window_hashes, words_of
 
 # A token is a hash of its word, with its kind in the lowest bits.
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -38,7 +38,7 @@ OPENERS = (
     "this those to was we were what when where which while who whose why will with would you"
 ).split()
 
-# A window with fewer plain words says too little as a template, and matches only with its slots unchanged.
+# A passage with fewer plain words says too little as a template, and matches only with its slots unchanged.
 MIN_LITERALS = 4
 
 _PUNCTUATION = string.punctuation.replace("$", "").replace("%", "") + "¡¿«»‘’‚“”„–—…"
@@ -52,7 +52,7 @@ class Templates(NamedTuple):
     offsets: np.ndarray
 
     def window_keys(self, width: int) -> np.ndarray:
-        """For every ``width`` consecutive tokens, a hash that ignores what fills their slots."""
+        """For every ``width`` consecutive tokens, a hash that ignores their slots if enough of them are plain."""
         kinds = self.tokens & np.uint64(KIND_MASK)
         keys = window_hashes(np.where(kinds, kinds, self.tokens), width)
         literals = offsets_of(kinds == LITERAL)
@@ -60,6 +60,15 @@ class Templates(NamedTuple):
         keys[vague] = window_hashes(self.windows(vague, width), width)[::width]
         return keys.view(np.int64)
 
+    def sparse_keys(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where it takes over ``width`` tokens to gather enough plain words: a hash of those, the start and the end."""
+        plain = np.flatnonzero(self.tokens & np.uint64(KIND_MASK) == LITERAL)
+        lasts = plain[MIN_LITERALS - 1 :]
+        places = plain[np.flatnonzero(lasts - plain[: len(lasts)] >= width)[:, None] + np.arange(MIN_LITERALS)]
+        spaced = chained(self.tokens[places], (places - places[:, :1]).astype(np.uint64))
+        keys = window_hashes(spaced.ravel(), MIN_LITERALS)[::MIN_LITERALS]
+        return keys.view(np.int64), places[:, 0], places[:, -1] + 1
+
     def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
         """The tokens of the windows at ``starts``, in a row."""
         return self.tokens[starts[:, None] + np.arange(width)].ravel()
