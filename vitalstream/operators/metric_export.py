@@ -5,15 +5,17 @@ absent is empty text. It has a sample at the end of every step, by default a min
 happened to it. The table has the columns of ``metric_samples``, so rates and alert rules can run on it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from vitalstream.functions.instants import end_of, seconds_between, shifted
 from vitalstream.functions.json_text import utf8_text
 from vitalstream.functions.numbers import percent
-from vitalstream.functions.sql import as_rows, named, quoted, record
+from vitalstream.functions.sql import any_of, as_rows, named, quoted, record, text_list
 from vitalstream.operators import dead_letters, devices, events, periods, quality, scraped, validation
 from vitalstream.operators.distributions import RATE_EDGES
 from vitalstream.operators.quality_history import History
@@ -36,43 +38,109 @@ SERIES = ["metric_name", "metric_type", "customer_id", "label_name", "label_valu
 # For fleet-wide figures, which have a single row per step.
 _SO_FAR = "OVER (ORDER BY sampled_at)"
 
+# Spark sizes tasks by shuffled bytes, so it would leave rows of this many samples to too few writers.
+_MANY_SAMPLES = 8
 
-def _sample(metric_type: str, name: str, value: str, customer_id: str, label: Mapping[str, str]) -> str:
-    ((label_name, label_value),) = label.items() or [("", "''")]
-    return record(
-        metric_name=quoted(name),
-        metric_type=quoted(metric_type),
-        customer_id=f"coalesce({customer_id}, '')",
-        label_name=quoted(label_name),
-        label_value=f"coalesce({label_value}, '')",
-        metric_value=f"double({value})",
-    )
 
+class _Metric(NamedTuple):
+    """A gauge's value, or a counter's increase, as an expression over the row of a step.
+
+    ``customer_id`` and ``label_by`` are expressions too, and split the metric into series. Without
+    ``label_by``, the label's value is the fixed ``label_text``.
+    """
+
+    metric_type: str
+    name: str
+    value: str
+    customer_id: str | None = None
+    label_name: str = ""
+    label_by: str | None = None
+    label_text: str = ""
 
-def _counter(name: str, increase: str, customer_id: str = "''", **label: str) -> str:
-    return _sample("counter", name, increase, customer_id, label)
+    def labelled(self, name: str, text: str) -> "_Metric":
+        return self._replace(label_name=name, label_text=text)
 
 
-def _gauge(name: str, value: str, customer_id: str = "''") -> str:
-    return _sample("gauge", name, value, customer_id, {})
+def _counter(name: str, increase: str, customer_id: str | None = None, **label: str) -> _Metric:
+    ((label_name, label_by),) = label.items() or [("", None)]
+    return _Metric("counter", name, increase, customer_id, label_name, label_by)
+
+
+def _gauge(name: str, value: str, customer_id: str | None = None) -> _Metric:
+    return _Metric("gauge", name, value, customer_id)
 
 
 def _bucket_counts(value: str, edges: Iterable[float]) -> str:
-    return f"array({', '.join(f'count_if({value} <= {edge})' for edge in edges)}, count({value}))"
+    """Not ``count_if``, for which Spark adds a column per edge to every row before it sorts them."""
+    return f"array({', '.join(f'count(if({value} <= {edge}, 1, NULL))' for edge in edges)}, count({value}))"
 
 
-def _histogram(name: str, edges: Iterable[float], total: str, customer_id: str = "''") -> list[str]:
-    """The samples of a histogram whose counts are in the column ``buckets``."""
-    labels = [*map(str, edges), "+Inf"]
+def _histogram(name: str, edges: Iterable[float], total: str, customer_id: str | None = None) -> list[_Metric]:
+    """The counters of a histogram whose counts are in the column ``buckets``."""
+    labels = enumerate([*map(str, edges), "+Inf"])
     return [
-        *(_counter(f"{name}_bucket", f"buckets[{at}]", customer_id, le=quoted(edge)) for at, edge in enumerate(labels)),
+        *(_counter(f"{name}_bucket", f"buckets[{at}]", customer_id).labelled("le", edge) for at, edge in labels),
         _counter(f"{name}_sum", total, customer_id),
         _counter(f"{name}_count", "element_at(buckets, -1)", customer_id),
     ]
 
 
-def _samples(wide: DataFrame, *series: str) -> DataFrame:
-    return wide.select("sampled_at", as_rows(series)).where("metric_value IS NOT NULL")
+def _samples(wide: DataFrame, *metrics: _Metric) -> DataFrame:
+    """A sample per series and step in which it has a value, with each counter's increases accumulated.
+
+    Metrics that are split alike are shuffled, sorted and summed side by side, as the columns of one row.
+    Such a row can hold twenty samples, so they are listed only after the last shuffle.
+    """
+    split_alike = defaultdict(list)
+    for metric in metrics:
+        split_alike[metric.customer_id, metric.label_by].append(metric)
+    return reduce(DataFrame.unionByName, (_listed(_accumulated(wide, alike), alike) for alike in split_alike.values()))
+
+
+def _accumulated(wide: DataFrame, alike: Sequence[_Metric]) -> DataFrame:
+    """One row per customer, label and step, with the array ``levels`` of the metrics' values.
+
+    Steps are summed up first, so the calendar bounds a window's rows, however busy a customer is.
+    The window leads with a hash, which sorts faster than ids that all begin alike.
+    """
+    splits = {"customer_id": alike[0].customer_id, "label_value": alike[0].label_by}
+    keys = {name: f"coalesce({split}, '')" for name, split in splits.items() if split}
+    partition = f"PARTITION BY xxhash64({', '.join(keys)}), {', '.join(keys)}" if keys else ""
+    so_far = f"OVER ({partition} ORDER BY sampled_at ROWS UNBOUNDED PRECEDING)"
+    columns = {f"value_{at}": metric for at, metric in enumerate(alike)}
+    totals = {f"{name}_total": f"sum({name}) {so_far}" for name in columns if columns[name].metric_type == "counter"}
+    levels = (f"if({name} IS NULL, NULL, {name}_total)" if f"{name}_total" in totals else name for name in columns)
+    steps = (
+        wide.where(any_of(f"({metric.value}) IS NOT NULL" for metric in alike))
+        .groupBy(*named(**keys), "sampled_at")
+        .agg(*named(**{name: f"sum(double({metric.value}))" for name, metric in columns.items()}))
+    )
+    if keys and len(alike) >= _MANY_SAMPLES:
+        steps = steps.repartition(int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return steps.select("*", *named(**totals)).select(*keys, "sampled_at", *named(levels=f"array({', '.join(levels)})"))
+
+
+def _listed(steps: DataFrame, alike: Sequence[_Metric]) -> DataFrame:
+    """The ``levels`` of :func:`_accumulated`, each in a row of its own with the names of its series."""
+
+    def own(field: str) -> str:
+        return f"{text_list(getattr(metric, field) for metric in alike)}[position]"
+
+    return (
+        steps.selectExpr("*", "posexplode(levels) AS (position, metric_value)")
+        .where("metric_value IS NOT NULL")
+        .select(
+            *named(
+                metric_name=own("name"),
+                metric_type=own("metric_type"),
+                customer_id="customer_id" if alike[0].customer_id else "''",
+                label_name=own("label_name"),
+                label_value="label_value" if alike[0].label_by else own("label_text"),
+            ),
+            "sampled_at",
+            "metric_value",
+        )
+    )
 
 
 class MetricFamilies:
@@ -114,11 +182,11 @@ class MetricFamilies:
                 verdicts,
                 _counter("valid_total", "if(error IS NULL, rows, NULL)"),
                 _counter("invalid_total", "if(error IS NULL, NULL, rows)", error="error"),
-                _counter("quality_checks_total", "rows - failed", result="'pass'"),
-                _counter("quality_checks_total", "failed", result="'fail'"),
+                _counter("quality_checks_total", "rows - failed").labelled("result", "pass"),
+                _counter("quality_checks_total", "failed").labelled("result", "fail"),
                 _counter("quarantined_total", "quarantined"),
                 *(
-                    _counter("quality_rows_failed_total", f"failed_{name}", dimension=quoted(name))
+                    _counter("quality_rows_failed_total", f"failed_{name}").labelled("dimension", name)
                     for name in DIMENSIONS
                     if f"failed_{name}" in quarantine
                 ),
@@ -285,16 +353,6 @@ def stage_histograms(timings: DataFrame) -> list[DataFrame]:
 
 
 def long_table(samples: Iterable[DataFrame]) -> DataFrame:
-    """The samples of :class:`MetricFamilies` as one table, with each counter's increases accumulated."""
-    accumulated = f"sum(metric_value) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY sampled_at)"
-    return (
-        reduce(DataFrame.unionByName, samples)
-        .groupBy(*SERIES, "sampled_at")
-        .agg(*named(metric_value="sum(metric_value)"))
-        .select(
-            *named(instance_name=quoted(INSTANCE_NAME)),
-            *SERIES,
-            "sampled_at",
-            *named(metric_value=f"if(metric_type = 'counter', {accumulated}, metric_value)"),
-        )
-    )
+    """The samples of :class:`MetricFamilies` as one table. No two of its parts may hold the same series."""
+    instance = named(instance_name=quoted(INSTANCE_NAME))
+    return reduce(DataFrame.unionByName, samples).select(*instance, *SERIES, "sampled_at", "metric_value")
