@@ -49,6 +49,25 @@ def test_previous_values_reach_across_slices(spark, rows, depth):
     assert found.columns == [*table.columns, *names]
 
 
+def test_following_values_reach_across_slices(spark, rows):
+    table = frame(spark, SCHEMA, rows)
+    expected = [
+        (row_id, of_key[position + 1][3] if position + 1 < len(of_key) else None)
+        for row_id, position, of_key in each_with_its_key(rows)
+    ]
+    found = Sequences(table, ["key"], ORDER).following(table, "value", "next")
+    assert values_of(found, "id", "next") == sorted(expected)
+    assert found.columns == [*table.columns, "next"]
+
+
+def test_ties_are_hot_only_if_they_are_many(spark, rows):
+    table = frame(spark, SCHEMA, rows)
+    by_time = Sequences(table, ["key"], ["at"])
+    assert by_time.has_hot_ties(table)
+    assert not by_time.has_hot_ties(table.where("key IS DISTINCT FROM 'stuck'"))
+    assert not by_time.has_hot_ties(table.limit(0))
+
+
 def test_running_aggregates_carry_over_between_slices(spark, rows):
     table = frame(spark, SCHEMA, rows)
     found = Sequences(table, ["key"], ORDER).running(

Stop reshuffling each series in evaluate_alert_rules

Symptom: evaluate_alert_rules shuffled 193 MB to evaluate under 6 MB of samples (2.7 million rows).
Evidence: Of 20 exchanges, most regrouped the same series: to drop copies, find the neighbouring sample, combine ticks, run the window sums and merge them.
Fix: Shuffle samples once by series, with hot series still sliced and copies dropped only if they would overload a task. Window cells carry one timestamp instead of three and are summed and merged in one shuffle.
Effect: at 1 GB of input CPU 658 -> 602 s, shuffle 2.43 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 348 -> 170 MB; at 6 GB of input CPU 2485 -> 1582 s, shuffle 15.15 -> 4.64 GB, spill 0.11 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1141 -> 537 MB; with hot keys, at 1 GB of input CPU 763 -> 634 s, shuffle 2.43 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 348 -> 170 MB.

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.instants import MICROS, ceil_to, micros_between, shifted, ticks
+from vitalstream.functions.instants import MICROS, micros_between, shifted, ticks
 from vitalstream.functions.sql import as_rows, named, one_of, record
-from vitalstream.operators.metrics import BUCKET_EDGE, IS_BUCKET, counter_steps, histogram_quantiles, live_samples
+from vitalstream.operators.metrics import (
+    BUCKET_EDGE,
+    IS_BUCKET,
+    SERIES,
+    counter_steps,
+    histogram_quantiles,
+    live_samples,
+)
+from vitalstream.operators.sequences import Sequences
 from vitalstream.operators.windows import latest, long_sliding_windows
 
 EVALUATION_SEC = 15
@@ -36,16 +44,14 @@ def _per_tick(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
     return windows.withColumnRenamed("window_end", "tick_at")
 
 
-def _gauge_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def _gauge_values(samples: DataFrame, rules: DataFrame, series: Sequences) -> DataFrame:
     """A sample holds from the first tick that sees it until it leaves the window or a newer one is seen."""
-    seen = live_samples(samples).join(rules.where("rule_kind = 'gauge'"), "metric_name")
-    newest = seen.groupBy(*ALERT_SERIES, "window_sec", *named(tick_at=ceil_to("sampled_at", EVALUATION_SEC))).agg(
-        *named(rule_value="max_by(metric_value, sampled_at)", expires_at=shifted("max(sampled_at)", "window_sec"))
-    )
+    until = f"least({shifted('sampled_at', 'window_sec')}, replaced_at)"
     return (
-        newest.select("*", *named(until=f"least(expires_at, lead(tick_at) {_SERIES_TICKS})"))
-        .select("*", *named(tick=f"explode({ticks('tick_at', 'until', EVALUATION_SEC)})"))
-        .select(*ALERT_SERIES, *named(tick_at="timestamp_micros(tick)"), "rule_value")
+        series.following(samples, "sampled_at", "replaced_at")
+        .join(rules.where("rule_kind = 'gauge'"), "metric_name")
+        .select("*", *named(tick=f"explode({ticks('sampled_at', until, EVALUATION_SEC)})"))
+        .select(*ALERT_SERIES, *named(tick_at="timestamp_micros(tick)", rule_value="metric_value"))
     )
 
 
@@ -65,16 +71,16 @@ def counter_gains(steps: DataFrame, rules: DataFrame) -> DataFrame:
     return steps.join(reads, "metric_name").withColumns(columns)
 
 
-def _counter_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def _counter_values(samples: DataFrame, rules: DataFrame, series: Sequences) -> DataFrame:
     """Counter steps are computed once per series, however many rules read it."""
-    gains = counter_gains(counter_steps(samples), rules)
+    gains = counter_gains(counter_steps(samples, series), rules)
     windows = _per_tick(gains, [*ALERT_SERIES, "rule_kind"], own="sum(own)", other="sum(other)")
     return windows.where("own IS NOT NULL").select(*ALERT_SERIES, "tick_at", *named(rule_value=COUNTER_RULE_VALUE))
 
 
-def _quantile_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def _quantile_values(samples: DataFrame, rules: DataFrame, series: Sequences) -> DataFrame:
     steps = (
-        counter_steps(samples.where(IS_BUCKET))
+        counter_steps(samples.where(IS_BUCKET), series)
         .join(rules.where("rule_kind = 'p95'"), "metric_name")
         .select("*", *named(edge=BUCKET_EDGE, seen="step"))
     )
@@ -89,13 +95,18 @@ def _values_until_now(samples: DataFrame, rules: DataFrame) -> DataFrame:
     names = "explode(array_compact(array(metric_name, other_metric)))"
     reads = rules.selectExpr("rule_kind", names).distinct().collect()
 
-    def read_by(*kinds: str) -> DataFrame:
-        return samples.where(one_of("metric_name", sorted({name for kind, name in reads if kind in kinds})))
+    def read_by(*kinds: str) -> str:
+        return one_of("metric_name", sorted({name for kind, name in reads if kind in kinds}))
 
+    live = live_samples(samples).where(read_by("gauge", *_COUNTER_KINDS, "p95"))
+    series = Sequences(live, SERIES, ["sampled_at"], unmerged=True)
+    # Copies change no rule's value, so dropping them is worth a shuffle only if they would overload a task.
+    if series.has_hot_ties(live):
+        live = live.distinct()
     values = (
-        _gauge_values(read_by("gauge"), rules)
-        .unionByName(_counter_values(read_by(*_COUNTER_KINDS), rules))
-        .unionByName(_quantile_values(read_by("p95"), rules))
+        _gauge_values(live.where(read_by("gauge")), rules, series)
+        .unionByName(_counter_values(live.where(read_by(*_COUNTER_KINDS)), rules, series))
+        .unionByName(_quantile_values(live.where(read_by("p95")), rules, series))
     )
     return values.select("*", *named(now=latest(samples, "sampled_at"))).where("tick_at <= now")
 

@@ -63,16 +63,18 @@ def newest_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def counter_steps(samples: DataFrame) -> DataFrame:
+def counter_steps(samples: DataFrame, series: Sequences | None = None) -> DataFrame:
     """Counter samples with their ``step``, how much the series grew since its last sample.
 
     A counter that fell has ``restarted`` from zero, so its whole value is new. A first sample steps by 0.
-    Copies are dropped first, because no slicing could split them.
+    Copies are dropped first, because no slicing could split them. A caller that passes its own ``series`` sees to
+    that itself; copies that it leaves in step by 0.
     """
     live = live_samples(samples)
+    if series is None:
+        series, live = Sequences(live, SERIES, ["sampled_at"]), live.distinct()
     return (
-        Sequences(live, SERIES, ["sampled_at"])
-        .previous(live.distinct(), "metric_value", "previous_value")
+        series.previous(live, "metric_value", "previous_value")
         .select(
             "*",
             *named(

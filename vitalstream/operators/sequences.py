@@ -58,13 +58,13 @@ def _over(keys: Sequence[str], order: Sequence[str], backwards: bool = False, ex
     return f"OVER ({partition} ORDER BY {', '.join(column + direction for column in order)} {frame})"
 
 
-def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str]) -> DataFrame:
+def _with_windows(rows: DataFrame, keys: Sequence[str], windows: dict[str, str], tasks: int | None) -> DataFrame:
     """Shuffled by the keys without their hash, so that a later grouping by them needs no shuffle of its own.
 
     Windows would not accept that shuffle for a floating-point key, which they normalise first.
     """
     if keys and all(kind != "double" for name, kind in rows.dtypes if name in keys):
-        rows = rows.repartition(*keys)
+        rows = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
     return rows.select("*", *named(**windows))
 
 
@@ -73,12 +73,16 @@ class Sequences:
 
     ``order`` names timestamp or integer columns without nulls. Creating the object scans the key and order
     columns of ``like`` once. The methods take ``like`` or any rows that hold the same values in those columns.
+
+    Spark merges partitions by their compressed size. ``unmerged`` prevents that, for rows that compress so well that
+    a task would get too many.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], unmerged: bool = False):
         self._keys = list(keys)
         self._order = list(order)
         tasks = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = tasks if unmerged else None
         self._urns = min(DRAWS_PER_TASK * tasks, MAX_DRAWS)
         types = dict(like.dtypes)
         self._place = {
@@ -98,7 +102,7 @@ class Sequences:
         depth = len(names)
         lags = {name: f"lag({value}, {back}) {_over(self._groups, self._order)}" for back, name in enumerate(names, 1)}
         if self._hot is None:
-            return _with_windows(rows, self._groups, lags)
+            return _with_windows(rows, self._groups, lags, self._tasks)
 
         # Marks come in pairs, where an overlap begins and where its slice ends; between them _passed is odd.
         stride = max(DRAWS_PER_SLICE, 4 * depth)
@@ -107,7 +111,30 @@ class Sequences:
             "*", *named(_is_copy="explode(if(_passed % 2 = 1, array(false, true), array(false)))")
         )
         sliced = copies.select("*", *named(_slice="_passed div 2 + int(_is_copy)"))
-        return _with_windows(sliced, self._groups, lags).where("NOT _is_copy").drop("_passed", "_is_copy", "_slice")
+        windowed = _with_windows(sliced, self._groups, lags, self._tasks)
+        return windowed.where("NOT _is_copy").drop("_passed", "_is_copy", "_slice")
+
+    def following(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the ``value`` of the next row as ``name``; null in a key's last row.
+
+        This mirrors :meth:`previous`: each slice also gets a copy of the beginning of the slice after it.
+        """
+        lead = {name: f"lead({value}) {_over(self._groups, self._order)}"}
+        if self._hot is None:
+            return _with_windows(rows, self._groups, lead, self._tasks)
+
+        overlaps = f"draw_no > 0 AND draw_no % {DRAWS_PER_SLICE} IN ({DRAWS_PER_SLICE - 1}, 0)"
+        copies = self._with_marks_passed(rows, overlaps, "left").select(
+            "*", *named(_is_copy="explode(if(_passed % 2 = 1, array(false, true), array(false)))")
+        )
+        sliced = copies.select("*", *named(_slice="(_passed + 1) div 2 - int(_is_copy)"))
+        windowed = _with_windows(sliced, self._groups, lead, self._tasks)
+        return windowed.where("NOT _is_copy").drop("_passed", "_is_copy", "_slice")
+
+    def has_hot_ties(self, rows: DataFrame) -> bool:
+        """Whether enough rows to make a key hot agree in key and order. No slice can part them; they fill one urn."""
+        urns = rows.groupBy(*named(urn=f"pmod({_hash_of([*self._keys, *self._order])}, {self._urns})")).count()
+        return bool(urns.selectExpr(f"max(count) >= {HOT_KEY_DRAWS} * sum(count) / {self._urns}").first()[0])
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one running aggregate per keyword.
@@ -116,7 +143,7 @@ class Sequences:
         """
         inside = {name: total.over(self._groups, self._order) for name, total in totals.items()}
         if self._hot is None:
-            return _with_windows(rows, self._groups, inside)
+            return _with_windows(rows, self._groups, inside, self._tasks)
 
         def sliced(how: str) -> DataFrame:
             cuts = f"draw_no % {DRAWS_PER_SLICE} = 0"
@@ -135,7 +162,7 @@ class Sequences:
             .select(*named(_key=_hash_of(self._keys)), "_slice", *named(**carried))
         )
         return (
-            _with_windows(sliced("left"), self._groups, inside | {"_key": _hash_of(self._keys)})
+            _with_windows(sliced("left"), self._groups, inside | {"_key": _hash_of(self._keys)}, self._tasks)
             .join(F.broadcast(summaries), ["_key", "_slice"], "left")
             .select(*rows.columns, *named(**stitched))
         )

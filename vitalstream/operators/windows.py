@@ -11,6 +11,7 @@ from vitalstream.functions.sql import any_of, as_rows, named, record
 
 RATE_WINDOW_SEC = 5 * MINUTE
 WINDOWS_PER_BLOCK = 10
+BLOCKS_PER_STRETCH = 50
 
 
 def known_at(rows: DataFrame, at: str, as_of: datetime | None) -> DataFrame:
@@ -96,17 +97,38 @@ def long_sliding_windows(
     Each aggregate must also merge its own results, as ``total="sum(total)"`` does. Time is cut into blocks as long as
     a window, so that every window is the end of one block plus the beginning of the next. Both are running
     aggregates over a row or two per step, and nothing is ever subtracted.
+
+    Rows of one block that lie in the same windows are first combined into a cell, which travels as its last instant.
+    One shuffle of the cells, by key and stretch of blocks, then serves both the running aggregates and their merging.
+    A stretch also gets a copy of the block before it, in which its first windows begin.
     """
     step, length = f"{step_sec * MICROS}L", f"({window_sec} * {MICROS}L)"
-    placed = rows.where(f"{window_sec} > 0").groupBy(
-        *keys,
-        *named(
-            _block_end=f"unix_micros({at}) + pmod(-unix_micros({at}), {length})",
-            _first=f"unix_micros({ceil_to(at, step_sec)})",
-            _last=f"unix_micros({ceil_to(shifted(at, window_sec), step_sec)}) - {step}",
-        ),
+    bounds = named(
+        _block_end=f"unix_micros({at}) + pmod(-unix_micros({at}), {length})",
+        _first=f"unix_micros({ceil_to(at, step_sec)})",
+        _last=f"unix_micros({ceil_to(shifted(at, window_sec), step_sec)}) - {step}",
+    )
+    cell_end = f"timestamp_micros(least(_block_end, _first, _last + {step} - {length}))"
+    stretch = f"({BLOCKS_PER_STRETCH} * {length})"
+
+    def stretch_of(micros: str) -> str:
+        return f"{micros} + pmod(-({micros}), {stretch})"
+
+    stretches = f"sequence({stretch_of('_block_end')}, {stretch_of(f'_block_end + {length}')}, {stretch})"
+    # Windows would not accept a shuffle by a floating-point key, which they normalise first.
+    exact_keys = [name for name, kind in rows.dtypes if name in keys and kind != "double"]
+    # A task holds its sorted cells and their windows at once, so it gets half the usual share.
+    tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (
+        rows.where(f"{window_sec} > 0")
+        .select("*", *bounds)
+        .groupBy(*keys, *named(**{at: cell_end}))
+        .agg(*named(**aggregates))
+        .select("*", *bounds)
+        .select(*keys, at, *aggregates, *named(_stretch=f"explode({stretches})"))
+        .repartition(tasks, *exact_keys, "_stretch")
     )
-    block = f"PARTITION BY {', '.join(keys)}, _block_end ORDER BY _first + _last"
+    block = f"PARTITION BY {', '.join(keys)}, _stretch, _block_end ORDER BY {at}"
     last_in_block = f"_block_end - pmod(_block_end, {step})"
     beginning = record(
         _from="_first",
@@ -119,10 +141,12 @@ def long_sliding_windows(
         **{name: f"{aggregate} OVER ({block} DESC)" for name, aggregate in aggregates.items()},
     )
     return (
-        placed.agg(*named(**aggregates))
-        .select(*keys, *named(_beginning=beginning, _ending=ending))
-        .select(*keys, as_rows(["_beginning", "_ending"]))
+        cells.select("*", *bounds)
+        .select(*keys, "_stretch", *named(_beginning=beginning, _ending=ending))
+        .select(*keys, "_stretch", as_rows(["_beginning", "_ending"]))
         .select("*", *named(_end=f"explode(if(_from <= _to, sequence(_from, _to, {step}), NULL))"))
-        .groupBy(*keys, *named(window_end="timestamp_micros(_end)"))
+        .where(f"{stretch_of('_end')} = _stretch")
+        .groupBy(*keys, "_stretch", *named(window_end="timestamp_micros(_end)"))
         .agg(*named(**aggregates))
+        .drop("_stretch")
     )
