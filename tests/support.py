@@ -90,6 +90,17 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting(rows: DataFrame, counter) -> DataFrame:
+    """The same rows, which add their number to the accumulator ``counter`` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def read_output(spark, out_dir, name: str) -> DataFrame:
     """A growing output table, opened the way any Parquet reader would."""
     return spark.read.parquet(f"{out_dir}/{name}.parquet")

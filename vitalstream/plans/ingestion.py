@@ -1,8 +1,10 @@
 """The readings topic: publishing to it, auditing it, and the full run from producer to tables."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalstream.functions.sql import named
 from vitalstream.operators import codec, dead_letters, routing
@@ -56,14 +58,28 @@ def stage_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return routing.stage_counts(routed_topic(spark, data_dir, settings))
 
 
-def publish(workspace: Workspace, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append the arrivals not published before to the workspace's topic, and return the whole topic."""
-    topic = Journal(workspace.appended("reading_messages"), "producer", ["msg_offset"], "received_at")
+class Publication(NamedTuple):
+    """The whole topic after publishing, the number of arrivals offered, and the number of messages that it holds."""
+
+    topic: DataFrame
+    offered: Column
+    published: Column
+
+
+def publish(workspace: Workspace, arrivals: DataFrame, settings: Settings = DEFAULTS) -> Publication:
+    """Append the arrivals not published before to the workspace's topic."""
+    journal = Journal(workspace.appended("reading_messages"), "producer", ["msg_offset"], "received_at")
+    is_new = not journal.table.loads_ever()
     sendable = arrivals.where("customer_id IS NOT NULL").selectExpr("*", "arrival_id AS msg_offset")
-    topic.process(sendable, lambda fresh: codec.encode_messages(fresh, settings))
-    counts = arrivals.selectExpr("count(customer_id)", "count(*) - count(customer_id)").first()
-    log.info("%d readings are delivered; %d have no customer id and cannot be sent", *counts)
-    return topic.read()
+    sent_at = "if(customer_id IS NOT NULL, unix_seconds(received_at), NULL)"
+    figures = arrivals.selectExpr("count(*)", "count(customer_id)", f"min({sent_at})", f"max({sent_at})")
+    offered, delivered, first, last = figures.first()
+    journal.process(sendable, lambda fresh: codec.encode_messages(fresh, settings), span=(first, last))
+    log.info("%d readings are delivered; %d have no customer id and cannot be sent", delivered, offered - delivered)
+    topic = journal.read()
+    # A load is written whole or not at all, so a new topic holds exactly the delivered readings.
+    published = F.lit(delivered).cast("bigint") if is_new else topic.selectExpr("count(*)").scalar()
+    return Publication(topic, F.lit(offered).cast("bigint"), published)
 
 
 def publish_readings(
@@ -78,7 +94,7 @@ def publish_readings(
     They go to the output folder's ``reading_messages``, and from there to ``kafka`` if one is given.
     """
     workspace = Workspace(spark, out_dir)
-    topic = publish(workspace, read_table(spark, data_dir, "incoming_readings"), settings)
+    topic = publish(workspace, read_table(spark, data_dir, "incoming_readings"), settings).topic
     if kafka:
         sent = workspace.progress("kafka")
         relay_table(spark, workspace.folder.path, "reading_messages", kafka, settings.topic, sent)
@@ -108,7 +124,7 @@ def publish_and_ingest_run(
     """The full run: publish the incoming readings, consume the topic into the tables, and sum up."""
     workspace = Workspace(spark, out_dir)
     arrivals = read_table(spark, data_dir, "incoming_readings")
-    topic = publish(workspace, arrivals, settings)
+    sent = publish(workspace, arrivals, settings)
     consumer = Consumer(workspace, lambda: read_table(spark, data_dir, "customer_profiles"), settings)
     messages = stream_table(spark, workspace.folder.path, "reading_messages", pace.files_per_batch, whole_backlog=True)
     consumer.run(messages, pace)
@@ -122,8 +138,4 @@ def publish_and_ingest_run(
             anomalies="count_if(is_anomaly)",
         )
     )
-    return routes.select(
-        arrivals.selectExpr("count(*)").scalar().alias("offered"),
-        topic.selectExpr("count(*)").scalar().alias("published"),
-        "*",
-    )
+    return routes.select(sent.offered.alias("offered"), sent.published.alias("published"), "*")
