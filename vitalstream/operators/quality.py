@@ -233,17 +233,18 @@ def breaker_trips(batches: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS) -> DataFrame:
+def snapshots(flagged: DataFrame, suite: Suite, settings: Settings = DEFAULTS, bounded: bool = False) -> DataFrame:
     """One row of the quality history per batch.
 
     Both lists are sorted. A batch with too many critical rows to list has an empty customer list, and its
-    customers are the rows of :func:`unlisted_customer_failures`.
+    customers are the rows of :func:`unlisted_customer_failures`. If the batches are ``bounded`` to a size that can
+    always be listed, the pass that looks for such batches is saved.
     """
     rules = sorted(rule.name for rule in suite.rules)
     per_rule = ", ".join(record(rule_name=quoted(name), failures=name) for name in rules)
     batches = with_scores(batch_failures(flagged, suite, settings), suite)
     listed = (
-        _customer_failures(flagged, suite, f"rows_failed <= {MAX_LISTED_FAILURES}")
+        _customer_failures(flagged, suite, None if bounded else f"rows_failed <= {MAX_LISTED_FAILURES}")
         .groupBy("batch_id")
         .agg(*named(customer_failures="sort_array(collect_list(struct(customer_id, failures)))"))
     )
@@ -276,11 +277,9 @@ def unlisted_customer_failures(flagged: DataFrame, suite: Suite) -> DataFrame:
     return counts.selectExpr("bigint(batch_id) AS snapshot_id", "taken_at", "customer_id", "failures")
 
 
-def _customer_failures(flagged: DataFrame, suite: Suite, of_batches: str) -> DataFrame:
+def _customer_failures(flagged: DataFrame, suite: Suite, of_batches: str | None) -> DataFrame:
+    counts = flagged.where(is_critical(suite)).groupBy("batch_id", "customer_id").agg(*named(failures="count(*)"))
+    if of_batches is None:
+        return counts
     totals = named(taken_at="max(received_at)", rows_failed=f"count_if({is_critical(suite)})")
-    return (
-        flagged.where(is_critical(suite))
-        .groupBy("batch_id", "customer_id")
-        .agg(*named(failures="count(*)"))
-        .join(flagged.groupBy("batch_id").agg(*totals).where(of_batches), "batch_id")
-    )
+    return counts.join(flagged.groupBy("batch_id").agg(*totals).where(of_batches), "batch_id")

@@ -27,8 +27,8 @@ class CrashingConsumer(Consumer):
         super().__init__(*arguments)
         self.crash_after = crash_after
 
-    def handle(self, messages: DataFrame, batch_id: int) -> None:
-        super().handle(messages, batch_id)
+    def handle(self, messages: DataFrame, batch_id: int, *span: int | None) -> None:
+        super().handle(messages, batch_id, *span)
         if batch_id == self.crash_after * STEPS_PER_BATCH:
             raise StopStream("the drill's planned crash")
 

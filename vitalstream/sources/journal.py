@@ -45,6 +45,7 @@ class Journal:
         self.job = job
         self.keys = list(keys)
         self.at = at
+        self.span_figures = (f"unix_seconds(min({at}))", f"unix_seconds(max({at}))")
         self.loads = [Load.parse(name) for name in self.table.loads()]
 
     def process(
@@ -65,10 +66,10 @@ class Journal:
         """The records not handled yet and the load they will become, or None if there are none.
 
         Only loads whose time range meets that of ``records`` are read, so the cost of the check
-        follows the batch and not the length of the history. A caller that knows that ``span`` saves a pass over them.
+        follows the batch and not the length of the history. A caller that knows that ``span`` saves a pass over them,
+        and another if it has an end outside all loads: the record there is no copy, so there is something to do.
         """
-        ends = (f"unix_seconds(min({self.at}))", f"unix_seconds(max({self.at}))")
-        first, last = span or records.selectExpr(*ends).first()
+        first, last = span or records.selectExpr(*self.span_figures).first()
         if first is None:
             # An empty first load gives the job's tables their schemas.
             return None if self.loads else (records, self.next_load())
@@ -78,7 +79,8 @@ class Journal:
                 f"{self.at} >= timestamp_seconds({first}) AND {self.at} < timestamp_seconds({last + 1})"
             )
             records = records.join(handled.select(self.keys), self.keys, "left_anti")
-            if records.isEmpty():
+            has_new = any(not any(load.first <= end <= load.last for load in self.loads) for end in span or ())
+            if not has_new and records.isEmpty():
                 return None
         return records, self.next_load(first, last)
 

@@ -8,6 +8,7 @@ of the whole fleet there is the setting ``watchdog_sec``.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,12 @@ def arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "incoming_readings", whole_backlog=True)
 
 
-def run_in_arrival_order(rows: DataFrame, handle: Handler, progress_dir: str, pace: Pace) -> None:
+def run_in_arrival_order(
+    rows: DataFrame, handle: Handler, progress_dir: str, pace: Pace, figures: Sequence[str] = ()
+) -> None:
     """Run a stream, working off a backlog in bounded steps from its oldest rows to its newest."""
-    run_batches(rows, in_ordered_steps(handle, "unix_micros(received_at)", progress_dir, pace), progress_dir, pace)
+    in_steps = in_ordered_steps(handle, "unix_micros(received_at)", progress_dir, pace, figures)
+    run_batches(rows, in_steps, progress_dir, pace)
 
 
 def device_stream(spark: SparkSession, data_dir: str, settings: Settings, pace: Pace) -> DataFrame:

@@ -42,7 +42,8 @@ class LiveHistory:
         fresh, total = numbered(readings.select(*_TOPIC_ORDER, *READING_FIELDS), _TOPIC_ORDER, "arrival_id", seen)
         rows = earlier.unionByName(fresh.to(StructType.fromDDL(_NUMBERED_SCHEMA)))
         batches = rows.selectExpr("*", f"arrival_id DIV {size} + 1 AS batch_id").where(f"batch_id > {seen // size}")
-        snapshots = materialize(quality.snapshots(quality.check_bounded_batches(batches, suite), suite, self.settings))
+        flagged = quality.check_bounded_batches(batches, suite)
+        snapshots = materialize(quality.snapshots(flagged, suite, self.settings, bounded=True))
 
         self.snapshots.supersede_provisional(before=load.name)
         self.workspace.together(

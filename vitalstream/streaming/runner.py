@@ -3,7 +3,7 @@
 import logging
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -72,11 +72,16 @@ def append_stream(rows: DataFrame, workspace: Workspace, name: str, pace: Pace =
     return workspace.spark.read.schema(rows.schema).parquet(table.path)
 
 
-def in_ordered_steps(handle: Handler, order: str, progress_dir: str, pace: Pace = CATCH_UP) -> Handler:
+def in_ordered_steps(
+    handle: Handler, order: str, progress_dir: str, pace: Pace = CATCH_UP, figures: Sequence[str] = ()
+) -> Handler:
     """A handler that gives ``handle`` a large batch in steps of rising ``order``, an integer expression.
 
     Files need not be in the order of their rows, so the steps are cut from the rows, and ties stay together.
     Steps have rising numbers, and a restart goes on after the last one that was finished.
+
+    The aggregates ``figures`` are computed in the pass that counts a batch. If it needs only one step, ``handle``
+    gets their values as further arguments.
     """
 
     def handle_in_steps(batch: DataFrame, batch_id: int) -> None:
@@ -87,9 +92,10 @@ def in_ordered_steps(handle: Handler, order: str, progress_dir: str, pace: Pace
             return
         if is_own := not backlog.has("rows"):
             limit = pace.rows_per_step or ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-            count = min(math.ceil(batch.count() / limit), STEPS_PER_BATCH)
+            size, *values = batch.selectExpr("count(*)", *figures).first()
+            count = min(math.ceil(size / limit), STEPS_PER_BATCH)
             if count <= 1:
-                handle(batch, first)
+                handle(batch, first, *values)
                 return
             backlog.split = Split("step", _step_of(batch, order, count), many_values=True)
             backlog.append(batch, "rows")
